@@ -37,7 +37,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """A percentage of two decimals to two places, halves away from zero; null if ``whole`` is 0.
 
-    Integer division decides the halves exactly. Decimal division would round once before that.
+    Integer division decides the halves exactly. Decimal division would lose digits first.
     """
     part, whole = _column(part), _column(whole)
     hundredths = F.call_function("div", F.abs(part) * 20_000 + F.abs(whole), F.abs(whole) * 2)

@@ -7,12 +7,13 @@ from spinledger.functions.numbers import or_zero
 from spinledger.jobs.running import start_job
 from spinledger.plans.buyers import buyer_history, months_before_latest, summed
 from spinledger.plans.catalogue import tracks
-from spinledger.plans.sales import invoiced_lines
+from spinledger.plans.sales import track_sales
 from spinledger.settings import INACTIVE_MONTHS
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source, Store
 
 MAX_MATRIX_COLUMNS = 2_000
+_WORD_BITS = 64
 
 
 def customer_profile_table(
@@ -53,10 +54,9 @@ def customer_profile_table(
 def _tastes(store: Store) -> DataFrame:
     preference = F.when(F.isnotnull("genre_id"), F.struct(-F.col("units"), "genre_id"))
     return (
-        invoiced_lines(store)
-        .join(tracks(store), "track_id")
+        track_sales(store, ["customer_id"])
         .groupBy("customer_id", "genre_id")
-        .agg(F.count_distinct("track_id").alias("n_tracks"), F.sum("quantity").alias("units"))
+        .agg(F.count("*").alias("n_tracks"), *summed("units"))
         .groupBy("customer_id")
         .agg(
             *summed("n_tracks"),
@@ -73,22 +73,26 @@ def basket_matrix(spark: SparkSession, source: Source, output: Location = None)
     as one string of ``flags``, in the order of the ids.
     """
     store, folder = start_job(spark, source, output, ["invoice_line", "track", "genre"])
-    columns = {f"genre_{genre_id}": genre_id for genre_id in _genre_ids(store)}
-    catalogue = tracks(store).where(F.col("genre_id").isin(list(columns.values())))
+    genre_ids = _genre_ids(store)
+    columns = [f"genre_{genre_id}" for genre_id in genre_ids]
+    # Each genre is one bit of a few words, so an invoice's lines combine in fixed space.
+    words = [f"word_{index}" for index in range(len(genre_ids) // _WORD_BITS + 1)]
+    place = F.array_position(F.lit(genre_ids).cast("array<long>"), F.col("genre_id")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % _WORD_BITS).cast("int"))
+    track_bits = tracks(store).withColumns(
+        {word: F.when(F.floor(place / _WORD_BITS) == i, bit) for i, word in enumerate(words)}
+    )
+    cells = [
+        F.getbit(words[index // _WORD_BITS], F.lit(index % _WORD_BITS)).alias(name)
+        for index, name in enumerate(columns)
+    ]
     matrix = (
         store["invoice_line"]
-        .join(catalogue, "track_id")
+        .join(track_bits, "track_id")
         .groupBy("invoice_id")
-        .agg(F.collect_set("genre_id").alias("held"))
-        .where(F.size("held") > 1)
-        .select(
-            "invoice_id",
-            F.size("held").cast("long").alias("n_genres"),
-            *[
-                F.array_contains("held", genre_id).cast("tinyint").alias(name)
-                for name, genre_id in columns.items()
-            ],
-        )
+        .agg(*[or_zero(F.bit_or(word)).alias(word) for word in words])
+        .select("invoice_id", sum(map(F.bit_count, words)).cast("long").alias("n_genres"), *cells)
+        .where(F.col("n_genres") > 1)
     )
     flags = F.concat_ws("", *columns).alias("flags")
     return folder.publish("basket_matrix", matrix).select("invoice_id", "n_genres", flags)

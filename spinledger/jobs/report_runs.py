@@ -58,7 +58,7 @@ SUBJECTIVE_REPORTS: tuple[Report, ...] = (
 
 
 def objective_report_run(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
-    """Write the state-of-the-business reports: data quality, customers, billing and best sellers."""
+    """Write the reports that state the facts: data quality, customers, billing, best sellers."""
     return run_reports(spark, source, output, OBJECTIVE_REPORTS, DATABASE_TABLES)
 
 

@@ -52,7 +52,7 @@ def buyer_snapshots(
 def with_engagement(
     snapshots: DataFrame, store: Store, cutoff: date, months_back: Sequence[int]
 ) -> DataFrame:
-    """Add ``views``, ``responses`` and ``unsubscribes`` of the twelve months before each snapshot."""
+    """Add ``views``, ``responses`` and ``unsubscribes`` of the year before each snapshot."""
     day, as_of = day_of("ts"), F.col("as_of")
     engagement = (
         _as_of(events(store["campaign_event"]), cutoff, months_back)
@@ -69,7 +69,8 @@ def with_engagement(
 
 def missed_purchases() -> Column:
     """How many purchases the buyer's usual pace would have brought since their last one."""
-    return (F.col("idle_days") - 1) * F.least(F.col("n_invoices") / (F.col("age_days") + 30), F.lit(1))
+    per_day = F.least(F.col("n_invoices") / (F.col("age_days") + 30), F.lit(1))
+    return (F.col("idle_days") - 1) * per_day
 
 
 def order_value() -> Column:

@@ -41,7 +41,7 @@ class LinearModel:
     terms: tuple[Term, ...] = ()
 
     def score(self) -> Column:
-        """The log-odds of a ``fit_odds`` model, or the log of a ``fit_multiple`` model's multiple."""
+        """The logarithm of the predicted odds or multiple."""
         return sum((term.value * term.weight for term in self.terms), F.lit(self.intercept))
 
 
@@ -70,7 +70,12 @@ def fit_multiple(
 
 
 def with_group_effect(
-    rows: DataFrame, examples: DataFrame, group: str, surprise: Column, evidence: Column, doubt: float
+    rows: DataFrame,
+    examples: DataFrame,
+    group: str,
+    surprise: Column,
+    evidence: Column,
+    doubt: float,
 ) -> DataFrame:
     """Add ``group_effect``: what a model's score misses for each group, such as a country.
 

@@ -1,9 +1,9 @@
 """Reducing rows to baskets of distinct items, without ever collecting a heavy basket."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.operators.skew import attach, split_heavy
@@ -12,26 +12,28 @@ from spinledger.sources.scratch import materialise
 NARROW_ITEMS = 40
 TILE_ITEMS = 256
 
+# Adds item columns to rows, without adding rows; typically a join to the catalogue.
+LookUp = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Baskets:
     """Baskets at one or more levels of detail, such as genre, album and artist.
 
-    ``narrow`` (``level, basket, items``) has a sorted array for each basket of up to
-    ``narrow_items``. ``wide`` (``level, basket, width, item``) has a row per item of all others.
-    ``tile_items`` is the most items of one basket that a task compares with one another.
+    ``narrow`` (``level, basket, items``) has a sorted array for each ordinary basket. ``wide``
+    (``level, basket, width, item``) has a row per item of those with many items or many rows, and
+    ``widest`` is its greatest width. A task compares about ``tile_items`` of those items at a time.
     """
 
     narrow: DataFrame
     wide: DataFrame
     widest: int
-    narrow_items: int
     tile_items: int
 
     @property
     def has_wide(self) -> bool:
         """Whether ``wide`` has any row."""
-        return self.widest > self.narrow_items
+        return self.widest > 0
 
     def item_counts(self) -> DataFrame:
         """``level, item, n``: the number of baskets that hold each item."""
@@ -52,15 +54,15 @@ def gather_baskets(
     rows: DataFrame,
     basket: str,
     levels: Sequence[str],
-    counted: DataFrame | None = None,
+    look_up: LookUp = lambda rows: rows,
     narrow_items: int = NARROW_ITEMS,
     tile_items: int = TILE_ITEMS,
 ) -> Baskets:
     """Group rows into baskets, in one shuffle for all levels.
 
-    Each of ``levels`` is a column of item ids; null is no item. See ``split_heavy`` for ``counted``.
+    After ``look_up``, each of ``levels`` is a column of item ids, in which null is no item.
     """
-    light, heavy = split_heavy(rows, [basket], counted)
+    light, heavy = _split(rows, basket, look_up)
     arrays = materialise(
         light.groupBy(F.col(basket).alias("basket"))
         .agg(*[F.sort_array(F.collect_set(level)).alias(level) for level in levels])
@@ -75,25 +77,29 @@ def gather_baskets(
         members = _with_width(members.withColumnRenamed(basket, "basket"), ["level", "basket"])
         wide = materialise(wide.unionByName(members))
     widest = wide.agg(F.max("width")).first()[0] or 0
-    return Baskets(arrays.where(is_narrow).drop("width"), wide, widest, narrow_items, tile_items)
+    return Baskets(arrays.where(is_narrow).drop("width"), wide, widest, tile_items)
 
 
-def basket_members(rows: DataFrame, basket: str, counted: DataFrame | None = None) -> DataFrame:
+def basket_members(rows: DataFrame, basket: str, look_up: LookUp) -> DataFrame:
     """One row per basket and distinct ``item``, with the basket's ``width``.
 
-    A null item is listed, but does not add to the width. See ``split_heavy`` for ``counted``.
+    ``look_up`` adds the item. A null item is listed, but does not add to the width.
     """
-    light, heavy = split_heavy(rows.select(basket, "item"), [basket], counted)
-    packed = light.groupBy(basket).agg(
-        F.collect_set("item").alias("items"), F.bool_or(F.isnull("item")).alias("has_null")
-    )
-    listed = F.when(F.col("has_null"), F.array_append("items", None)).otherwise(F.col("items"))
-    members = packed.select(
-        basket, F.size("items").cast("long").alias("width"), F.explode(listed).alias("item")
-    )
+    light, heavy = _split(rows, basket, lambda rows: look_up(rows).select(basket, "item"))
+    members = light.distinct().withColumn("width", F.count("item").over(Window.partitionBy(basket)))
     return members if heavy is None else members.unionByName(_with_width(heavy, [basket]))
 
 
+def _split(rows: DataFrame, basket: str, look_up: LookUp) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary baskets, each basket in one partition, and those of heavy baskets.
+
+    Most rows of an ordinary basket are different items, so combining them before the shuffle would
+    cost more than it saves. Heavy baskets are mostly repeats, which go before anything else.
+    """
+    light, heavy = split_heavy(rows, [basket])
+    return look_up(light).repartition(basket), None if heavy is None else look_up(heavy.distinct())
+
+
 def _with_width(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     members = materialise(rows.distinct())
     return attach(members, members.groupBy(*keys).agg(F.count("item").alias("width")), keys)

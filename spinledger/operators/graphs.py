@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialise(_choose_leaders(edges, seed=len(merges))))
-        edges = materialise(_contract(edges, merges[-1]))
+        edges = materialise(_between_leaders(edges, merges[-1]))
 
     leaders = merges.pop()
     for earlier in reversed(merges):
@@ -53,7 +53,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lot")["node"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
     return (

@@ -134,7 +134,8 @@ def _combinations(narrow: DataFrame, items: Sequence[str]) -> DataFrame:
     """Each ascending choice of ``len(items)`` ids from each sorted array."""
     rows = narrow.where(F.size("items") >= len(items))
     for index, item in enumerate(items):
-        rows = rows.select("level", *items[:index], "items", F.posexplode("items").alias("at", item))
+        chosen = items[:index]
+        rows = rows.select("level", *chosen, "items", F.posexplode("items").alias("at", item))
         rows = rows.withColumn("items", F.slice("items", F.col("at") + 2, F.size("items")))
     return rows.select("level", *items)
 

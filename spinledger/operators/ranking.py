@@ -33,7 +33,7 @@ def top_per_group(
 
 
 def rank_of_few(measure: str) -> Column:
-    """Dense rank, highest first, in one task: for short lists such as genres, staff or campaigns."""
+    """Dense rank, highest first, in one task: for short lists like genres, staff or months."""
     return F.dense_rank().over(Window.orderBy(F.desc(measure))).cast("long")
 
 

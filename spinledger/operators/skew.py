@@ -18,16 +18,10 @@ DEFAULT_MAX_GROUP_ROWS = 25_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def split_heavy(
-    rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``rows`` into those of ordinary groups and those of heavy ones (None if there are none).
-
-    This runs a job that counts the groups. ``counted`` may name a cheaper frame to count, with at
-    least as many rows per key.
-    """
+def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of heavy groups or None. This counts the groups."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = (rows if counted is None else counted).groupBy(*keys).count()
+    sizes = rows.groupBy(*keys).count()
     heavy_keys = materialise(sizes.where(F.col("count") > limit).select(*keys))
     n_heavy = heavy_keys.count()
     if n_heavy == 0:

@@ -21,4 +21,4 @@ def invoice_baskets(store: Store, levels: Sequence[str] = LEVELS) -> Baskets:
         catalogue = catalogue.join(albums(store), "album_id", "left")
     ids = catalogue.select("track_id", *[F.col(f"{level}_id").alias(level) for level in levels])
     lines = store["invoice_line"].select("invoice_id", "track_id")
-    return gather_baskets(lines.join(ids, "track_id"), "invoice_id", levels, counted=lines)
+    return gather_baskets(lines, "invoice_id", levels, lambda rows: rows.join(ids, "track_id"))

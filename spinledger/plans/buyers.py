@@ -32,7 +32,7 @@ def purchase_order() -> Column:
 
 
 def buyer_history(invoices: DataFrame, *extra: Column) -> DataFrame:
-    """One row per buyer: invoice totals, purchase span, ``tenure_months`` and ``extra`` aggregates."""
+    """One row per buyer: totals, purchase span, ``tenure_months`` and ``extra`` aggregates."""
     history = invoices.groupBy("customer_id").agg(*invoice_totals(), *purchase_span(), *extra)
     return history.withColumn("tenure_months", whole_months("first_purchase", "last_purchase"))
 
@@ -45,7 +45,7 @@ def order_stats(invoices: DataFrame, key: Column | str) -> DataFrame:
 
 
 def months_before_latest(store: Store, count: int) -> Column:
-    """The time ``count`` months before the latest invoice. Recency never depends on today's date."""
+    """The time ``count`` months before the latest invoice. Today's date plays no part."""
     return store["invoice"].agg(F.max("invoice_date")).scalar() - months(count)
 
 

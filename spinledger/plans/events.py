@@ -8,9 +8,8 @@ from spinledger.functions.text import plain_label
 
 def deliveries(feed: DataFrame, *event_types: str) -> DataFrame:
     """The feed's rows with a tidy ``event_type``, copies included; all types if none is given."""
-    rows = feed.select(
-        "event_id", "ts", "customer_id", "campaign_id", plain_label("event_type").alias("event_type")
-    )
+    tidy_type = plain_label("event_type").alias("event_type")
+    rows = feed.select("event_id", "ts", "customer_id", "campaign_id", tidy_type)
     return rows.where(F.col("event_type").isin(*event_types)) if event_types else rows
 
 

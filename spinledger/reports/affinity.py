@@ -48,9 +48,9 @@ def basket_artists(spark: SparkSession, source: Source) -> DataFrame:
 
 def _mixed_baskets(store: Store, named_tracks: DataFrame, name: str) -> DataFrame:
     """Lines that lead to no name show as one null item, which ``n_items`` does not count."""
-    lines = store["invoice_line"]
+    lines = store["invoice_line"].select("invoice_id", "track_id")
     items = named_tracks.select("track_id", F.col(name).alias("item"))
-    members = basket_members(lines.join(items, "track_id", "left"), "invoice_id", counted=lines)
+    members = basket_members(lines, "invoice_id", lambda rows: rows.join(items, "track_id", "left"))
     mixed = members.where(F.col("width") > 1)
     return mixed.select("invoice_id", F.col("width").alias("n_items"), "item")
 
@@ -147,7 +147,7 @@ def frequent_genre_sets(
     if needed > n_all:
         found = baskets.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
     else:
-        # FP-growth rounds its share up to a count; half a basket less is safe from float error.
+        # FP-growth takes the ceiling of share * count; half a basket less avoids float error.
         found = FPGrowth(minSupport=(needed - 0.5) / n_all).fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("genre_ids"),

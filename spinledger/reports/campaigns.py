@@ -43,6 +43,19 @@ def click_through_rate(spark: SparkSession, source: Source, *, channel: str = "e
     )
 
 
+def campaign_funnel(spark: SparkSession, source: Source) -> DataFrame:
+    """How many known customers each campaign reached, and how many clicked, came or opted out."""
+    rows = deliveries(open_store(spark, source)["campaign_event"])
+    steps = {"n_clicked": "click", "n_attended": "attend", "n_unsubscribed": "unsubscribe"}
+    return (
+        rows.dropna(subset=["campaign_id", "customer_id"])
+        .groupBy("campaign_id", "customer_id")
+        .agg(*[(count_of(event_type) > 0).alias(step) for step, event_type in steps.items()])
+        .groupBy("campaign_id")
+        .agg(F.count("*").alias("n_reached"), *[F.count_if(step).alias(step) for step in steps])
+    )
+
+
 def discount_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Per year, how many buyers got a discount and how many new buyers started with one."""
     buyer_years = (
@@ -69,11 +82,11 @@ def discount_reach(spark: SparkSession, source: Source) -> DataFrame:
 def campaign_lift(spark: SparkSession, source: Source) -> DataFrame:
     """Campaigns ranked by how much more was billed during each than in as many days before it.
 
-    This describes what happened; it does not separate the campaign from the season.
+    This describes what happened. ``campaign_incrementality`` also allows for the season.
     """
     store = open_store(spark, source)
     return (
-        _billed_around_campaigns(store["campaign"], _daily_billing(store))
+        _billed_around(store["campaign"], _daily_billing(store))
         .withColumn("lift", F.col("billed_during") - F.col("billed_before"))
         .withColumn("lift_pct", percent("lift", "billed_before"))
         .withColumn("rnk", rank_of_few("lift"))
@@ -81,23 +94,58 @@ def campaign_lift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def campaign_incrementality(spark: SparkSession, source: Source) -> DataFrame:
+    """What each campaign added beyond the season, with the rest of the world as the control.
+
+    ``expected_billed`` is the country's billing before the campaign, moved as billing elsewhere
+    moved over the same days; null if nothing was billed elsewhere before. Campaigns that ran
+    elsewhere at the time stay in the control.
+    """
+    store = open_store(spark, source)
+    daily = _daily_billing(store)
+    length = F.datediff("end_date", "start_date")
+    compared_days = F.sequence(F.date_sub("start_date", length), F.date_sub("end_date", 1))
+    worldwide = (
+        store["campaign"]
+        .where(length > 0)
+        .withColumn("day", F.explode(compared_days))
+        .join(daily.groupBy("day").agg(*summed("total")), "day")
+        .groupBy("campaign_id")
+        .agg(*_during_and_before("world"))
+    )
+    elsewhere = [F.col(f"world_{when}") - F.col(f"billed_{when}") for when in ("during", "before")]
+    expected = F.col("billed_before") * ratio(*elsewhere)
+    return (
+        _billed_around(store["campaign"], daily)
+        .join(worldwide, "campaign_id", "left")
+        .select(
+            "campaign_id",
+            "name",
+            as_double("billed_during"),
+            expected.alias("expected_billed"),
+            (F.col("billed_during") - expected).alias("incremental_billed"),
+        )
+    )
+
+
 def _daily_billing(store: Store) -> DataFrame:
     by = [*billing_place("country"), day_of("invoice_date").alias("day")]
     return store["invoice"].groupBy(*by).agg(*summed("total"))
 
 
-def _billed_around_campaigns(campaigns: DataFrame, daily: DataFrame) -> DataFrame:
+def _billed_around(campaigns: DataFrame, daily: DataFrame) -> DataFrame:
     """Campaigns meet daily totals rather than invoices, so the calendar bounds this join."""
-    day, start, end = F.col("day"), F.col("start_date"), F.col("end_date")
-    is_before = F.datediff(start, day).between(1, F.datediff(end, start))
-    return (
-        campaigns.join(daily, "country", "left")
-        .groupBy("campaign_id", "name", "channel")
-        .agg(
-            or_zero(F.sum(F.when(_is_running(day), F.col("total")))).alias("billed_during"),
-            or_zero(F.sum(F.when(is_before, F.col("total")))).alias("billed_before"),
-        )
-    )
+    days_there = campaigns.join(daily, "country", "left")
+    return days_there.groupBy("campaign_id", "name", "channel").agg(*_during_and_before("billed"))
+
+
+def _during_and_before(prefix: str) -> list[Column]:
+    day = F.col("day")
+    is_before = F.datediff("start_date", day).between(1, F.datediff("end_date", "start_date"))
+    return [
+        or_zero(F.sum(F.when(_is_running(day), F.col("total")))).alias(f"{prefix}_during"),
+        or_zero(F.sum(F.when(is_before, F.col("total")))).alias(f"{prefix}_before"),
+    ]
 
 
 def _is_running(day: Column) -> Column:

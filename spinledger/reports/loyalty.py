@@ -44,15 +44,24 @@ def tenure_habits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def tenure_distribution(spark: SparkSession, source: Source) -> DataFrame:
+    """How many buyers have each length of tenure, and what they were billed."""
+    tenures = _by_tenure(buyer_history(open_store(spark, source)["invoice"]), "billed")
+    return tenures.withColumn("billed", as_double("billed"))
+
+
+def _by_tenure(buyers: DataFrame, *measures: str) -> DataFrame:
+    counts = [F.count("*").alias("n_customers"), *summed(*measures)]
+    return buyers.groupBy("tenure_months").agg(*counts)
+
+
 def _by_tenure_segment(buyers: DataFrame, *measures: str) -> DataFrame:
     """Sum the measures per segment.
 
     Buyers are first reduced to a row per month of tenure. The mean comes from those few rows, so
     the invoices are read only once.
     """
-    tenures = buyers.groupBy("tenure_months").agg(
-        F.count("*").alias("n_customers"), *summed(*measures)
-    )
+    tenures = _by_tenure(buyers, *measures)
     everyone = Window.partitionBy()
     is_long = above_mean(
         "tenure_months",

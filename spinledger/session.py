@@ -3,6 +3,7 @@
 Results do not depend on these settings, so any other session works too.
 """
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,10 +12,21 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A report run has more stages than the default of 100, and many of them share their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine the tables are small, and Spark's default split sizes would leave cores idle.
+SINGLE_MACHINE_TUNING = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(
     app_name: str = "spinledger",
@@ -22,10 +34,17 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=TUNING)
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if is_single_machine(master):
+            builder = builder.config(map=SINGLE_MACHINE_TUNING)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a session with this master runs all its tasks in one process."""
+    return master == "local" or master.startswith("local[")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -13,7 +13,16 @@ class Period:
 
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:
-            raise ValueError(f"period ends before it starts: {self.first_day}..{self.last_day}")
+            raise ValueError(f"period ends before it starts: {self}")
+
+    def __str__(self) -> str:
+        return f"{self.first_day}..{self.last_day}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read a period written as ``2017-01-01..2017-03-31``."""
+        first_day, last_day = text.split("..")
+        return cls(date.fromisoformat(first_day), date.fromisoformat(last_day))
 
 
 # The store's home market, and the two periods between which it measures churn.

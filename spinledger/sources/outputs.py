@@ -40,7 +40,7 @@ class OutputFolder:
         """Write ``rows`` in place of any earlier or half-written result, and read them back."""
         path = self.claim(name)
         options = FILE_FORMATS[file_format]
-        rows.write.save(path, file_format, mode="overwrite", **options)
+        rows.write.options(**options).save(path, file_format, mode="overwrite")
         return self._spark.read.load(path, file_format, rows.schema, **options)
 
     def _is_at(self, folder: str) -> bool:

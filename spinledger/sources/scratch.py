@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger.session import is_single_machine
 from spinledger.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -32,8 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if is_single_machine(spark.sparkContext.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
 

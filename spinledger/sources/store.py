@@ -82,10 +82,18 @@ class Store:
 
 
 class FolderStore(Store):
-    """Tables kept as ``<folder>/<table>.<format>``, each one file or a folder of files."""
+    """Tables kept as ``<folder>/<table>.<format>``, each one file or a folder of files.
+
+    They are read with their declared schemas, so a column that the files lack reads as null. With
+    ``strict``, each table is checked when first used, at the cost of one small job.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str | os.PathLike, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        file_format: str = "parquet",
+        strict: bool = False,
     ):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}")
@@ -93,6 +101,7 @@ class FolderStore(Store):
         self.folder = os.fspath(folder)
         self._spark = spark
         self._format = file_format
+        self._strict = strict
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, with the declared schema."""
@@ -113,6 +122,8 @@ class FolderStore(Store):
 
     def _read(self, name: str) -> DataFrame:
         """Tables without a declared schema, such as playlists, are read as they are stored."""
+        if self._strict and name in SCHEMAS:
+            self.check([name])
         return self._read_as(name, SCHEMAS.get(name))
 
     def _read_as(self, name: str, schema: StructType | None) -> DataFrame:

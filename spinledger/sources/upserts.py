@@ -7,7 +7,7 @@ read and can be expired by the storage's retention rules.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,7 @@ class UpsertTable:
             self._write(rows, batch, "whole")
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``rows``, one per key, into the stored ones; ``combine`` makes two rows of a key one.
+        """Fold ``rows``, one per key, into the table; ``combine`` makes two rows of a key one.
 
         The fold starts from the table as it stood before this batch, so a replay adds nothing.
         """
@@ -82,15 +82,18 @@ class UpsertTable:
         return not earlier or len(earlier) >= self._max_folders
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        """Only the latest batch can be rewritten; later ones are built on the older ones."""
         last = self.last_batch()
         if last is not None and batch < last:
+            if any(stored.number == batch for stored in self._newest_first()):
+                return
             raise ValueError(f"batch {batch} comes too late: {self._path} already holds {last}")
         path = files.child(self._path, f"batch-{batch:010d}-{kind}")
         # Summing widens decimals; every folder must hold the same types.
         typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema]
         rows.select(*typed).write.parquet(path, mode="overwrite")
 
-    def _newest_first(self):
+    def _newest_first(self) -> Iterator[_Batch]:
         for name in sorted(files.names_in(self._spark, self._path), reverse=True):
             path = files.child(self._path, name)
             match = _FOLDER.fullmatch(name)

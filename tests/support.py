@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from spinledger.crosscheck import check_sql
 from spinledger.sources.schemas import SCHEMAS
@@ -62,10 +63,18 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).to_view(name)
     return connection
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows, handed over through Arrow so that it needs no Python workers."""
+    columns = to_arrow_schema(DataType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows in a fixed order."""
     return in_order(frame.collect())
