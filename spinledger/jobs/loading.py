@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.jobs.running import side_by_side, start_job
-from spinledger.operators.profiling import stack, summarise_table
+from spinledger.operators.profiling import summarise_table
+from spinledger.operators.stacking import stack
 from spinledger.sources.outputs import Location
 from spinledger.sources.schemas import DATABASE_TABLES, id_column
 from spinledger.sources.store import Source

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import or_zero
+from spinledger.functions.numbers import or_zero, summed
 from spinledger.jobs.running import start_job
-from spinledger.plans.buyers import buyer_history, months_before_latest, summed
+from spinledger.plans.buyers import buyer_history, months_before_latest
 from spinledger.plans.catalogue import tracks
 from spinledger.plans.sales import track_sales
 from spinledger.settings import INACTIVE_MONTHS
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source, Store
 
-MAX_MATRIX_COLUMNS = 2_000
 _WORD_BITS = 64
 
 
@@ -73,7 +72,7 @@ def basket_matrix(spark: SparkSession, source: Source, output: Location = None)
     as one string of ``flags``, in the order of the ids.
     """
     store, folder = start_job(spark, source, output, ["invoice_line", "track", "genre"])
-    genre_ids = _genre_ids(store)
+    genre_ids = _genre_ids(spark, store)
     columns = [f"genre_{genre_id}" for genre_id in genre_ids]
     # Each genre is one bit of a few words, so an invoice's lines combine in fixed space.
     words = [f"word_{index}" for index in range(len(genre_ids) // _WORD_BITS + 1)]
@@ -98,8 +97,10 @@ def basket_matrix(spark: SparkSession, source: Source, output: Location = None)
     return folder.publish("basket_matrix", matrix).select("invoice_id", "n_genres", flags)
 
 
-def _genre_ids(store: Store) -> list[int]:
-    rows = store["genre"].select("genre_id").orderBy("genre_id").take(MAX_MATRIX_COLUMNS + 1)
-    if len(rows) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"over {MAX_MATRIX_COLUMNS} genres; basket_genres gives the long form")
+def _genre_ids(spark: SparkSession, store: Store) -> list[int]:
+    """The ids that name the columns, under the limit that Spark sets for any pivot."""
+    limit = int(spark.conf.get("spark.sql.pivotMaxValues"))
+    rows = store["genre"].select("genre_id").orderBy("genre_id").take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"over {limit} genres; raise spark.sql.pivotMaxValues")
     return [row.genre_id for row in rows]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
-from spinledger.functions.numbers import as_double
+from spinledger.functions.numbers import as_double, summed
 from spinledger.jobs.running import start_job
-from spinledger.plans.buyers import invoice_totals, summed
+from spinledger.plans.buyers import invoice_totals
 from spinledger.plans.sales import billing_place
 from spinledger.sources.outputs import Location
 from spinledger.sources.scratch import materialise

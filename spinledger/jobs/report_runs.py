@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.jobs.running import side_by_side, start_job
-from spinledger.operators.profiling import stack
+from spinledger.operators.stacking import stack
+from spinledger.plans.sharing import SharingStore
 from spinledger.reports import (
     affinity,
     customers,
@@ -79,13 +80,15 @@ def run_reports(
 ) -> DataFrame:
     """Write each report in full under its name, and return ``report, n_rows`` as written.
 
-    Every result replaces whatever an earlier run left of it, complete or not.
+    Reports run side by side and compute the aggregates they have in common only once. Every result
+    replaces whatever an earlier run left of it, complete or not.
     """
     store, folder = start_job(spark, source, output, reads)
+    sharing = SharingStore(store)
     by_name = {report.__name__: report for report in reports}
 
     def write(name: str) -> DataFrame:
-        written = folder.publish(name, by_name[name](spark, store))
+        written = folder.publish(name, by_name[name](spark, sharing))
         return written.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
 
     return stack(side_by_side(spark, write, by_name))

@@ -10,6 +10,7 @@ from spinledger.operators.baskets import gather_baskets
 from spinledger.operators.itemsets import top_companions
 from spinledger.operators.ranking import top_per_group
 from spinledger.operators.sequences import look_back_in_slices
+from spinledger.operators.stacking import stack
 from spinledger.plans.catalogue import album_tracks
 from spinledger.plans.sales import invoiced_lines
 from spinledger.session import shuffle_partitions
@@ -53,7 +54,7 @@ def artist_recommendations(
     short = owned.groupBy("customer_id").count().join(served, "customer_id", "left_anti")
     if short.isEmpty():
         return voted
-    candidates = voted.drop("rnk").unionByName(_chart_picks(short, owned, voted, n), True)
+    candidates = stack([voted.drop("rnk"), _chart_picks(short, owned, voted, n)])
     return _best(candidates, n, "position")
 
 
@@ -67,11 +68,19 @@ def _similar_artists(purchases: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _votes(owned: DataFrame, similar: DataFrame) -> DataFrame:
+    """Each customer's ``score`` for the artists they do not own yet."""
+    # The join multiplies its input, which is therefore spread out first.
+    voters = owned.repartition(shuffle_partitions(owned.sparkSession), *_CHOICE)
+    votes = voters.join(similar, "artist_id").select(
+        "customer_id",
+        F.col("neighbour").alias("artist_id"),
+        (F.col("times") * F.col("similarity")).alias("vote"),
+    )
     return (
-        owned.join(similar, "artist_id")
-        .groupBy("customer_id", F.col("neighbour").alias("artist_id"))
-        .agg((F.sum(F.col("times") * F.col("similarity")) / _MILLION).alias("score"))
-        .join(owned, _CHOICE, "left_anti")
+        stack([votes, owned])
+        .groupBy(*_CHOICE)
+        .agg((F.sum("vote") / _MILLION).alias("score"), F.count("times").alias("is_owned"))
+        .where(F.col("is_owned") == 0)
     )
 
 

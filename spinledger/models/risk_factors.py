@@ -9,7 +9,7 @@ from spinledger.functions.dates import day_of, midnight
 from spinledger.functions.numbers import or_zero, percent, ratio
 from spinledger.models.features import buyer_snapshots, order_value
 from spinledger.models.regression import DECIMALS, Term, fit_odds
-from spinledger.operators.profiling import stack
+from spinledger.operators.stacking import stack
 from spinledger.plans.buyers import months_before_latest
 from spinledger.plans.catalogue import tracks
 from spinledger.plans.sales import invoiced_lines

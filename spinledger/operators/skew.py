@@ -26,11 +26,15 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     n_heavy = heavy_keys.count()
     if n_heavy == 0:
         return rows, None
-    if n_heavy <= MAX_BROADCAST_KEYS:
-        heavy_keys = F.broadcast(heavy_keys)
+    heavy_keys = broadcast_if_few(heavy_keys, n_heavy)
     return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast a list of keys that was counted and found short; leave a long one to a shuffle."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -13,11 +13,6 @@ def invoice_totals() -> list[Column]:
     return [F.count("*").alias("n_invoices"), F.sum("total").alias("billed")]
 
 
-def summed(*names: str) -> list[Column]:
-    """Aggregates that roll the named totals up, each under its own name."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def purchase_span() -> list[Column]:
     """Aggregates over invoices: ``first_purchase`` and ``last_purchase``."""
     return [

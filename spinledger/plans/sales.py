@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.plans.catalogue import genres, tracks
+from spinledger.plans.sharing import shareable
 from spinledger.sources.store import Store
 
 
@@ -36,14 +37,28 @@ def track_sales(
     return price_tracks(invoiced_lines(store, where), store, by)
 
 
+@shareable
+def country_track_sales(store: Store, country: str) -> DataFrame:
+    """``track_sales`` of one billing country; ``on_invoices`` adds up each sale's invoice total."""
+    sold = invoiced_lines(store, billed_in(country)).groupBy("track_id")
+    return _priced(sold.agg(_units(), F.sum("total").alias("on_invoices")), store)
+
+
 def price_tracks(lines: DataFrame, store: Store, by: Sequence[Column | str] = ()) -> DataFrame:
     """Sum the lines' units per track and ``by``, and only then look up the price.
 
     A promoted track thus reaches the catalogue join once per group rather than once per sale.
     """
-    units = lines.groupBy(*by, "track_id").agg(F.sum("quantity").alias("units"))
-    priced = units.join(tracks(store), "track_id")
-    return priced.withColumn("revenue", F.col("units") * F.col("unit_price"))
+    return _priced(lines.groupBy(*by, "track_id").agg(_units()), store)
+
+
+def _units() -> Column:
+    return F.sum("quantity").alias("units")
+
+
+def _priced(units: DataFrame, store: Store) -> DataFrame:
+    known = units.join(tracks(store), "track_id")
+    return known.withColumn("revenue", F.col("units") * F.col("unit_price"))
 
 
 def revenue_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -51,10 +66,10 @@ def revenue_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(F.sum("revenue").alias("revenue"))
 
 
-def known_genre_revenue(store: Store, where: Column) -> DataFrame:
+def known_genre_revenue(sales: DataFrame, store: Store) -> DataFrame:
     """``genre_id, genre, revenue``; missing and unknown genres share one row with a null id."""
     known = genres(store).withColumn("known_id", F.col("genre_id"))
-    per_id = revenue_by(track_sales(store, where=where), "genre_id").join(known, "genre_id", "left")
+    per_id = revenue_by(sales, "genre_id").join(known, "genre_id", "left")
     return revenue_by(per_id, F.col("known_id").alias("genre_id"), "genre")
 
 
@@ -70,10 +85,11 @@ def invoice_contents(store: Store, how: str) -> DataFrame:
     With ``how="left"``, invoices without lines stay, with nulls. Lines are reduced to one row per
     invoice first, so the join is one to one however large an order is.
     """
-    contents = store["invoice_line"].groupBy("invoice_id")
-    contents = contents.agg(
-        F.count("*").alias("n_lines"),
-        F.sum("quantity").alias("units"),
-        F.bool_or(F.col("discount") > 0).alias("discounted"),
-    )
-    return store["invoice"].join(contents, "invoice_id", how)
+    return store["invoice"].join(_line_totals(store), "invoice_id", how)
+
+
+@shareable
+def _line_totals(store: Store) -> DataFrame:
+    discounted = F.bool_or(F.col("discount") > 0).alias("discounted")
+    lines = store["invoice_line"].groupBy("invoice_id")
+    return lines.agg(F.count("*").alias("n_lines"), _units(), discounted)

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_of, days, month_of, slot_of
-from spinledger.functions.numbers import as_double, or_zero, percent, ratio
-from spinledger.operators.profiling import stack
+from spinledger.functions.numbers import as_double, or_zero, percent, ratio, summed
 from spinledger.operators.ranking import rank_of_few
 from spinledger.operators.sequences import look_back
-from spinledger.plans.buyers import invoice_totals, purchase_order, summed, with_account
+from spinledger.operators.stacking import stack
+from spinledger.plans.buyers import invoice_totals, purchase_order, with_account
 from spinledger.plans.events import count_of, deliveries, events
 from spinledger.plans.sales import billing_place, invoice_contents
 from spinledger.settings import ATTRIBUTION_DAYS

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
-from spinledger.operators.profiling import stack
-from spinledger.plans.buyers import summed
+from spinledger.functions.numbers import summed
+from spinledger.operators.stacking import stack
 from spinledger.plans.sales import billing_place, invoiced_lines
 from spinledger.sources.store import Source, open_store
 

@@ -6,8 +6,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import above_mean, as_double, or_zero, ratio
-from spinledger.plans.buyers import buyer_history, summed
+from spinledger.functions.numbers import above_mean, as_double, or_zero, ratio, summed
+from spinledger.plans.buyers import buyer_history
 from spinledger.plans.sales import invoice_contents
 from spinledger.sources.store import Source, Store, open_store
 

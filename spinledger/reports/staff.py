@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import as_double, or_zero
+from spinledger.functions.numbers import as_double, or_zero, summed
 from spinledger.operators.graphs import ancestors
 from spinledger.operators.ranking import rank_of_few
-from spinledger.plans.buyers import summed
 from spinledger.plans.sales import priced_lines, revenue_by
 from spinledger.sources.store import Source, Store, open_store
 

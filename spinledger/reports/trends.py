@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
-from spinledger.functions.numbers import as_double, percent
+from spinledger.functions.numbers import as_double, percent, summed
 from spinledger.operators.sequences import look_back
 from spinledger.operators.timelines import fill_months
-from spinledger.plans.buyers import buyer_history, invoice_totals, summed
+from spinledger.plans.buyers import buyer_history, invoice_totals
 from spinledger.plans.catalogue import with_genre
 from spinledger.plans.sales import billing_place, revenue_by, track_sales
 from spinledger.sources.store import Source, open_store

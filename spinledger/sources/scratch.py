@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,10 @@ from spinledger.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The subfolder that this process made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
+_lock = Lock()
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
@@ -26,7 +30,13 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    return files.child(_own_folder(spark, _shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    shared = _shared_folder(spark)
+    with _lock:
+        if shared not in _own_folders:
+            folder = files.child(shared, f"spinledger-{uuid.uuid4().hex}")
+            files.make_temporary_folder(spark, folder)
+            _own_folders[shared] = folder
+    return files.child(_own_folders[shared], f"{label}-{uuid.uuid4().hex}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,10 +46,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if is_single_machine(spark.sparkContext.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-
-
-@cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = files.child(shared_folder, f"spinledger-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder

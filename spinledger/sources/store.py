@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -131,7 +132,13 @@ class FolderStore(Store):
         return self._spark.read.load(self._path(name), self._format, schema, **options)
 
     def _found_schema(self, name: str) -> StructType:
-        found = self._read_as(name, None).schema
+        try:
+            found = self._read_as(name, None).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # The table's folder has no files yet.
+            return SCHEMAS[name]
         if self._format in ("parquet", "orc"):
             return found
         # Text formats store only names; a value of the wrong type fails when it is read.

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinledger.operators.profiling import stack
-from spinledger.operators.skew import attach
+from spinledger.operators.skew import attach, broadcast_if_few
+from spinledger.operators.stacking import stack
 from spinledger.sources import files
-from spinledger.sources.scratch import materialise
 
 _FOLDER = re.compile(r"batch-(\d+)-(whole|changes)")
 
@@ -56,12 +55,12 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows``, each in place of any stored row with its key."""
         earlier = self._current(before=batch)
-        if not self._needs_whole_copy(earlier):
-            self._write(rows, batch, "changes")
-        elif earlier:
+        if not earlier:
+            self._write(rows, batch, "whole")
+        elif len(earlier) >= self._max_folders:
             self._write(self._latest([self._rows(earlier), rows]), batch, "whole")
         else:
-            self._write(rows, batch, "whole")
+            self._write(rows, batch, "changes")
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows``, one per key, into the table; ``combine`` makes two rows of a key one.
@@ -69,17 +68,18 @@ class UpsertTable:
         The fold starts from the table as it stood before this batch, so a replay adds nothing.
         """
         earlier = self._current(before=batch)
-        if not self._needs_whole_copy(earlier):
-            rows = materialise(rows)
-            touched = attach(self._rows(earlier), rows.select(*self._keys), self._keys, "left_semi")
-            self._write(combine(touched.unionByName(rows)), batch, "changes")
-        elif earlier:
+        if not earlier:
+            self._write(rows, batch, "whole")
+        elif len(earlier) >= self._max_folders:
             self._write(combine(self._rows(earlier).unionByName(rows)), batch, "whole")
         else:
-            self._write(rows, batch, "whole")
-
-    def _needs_whole_copy(self, earlier: list[_Batch]) -> bool:
-        return not earlier or len(earlier) >= self._max_folders
+            rows.persist()
+            try:
+                keys = broadcast_if_few(rows.select(*self._keys), rows.count())
+                touched = self._rows(earlier, only=keys)
+                self._write(combine(touched.unionByName(rows)), batch, "changes")
+            finally:
+                rows.unpersist()
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         """Only the latest batch can be rewritten; later ones are built on the older ones."""
@@ -110,10 +110,12 @@ class UpsertTable:
                     break
         return needed
 
-    def _rows(self, batches: list[_Batch]) -> DataFrame:
+    def _rows(self, batches: list[_Batch], only: DataFrame | None = None) -> DataFrame:
         if not batches:
             return self._spark.createDataFrame([], self._schema)
         layers = [self._spark.read.schema(self._schema).parquet(batch.path) for batch in batches]
+        if only is not None:
+            layers = [attach(layer, only, self._keys, "left_semi") for layer in layers]
         return layers[0] if len(layers) == 1 else self._latest(layers)
 
     def _latest(self, layers: list[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,8 +22,12 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a stream-stream join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_starting = Lock()
+
 
 class StreamJob:
     """Keeps ``<output>/<name>/result`` current, with its checkpoint beside it."""
@@ -80,7 +85,7 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        with _defaults(self._spark, STATE_ON_DISK):
+        with _starting, _defaults(self._spark, STATE_ON_DISK):
             query = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.functions.dates import month_of
-from spinledger.functions.numbers import as_double
-from spinledger.plans.buyers import invoice_totals, summed
+from spinledger.functions.numbers import as_double, summed
+from spinledger.plans.buyers import invoice_totals
 from spinledger.plans.sales import billing_place, track_sales
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source

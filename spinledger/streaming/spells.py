@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import slot_of
-from spinledger.functions.numbers import as_double
+from spinledger.functions.numbers import as_double, summed
 from spinledger.operators.timelines import unite_spans
-from spinledger.plans.buyers import invoice_totals, purchase_span, summed
+from spinledger.plans.buyers import invoice_totals, purchase_span
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
 from spinledger.streaming.runner import StreamJob

@@ -1,12 +1,14 @@
 """Small stores on disk, and comparison of results with their SQL."""
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +26,7 @@ _PARSERS = {
     "decimal": Decimal,
 }
 _SQL_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_printing = Lock()
 
 
 def sample_tables(scale: str) -> str:
@@ -58,8 +61,8 @@ def add_file(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
 
 
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
-    """A store's tables as DuckDB views."""
-    connection = duckdb.connect()
+    """A store's tables as DuckDB views. A statement too large for memory fails, never spills."""
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"})
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
@@ -114,6 +117,13 @@ def assert_matches_sql(result: DataFrame, query: Callable, folder: Path | str) -
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with _printing, redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -1,17 +1,14 @@
 """Every query whose result SQL can state must agree with that SQL on DuckDB."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spinledger.crosscheck import has_check_sql
 from spinledger.operators.skew import MAX_GROUP_ROWS
 from spinledger.registry import all_queries
-from tests.support import assert_matches_sql, sample_tables, session_settings
-
-each_query = pytest.mark.parametrize(
-    "query",
-    [query for query in all_queries().values() if has_check_sql(query)],
-    ids=lambda query: query.__name__,
-)
+from tests.support import assert_matches_sql, plan_of, sample_tables, session_settings
 
 # Nothing is small enough to broadcast, modest groups count as heavy, and the clocks change.
 LIKE_A_LARGE_CLUSTER = {
@@ -21,18 +18,32 @@ LIKE_A_LARGE_CLUSTER = {
 }
 
 
-@each_query
-def test_on_the_sample_tables(spark, query):
-    folder = sample_tables("sf0.001")
-    assert_matches_sql(query(spark, folder), query, folder)
+def compare(spark, query, folder):
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, query, folder)
 
 
-@each_query
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_store, query):
-    with session_settings(spark, LIKE_A_LARGE_CLUSTER):
-        assert_matches_sql(query(spark, awkward_store), query, awkward_store)
+@pytest.fixture(scope="module")
+def sample_store():
+    return sample_tables("sf0.001")
 
 
-@each_query
-def test_on_empty_tables(spark, empty_store, query):
-    assert_matches_sql(query(spark, empty_store), query, empty_store)
+@pytest.fixture(scope="module", params=["sample_store", "awkward_store", "empty_store"])
+def comparisons(request, spark):
+    """The outcome for each selected query on one store. Small queries run faster side by side."""
+    folder = request.getfixturevalue(request.param)
+    settings = LIKE_A_LARGE_CLUSTER if request.param == "awkward_store" else {}
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, spark, query, folder) for query in selected}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [query for query in all_queries().values() if has_check_sql(query)],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
