@@ -65,7 +65,6 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
 
 _ARGUMENT_TYPES = {
     int: {"type": int},
-    int | None: {"type": int},
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "DAY"},

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.functions.bits import collect_bits, count_common_bits, has_bit
 from spinledger.functions.numbers import or_zero, summed
 from spinledger.jobs.running import start_job
 from spinledger.plans.buyers import buyer_history, months_before_latest
@@ -12,8 +13,6 @@ from spinledger.settings import INACTIVE_MONTHS
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source, Store
 
-_WORD_BITS = 64
-
 
 def customer_profile_table(
     spark: SparkSession,
@@ -74,23 +73,17 @@ def basket_matrix(spark: SparkSession, source: Source, output: Location = None)
     store, folder = start_job(spark, source, output, ["invoice_line", "track", "genre"])
     genre_ids = _genre_ids(spark, store)
     columns = [f"genre_{genre_id}" for genre_id in genre_ids]
-    # Each genre is one bit of a few words, so an invoice's lines combine in fixed space.
-    words = [f"word_{index}" for index in range(len(genre_ids) // _WORD_BITS + 1)]
     place = F.array_position(F.lit(genre_ids).cast("array<long>"), F.col("genre_id")) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % _WORD_BITS).cast("int"))
-    track_bits = tracks(store).withColumns(
-        {word: F.when(F.floor(place / _WORD_BITS) == i, bit) for i, word in enumerate(words)}
-    )
-    cells = [
-        F.getbit(words[index // _WORD_BITS], F.lit(index % _WORD_BITS)).alias(name)
-        for index, name in enumerate(columns)
-    ]
     matrix = (
         store["invoice_line"]
-        .join(track_bits, "track_id")
+        .join(tracks(store).withColumn("place", place), "track_id")
         .groupBy("invoice_id")
-        .agg(*[or_zero(F.bit_or(word)).alias(word) for word in words])
-        .select("invoice_id", sum(map(F.bit_count, words)).cast("long").alias("n_genres"), *cells)
+        .agg(collect_bits(F.col("place"), len(columns)).alias("held"))
+        .select(
+            "invoice_id",
+            count_common_bits(["held"], len(columns)).cast("long").alias("n_genres"),
+            *[has_bit("held", index).alias(name) for index, name in enumerate(columns)],
+        )
         .where(F.col("n_genres") > 1)
     )
     flags = F.concat_ws("", *columns).alias("flags")

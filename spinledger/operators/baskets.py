@@ -74,8 +74,8 @@ def gather_baskets(
     wide = arrays.where(~is_narrow).withColumn("item", F.explode("items")).drop("items")
     if heavy is not None:
         members = heavy.unpivot(basket, list(levels), "level", "item").dropna(subset="item")
-        members = _with_width(members.withColumnRenamed(basket, "basket"), ["level", "basket"])
-        wide = materialise(wide.unionByName(members))
+        members = members.withColumnRenamed(basket, "basket").distinct()
+        wide = materialise(wide.unionByName(with_width(members, ["level", "basket"])))
     widest = wide.agg(F.max("width")).first()[0] or 0
     return Baskets(arrays.where(is_narrow).drop("width"), wide, widest, tile_items)
 
@@ -87,7 +87,15 @@ def basket_members(rows: DataFrame, basket: str, look_up: LookUp) -> DataFrame:
     """
     light, heavy = _split(rows, basket, lambda rows: look_up(rows).select(basket, "item"))
     members = light.distinct().withColumn("width", F.count("item").over(Window.partitionBy(basket)))
-    return members if heavy is None else members.unionByName(_with_width(heavy, [basket]))
+    if heavy is None:
+        return members
+    return members.unionByName(with_width(heavy.distinct(), [basket]))
+
+
+def with_width(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``width``, the number of non-null items in the row's group, however large that is."""
+    members = materialise(members)
+    return attach(members, members.groupBy(*keys).agg(F.count("item").alias("width")), keys)
 
 
 def _split(rows: DataFrame, basket: str, look_up: LookUp) -> tuple[DataFrame, DataFrame | None]:
@@ -98,8 +106,3 @@ def _split(rows: DataFrame, basket: str, look_up: LookUp) -> tuple[DataFrame, Da
     """
     light, heavy = split_heavy(rows, [basket])
     return look_up(light).repartition(basket), None if heavy is None else look_up(heavy.distinct())
-
-
-def _with_width(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    members = materialise(rows.distinct())
-    return attach(members, members.groupBy(*keys).agg(F.count("item").alias("width")), keys)

@@ -3,56 +3,51 @@
 A basket of w items holds about w^2 / 2 pairs and w^3 / 6 triples, so its width decides its route:
 
 * A narrow basket lists its combinations in place, a bounded number per item.
-* A wide basket is cut into tiles that are spread over the cluster, and builds triples only from
+* A wide basket is cut into ``tiles`` that are spread over the cluster, and builds triples only from
   pairs already known to be frequent.
-* The few very widest are never expanded. Each item just notes in a bit mask which of them hold it.
-  A set found in m baskets must turn up outside any m - 1 of them, so the other baskets propose
-  every set that can be frequent, and the masks complete its count.
+* The widest are never expanded, but turned into ``bitmasks``. These complete the count of every set
+  that another basket proposes, and propose only the sets that could qualify without any other.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import or_zero
 from spinledger.operators.baskets import Baskets
+from spinledger.operators.bitmasks import MaskedBaskets, mask_widest
 from spinledger.operators.graphs import both_directions
 from spinledger.operators.ranking import top_per_group
 from spinledger.operators.skew import attach
-from spinledger.session import shuffle_partitions
-from spinledger.sources.scratch import materialise
+from spinledger.operators.stacking import stack
+from spinledger.operators.tiles import PAIR, TRIPLE, pairs_by_tile, triples_by_tile
 
-PAIR = ("item_a", "item_b")
-TRIPLE = ("item_a", "item_b", "item_c")
+_MAX_MASKED = 500
+# With k baskets masked, an item meets up to 2^k groups of companions, so there k is kept small.
+_MASKED_FOR_COMPANIONS = 5
 
-_MASK_BITS = 62
-# With k baskets set aside, an item meets up to 2^k groups of companions, so k is kept small.
-_SET_ASIDE_FOR_COMPANIONS = 5
 
-
-def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+def frequent_pairs(baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED) -> DataFrame:
     """``level, item_a, item_b, n, n_a, n_b`` for each ascending pair in ``min_baskets`` or more.
 
     ``n`` baskets hold both items, ``n_a`` the first and ``n_b`` the second.
     """
-    wide, masks = _set_aside_widest(baskets, min_baskets - 1)
-    pairs = _count(_pair_sightings(baskets, wide), PAIR, masks).where(F.col("n") >= min_baskets)
-    counts = baskets.item_counts()
-    for item, count in zip(PAIR, ("n_a", "n_b")):
-        pairs = attach(pairs, counts.toDF("level", item, count), ["level", item])
-    return pairs
+    return _frequent_pairs(baskets, *mask_widest(baskets, max_masked), min_baskets)
 
 
-def frequent_triples(baskets: Baskets, min_baskets: int) -> DataFrame:
+def frequent_triples(
+    baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED
+) -> DataFrame:
     """``level, item_a, item_b, item_c, n`` for each ascending triple in ``min_baskets`` or more."""
-    wide, masks = _set_aside_widest(baskets, min_baskets - 1)
+    wide, masked = mask_widest(baskets, max_masked)
     sightings = _combinations(baskets.narrow, TRIPLE)
     if wide is not None:
-        pairs = frequent_pairs(baskets, min_baskets)
-        sightings = sightings.unionByName(_triples_from_pairs(wide, pairs, baskets.tile_items))
-    return _count(sightings, TRIPLE, masks).where(F.col("n") >= min_baskets)
+        keys = ["level", "basket"]
+        pairs = _frequent_pairs(baskets, wide, masked, min_baskets)
+        held = pairs_by_tile(wide, keys, baskets.tile_items).join(pairs, ["level", *PAIR])
+        sightings = stack([sightings, triples_by_tile(held, keys, baskets.tile_items)])
+    proposed = masked and masked.frequent_sets(TRIPLE, min_baskets)
+    return _count(TRIPLE, sightings, masked, proposed).where(F.col("n") >= min_baskets)
 
 
 def top_companions(baskets: Baskets, n: int) -> DataFrame:
@@ -60,74 +55,43 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
 
     Ties go to the lower id. One shared basket is enough.
     """
-    wide, masks = _set_aside_widest(baskets, _SET_ASIDE_FOR_COMPANIONS)
-    unseen = None if masks is None else _likely_companions(masks, n)
-    pairs = _count(_pair_sightings(baskets, wide), PAIR, masks, unseen)
-    best = top_per_group(
-        both_directions(pairs, *PAIR), ["level", "item_a"], [F.desc("n"), "item_b"], n
-    )
+    wide, masked = mask_widest(baskets, _MASKED_FOR_COMPANIONS)
+    proposed = masked and masked.likely_companions(n)
+    pairs = both_directions(_count(PAIR, _pair_sightings(baskets, wide), masked, proposed), *PAIR)
+    best = top_per_group(pairs, ["level", "item_a"], [F.desc("n"), "item_b"], n)
     return attach(best, baskets.item_counts().toDF("level", "item_a", "n_a"), ["level", "item_a"])
 
 
-def _set_aside_widest(baskets: Baskets, how_many: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """The wide baskets left to expand, and ``level, item, mask`` for those set aside; or None."""
-    if not baskets.has_wide:
-        return None, None
-    if baskets.widest <= baskets.tile_items or how_many < 1:
-        return baskets.wide, None
-    keys = ["level", "basket"]
-    widths = baskets.wide.where(F.col("width") > baskets.tile_items).select(*keys, "width")
-    widest = top_per_group(
-        widths.distinct(), ["level"], [F.desc("width"), "basket"], min(how_many, _MASK_BITS)
-    )
-    bits = F.broadcast(widest.select(*keys, F.expr("shiftleft(1L, int(rnk))").alias("bit")))
-    masks = baskets.wide.join(bits, keys).groupBy("level", "item")
-    masks = materialise(masks.agg(F.bit_or("bit").alias("mask")))
-    remaining = materialise(baskets.wide.join(bits, keys, "left_anti"))
-    return None if remaining.isEmpty() else remaining, masks
+def _frequent_pairs(
+    baskets: Baskets, wide: DataFrame | None, masked: MaskedBaskets | None, min_baskets: int
+) -> DataFrame:
+    proposed = masked and masked.frequent_sets(PAIR, min_baskets)
+    pairs = _count(PAIR, _pair_sightings(baskets, wide), masked, proposed)
+    pairs = pairs.where(F.col("n") >= min_baskets)
+    for item, count in zip(PAIR, ("n_a", "n_b")):
+        pairs = attach(pairs, baskets.item_counts().toDF("level", item, count), ["level", item])
+    return pairs
 
 
 def _count(
-    sightings: DataFrame,
     items: Sequence[str],
-    masks: DataFrame | None,
-    unseen: DataFrame | None = None,
+    sightings: DataFrame,
+    masked: MaskedBaskets | None,
+    proposed: DataFrame | None,
 ) -> DataFrame:
-    """Count each set's sightings and add the set-aside baskets that hold all its items."""
-    sightings = sightings.select("level", *items, F.lit(1).alias("n"))
-    if unseen is not None:
-        sightings = sightings.unionByName(unseen.withColumn("n", F.lit(0)))
-    counts = sightings.groupBy("level", *items).agg(F.sum("n").alias("n"))
-    if masks is None:
-        return counts
-    for item in items:
-        counts = counts.join(masks.toDF("level", item, f"mask_{item}"), ["level", item], "left")
-    shared = reduce(lambda x, y: x.bitwiseAND(y), [F.col(f"mask_{item}") for item in items])
-    return counts.select("level", *items, (F.col("n") + or_zero(F.bit_count(shared))).alias("n"))
-
-
-def _likely_companions(masks: DataFrame, n: int) -> DataFrame:
-    """The only pairs that can reach an item's top ``n`` on set-aside baskets alone.
-
-    Items with the same mask tie on those baskets, so only the ``n`` lowest ids among them can win.
-    One more stands in when the item itself is among these.
-    """
-    lowest = top_per_group(masks, ["level", "mask"], ["item"], n + 1)
-    lowest = lowest.select("level", F.col("item").alias("other"), F.col("mask").alias("other_mask"))
-    overlap = F.col("mask").bitwiseAND(F.col("other_mask")) != 0
-    return (
-        masks.join(F.broadcast(lowest), "level")
-        .where(overlap & (F.col("item") != F.col("other")))
-        .select("level", *_ascending(["item", "other"], PAIR))
-    )
+    """The number of baskets ``n`` that hold each set that was sighted or proposed."""
+    sets = sightings.select("level", *items, F.lit(1).alias("n"))
+    if proposed is not None:
+        sets = sets.unionByName(proposed.withColumn("n", F.lit(0)))
+    counts = sets.groupBy("level", *items).agg(F.sum("n").alias("n"))
+    return masked.add_to(counts, items).select(*counts.columns) if masked else counts
 
 
 def _pair_sightings(baskets: Baskets, wide: DataFrame | None) -> DataFrame:
     sightings = _combinations(baskets.narrow, PAIR)
     if wide is None:
         return sightings
-    tiled = _pairs_by_tile(wide, ["level", "basket"], baskets.tile_items)
-    return sightings.unionByName(tiled.drop("basket"))
+    return stack([sightings, pairs_by_tile(wide, ["level", "basket"], baskets.tile_items)])
 
 
 def _combinations(narrow: DataFrame, items: Sequence[str]) -> DataFrame:
@@ -138,53 +102,3 @@ def _combinations(narrow: DataFrame, items: Sequence[str]) -> DataFrame:
         rows = rows.select("level", *chosen, "items", F.posexplode("items").alias("at", item))
         rows = rows.withColumn("items", F.slice("items", F.col("at") + 2, F.size("items")))
     return rows.select("level", *items)
-
-
-def _pairs_by_tile(members: DataFrame, keys: Sequence[str], tile_items: int) -> DataFrame:
-    """The ascending pairs of each group's items, given the group's ``width``.
-
-    Items are hashed into strips of about ``tile_items``. Every two strips meet under a join key of
-    their own, which spreads even a single group over all tasks.
-    """
-    strips = F.ceil(F.col("width") / tile_items)
-    own_strip = F.pmod(F.xxhash64("item"), strips)
-    every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
-    tile = [*keys, "strip_a", "strip_b"]
-    # A tile's input is tiny next to its output, so Spark must not merge partitions by size.
-    tasks = shuffle_partitions(members.sparkSession)
-
-    def side(item: str, own: str, other: str) -> DataFrame:
-        columns = [F.col("item").alias(item), own_strip.alias(own), every_strip.alias(other)]
-        return members.select(*keys, *columns).repartition(tasks, *tile)
-
-    left, right = side("item_a", "strip_a", "strip_b"), side("item_b", "strip_b", "strip_a")
-    met = left.join(right.hint("merge"), tile)
-    return met.where(F.col("item_a") < F.col("item_b")).select(*keys, *PAIR)
-
-
-def _triples_from_pairs(wide: DataFrame, pairs: DataFrame, tile_items: int) -> DataFrame:
-    """The triples of wide baskets whose rarest item is a frequent pair with both others.
-
-    Starting from the rarest item finds each triple once, and keeps best sellers, which pair with
-    almost everything, from having long lists of partners.
-    """
-    a_is_rarer = F.col("n_a") <= F.col("n_b")
-    partners = materialise(
-        _pairs_by_tile(wide, ["level", "basket"], tile_items)
-        .join(pairs, ["level", *PAIR])
-        .select(
-            "level",
-            "basket",
-            F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("rarest"),
-            F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        )
-    )
-    keys = ["level", "basket", "rarest"]
-    widths = partners.groupBy(*keys).agg(F.count("*").alias("width")).where(F.col("width") > 1)
-    triples = _pairs_by_tile(attach(partners, widths, keys, "inner"), keys, tile_items)
-    return triples.select("level", *_ascending(["rarest", *PAIR], TRIPLE))
-
-
-def _ascending(columns: Sequence[str], names: Sequence[str]) -> list[Column]:
-    ordered = F.sort_array(F.array(*columns))
-    return [ordered[index].alias(name) for index, name in enumerate(names)]

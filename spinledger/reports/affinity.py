@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 from spinledger.functions.numbers import ratio
 from spinledger.operators.baskets import basket_members
 from spinledger.operators.graphs import connected_components
-from spinledger.operators.itemsets import (
-    PAIR,
-    TRIPLE,
-    frequent_pairs,
-    frequent_triples,
-    top_companions,
-)
+from spinledger.operators.itemsets import frequent_pairs, frequent_triples, top_companions
+from spinledger.operators.tiles import PAIR, TRIPLE
 from spinledger.plans.baskets import LEVELS, invoice_baskets
 from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
 from spinledger.sources.scratch import materialise

@@ -86,7 +86,7 @@ def campaign_lift(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = open_store(spark, source)
     return (
-        _billed_around(store["campaign"], _daily_billing(store))
+        _billed_around(store["campaign"], _daily_billing(store), ["country"])
         .withColumn("lift", F.col("billed_during") - F.col("billed_before"))
         .withColumn("lift_pct", percent("lift", "billed_before"))
         .withColumn("rnk", rank_of_few("lift"))
@@ -102,22 +102,14 @@ def campaign_incrementality(spark: SparkSession, source: Source) -> DataFrame:
     elsewhere at the time stay in the control.
     """
     store = open_store(spark, source)
-    daily = _daily_billing(store)
-    length = F.datediff("end_date", "start_date")
-    compared_days = F.sequence(F.date_sub("start_date", length), F.date_sub("end_date", 1))
-    worldwide = (
-        store["campaign"]
-        .where(length > 0)
-        .withColumn("day", F.explode(compared_days))
-        .join(daily.groupBy("day").agg(*summed("total")), "day")
-        .groupBy("campaign_id")
-        .agg(*_during_and_before("world"))
-    )
-    elsewhere = [F.col(f"world_{when}") - F.col(f"billed_{when}") for when in ("during", "before")]
+    campaigns, daily = store["campaign"], _daily_billing(store)
+    worldwide = _billed_around(campaigns, daily.groupBy("day").agg(*summed("total")), [])
+    worldwide = worldwide.drop("name", "channel").toDF("campaign_id", "all_during", "all_before")
+    elsewhere = [F.col(f"all_{when}") - F.col(f"billed_{when}") for when in ("during", "before")]
     expected = F.col("billed_before") * ratio(*elsewhere)
     return (
-        _billed_around(store["campaign"], daily)
-        .join(worldwide, "campaign_id", "left")
+        _billed_around(campaigns, daily, ["country"])
+        .join(worldwide, "campaign_id")
         .select(
             "campaign_id",
             "name",
@@ -133,19 +125,30 @@ def _daily_billing(store: Store) -> DataFrame:
     return store["invoice"].groupBy(*by).agg(*summed("total"))
 
 
-def _billed_around(campaigns: DataFrame, daily: DataFrame) -> DataFrame:
-    """Campaigns meet daily totals rather than invoices, so the calendar bounds this join."""
-    days_there = campaigns.join(daily, "country", "left")
-    return days_there.groupBy("campaign_id", "name", "channel").agg(*_during_and_before("billed"))
+def _billed_around(campaigns: DataFrame, daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Every campaign with ``billed_during`` and ``billed_before``, from the daily totals."""
+    day = F.col("day")
+    run_up = F.date_sub("start_date", F.datediff("end_date", "start_date"))
+    periods = {
+        "billed_during": _is_running(day),
+        "billed_before": (day >= run_up) & (day < F.col("start_date")),
+    }
+    totals = (
+        daily.withColumn("month", month_of("day"))
+        .join(_by_month(campaigns, since=run_up), [*keys, "month"])
+        .groupBy("campaign_id")
+        .agg(*[F.sum(F.when(when, F.col("total"))).alias(name) for name, when in periods.items()])
+    )
+    billed = [or_zero(name).alias(name) for name in periods]
+    everyone = campaigns.join(totals, "campaign_id", "left")
+    return everyone.select("campaign_id", "name", "channel", *billed)
 
 
-def _during_and_before(prefix: str) -> list[Column]:
-    day = F.col("day")
-    is_before = F.datediff("start_date", day).between(1, F.datediff("end_date", "start_date"))
-    return [
-        or_zero(F.sum(F.when(_is_running(day), F.col("total")))).alias(f"{prefix}_during"),
-        or_zero(F.sum(F.when(is_before, F.col("total")))).alias(f"{prefix}_before"),
-    ]
+def _by_month(campaigns: DataFrame, since: Column) -> DataFrame:
+    """A row per campaign and ``month`` up to its end, which makes a date range a join key."""
+    covered = F.sequence(F.trunc(since, "month"), "end_date", F.expr("INTERVAL 1 MONTH"))
+    held = campaigns.where(F.col("end_date") > F.col("start_date"))
+    return held.withColumn("month", F.explode(covered))
 
 
 def _is_running(day: Column) -> Column:
@@ -161,7 +164,10 @@ def campaign_reactivation(spark: SparkSession, source: Source, *, gap_days: int
     purchases = store["invoice"].select("customer_id", "invoice_date", *billing_place("country"))
     comebacks = _comebacks(store["invoice"], gap_days).withColumn("comeback", F.col("invoice_date"))
     buyers = (
-        _in_campaigns(stack([purchases, comebacks]), store["campaign"])
+        stack([purchases, comebacks])
+        .withColumn("month", month_of("invoice_date"))
+        .join(_by_month(store["campaign"], since=F.col("start_date")), ["country", "month"])
+        .where(_is_running(day_of("invoice_date")))
         .groupBy("campaign_id", "customer_id")
         .agg(F.max("comeback").alias("last_comeback"))
     )
@@ -198,17 +204,6 @@ def _comebacks(invoices: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def _in_campaigns(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each purchase with every campaign it falls in, compared only with those of its month."""
-    covered = F.sequence(month_of("start_date"), "end_date", F.expr("INTERVAL 1 MONTH"))
-    calendar = campaigns.where(F.col("end_date") > F.col("start_date"))
-    return (
-        purchases.withColumn("month", month_of("invoice_date"))
-        .join(calendar.withColumn("month", F.explode(covered)), ["country", "month"])
-        .where(_is_running(day_of("invoice_date")))
-    )
-
-
 def campaign_attribution(
     spark: SparkSession, source: Source, *, window_days: int = ATTRIBUTION_DAYS
 ) -> DataFrame:

@@ -20,11 +20,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing ``folder``."""
-    return exists(spark, child(folder, "_SUCCESS"))
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, so that two spellings of it compare equal."""
     system, path = _resolve(spark, location)

@@ -104,14 +104,12 @@ class FolderStore(Store):
         self._format = file_format
         self._strict = strict
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, with the declared schema."""
         reader = self._spark.readStream.format(self._format).schema(SCHEMAS[name])
-        reader = reader.options(**FILE_FORMATS[self._format])
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **FILE_FORMATS[self._format])
         # By default Spark skips files modified over a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)
         if files.is_file(self._spark, path):
             # A file stream takes a folder or a pattern, but not the plain path of one file.

@@ -1,6 +1,6 @@
 """A keyed Parquet table that numbered batches update, safely under replays and stops.
 
-Each batch writes one folder of its own, which counts only once Spark has marked it with _SUCCESS.
+Each batch writes one folder of its own, which counts only once it is marked as complete.
 Most batches write just the rows they change; every so often one writes the whole table, so a
 reader never needs more than a few folders. Folders before the last two whole copies are no longer
 read and can be expired by the storage's retention rules.
@@ -19,6 +19,7 @@ from spinledger.operators.stacking import stack
 from spinledger.sources import files
 
 _FOLDER = re.compile(r"batch-(\d+)-(whole|changes)")
+_COMPLETE = "_SUCCESS"
 
 
 class _Batch(NamedTuple):
@@ -92,12 +93,13 @@ class UpsertTable:
         # Summing widens decimals; every folder must hold the same types.
         typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema]
         rows.select(*typed).write.parquet(path, mode="overwrite")
+        files.touch(self._spark, files.child(path, _COMPLETE))
 
     def _newest_first(self) -> Iterator[_Batch]:
         for name in sorted(files.names_in(self._spark, self._path), reverse=True):
             path = files.child(self._path, name)
             match = _FOLDER.fullmatch(name)
-            if match and files.is_complete(self._spark, path):
+            if match and files.exists(self._spark, files.child(path, _COMPLETE)):
                 yield _Batch(int(match[1]), match[2] == "whole", path)
 
     def _current(self, before: int | None = None) -> list[_Batch]:

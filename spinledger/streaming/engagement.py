@@ -13,7 +13,7 @@ from spinledger.plans.events import count_of, deliveries
 from spinledger.settings import ATTRIBUTION_DAYS
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
-from spinledger.streaming.runner import StreamJob
+from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
 # One customer's invoices of one week are spread over this many join keys. Checkpoints depend on it.
 _SALTS = 4
@@ -24,7 +24,7 @@ def stream_campaign_engagement(
     source: Source,
     output: Location = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep daily views, clicks, attendances and click-through per campaign current.
@@ -53,7 +53,7 @@ def stream_click_purchases(
     output: Location = None,
     *,
     window_days: int = ATTRIBUTION_DAYS,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Match each campaign click with its customer's purchases of the next ``window_days``.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinledger.jobs.running import start_job
+from spinledger.session import is_single_machine
 from spinledger.sources import files
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import FolderStore, Source
@@ -15,6 +16,9 @@ from spinledger.sources.upserts import UpsertTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A long backlog is worked off in steps, so that a failure loses at most one of them.
+FILES_PER_BATCH = 5_000
+
 # Without a watermark, state that is kept per input row outgrows the heap and belongs on disk.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +43,7 @@ class StreamJob:
         output: Location,
         name: str,
         reads: Sequence[str],
-        files_per_batch: int | None,
+        files_per_batch: int,
         every: str | None,
     ):
         self.store, folder = start_job(spark, source, output, reads)
@@ -48,6 +52,8 @@ class StreamJob:
         home = folder.claim(name)
         self._result = files.child(home, "result")
         self._checkpoint = files.child(home, "checkpoint")
+        if files.exists(spark, self._result) and not files.exists(spark, self._checkpoint):
+            raise FileNotFoundError(f"{home} has lost its checkpoint; start again in a new output")
         self._spark = spark
         self._files_per_batch = files_per_batch
         self._every = every
@@ -85,7 +91,7 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        with _starting, _defaults(self._spark, STATE_ON_DISK):
+        with _starting, _defaults(self._spark, _state_settings(self._spark)):
             query = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -93,6 +99,14 @@ class StreamJob:
             query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, so on one machine they default to one per core."""
+    context = spark.sparkContext
+    if not is_single_machine(context.master):
+        return STATE_ON_DISK
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""

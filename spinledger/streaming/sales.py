@@ -8,7 +8,7 @@ from spinledger.plans.buyers import invoice_totals
 from spinledger.plans.sales import billing_place, track_sales
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
-from spinledger.streaming.runner import StreamJob
+from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
 
 def stream_billing_by_location(
@@ -16,7 +16,7 @@ def stream_billing_by_location(
     source: Source,
     output: Location = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep monthly billing per city, state and country current as invoices arrive."""
@@ -37,7 +37,7 @@ def stream_genre_revenue(
     source: Source,
     output: Location = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each billing country's revenue and units per genre current as invoice lines arrive.

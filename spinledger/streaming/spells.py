@@ -11,7 +11,7 @@ from spinledger.operators.timelines import unite_spans
 from spinledger.plans.buyers import invoice_totals, purchase_span
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
-from spinledger.streaming.runner import StreamJob
+from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
 _SPELL = ("first_purchase", "last_purchase", "n_invoices", "billed")
 
@@ -22,7 +22,7 @@ def stream_customer_spells(
     output: Location = None,
     *,
     gap_days: int = 90,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each buyer's spells current as invoices arrive; a gap of over ``gap_days`` ends one.

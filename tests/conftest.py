@@ -12,10 +12,6 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -71,11 +71,16 @@ def count_sets(contents, size):
 
 
 @pytest.mark.parametrize(
-    "wide_sizes",
-    [[], [6, 7, 8, 8], [40], [6, 7, 12, 20, 20, 25, 30, 30, 40]],
-    ids=["narrow", "tiled", "one set aside", "tiled and set aside"],
+    ("wide_sizes", "max_masked"),
+    [
+        pytest.param([], 3, id="narrow"),
+        pytest.param([6, 7, 8, 8], 3, id="tiled"),
+        pytest.param([40], 3, id="one masked"),
+        pytest.param([6, 7, 12, 20, 20, 25, 30, 30, 40], 3, id="tiled and masked"),
+        pytest.param([6, 8, 30, 40] + [9, 12] * 40, 70, id="frequent in the masks alone"),
+    ],
 )
-def test_itemsets_are_exact_on_every_route(spark, small_groups, wide_sizes):
+def test_itemsets_are_exact_on_every_route(spark, small_groups, wide_sizes, max_masked):
     rng = random.Random(5)
     contents = [rng.sample(range(-3, 7), rng.randint(0, 5)) for _ in range(120)]
     contents += [rng.sample(range(-3, 45), size) for size in wide_sizes]
@@ -83,10 +88,10 @@ def test_itemsets_are_exact_on_every_route(spark, small_groups, wide_sizes):
     singles, pairs, triples = (count_sets(contents, size) for size in (1, 2, 3))
 
     assert rows_of(baskets.level_counts()) == [("x", sum(map(bool, contents)))]
-    assert rows_of(frequent_pairs(baskets, 4)) == sorted(
+    assert rows_of(frequent_pairs(baskets, 4, max_masked)) == sorted(
         ("x", a, b, n, singles[a,], singles[b,]) for (a, b), n in pairs.items() if n >= 4
     )
-    assert rows_of(frequent_triples(baskets, 4)) == sorted(
+    assert rows_of(frequent_triples(baskets, 4, max_masked)) == sorted(
         ("x", *items, n) for items, n in triples.items() if n >= 4
     )
 
