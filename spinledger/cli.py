@@ -14,13 +14,24 @@ from spinledger.settings import Period
 from spinledger.sources.outputs import OutputFolder
 from spinledger.sources.store import FILE_FORMATS, FolderStore
 
+# How a query's keyword argument is read from the command line, by its annotation.
+_ARGUMENT_TYPES = {
+    int: {"type": int},
+    str: {},
+    str | None: {},
+    date: {"type": date.fromisoformat, "metavar": "DAY"},
+    Period: {"type": Period.parse, "metavar": "FIRST..LAST"},
+    Sequence[str]: {"nargs": "*"},
+    Sequence[int]: {"nargs": "+", "type": int},
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the named query; without a name, list them all."""
     queries = all_queries()
     options = _parser(queries).parse_args(arguments)
     if options.query is None:
-        _print_overview(queries)
+        print(_overview(queries))
         return
 
     query = queries[options.query]
@@ -63,17 +74,6 @@ def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     return parser
 
 
-_ARGUMENT_TYPES = {
-    int: {"type": int},
-    str: {},
-    str | None: {},
-    date: {"type": date.fromisoformat, "metavar": "DAY"},
-    Period: {"type": Period.parse, "metavar": "FIRST..LAST"},
-    Sequence[str]: {"nargs": "*"},
-    Sequence[int]: {"nargs": "+", "type": int},
-}
-
-
 def _tunable_parameters(query: Query) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(query).parameters.values() if p.kind is p.KEYWORD_ONLY]
 
@@ -82,8 +82,10 @@ def _writes_tables(query: Query) -> bool:
     return "output" in inspect.signature(query).parameters
 
 
-def _print_overview(queries: dict[str, Query]) -> None:
+def _overview(queries: dict[str, Query]) -> str:
+    lines = []
     for module, members in groupby(queries.values(), key=lambda query: query.__module__):
-        print(module)
+        lines.append(module)
         for query in members:
-            print(f"  {query.__name__:32}{inspect.getdoc(query).splitlines()[0]}")
+            lines.append(f"  {query.__name__:32}{inspect.getdoc(query).splitlines()[0]}")
+    return "\n".join(lines)

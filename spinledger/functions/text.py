@@ -16,5 +16,5 @@ def plain_label(name: str) -> Column:
 
 def four_digit_year(name: str) -> Column:
     """The year, if the text is exactly four digits apart from outer spaces; else null."""
-    digits = F.trim(name)
+    digits = F.trim(F.collate(name, "UTF8_BINARY"))
     return F.when(digits.rlike(r"\A[0-9]{4}\z"), digits.try_cast("int"))

@@ -1,6 +1,8 @@
 """Whole sets of reports in one run, from the source tables to one written result each."""
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,17 +60,25 @@ SUBJECTIVE_REPORTS: tuple[Report, ...] = (
 )
 
 
-def objective_report_run(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
-    """Write the reports that state the facts: data quality, customers, billing, best sellers."""
-    return run_reports(spark, source, output, OBJECTIVE_REPORTS, DATABASE_TABLES)
+def objective_report_run(
+    spark: SparkSession, source: Source, output: Location = None, *, run_id: str | None = None
+) -> DataFrame:
+    """Write the reports that state the facts: data quality, customers, billing, best sellers.
+
+    Give a ``run_id``, such as the date, and a restart skips the reports that this run completed.
+    """
+    return run_reports(spark, source, output, OBJECTIVE_REPORTS, DATABASE_TABLES, run_id)
 
 
 def subjective_report_run(
-    spark: SparkSession, source: Source, output: Location = None
+    spark: SparkSession, source: Source, output: Location = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Write the reports that inform decisions on promotion, loyalty, affinity, regions and risk."""
+    """Write the reports that inform decisions on promotion, loyalty, affinity, regions and risk.
+
+    Give a ``run_id``, such as the date, and a restart skips the reports that this run completed.
+    """
     reads = [table for table in DATABASE_TABLES if table != "employee"]
-    return run_reports(spark, source, output, SUBJECTIVE_REPORTS, reads)
+    return run_reports(spark, source, output, SUBJECTIVE_REPORTS, reads, run_id)
 
 
 def run_reports(
@@ -77,18 +87,20 @@ def run_reports(
     output: Location,
     reports: Sequence[Report],
     reads: Sequence[str],
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write each report in full under its name, and return ``report, n_rows`` as written.
 
     Reports run side by side and compute the aggregates they have in common only once. Every result
-    replaces whatever an earlier run left of it, complete or not.
+    replaces whatever another run left of it, complete or not.
     """
     store, folder = start_job(spark, source, output, reads)
     sharing = SharingStore(store)
-    by_name = {report.__name__: report for report in reports}
+    this_run = run_id or uuid.uuid4().hex
+    builders = {report.__name__: partial(report, spark, sharing) for report in reports}
 
     def write(name: str) -> DataFrame:
-        written = folder.publish(name, by_name[name](spark, sharing))
+        written = folder.publish_once(name, builders[name], this_run)
         return written.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
 
-    return stack(side_by_side(spark, write, by_name))
+    return stack(side_by_side(spark, write, builders))

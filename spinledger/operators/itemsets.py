@@ -10,10 +10,12 @@ A basket of w items holds about w^2 / 2 pairs and w^3 / 6 triples, so its width
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.numbers import summed
 from spinledger.operators.baskets import Baskets
 from spinledger.operators.bitmasks import MaskedBaskets, mask_widest
 from spinledger.operators.graphs import both_directions
@@ -21,6 +23,7 @@ from spinledger.operators.ranking import top_per_group
 from spinledger.operators.skew import attach
 from spinledger.operators.stacking import stack
 from spinledger.operators.tiles import PAIR, TRIPLE, pairs_by_tile, triples_by_tile
+from spinledger.sources.scratch import materialise
 
 _MAX_MASKED = 500
 # With k baskets masked, an item meets up to 2^k groups of companions, so there k is kept small.
@@ -62,6 +65,27 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
     return attach(best, baskets.item_counts().toDF("level", "item_a", "n_a"), ["level", "item_a"])
 
 
+def frequent_sets(mixes: DataFrame, min_baskets: int) -> DataFrame:
+    """``chosen, n`` for the ascending sets of every size in ``min_baskets`` or more.
+
+    This is for short lists of items, such as genres, where the same mix recurs: ``mixes`` has each
+    sorted array of ``items`` once, with its number of baskets ``n``. Each pass adds one later item
+    to the sets that were frequent in the pass before, until none is.
+    """
+    growing = mixes.withColumn("chosen", F.slice("items", 1, 0))
+    passes: list[DataFrame] = []
+    while not passes or not growing.isEmpty():
+        longer = (
+            _choose_next(growing, "item")
+            .groupBy(F.array_append("chosen", F.col("item")).alias("chosen"), "items")
+            .agg(*summed("n"))
+        )
+        frequent = longer.groupBy("chosen").agg(*summed("n")).where(F.col("n") >= min_baskets)
+        growing = materialise(attach(longer, frequent.drop("n"), ["chosen"], "left_semi"))
+        passes.append(growing)
+    return stack(passes).groupBy("chosen").agg(*summed("n"))
+
+
 def _frequent_pairs(
     baskets: Baskets, wide: DataFrame | None, masked: MaskedBaskets | None, min_baskets: int
 ) -> DataFrame:
@@ -83,7 +107,7 @@ def _count(
     sets = sightings.select("level", *items, F.lit(1).alias("n"))
     if proposed is not None:
         sets = sets.unionByName(proposed.withColumn("n", F.lit(0)))
-    counts = sets.groupBy("level", *items).agg(F.sum("n").alias("n"))
+    counts = sets.groupBy("level", *items).agg(*summed("n"))
     return masked.add_to(counts, items).select(*counts.columns) if masked else counts
 
 
@@ -97,8 +121,10 @@ def _pair_sightings(baskets: Baskets, wide: DataFrame | None) -> DataFrame:
 def _combinations(narrow: DataFrame, items: Sequence[str]) -> DataFrame:
     """Each ascending choice of ``len(items)`` ids from each sorted array."""
     rows = narrow.where(F.size("items") >= len(items))
-    for index, item in enumerate(items):
-        chosen = items[:index]
-        rows = rows.select("level", *chosen, "items", F.posexplode("items").alias("at", item))
-        rows = rows.withColumn("items", F.slice("items", F.col("at") + 2, F.size("items")))
-    return rows.select("level", *items)
+    return reduce(_choose_next, items, rows).select("level", *items)
+
+
+def _choose_next(rows: DataFrame, name: str) -> DataFrame:
+    """A row for each of ``items``, as column ``name``, with only the later items left to choose."""
+    chosen = rows.select("*", F.posexplode("items").alias("at", name))
+    return chosen.withColumn("items", F.slice("items", F.col("at") + 2, F.size("items"))).drop("at")

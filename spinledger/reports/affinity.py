@@ -8,14 +8,18 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import ratio
+from spinledger.functions.numbers import or_zero, ratio
 from spinledger.operators.baskets import basket_members
 from spinledger.operators.graphs import connected_components
-from spinledger.operators.itemsets import frequent_pairs, frequent_triples, top_companions
+from spinledger.operators.itemsets import (
+    frequent_pairs,
+    frequent_sets,
+    frequent_triples,
+    top_companions,
+)
 from spinledger.operators.tiles import PAIR, TRIPLE
 from spinledger.plans.baskets import LEVELS, invoice_baskets
 from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
@@ -130,23 +134,19 @@ def frequent_genre_sets(
     """
     store = open_store(spark, source)
     # However many lines an invoice has, its array is no longer than the list of genres.
-    baskets = materialise(
+    mixes = materialise(
         store["invoice_line"]
         .join(tracks(store).where(F.isnotnull("genre_id")), "track_id")
         .groupBy("invoice_id")
-        .agg(F.collect_set("genre_id").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("genre_id")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("n"))
     )
-    n_all = baskets.count()
-    needed = max(min_baskets, math.ceil(Fraction(n_all, one_in)), 1)
-    if needed > n_all:
-        found = baskets.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
-    else:
-        # FP-growth takes the ceiling of share * count; half a basket less avoids float error.
-        found = FPGrowth(minSupport=(needed - 0.5) / n_all).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("genre_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("n_baskets"),
-        ratio("freq", F.lit(n_all)).alias("support"),
+    n_all = mixes.agg(or_zero(F.sum("n"))).first()[0]
+    found = frequent_sets(mixes, max(min_baskets, math.ceil(Fraction(n_all, one_in))))
+    return found.where(F.size("chosen") > 1).select(
+        F.array_join(F.col("chosen").cast("array<string>"), ",").alias("genre_ids"),
+        F.size("chosen").alias("set_size"),
+        F.col("n").alias("n_baskets"),
+        ratio("n", F.lit(n_all)).alias("support"),
     )

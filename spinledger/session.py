@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for.
 
-Results do not depend on these settings, so any other session works too.
+Results do not depend on these settings, so any other session works too. On large data, give it at
+least the settings for skewed joins.
 """
 
 import os
@@ -12,6 +13,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark reports only average block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A report run has more stages than the default of 100, and many of them share their code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

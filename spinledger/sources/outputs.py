@@ -1,6 +1,8 @@
 """The folder in which a job keeps its results."""
 
 import os
+from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,5 +45,15 @@ class OutputFolder:
         rows.write.options(**options).save(path, file_format, mode="overwrite")
         return self._spark.read.load(path, file_format, rows.schema, **options)
 
+    def publish_once(self, name: str, build: Callable[[], DataFrame], run_id: str) -> DataFrame:
+        """Like ``publish``, but keep a result that the same run has already completed."""
+        path = self.claim(name)
+        done = files.child(path, f"_run-{quote(run_id, safe='')}")
+        if files.exists(self._spark, done):
+            return self._spark.read.parquet(path)
+        written = self.publish(name, build())
+        files.touch(self._spark, done)
+        return written
+
     def _is_at(self, folder: str) -> bool:
         return files.qualified(self._spark, folder) == files.qualified(self._spark, self.location)

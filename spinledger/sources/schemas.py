@@ -69,6 +69,12 @@ SCHEMAS: dict[str, StructType] = {
     "country_indicator": _columns(country=TEXT, population=LongType(), income=DoubleType()),
 }
 
+# Columns that not every store records, with the SQL expression that stands in for each.
+OPTIONAL_COLUMNS = {
+    "invoice": {"posted_date": "invoice_date"},
+    "invoice_line": {"employee_id": "NULL", "discount": "NULL"},
+}
+
 # The store's own database; the remaining tables are feeds from outside it.
 DATABASE_TABLES = (
     "store_customer",

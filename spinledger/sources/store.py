@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from spinledger.sources import files
-from spinledger.sources.schemas import SCHEMAS, SchemaError, schema_problems
+from spinledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError, schema_problems
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-# Options under which each file format keeps every value, both on reading and on writing.
+# Options, for reading and writing, that keep nulls, blanks, line breaks and microseconds apart.
 FILE_FORMATS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
@@ -60,6 +60,24 @@ class Store:
         """This store with some tables swapped, such as a filtered or cleaned one."""
         return Store(lambda name: tables[name] if name in tables else self[name])
 
+    def conformed(self) -> Store:
+        """This store cast to the declared schemas, for a database with other integer or time types.
+
+        Columns that only some stores record are filled in where they are absent.
+        """
+
+        def load(name: str) -> DataFrame:
+            table = self[name]
+            stand_ins = {
+                column: F.expr(value)
+                for column, value in OPTIONAL_COLUMNS.get(name, {}).items()
+                if column not in table.columns
+            }
+            typed = [F.col(field.name).cast(field.dataType) for field in SCHEMAS.get(name, [])]
+            return table.withColumns(stand_ins).select(*typed) if typed else table
+
+        return Store(load)
+
     def collated(self, collation: str = "UNICODE_CI_AI") -> Store:
         """This store with text compared under a collation, by default blind to case and accents."""
 
@@ -104,6 +122,10 @@ class FolderStore(Store):
         self._format = file_format
         self._strict = strict
 
+    def reopened(self) -> FolderStore:
+        """The same folder afresh, including the files that have arrived since its first use."""
+        return FolderStore(self._spark, self.folder, self._format)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, with the declared schema."""
         reader = self._spark.readStream.format(self._format).schema(SCHEMAS[name])

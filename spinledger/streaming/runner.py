@@ -26,8 +26,6 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition of a stream-stream join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _starting = Lock()

@@ -42,8 +42,8 @@ def stream_genre_revenue(
 ) -> DataFrame:
     """Keep each billing country's revenue and units per genre current as invoice lines arrive.
 
-    Lines are matched with the invoices and tracks present when the job starts. The joins run inside
-    each batch, where Spark can split a skewed key; in a stateful stream it cannot.
+    A line's invoice and track must be stored before the line arrives. The joins run inside each
+    batch, where Spark can split a skewed key; in a stateful stream it cannot.
     """
     reads = ["invoice_line", "invoice", "track"]
     job = StreamJob(spark, source, output, "live_genre_revenue", reads, files_per_batch, every)
@@ -53,7 +53,8 @@ def stream_genre_revenue(
         return sales.groupBy(*keys).agg(*summed("revenue", "units"))
 
     def summarise(lines: DataFrame) -> DataFrame:
-        return add_up(track_sales(job.store.replace(invoice_line=lines), billing_place("country")))
+        store = job.store.reopened().replace(invoice_line=lines)
+        return add_up(track_sales(store, billing_place("country")))
 
     totals = job.merge(job.stream("invoice_line"), keys, summarise, add_up)
     return totals.withColumn("revenue", as_double("revenue"))

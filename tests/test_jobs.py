@@ -159,3 +159,28 @@ def test_a_restarted_run_leaves_one_whole_result_per_report(
     assert counts == sorted((report.__name__, len(sql(check_sql(report)))) for report in reports)
     for report in reports:
         assert_matches_sql(stored(spark, tmp_path / report.__name__), report, awkward_store)
+
+
+def test_a_named_run_resumes_where_it_stopped(spark, corner_shop, tmp_path):
+    built = []
+
+    def steady(spark, store):
+        built.append("steady")
+        return store["genre"]
+
+    def flaky(spark, store):
+        built.append("flaky")
+        if built.count("flaky") == 1:
+            raise InterruptedError
+        return store["employee"]
+
+    def run(run_id):
+        return report_runs.run_reports(spark, corner_shop, tmp_path, [steady, flaky], [], run_id)
+
+    with pytest.raises(InterruptedError):
+        run("2021-01-04T06:00")
+    for _ in range(2):
+        assert rows_of(run("2021-01-04T06:00")) == [("flaky", 0), ("steady", 3)]
+    assert sorted(built) == ["flaky", "flaky", "steady"]
+    run("2021-01-05T06:00")
+    assert built.count("steady") == 2

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from spinledger.operators import skew
 from spinledger.operators.baskets import gather_baskets
 from spinledger.operators.graphs import ancestors, connected_components
-from spinledger.operators.itemsets import frequent_pairs, frequent_triples, top_companions
+from spinledger.operators.itemsets import (
+    frequent_pairs,
+    frequent_sets,
+    frequent_triples,
+    top_companions,
+)
 from spinledger.operators.ranking import rank_all
 from spinledger.operators.sequences import look_back
 from tests.support import frame_of, in_order, rows_of, session_settings
@@ -118,6 +123,16 @@ def test_a_basket_with_billions_of_pairs_counts_without_being_expanded(spark):
     assert common[1, 2, 3] == common[8, 9, 0] == 1
 
 
+def test_frequent_sets_of_every_size(spark):
+    rng = random.Random(6)
+    contents = [sorted(rng.sample(range(-2, 7), rng.randint(1, 6))) for _ in range(60)]
+    contents += [list(range(7))] * 6
+    mixes = [(list(items), n) for items, n in Counter(map(tuple, contents)).items()]
+    found = frequent_sets(frame_of(spark, mixes, "items array<long>, n long"), 6)
+    every_set = sum((count_sets(contents, size) for size in range(1, 10)), Counter())
+    assert rows_of(found) == sorted((list(items), n) for items, n in every_set.items() if n >= 6)
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(-5, 300)]
     star = [(1500, n) for n in range(1000, 1200)]

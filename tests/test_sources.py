@@ -49,6 +49,19 @@ def test_reports_read_catalog_tables_and_dataframes(spark, corner_shop):
     assert rows_of(geography.country_count(spark, parisians)) == [(2,)]
 
 
+def test_a_plainer_database_can_be_conformed(spark, corner_shop):
+    store = FolderStore(spark, corner_shop)
+    plain = Store.from_frames(
+        invoice=store["invoice"].drop("posted_date"),
+        invoice_line=store["invoice_line"].selectExpr("int(invoice_id)", "track_id", "quantity"),
+    )
+    with pytest.raises(SchemaError):
+        plain.check(["invoice", "invoice_line"])
+    for table in ("invoice", "invoice_line"):
+        plain.conformed().check([table])
+        assert rows_of(plain.conformed()[table]) == rows_of(store[table])
+
+
 def test_an_output_never_replaces_foreign_data_or_the_source(spark, corner_shop, tmp_path):
     store = FolderStore(spark, corner_shop)
     with pytest.raises(ValueError, match="different folders"):

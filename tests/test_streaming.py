@@ -2,12 +2,16 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spinledger import Store
+from spinledger.sources.outputs import OutputFolder
 from spinledger.sources.upserts import UpsertTable
 from spinledger.streaming.engagement import stream_campaign_engagement, stream_click_purchases
 from spinledger.streaming.sales import stream_billing_by_location, stream_genre_revenue
@@ -85,3 +89,34 @@ def test_a_late_invoice_unites_two_spells(spark, tmp_path):
     os.utime(Path(source) / "invoice.parquet/part-1.parquet", (10**9, 10**9))
     united = stream_customer_spells(spark, source, tmp_path / "out")
     assert rows_of(united) == [(5, january, june, 3, 3.0)]
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    add_file(tmp_path, "track", [(1, "One", None, 7, "0.99")])
+    for still_empty in ("invoice", "invoice_line"):
+        (tmp_path / f"{still_empty}.parquet").mkdir()
+    staging = tmp_path / "staging"
+    add_file(staging, "invoice_line", [(1, 1, 2)])
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_genre_revenue, spark, tmp_path, tmp_path / "out", every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                add_file(tmp_path, "invoice", [invoice(1, 5, "2020-01-01")])
+                lines = "invoice_line.parquet/part-0.parquet"
+                os.link(staging / lines, tmp_path / lines)
+                # The first call may return on a trigger that began before the file arrived.
+                for _ in range(2):
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+        assert rows_of(job.result()) == [("USA", 7, 1.98, 2)]
+
+
+def test_a_result_without_its_checkpoint_is_not_resumed(spark, corner_shop, tmp_path):
+    home = OutputFolder(spark, tmp_path, Store.from_frames()).claim("live_genre_revenue")
+    Path(home, "result").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        stream_genre_revenue(spark, corner_shop, tmp_path)
