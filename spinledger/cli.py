@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
@@ -34,6 +35,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(_overview(queries))
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("spinledger").setLevel(logging.INFO)
     query = queries[options.query]
     spark = spark or build_session(f"spinledger {options.query}", options.master)
     store = FolderStore(spark, options.source, options.source_format, strict=True)

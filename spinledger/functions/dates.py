@@ -35,6 +35,8 @@ def month_of(time: str) -> Column:
 
 def slot_of(time: str, slot_days: int) -> Column:
     """The number of the slot, when all time is cut into slots of ``slot_days``."""
+    if slot_days < 1:
+        raise ValueError(f"a gap or window must last at least one day, not {slot_days}")
     return F.floor(F.unix_date(day_of(time)) / slot_days)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.bits import collect_bits, count_common_bits, has_bit
 from spinledger.functions.numbers import or_zero, summed
 from spinledger.jobs.running import start_job
-from spinledger.plans.buyers import buyer_history, months_before_latest
+from spinledger.plans.buyers import buyer_history, favourite_genre, months_before_latest
 from spinledger.plans.catalogue import tracks
 from spinledger.plans.sales import track_sales
 from spinledger.settings import INACTIVE_MONTHS
@@ -50,7 +50,6 @@ def customer_profile_table(
 
 
 def _tastes(store: Store) -> DataFrame:
-    preference = F.when(F.isnotnull("genre_id"), F.struct(-F.col("units"), "genre_id"))
     return (
         track_sales(store, ["customer_id"])
         .groupBy("customer_id", "genre_id")
@@ -59,7 +58,7 @@ def _tastes(store: Store) -> DataFrame:
         .agg(
             *summed("n_tracks"),
             F.count("genre_id").alias("n_genres"),
-            F.min_by("genre_id", preference).alias("top_genre_id"),
+            favourite_genre("units").alias("top_genre_id"),
         )
     )
 

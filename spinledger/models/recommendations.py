@@ -12,7 +12,6 @@ from spinledger.operators.ranking import top_per_group
 from spinledger.operators.sequences import look_back_in_slices
 from spinledger.operators.stacking import stack
 from spinledger.plans.catalogue import album_tracks
-from spinledger.plans.sales import invoiced_lines
 from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import materialise
 from spinledger.sources.store import Source, open_store
@@ -41,11 +40,13 @@ def artist_recommendations(
     overall chart, with a score of 0, so it has fewer than ``n`` only if no more artists exist.
     """
     store = open_store(spark, source)
+    earlier = store["invoice"].where(F.col("invoice_date") < midnight(cutoff))
     purchases = materialise(
-        invoiced_lines(store, F.col("invoice_date") < midnight(cutoff))
+        store["invoice_line"]
         .join(album_tracks(store), "track_id")
-        .select("invoice_id", *_CHOICE)
+        .select("invoice_id", "artist_id")
         .distinct()
+        .join(earlier.select("invoice_id", "customer_id"), "invoice_id")
     )
     owned = materialise(purchases.groupBy(*_CHOICE).agg(F.count("*").alias("times")))
     voted = materialise(_best(_votes(owned, _similar_artists(purchases, neighbours)), n))

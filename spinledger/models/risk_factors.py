@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.functions.dates import day_of, midnight
+from spinledger.functions.dates import midnight, months
 from spinledger.functions.numbers import or_zero, percent, ratio
 from spinledger.models.features import buyer_snapshots, order_value
 from spinledger.models.regression import DECIMALS, Term, fit_odds
 from spinledger.operators.stacking import stack
-from spinledger.plans.buyers import months_before_latest
+from spinledger.plans.buyers import favourite_genre
 from spinledger.plans.catalogue import tracks
 from spinledger.plans.sales import invoiced_lines
 from spinledger.sources.scratch import materialise
@@ -27,7 +27,7 @@ _Z_95 = 1.96
 def churn_risk_factors(
     spark: SparkSession, source: Source, *, period_months: int = 12, n_categories: int = 4
 ) -> DataFrame:
-    """How location, tenure, frequency, spend and taste bear on the risk of losing a buyer's custom.
+    """How location, tenure, frequency, spend and taste bear on lapsing and on spending less.
 
     Buyers of the previous period are described as they were at its end and followed through the
     latest ``period_months``. The outcomes are ``lapsed`` (bought nothing) and, among the rest,
@@ -41,8 +41,8 @@ def churn_risk_factors(
     proven causes. An outcome with too few examples has no rows.
     """
     store = open_store(spark, source)
-    boundary = spark.range(1).select(months_before_latest(store, period_months).alias("time"))
-    cutoff = boundary.select(F.date_add(day_of("time"), 1)).first()[0]
+    period_start = (F.max("invoice_date") - months(period_months)).cast("date") + 1
+    cutoff = store["invoice"].agg(period_start).first()[0]
     no_findings = spark.createDataFrame([], _COLUMNS)
     if cutoff is None:
         return no_findings
@@ -71,7 +71,6 @@ def churn_risk_factors(
 
 def _tastes(store: Store, cutoff: date) -> DataFrame:
     in_genre = F.when(F.isnotnull("genre_id"), F.col("n_lines"))
-    preference = F.when(F.isnotnull("genre_id"), F.struct(-F.col("n_lines"), "genre_id"))
     return (
         invoiced_lines(store, F.col("invoice_date") < midnight(cutoff))
         .join(tracks(store), "track_id")
@@ -80,7 +79,7 @@ def _tastes(store: Store, cutoff: date) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("genre_id").alias("n_genres"),
-            F.min_by("genre_id", preference).alias("favourite_genre"),
+            favourite_genre("n_lines").alias("favourite_genre"),
             ratio(F.max(in_genre), F.sum("n_lines")).alias("favourite_share"),
             ratio(F.sum("discounted"), F.sum("n_lines")).alias("discounted_share"),
         )

@@ -22,30 +22,24 @@ class Baskets:
 
     ``narrow`` (``level, basket, items``) has a sorted array for each ordinary basket. ``wide``
     (``level, basket, width, item``) has a row per item of those with many items or many rows, and
-    ``widest`` is its greatest width. A task compares about ``tile_items`` of those items at a time.
+    is None if there are none. A task compares about ``tile_items`` of those items at a time.
     """
 
     narrow: DataFrame
-    wide: DataFrame
-    widest: int
+    wide: DataFrame | None
     tile_items: int
 
-    @property
-    def has_wide(self) -> bool:
-        """Whether ``wide`` has any row."""
-        return self.widest > 0
-
     def item_counts(self) -> DataFrame:
         """``level, item, n``: the number of baskets that hold each item."""
         members = self.narrow.select("level", F.explode("items").alias("item"))
-        if self.has_wide:
+        if self.wide is not None:
             members = members.unionByName(self.wide.select("level", "item"))
         return members.groupBy("level", "item").agg(F.count("*").alias("n"))
 
     def level_counts(self) -> DataFrame:
         """``level, n_all``: the number of baskets, one row per level."""
         baskets = self.narrow.select("level", "basket")
-        if self.has_wide:
+        if self.wide is not None:
             baskets = baskets.unionByName(self.wide.select("level", "basket").distinct())
         return baskets.groupBy("level").agg(F.count("*").alias("n_all"))
 
@@ -76,8 +70,8 @@ def gather_baskets(
         members = heavy.unpivot(basket, list(levels), "level", "item").dropna(subset="item")
         members = members.withColumnRenamed(basket, "basket").distinct()
         wide = materialise(wide.unionByName(with_width(members, ["level", "basket"])))
-    widest = wide.agg(F.max("width")).first()[0] or 0
-    return Baskets(arrays.where(is_narrow).drop("width"), wide, widest, tile_items)
+    narrow = arrays.where(is_narrow).drop("width")
+    return Baskets(narrow, None if wide.isEmpty() else wide, tile_items)
 
 
 def basket_members(rows: DataFrame, basket: str, look_up: LookUp) -> DataFrame:

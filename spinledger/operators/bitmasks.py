@@ -1,4 +1,4 @@
-"""The very widest baskets, held as one bit per item instead of being expanded into pairs."""
+"""The widest baskets, held as one bit per item instead of being expanded into pairs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -69,11 +69,11 @@ class MaskedBaskets:
 
 
 def mask_widest(baskets: Baskets, how_many: int) -> tuple[DataFrame | None, MaskedBaskets | None]:
-    """The wide baskets left to expand, and the widest ones beyond one tile; each may be None."""
-    if baskets.widest <= baskets.tile_items:
-        return baskets.wide if baskets.has_wide else None, None
+    """The wide baskets left to expand, and the ``how_many`` widest as masks; each may be None."""
+    if baskets.wide is None:
+        return None, None
     keys = ["level", "basket"]
-    widths = baskets.wide.where(F.col("width") > baskets.tile_items).drop("item").distinct()
+    widths = baskets.wide.drop("item").distinct()
     widest = top_per_group(widths, ["level"], [F.desc("width"), "basket"], how_many)
     widest = materialise(widest.drop("width"))
     n_baskets = widest.agg(F.max("rnk")).first()[0]

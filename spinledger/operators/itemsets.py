@@ -69,8 +69,9 @@ def frequent_sets(mixes: DataFrame, min_baskets: int) -> DataFrame:
     """``chosen, n`` for the ascending sets of every size in ``min_baskets`` or more.
 
     This is for short lists of items, such as genres, where the same mix recurs: ``mixes`` has each
-    sorted array of ``items`` once, with its number of baskets ``n``. Each pass adds one later item
-    to the sets that were frequent in the pass before, until none is.
+    sorted array of ``items`` once, with its number of baskets ``n``. Spark's FP-growth takes no
+    such weights and would walk every basket. Each pass adds one later item to the sets that were
+    frequent in the pass before, until none is.
     """
     growing = mixes.withColumn("chosen", F.slice("items", 1, 0))
     passes: list[DataFrame] = []

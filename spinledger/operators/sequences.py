@@ -45,7 +45,7 @@ def look_back_in_slices(
         for name in carry
     ]
     earlier_slices = _earlier(Window.partitionBy(*keys).orderBy("_slice"))
-    handover = (
+    handover = materialise(
         sliced.groupBy(*slice_keys)
         .agg(F.count("*").alias("_rows"), *last_values)
         .select(

@@ -4,6 +4,7 @@ Aggregations need no help, because Spark combines rows before it shuffles them,
 execution splits skewed joins. Windows and collected arrays have neither protection.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ DEFAULT_MAX_GROUP_ROWS = 25_000
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of heavy groups or None. This counts the groups."""
@@ -26,6 +29,7 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     n_heavy = heavy_keys.count()
     if n_heavy == 0:
         return rows, None
+    _log.info("splitting off %d groups of over %d rows by %s", n_heavy, limit, ", ".join(keys))
     heavy_keys = broadcast_if_few(heavy_keys, n_heavy)
     return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
 

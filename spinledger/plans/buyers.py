@@ -26,6 +26,12 @@ def purchase_order() -> Column:
     return F.struct("invoice_date", "invoice_id")
 
 
+def favourite_genre(amount: str) -> Column:
+    """Aggregate over a buyer's genres: the id with the largest ``amount``, the lowest on ties."""
+    ranking = F.when(F.isnotnull("genre_id"), F.struct(-F.col(amount), "genre_id"))
+    return F.min_by("genre_id", ranking)
+
+
 def buyer_history(invoices: DataFrame, *extra: Column) -> DataFrame:
     """One row per buyer: totals, purchase span, ``tenure_months`` and ``extra`` aggregates."""
     history = invoices.groupBy("customer_id").agg(*invoice_totals(), *purchase_span(), *extra)

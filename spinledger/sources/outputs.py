@@ -1,5 +1,6 @@
 """The folder in which a job keeps its results."""
 
+import logging
 import os
 from collections.abc import Callable
 from urllib.parse import quote
@@ -14,6 +15,8 @@ Location = str | os.PathLike | None
 
 _CLAIMS = "_claimed"
 
+_log = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """Named results under one location; without a location they last as long as the application.
@@ -43,6 +46,7 @@ class OutputFolder:
         path = self.claim(name)
         options = FILE_FORMATS[file_format]
         rows.write.options(**options).save(path, file_format, mode="overwrite")
+        _log.info("wrote %s", path)
         return self._spark.read.load(path, file_format, rows.schema, **options)
 
     def publish_once(self, name: str, build: Callable[[], DataFrame], run_id: str) -> DataFrame:
@@ -50,6 +54,7 @@ class OutputFolder:
         path = self.claim(name)
         done = files.child(path, f"_run-{quote(run_id, safe='')}")
         if files.exists(self._spark, done):
+            _log.info("kept %s, which run %s had completed", path, run_id)
             return self._spark.read.parquet(path)
         written = self.publish(name, build())
         files.touch(self._spark, done)

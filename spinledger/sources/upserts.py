@@ -6,6 +6,7 @@ reader never needs more than a few folders. Folders before the last two whole co
 read and can be expired by the storage's retention rules.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from spinledger.sources import files
 _FOLDER = re.compile(r"batch-(\d+)-(whole|changes)")
 _COMPLETE = "_SUCCESS"
 
+_log = logging.getLogger(__name__)
+
 
 class _Batch(NamedTuple):
     number: int
@@ -94,6 +97,7 @@ class UpsertTable:
         typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema]
         rows.select(*typed).write.parquet(path, mode="overwrite")
         files.touch(self._spark, files.child(path, _COMPLETE))
+        _log.info("wrote %s", path)
 
     def _newest_first(self) -> Iterator[_Batch]:
         for name in sorted(files.names_in(self._spark, self._path), reverse=True):

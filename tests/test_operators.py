@@ -79,7 +79,7 @@ def count_sets(contents, size):
     ("wide_sizes", "max_masked"),
     [
         pytest.param([], 3, id="narrow"),
-        pytest.param([6, 7, 8, 8], 3, id="tiled"),
+        pytest.param([6, 7, 8, 8] * 2, 1, id="one tile each"),
         pytest.param([40], 3, id="one masked"),
         pytest.param([6, 7, 12, 20, 20, 25, 30, 30, 40], 3, id="tiled and masked"),
         pytest.param([6, 8, 30, 40] + [9, 12] * 40, 70, id="frequent in the masks alone"),
