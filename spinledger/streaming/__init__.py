@@ -5,5 +5,5 @@ stored result. Called again with the same ``output``, it resumes from its checkp
 ``files_per_batch`` limits the size of a micro-batch, and ``every="1 minute"`` keeps the job running
 instead of returning once it has caught up.
 
-No job sets a watermark: bookings come months late, and none may be dropped.
+By default no job sets a watermark: bookings come months late, and none may be dropped.
 """

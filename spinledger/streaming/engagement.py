@@ -1,4 +1,8 @@
-"""Live campaign engagement, from an event feed that repeats itself and runs late."""
+"""Live campaign engagement, from an event feed that repeats itself and runs late.
+
+To be exact for any lateness these jobs remember every row. If the feeds guarantee a limit, pass it
+as ``max_late_days``: state older than that is then let go, and rows that break the limit are lost.
+"""
 
 from collections.abc import Iterator
 
@@ -24,6 +28,7 @@ def stream_campaign_engagement(
     source: Source,
     output: Location = None,
     *,
+    max_late_days: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def stream_campaign_engagement(
     name = "live_campaign_engagement"
     job = StreamJob(spark, source, output, name, ["campaign_event"], files_per_batch, every)
     engagement = (
-        _first_deliveries(deliveries(job.stream("campaign_event")))
+        _first_deliveries(deliveries(job.stream("campaign_event")), max_late_days)
         .groupBy("campaign_id", day_of("ts").alias("event_day"))
         .agg(
             F.count("*").alias("n_events"),
@@ -53,6 +58,7 @@ def stream_click_purchases(
     output: Location = None,
     *,
     window_days: int = ATTRIBUTION_DAYS,
+    max_late_days: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
@@ -66,7 +72,7 @@ def stream_click_purchases(
     known = deliveries(job.stream("campaign_event"), "click").where(F.isnotnull("customer_id"))
     slot = slot_of("ts", window_days)
     clicks = (
-        _first_deliveries(known)
+        _first_deliveries(known, max_late_days)
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     )
@@ -78,10 +84,15 @@ def stream_click_purchases(
         slot_of("invoice_date", window_days).alias("slot"),
         F.pmod(F.hash("invoice_id"), F.lit(_SALTS)).alias("salt"),
     )
-    matches = (
-        clicks.join(invoices, ["customer_id", "slot", "salt"])
-        .where(F.col("invoice_date").between(F.col("ts"), F.col("ts") + days(window_days)))
-        .select(
+    follows = F.col("invoice_date").between(F.col("ts"), F.col("ts") + days(window_days))
+    if max_late_days is not None:
+        invoices = _watermarked(invoices, "invoice_date", "bought", max_late_days)
+        # This looser range on the watermarked columns tells Spark when a row can no longer match.
+        seen = F.col("seen")
+        follows &= F.col("bought").between(seen - days(1), seen + days(window_days + 1))
+    matches = clicks.join(invoices, ["customer_id", "slot", "salt"]).where(follows)
+    return job.append(
+        matches.select(
             "event_id",
             "invoice_id",
             "customer_id",
@@ -91,10 +102,9 @@ def stream_click_purchases(
             as_double("total"),
         )
     )
-    return job.append(matches)
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
+def _first_deliveries(feed: DataFrame, max_late_days: int | None) -> DataFrame:
     """Each event once, across batches.
 
     Streaming deduplication shuffles every copy of an event to one task. Thinning each Arrow batch
@@ -106,4 +116,13 @@ def _first_deliveries(feed: DataFrame) -> DataFrame:
             _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    return feed.mapInArrow(thin, feed.schema).dropDuplicates(["event_id"])
+    thinned = feed.mapInArrow(thin, feed.schema)
+    if max_late_days is None:
+        return thinned.dropDuplicates(["event_id"])
+    return _watermarked(thinned, "ts", "seen", max_late_days).dropDuplicates(["event_id", "seen"])
+
+
+def _watermarked(rows: DataFrame, time: str, name: str, max_late_days: int) -> DataFrame:
+    """A watermark needs a zoned copy of the time. The extra day absorbs any change of clocks."""
+    zoned = rows.withColumn(name, F.col(time).cast("timestamp_ltz"))
+    return zoned.withWatermark(name, f"{max_late_days + 1} days")

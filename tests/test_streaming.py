@@ -16,7 +16,7 @@ from spinledger.sources.upserts import UpsertTable
 from spinledger.streaming.engagement import stream_campaign_engagement, stream_click_purchases
 from spinledger.streaming.sales import stream_billing_by_location, stream_genre_revenue
 from spinledger.streaming.spells import stream_customer_spells
-from tests.stores import awkward_tables, invoice
+from tests.stores import awkward_tables, event, invoice
 from tests.support import add_file, assert_matches_sql, rows_of, session_settings, write_store
 
 STREAMED_TABLES = {
@@ -91,6 +91,30 @@ def test_a_late_invoice_unites_two_spells(spark, tmp_path):
     assert rows_of(united) == [(5, january, june, 3, 3.0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (stream_campaign_engagement, {"operatorId": 1}),
+        (stream_click_purchases, {"joinSide": "right"}),
+    ],
+    ids=["engagement", "purchases"],
+)
+def test_a_limit_on_lateness_frees_old_state_and_keeps_the_result(spark, tmp_path, job, state):
+    arrivals = [
+        ([event(1, 5, "2020-01-20")], [invoice(1, 5, "2020-01-03"), invoice(2, 5, "2020-01-21")]),
+        ([event(1, 5, "2020-01-20"), event(2, 5, "2020-01-01")], [invoice(3, 5, "2020-01-08")]),
+        ([event(3, 5, "2020-09-01")], [invoice(4, 5, "2020-09-02")]),
+    ]
+    for events, invoices in arrivals:
+        add_file(tmp_path / "in", "campaign_event", events)
+        add_file(tmp_path / "in", "invoice", invoices)
+        result = job(spark, tmp_path / "in", tmp_path / "out", max_late_days=30)
+    assert_matches_sql(result, job, tmp_path / "in")
+
+    (checkpoint,) = (tmp_path / "out").glob("*/checkpoint")
+    assert spark.read.load(str(checkpoint), "statestore", **state).count() == 1
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     add_file(tmp_path, "track", [(1, "One", None, 7, "0.99")])
     for still_empty in ("invoice", "invoice_line"):
