@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from spinledger.operators.skew import attach, split_heavy
 from spinledger.sources.scratch import materialise
 
+# Up to this width a basket has under 20 pairs and 250 triples per item.
 NARROW_ITEMS = 40
+# Two strips of this many items make a tile of about 65,000 comparisons.
 TILE_ITEMS = 256
 
 # Adds item columns to rows, without adding rows; typically a join to the catalogue.

@@ -3,7 +3,7 @@
 Every pass is written to shared storage, so plans stay small and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.skew import attach
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
     ends = edges.select(
