@@ -13,6 +13,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so they are a problem long before the default 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2000 partitions Spark reports only average block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A report run has more stages than the default of 100, and many of them share their code.

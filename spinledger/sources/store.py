@@ -104,7 +104,8 @@ class FolderStore(Store):
     """Tables kept as ``<folder>/<table>.<format>``, each one file or a folder of files.
 
     They are read with their declared schemas, so a column that the files lack reads as null. With
-    ``strict``, each table is checked when first used, at the cost of one small job.
+    ``strict``, each table is checked when first used. A check is one small job, which like Spark
+    takes one Parquet or ORC file to stand for its whole table.
     """
 
     def __init__(

@@ -21,6 +21,8 @@ from spinledger.sources import files
 
 _FOLDER = re.compile(r"batch-(\d+)-(whole|changes)")
 _COMPLETE = "_SUCCESS"
+# Holds an empty file named after each key column, so that the table describes itself.
+_KEYS = "_keys"
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +33,23 @@ class _Batch(NamedTuple):
     path: str
 
 
+def read_incremental(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the ``UpsertTable`` at ``path``, also while a job is writing to it."""
+    latest = next(_newest_first(spark, path), None)
+    if latest is None:
+        raise FileNotFoundError(f"{path} holds no complete batch")
+    keys = files.names_in(spark, files.child(path, _KEYS))
+    return UpsertTable(spark, path, spark.read.parquet(latest.path).schema, keys).read()
+
+
+def _newest_first(spark: SparkSession, table: str) -> Iterator[_Batch]:
+    for name in sorted(files.names_in(spark, table), reverse=True):
+        path = files.child(table, name)
+        match = _FOLDER.fullmatch(name)
+        if match and files.exists(spark, files.child(path, _COMPLETE)):
+            yield _Batch(int(match[1]), match[2] == "whole", path)
+
+
 class UpsertTable:
     """One row per value of ``keys``. At most ``max_folders`` folders make up the current rows."""
 
@@ -50,7 +69,7 @@ class UpsertTable:
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch, if there is one."""
-        return next((batch.number for batch in self._newest_first()), None)
+        return next((batch.number for batch in _newest_first(self._spark, self._path)), None)
 
     def read(self) -> DataFrame:
         """The rows as of the latest complete batch."""
@@ -89,9 +108,12 @@ class UpsertTable:
         """Only the latest batch can be rewritten; later ones are built on the older ones."""
         last = self.last_batch()
         if last is not None and batch < last:
-            if any(stored.number == batch for stored in self._newest_first()):
+            if any(stored.number == batch for stored in _newest_first(self._spark, self._path)):
                 return
             raise ValueError(f"batch {batch} comes too late: {self._path} already holds {last}")
+        if last is None:
+            for key in self._keys:
+                files.touch(self._spark, files.child(self._path, f"{_KEYS}/{key}"))
         path = files.child(self._path, f"batch-{batch:010d}-{kind}")
         # Summing widens decimals; every folder must hold the same types.
         typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema]
@@ -99,17 +121,10 @@ class UpsertTable:
         files.touch(self._spark, files.child(path, _COMPLETE))
         _log.info("wrote %s", path)
 
-    def _newest_first(self) -> Iterator[_Batch]:
-        for name in sorted(files.names_in(self._spark, self._path), reverse=True):
-            path = files.child(self._path, name)
-            match = _FOLDER.fullmatch(name)
-            if match and files.exists(self._spark, files.child(path, _COMPLETE)):
-                yield _Batch(int(match[1]), match[2] == "whole", path)
-
     def _current(self, before: int | None = None) -> list[_Batch]:
         """The latest whole copy and the changes since, oldest first."""
         needed = []
-        for batch in self._newest_first():
+        for batch in _newest_first(self._spark, self._path):
             if before is None or batch.number < before:
                 needed.insert(0, batch)
                 if batch.is_whole:

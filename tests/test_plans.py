@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinledger import FolderStore
+from spinledger.models.churn import churn_prediction
+from spinledger.models.clusters import customer_clusters
 from spinledger.operators.sequences import look_back
 from spinledger.operators.skew import MAX_GROUP_ROWS, attach
 from spinledger.plans.sharing import SharingStore
-from spinledger.reports import customers, genres, products, retention
+from spinledger.reports import affinity, customers, genres, products, retention, staff
 from tests.support import plan_of, sample_tables, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -106,3 +108,15 @@ def test_a_heavy_key_is_split_for_looking_back(spark, skewed):
     }
     with session_settings(spark, settings):
         assert largest_partition(look_back(skewed, ["key"], ["id"])) < 7_500
+
+
+@pytest.mark.parametrize(
+    "query",
+    [affinity.artist_bundles, staff.employee_team_sales, churn_prediction, customer_clusters],
+    ids=lambda query: query.__name__,
+)
+def test_iterative_results_rest_on_shared_storage_alone(spark, store, query):
+    """No executor holds anything that could not be read again if that executor were lost."""
+    result = query(spark, store)
+    assert not re.search("ExistingRDD|InMemoryRelation", plan_of(result))
+    assert result.inputFiles() and spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger import FolderStore, SchemaError, Store
+from spinledger import FolderStore, SchemaError, Store, read_incremental
 from spinledger.jobs.loading import store_tables_load
 from spinledger.reports import geography, quality
 from spinledger.sources.outputs import OutputFolder
@@ -110,6 +110,13 @@ class TestUpsertTable:
         assert rows_of(table.read()) == [(None, 20), ("a", 100), ("b", 5)]
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
+    def test_a_reader_needs_only_the_path(self, spark, table, tmp_path):
+        with pytest.raises(FileNotFoundError):
+            read_incremental(spark, str(tmp_path))
+        for number in (0, 1):
+            table.upsert(self.batch(spark, number), number)
+        assert rows_of(read_incremental(spark, str(tmp_path))) == [(None, 2), ("a", 10)]
+
     def test_a_replayed_merge_adds_nothing(self, spark, table):
         for number in (0, 0, 1, 2, 2, 3, 3, 4):
             table.merge(self.batch(spark, number), number, self.add_up)
