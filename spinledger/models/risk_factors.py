@@ -1,6 +1,7 @@
 """Explaining which traits go with lapsing or spending less."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ _COLUMNS = (
 _Z_95 = 1.96
 
 
+class _Factor(NamedTuple):
+    trait: str
+    name: str
+    value: Column
+    is_category: bool = False
+
+
 def churn_risk_factors(
     spark: SparkSession, source: Source, *, period_months: int = 12, n_categories: int = 4
 ) -> DataFrame:
@@ -36,9 +44,9 @@ def churn_risk_factors(
 
     There is one row per outcome and factor. ``risk_high_pct`` and ``risk_low_pct`` are the plain
     rates among buyers above the factor's mean and among the rest. ``odds_ratio``, with its 95%
-    interval, is the effect of one standard deviation more when all other factors are held equal,
-    and ``rnk`` orders the factors by the strength of that evidence. These are associations, not
-    proven causes. An outcome with too few examples has no rows.
+    interval, is the effect of being in the category, or of one standard deviation more, when all
+    other factors are held equal. ``rnk`` orders the factors by the strength of that evidence. These
+    are associations, not proven causes. An outcome with too few examples has no rows.
     """
     store = open_store(spark, source)
     period_start = (F.max("invoice_date") - months(period_months)).cast("date") + 1
@@ -49,17 +57,17 @@ def churn_risk_factors(
 
     buyers = buyer_snapshots(store, cutoff, period_months).where(F.col("prior_invoices") > 0)
     buyers = materialise(buyers.join(_tastes(store, cutoff), "customer_id", "left"))
-    factors = {
-        "tenure: days since first purchase (log)": F.log("age_days"),
-        "frequency: days since last purchase": F.col("idle_days"),
-        "frequency: invoices in the period (log)": F.log("prior_invoices"),
-        "spend: average order value (log)": F.log1p(order_value()),
-        "spend: share of lines discounted": or_zero("discounted_share"),
-        "taste: genres bought (log)": F.log1p(or_zero("n_genres")),
-        "taste: share of lines in favourite genre": or_zero("favourite_share"),
-        **_commonest(buyers, "favourite_genre", "taste: favourite genre is", n_categories),
-        **_commonest(buyers, "country", "location: lives in", n_categories),
-    }
+    factors = [
+        _Factor("tenure", "days since first purchase (log)", F.log("age_days")),
+        _Factor("frequency", "days since last purchase", F.col("idle_days")),
+        _Factor("frequency", "invoices in the period (log)", F.log("prior_invoices")),
+        _Factor("spend", "average order value (log)", F.log1p(order_value())),
+        _Factor("spend", "share of lines discounted", or_zero("discounted_share")),
+        _Factor("taste", "genres bought (log)", F.log1p(or_zero("n_genres"))),
+        _Factor("taste", "share of lines in favourite genre", or_zero("favourite_share")),
+        *_commonest(buyers, "favourite_genre", n_categories, "taste", "favourite genre is"),
+        *_commonest(buyers, "country", n_categories, "location", "lives in"),
+    ]
     lapsed = F.col("next_invoices") == 0
     reduced = F.col("next_billed") < F.col("prior_billed")
     findings = [
@@ -86,38 +94,43 @@ def _tastes(store: Store, cutoff: date) -> DataFrame:
     )
 
 
-def _commonest(buyers: DataFrame, column: str, label: str, n: int) -> dict[str, Column]:
+def _commonest(buyers: DataFrame, column: str, n: int, trait: str, label: str) -> list[_Factor]:
     """A 0/1 factor for each of the commonest values, always leaving one to compare them with."""
     counts = buyers.dropna(subset=column).groupBy(column).count()
     values = [row[column] for row in counts.orderBy(F.desc("count"), column).take(n + 1)][:-1]
-    return {f"{label} {value}": F.col(column).eqNullSafe(value).cast("int") for value in values}
+    return [
+        _Factor(trait, f"{label} {value}", F.col(column).eqNullSafe(value).cast("int"), True)
+        for value in values
+    ]
 
 
 def _explain(
-    buyers: DataFrame, factors: dict[str, Column], name: str, outcome: Column
+    buyers: DataFrame, factors: list[_Factor], name: str, outcome: Column
 ) -> DataFrame | None:
-    terms = fit_odds(buyers, factors, outcome, with_errors=True).terms
+    by_name = {factor.name: factor for factor in factors}
+    features = {factor.name: factor.value for factor in factors}
+    terms = fit_odds(buyers, features, outcome, with_errors=True).terms
     if not terms:
         return None
-    strongest_first = sorted(terms, key=lambda term: -abs(term.weight / term.error))
-    rows = [_finding(term, outcome, rnk) for rnk, term in enumerate(strongest_first, start=1)]
+    ranked = enumerate(sorted(terms, key=lambda term: -abs(term.weight / term.error)), start=1)
+    rows = [_finding(by_name[term.name], term, outcome, rnk) for rnk, term in ranked]
     findings = buyers.agg(F.array(*rows).alias("rows"))
     return findings.select(F.lit(name).alias("outcome"), F.inline("rows"))
 
 
-def _finding(term: Term, outcome: Column, rnk: int) -> Column:
+def _finding(factor: _Factor, term: Term, outcome: Column, rnk: int) -> Column:
     """Aggregate: one row of the result."""
+    step = 1 if factor.is_category else term.spread
 
     def risk(among: Column) -> Column:
         return percent(F.count_if(among & outcome), F.count_if(among))
 
     def odds_ratio(errors: float) -> Column:
-        return F.exp(F.lit(round((term.weight + errors * term.error) * term.spread, DECIMALS)))
+        return F.exp(F.lit(round((term.weight + errors * term.error) * step, DECIMALS)))
 
-    trait, factor = term.name.split(": ", 1)
     return F.struct(
-        F.lit(trait).alias("trait"),
-        F.lit(factor).alias("factor"),
+        F.lit(factor.trait).alias("trait"),
+        F.lit(factor.name).alias("factor"),
         F.count("*").alias("n_customers"),
         risk(term.value > term.mean).alias("risk_high_pct"),
         risk(term.value <= term.mean).alias("risk_low_pct"),

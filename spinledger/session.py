@@ -38,7 +38,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Create or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    """Create or reuse a session; ``settings`` override the tuning.
+
+    Leave ``master`` unset under ``spark-submit``.
+    """
     builder = SparkSession.builder.appName(app_name).config(map=TUNING)
     if master is not None:
         builder = builder.master(master)

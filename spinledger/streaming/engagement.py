@@ -19,9 +19,6 @@ from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
 from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
-# One customer's invoices of one week are spread over this many join keys. Checkpoints depend on it.
-_SALTS = 4
-
 
 def stream_campaign_engagement(
     spark: SparkSession,
@@ -58,23 +55,25 @@ def stream_click_purchases(
     output: Location = None,
     *,
     window_days: int = ATTRIBUTION_DAYS,
+    salts: int = 4,
     max_late_days: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Match each campaign click with its customer's purchases of the next ``window_days``.
 
-    Either side may arrive first. Besides the customer, the join key holds a calendar slot and a
-    salt, so a click meets only nearby invoices and a busy account is spread over many tasks.
+    Either side may arrive first. Besides the customer, the join key holds a calendar slot, so a
+    click meets only nearby invoices. One account's invoices within a slot are spread over ``salts``
+    tasks, at the price of as many copies of each click; changing that starts a new result.
     """
-    name, reads = f"live_click_purchases_{window_days}d", ["campaign_event", "invoice"]
+    name, reads = f"live_click_purchases_{window_days}d_x{salts}", ["campaign_event", "invoice"]
     job = StreamJob(spark, source, output, name, reads, files_per_batch, every)
     known = deliveries(job.stream("campaign_event"), "click").where(F.isnotnull("customer_id"))
     slot = slot_of("ts", window_days)
     clicks = (
         _first_deliveries(known, max_late_days)
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     invoices = job.stream("invoice").select(
         "invoice_id",
@@ -82,7 +81,7 @@ def stream_click_purchases(
         "invoice_date",
         "total",
         slot_of("invoice_date", window_days).alias("slot"),
-        F.pmod(F.hash("invoice_id"), F.lit(_SALTS)).alias("salt"),
+        F.pmod(F.hash("invoice_id"), F.lit(salts)).alias("salt"),
     )
     follows = F.col("invoice_date").between(F.col("ts"), F.col("ts") + days(window_days))
     if max_late_days is not None:

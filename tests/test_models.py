@@ -199,6 +199,7 @@ class TestRiskFactors:
         assert found.index[found.significant].tolist() == ["lives in Chad"]
         chad = found.loc["lives in Chad"]
         assert chad.rnk == 1 and 2 < chad.odds_ratio_low < chad.odds_ratio < chad.odds_ratio_high
+        assert chad.odds_ratio_low < (0.8 / 0.2) / (0.2 / 0.8) < chad.odds_ratio_high
         assert (chad.risk_high_pct, chad.risk_low_pct) == pytest.approx((80, 20), abs=5)
 
     def test_all_traits_are_weighed_for_both_outcomes(self, run, sample):
