@@ -20,9 +20,10 @@ def both_directions(pairs: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component, size`` for each linked node; a component is named by its lowest node.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. That shrinks
-    any graph, even one long chain, by a constant expected factor (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    In each pass every node merges into the neighbour, or itself, with the lowest lot. Lots are by
+    turns the nodes themselves, which collapses a star around a low node at once, and their hashes,
+    which shrinks any graph, even one long chain, by a constant expected factor (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialise(links.select(F.col(a).alias("a"), F.col(b).alias("b")))
     merges: list[DataFrame] = []
@@ -45,7 +46,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+        drawn = F.xxhash64(node, F.lit(seed)) if seed % 2 else F.lit(0)
+        return F.struct(drawn.alias("hash"), F.col(node).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")

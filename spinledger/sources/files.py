@@ -40,6 +40,16 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed when the application ends."""
     system, path = _resolve(spark, location)
