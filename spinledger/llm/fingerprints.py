@@ -28,7 +28,7 @@ _BASE = 0x9E3779B97F4A7C15
 _RUN_SALT = np.uint64(0xD6E8FEB86659FD93)
 _ROOT_BYTES = 8
 _BIN_BYTES = 2
-_EMPTY_BIN = np.iinfo(np.uint64).max
+_EMPTY_BIN = np.uint64(np.iinfo(np.uint64).max)
 # Small chunks keep the arrays of a parse in the processor's cache.
 _CHUNK_BYTES = 128 << 10
 
@@ -177,7 +177,8 @@ def _landmarks(symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Where phrases start: on each text's first symbol, and on inner local maxima of colour."""
     colours = symbols
     for _ in range(_TOSSES):
-        differing = colours ^ np.roll(colours, 1)
+        differing = np.empty_like(colours)
+        np.bitwise_xor(colours[1:], colours[:-1], out=differing[1:])
         differing[firsts] = 1
         lowest_bit = differing & -differing
         position = np.bitwise_count(lowest_bit - 1)
