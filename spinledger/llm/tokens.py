@@ -96,6 +96,14 @@ class Encoder:
         ids = np.insert(lists.values.to_numpy().astype("<u4"), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of ids of each text, without laying the ids out."""
+        if not self._by_word:
+            return self._encode_whole(texts).value_lengths().to_numpy().astype(np.int64)
+        words = split_words(texts)
+        per_word = self._encode_words(words.distinct).value_lengths().to_numpy()
+        return np.diff(offsets_of(per_word[words.codes])[words.offsets])
+
     def _encode_by_word(self, texts: pa.StringArray) -> pa.ListArray:
         words = split_words(texts)
         per_word = self._encode_words(words.distinct).take(words.codes)
