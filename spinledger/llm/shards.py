@@ -55,6 +55,11 @@ def commit(manifest: DataFrame, folder: str) -> DataFrame:
     return manifest.sparkSession.read.schema(manifest.schema).parquet(path)
 
 
+def has_manifest(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` was written this way."""
+    return files.exists(spark, files.child(folder, _MANIFEST))
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The committed rows of a folder."""
     return spark.read.parquet(files.child(folder, _MANIFEST))
