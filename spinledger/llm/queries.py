@@ -1,15 +1,22 @@
 """The operators applied, with production parameters, to the tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.llm.domains import fit_domain_classifier
+from spinledger.llm.extraction import fit_block_classifier, main_text
+from spinledger.llm.jaccard import Similarity, jaccard_join
+from spinledger.llm.mixing import fit_rates, measure_memberships, tempered_targets
+from spinledger.llm.neighbours import nearest_neighbours
 from spinledger.llm.packing import cut_pieces, pack_pieces
 from spinledger.llm.token_files import read_token_files, write_token_files
+from spinledger.llm.toxicity import fit_toxicity, toxicity_score
 from spinledger.sources.scratch import scratch_path
 from spinledger.sources.store import Source, open_store
 
 FILE_END_ID = 1
 PACKING_END_ID = 0
+LOW_QUALITY = "low_quality"
 
 
 def token_file_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -19,11 +26,70 @@ def token_file_audit(spark: SparkSession, source: Source, output: str | None = N
     return _with_checksum(read_token_files(spark, folder))
 
 
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out to test against."""
+    store = open_store(spark, source)
+    model = fit_toxicity(store["documents"], training_labels(store["labels"]))
+    scored = store["documents"].select(
+        "doc_id", _is_held_out().alias("held_out"), toxicity_score("text", model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, source: Source, query_step: int = 20) -> DataFrame:
+    """For each vector whose id is a multiple of ``query_step``, the 20 nearest of all others."""
+    vectors = open_store(spark, source)["embeddings"]
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0), k=20)
+
+
+def mixing_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's rate in a balanced mix as large as the corpus, with at most four repeats."""
+    store = open_store(spark, source)
+    return balanced_rates(store["documents"], store["labels"], size=1.0, max_rate=4.0)
+
+
+def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's group and links, where texts link that share 85% of their 4-word shingles."""
+    return jaccard_join(open_store(spark, source)["documents"], Similarity(width=4, threshold=0.85))
+
+
 def packed_pieces(spark: SparkSession, source: Source) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     pieces = cut_pieces(open_store(spark, source)["documents"], PACKING_END_ID)
     return pack_pieces(_with_checksum(pieces))
 
 
+def page_articles(spark: SparkSession, source: Source) -> DataFrame:
+    """The main text of every page, without its boilerplate."""
+    pages = open_store(spark, source)["pages"]
+    text = main_text("html", fit_block_classifier(pages))
+    articles = pages.select("page_id", "url", text.alias("text"))
+    return articles.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels that models may learn from; the others are kept for testing them."""
+    return labels.where(~_is_held_out())
+
+
+def balanced_rates(docs: DataFrame, labels: DataFrame, size: float, max_rate: float) -> DataFrame:
+    """Rates that flatten the shares of sources and languages and halve the weight of poor text.
+
+    The domains are the languages of the documents labelled as good, and one for all labelled poor.
+    """
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    labelled = docs.select("doc_id", "lang").join(
+        training_labels(labels).select("doc_id", "quality"), "doc_id"
+    )
+    classifier = fit_domain_classifier(docs, labelled.withColumn("domain", domain))
+    memberships = measure_memberships(docs, classifier)
+    targets = tempered_targets(memberships, size=size, boosts={LOW_QUALITY: 0.5})
+    return fit_rates(memberships, targets, max_rate)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
