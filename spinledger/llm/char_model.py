@@ -16,8 +16,8 @@ ORDER = 5
 WORD_END = 0
 
 _SYMBOL_BITS = 12
-_SLOT_BITS = 21
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 22
+_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xD6E8FEB86659FD93]], np.uint64)
 # How many sightings of a context the estimate from the next shorter one is worth.
 _SMOOTHING = 4.0
 _PUNCTUATION = ".,;:!?\"'()"
@@ -25,7 +25,7 @@ _PUNCTUATION = ".,;:!?\"'()"
 
 @dataclass(frozen=True)
 class CharModel:
-    """Counts of the character n-grams within words, in a hash table of fixed size.
+    """Counts of the character n-grams within words, in a count-min sketch of fixed size.
 
     A context is the last symbols of the current word packed into one integer, 0 at a word's start.
     """
@@ -37,8 +37,8 @@ class CharModel:
         grams = _append(contexts, symbols)
         probability = np.float32(2.0**-_SYMBOL_BITS)
         for order in range(1, ORDER + 1):
-            n_context = self.counts[_slots(contexts, order - 1)]
-            n_gram = np.minimum(self.counts[_slots(grams, order)], n_context)
+            n_context = self.counts[_slots(contexts, order - 1)].min(axis=0)
+            n_gram = np.minimum(self.counts[_slots(grams, order)].min(axis=0), n_context)
             probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
         return np.where(grams == 0, 0, -np.log(np.maximum(probability, 1e-30)))
 
@@ -56,8 +56,8 @@ def advance(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 def fit_char_model(docs: DataFrame) -> CharModel:
     """Count every word of every ``text`` that is written in letters alone; nulls add nothing.
 
-    Each task sums into a table of its own, so what is shuffled per task, and what is collected in
-    the end, is at most the table's two million slots.
+    Each task sums into a sketch of its own, so what is shuffled per task, and what is collected in
+    the end, is at most the sketch's four million slots.
     """
     ship_package(docs.sparkSession)
     totals = (
@@ -97,7 +97,8 @@ def _count_words(words: pa.StringArray, uses: np.ndarray, counts: np.ndarray) ->
     grams = np.zeros_like(symbols)
     for back in range(ORDER):
         grams |= np.where(places >= back, np.roll(symbols, back), 0) << back * _SYMBOL_BITS
-        counts += np.bincount(_slots(grams, back + 1), weights, len(counts))
+        for slots in _slots(grams, back + 1):
+            np.add.at(counts, slots, weights)
     # The empty context precedes every symbol, and a word's start, at any length, every word.
     start = np.zeros(1, np.uint64)
     counts[_slots(start, 0)] += weights.sum()
@@ -114,5 +115,6 @@ def _last(grams: np.ndarray, order: int) -> np.ndarray:
 
 
 def _slots(grams: np.ndarray, order: int) -> np.ndarray:
+    """Two rows of slots: where each n-gram is counted under either hash."""
     tagged = _last(grams, order) | order << ORDER * _SYMBOL_BITS
-    return (tagged * _MULTIPLIER >> 64 - _SLOT_BITS).view(np.int64)
+    return (tagged * _MULTIPLIERS >> 64 - _SLOT_BITS).view(np.int64)

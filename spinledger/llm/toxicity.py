@@ -121,7 +121,7 @@ def _per_text(
 ) -> Column:
     spark = SparkSession.active()
     ship_package(spark)
-    # The character table has a fixed size and the terms are at most ``max_terms``.
+    # The character sketch has a fixed size and the terms are at most ``max_terms``.
     shared = spark.sparkContext.broadcast(replace(model))
 
     @F.arrow_udf(result_type)
