@@ -12,7 +12,7 @@ PRIOR_WEIGHTS = {
     "in_main_region": 6.0,
     "in_aside": -14.0,
     "is_headline": 6.0,
-    "link_share": -5.5,
+    "link_share": -5.0,
     "log_words": 0.5,
     "is_paragraph": 0.5,
     "is_heading": 0.7,

@@ -26,7 +26,8 @@ DEFAULT_WEIGHTS = tuple(PRIOR_WEIGHTS.values())
 _UNIT = 100
 _ADJACENCY, _PROXIMITY = 20, 120
 _LEVELS_COMPARED = 4
-_PRIOR_STRENGTH = 0.05
+# Pages that label themselves are tidier than the rest, so they may move the weights only so far.
+_PRIOR_STRENGTH = 1.0
 _ITERATIONS = 500
 
 
