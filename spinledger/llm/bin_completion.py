@@ -111,12 +111,15 @@ class _Search:
     def _fillings(self, longest: int, least_waste: int, most_waste: int) -> Iterator[Filling]:
         """Bins with ``longest`` whose waste lies within the limits, longer pieces first."""
         filling, room = [longest], self._capacity - longest
-        limit = min(longest, room)
+        limit, shortest = min(longest, room), self._lengths[0]
         if least_waste <= room <= most_waste:
             yield (longest,)
         while self._steps_left > 0:
             self._steps_left -= 1
             length = self._longest_free(min(limit, room - least_waste), filling)
+            if room - length > most_waste:
+                # A piece that does not complete the bin must leave room for another.
+                length = self._longest_free(min(length, room - least_waste - shortest), filling)
             if length:
                 filling.append(length)
                 room, limit = room - length, length
