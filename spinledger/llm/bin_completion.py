@@ -78,7 +78,7 @@ class _Search:
         self._lengths = sorted(self._counts)
         spare = (n_bins - 1) * self._capacity - sum(lengths)
         filled: list[Filling] = []
-        branches = [self._completions(spare)]
+        branches = [self._completions(spare, n_bins)]
         while branches and self._steps_left > 0:
             filling = next(branches[-1], None)
             if filling is not None:
@@ -87,7 +87,7 @@ class _Search:
                 spare -= self._capacity - sum(filling)
                 if not self._lengths:
                     return filled
-                branches.append(self._completions(spare))
+                branches.append(self._completions(spare, n_bins - len(filled)))
                 continue
             branches.pop()
             if filled:
@@ -97,11 +97,14 @@ class _Search:
         finished = filled + best_fit_decreasing(list(self._counts.elements()), self._capacity)
         return finished if len(finished) < n_bins else None
 
-    def _completions(self, spare: int) -> Iterator[Filling]:
-        """Undominated bins with the longest piece that waste at most ``spare``, tightest first."""
+    def _completions(self, spare: int, n_bins: int) -> Iterator[Filling]:
+        """Undominated bins with the longest piece that waste at most ``spare``.
+
+        Those well within a fair share of it come first, which saves short pieces for later bins.
+        """
         longest = self._lengths[-1]
         room = self._capacity - longest
-        least, most = 0, 0
+        least, most = 0, spare // (2 * n_bins)
         while least <= min(spare, room):
             for filling in self._fillings(longest, least, min(most, spare)):
                 if not self._is_dominated(filling):

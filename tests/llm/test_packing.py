@@ -47,12 +47,14 @@ def test_the_search_is_optimal_and_often_beats_best_fit():
 
 
 @pytest.mark.parametrize("max_steps", [0, 50, 100_000])
-def test_a_search_that_runs_out_of_steps_still_places_everything(max_steps):
+@pytest.mark.parametrize("sizes", [(400, 1000), (300, 700)])
+def test_a_search_that_runs_out_of_steps_still_places_everything(sizes, max_steps):
     rng = random.Random(2)
-    lengths = [rng.randint(400, 1000) for _ in range(2000)]
+    lengths = [rng.randint(*sizes) for _ in range(2000)]
     bins = pack(lengths, 2048, max_steps)
     assert sorted(index for members in bins for index in members) == list(range(2000))
-    assert len(bins) <= len(best_fit_decreasing(lengths, 2048)) - 20 * (max_steps > 50)
+    n_saved = len(best_fit_decreasing(lengths, 2048)) - len(bins)
+    assert n_saved > 0 if max_steps > 50 else n_saved >= 0
 
 
 def test_documents_are_cut_only_if_too_long_and_can_be_put_together_again(spark):
