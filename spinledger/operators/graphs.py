@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.skew import attach
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import cleans_up, materialise
 
 
 def both_directions(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -17,6 +17,7 @@ def both_directions(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(*others, F.inline(F.array(F.struct(a, b), swapped)))
 
 
+@cleans_up
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component, size`` for each linked node; a component is named by its lowest node.
 
@@ -68,6 +69,7 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+@cleans_up
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``node, ancestor`` for each node and every node it reaches through parents, itself included.
 

@@ -34,6 +34,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in all files at or under ``location``."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     system, path = _resolve(spark, location)
@@ -59,6 +65,12 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this application made and named itself."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

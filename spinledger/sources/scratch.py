@@ -2,18 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.session import is_single_machine
+from spinledger.session import default_settings, is_single_machine
 from spinledger.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without this, a finished step's shuffle files stay until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The subfolder that this process made for itself in each shared folder.
 _own_folders: dict[str, str] = {}
 _lock = Lock()
+# The tables written so far by the innermost running function that cleans up after itself.
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -25,9 +33,34 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    _working_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def cleans_up(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of ``compute`` and remove the other tables that it materialised.
+
+    Each of its steps frees its shuffle files when it ends. The function must hand on no frame other
+    than its result.
+    """
+
+    @wraps(compute)
+    def run(*arguments, **options) -> DataFrame:
+        written: list[str] = []
+        outer = _working_tables.set(written)
+        try:
+            with default_settings(SparkSession.active(), _FREE_SHUFFLES):
+                result = compute(*arguments, **options)
+        finally:
+            _working_tables.reset(outer)
+        stored = materialise(result)
+        for path in written:
+            files.remove_own_folder(stored.sparkSession, path)
+        return stored
+
+    return run
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
     shared = _shared_folder(spark)
