@@ -16,39 +16,55 @@ from spinledger.sources.store import Source
 from spinledger.sources.upserts import UpsertTable
 
 _KEYS = ("country", "sale_month")
+_TOTALS = ("n_invoices", "billed", "last_posted")
 
 
 def monthly_sales_upsert(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
     """Merge newly booked invoices into the stored monthly sales per country, and return those.
 
     Invoices form one batch per year of ``posted_date``, merged oldest first, so one booked late
-    updates a month that an earlier batch stored. A new run skips the years that are closed and
-    redoes the last one stored, which may have grown since.
+    updates a month that an earlier batch stored. Each stored row remembers in ``by_year`` what every
+    batch gave it. A new run therefore merges just the years that have gained invoices, however old,
+    and counts none twice. It fails if a year has lost some, but a whole year may be archived.
     """
     store, folder = start_job(spark, source, output, ["invoice"])
-    invoices = store["invoice"]
-    schema = _batch_totals(invoices).drop("batch").schema
+    invoices = store["invoice"].withColumn("year", F.year("posted_date"))
+    schema = _months(_batch_totals(invoices)).schema
     table = UpsertTable(spark, folder.claim("monthly_sales"), schema, _KEYS, max_folders=1)
 
-    open_year = table.last_batch()
-    if open_year is not None:
-        invoices = invoices.where(F.col("posted_date") >= date(open_year, 1, 1))
-    # One scan of the invoices serves all pending batches.
-    pending = materialise(_batch_totals(invoices))
-    for year in sorted(pending.agg(F.collect_set("batch")).first()[0]):
-        table.merge(pending.where(F.col("batch") == year).drop("batch"), year, _add_up)
-    return table.read().withColumn("billed", as_double("billed"))
+    if years := _grown_years(invoices, table.read()):
+        # One scan of the invoices serves all pending batches.
+        is_pending = (F.col("posted_date") >= date(years[0], 1, 1)) & F.col("year").isin(years)
+        pending = materialise(_batch_totals(invoices.where(is_pending)))
+        for year in years:
+            table.merge(_months(pending.where(F.col("year") == year)), table.next_batch(), _combine)
+    return table.read().withColumn("billed", as_double("billed")).drop("by_year")
+
+
+def _grown_years(invoices: DataFrame, stored: DataFrame) -> list[int]:
+    found = dict(invoices.groupBy("year").count().collect())
+    merged = dict(stored.select(F.inline("by_year")).groupBy("year").sum("n_invoices").collect())
+    if shrunk := sorted(year for year, n in found.items() if n < merged.get(year, 0)):
+        raise ValueError(f"fewer invoices are posted in {shrunk} than have been merged already")
+    return sorted(year for year, n in found.items() if n > merged.get(year, 0))
 
 
 def _batch_totals(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy(
-        F.year("posted_date").alias("batch"),
-        *billing_place("country"),
-        month_of("invoice_date").alias("sale_month"),
+        "year", *billing_place("country"), month_of("invoice_date").alias("sale_month")
     ).agg(*invoice_totals(), F.max("posted_date").alias("last_posted"))
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_KEYS).agg(
-        *summed("n_invoices", "billed"), F.max("last_posted").alias("last_posted")
+def _months(batch_totals: DataFrame) -> DataFrame:
+    return batch_totals.groupBy(*_KEYS).agg(
+        *summed("n_invoices", "billed"),
+        F.max("last_posted").alias("last_posted"),
+        F.sort_array(F.collect_list(F.struct("year", *_TOTALS))).alias("by_year"),
     )
+
+
+def _combine(months: DataFrame) -> DataFrame:
+    """Of two versions of what a year gave a month, the one with more invoices is the later."""
+    versions = months.select(*_KEYS, F.inline("by_year"))
+    latest = versions.groupBy(*_KEYS, "year").agg(F.max(F.struct(*_TOTALS)).alias("totals"))
+    return _months(latest.select(*_KEYS, "year", "totals.*"))

@@ -1,25 +1,28 @@
 """A keyed Parquet table that numbered batches update, safely under replays and stops.
 
-Each batch writes one folder of its own, which counts only once it is marked as complete.
-Most batches write just the rows they change; every so often one writes the whole table, so a
-reader never needs more than a few folders. Folders before the last two whole copies are no longer
-read and can be expired by the storage's retention rules.
+Each batch writes a new folder with the rows it changes, which counts only once it is marked as
+complete and is never written again. Its name says which batch it builds on. When the chain grows
+long, a batch takes in the latest folders of about its own size, so the whole table is rewritten
+only after about as much has changed. Folders outside the chain are not read again, and
+``superseded_folders`` lists them for the storage's retention rules.
 """
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from spinledger.operators.lookups import near_values_of
 from spinledger.operators.skew import attach, broadcast_if_few
 from spinledger.operators.stacking import stack
 from spinledger.sources import files
 
-_FOLDER = re.compile(r"batch-(\d+)-(whole|changes)")
+_FOLDER = re.compile(r"batch-(\d+)-(?:whole|after-(\d+))(?:-\w+)?")
 _COMPLETE = "_SUCCESS"
 # Holds an empty file named after each key column, so that the table describes itself.
 _KEYS = "_keys"
@@ -29,7 +32,7 @@ _log = logging.getLogger(__name__)
 
 class _Batch(NamedTuple):
     number: int
-    is_whole: bool
+    base: int | None
     path: str
 
 
@@ -42,16 +45,41 @@ def read_incremental(spark: SparkSession, path: str) -> DataFrame:
     return UpsertTable(spark, path, spark.read.parquet(latest.path).schema, keys).read()
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The complete folders of the table at ``path`` that no new reader or later batch needs."""
+    stored, needed = list(_newest_first(spark, path)), _chain(spark, path)
+    return [batch.path for batch in stored if batch not in needed]
+
+
 def _newest_first(spark: SparkSession, table: str) -> Iterator[_Batch]:
     for name in sorted(files.names_in(spark, table), reverse=True):
         path = files.child(table, name)
-        match = _FOLDER.fullmatch(name)
-        if match and files.exists(spark, files.child(path, _COMPLETE)):
-            yield _Batch(int(match[1]), match[2] == "whole", path)
+        if name.startswith("batch-") and files.exists(spark, files.child(path, _COMPLETE)):
+            match = _FOLDER.fullmatch(name)
+            if match is None:
+                raise ValueError(f"{path} does not say what it builds on; use a new output")
+            yield _Batch(int(match[1]), match[2] and int(match[2]), path)
+
+
+def _chain(spark: SparkSession, table: str) -> list[_Batch]:
+    """The folders that make up the current rows, oldest first."""
+    chain: list[_Batch] = []
+    for batch in _newest_first(spark, table):
+        if not chain or batch.number == chain[0].base:
+            chain.insert(0, batch)
+            if batch.base is None:
+                return chain
+    if chain:
+        raise FileNotFoundError(f"batch {chain[0].base} is gone, but {chain[0].path} builds on it")
+    return chain
 
 
 class UpsertTable:
-    """One row per value of ``keys``. At most ``max_folders`` folders make up the current rows."""
+    """One row per value of ``keys``. At most ``max_folders`` folders make up the current rows.
+
+    If the first key is an integer, rows are stored in its order, so that a filter on it, and a merge
+    of a few rows, read only a part of the table.
+    """
 
     def __init__(
         self,
@@ -66,84 +94,91 @@ class UpsertTable:
         self._schema = schema
         self._keys = list(keys)
         self._max_folders = max_folders
+        self._is_sorted = isinstance(schema[keys[0]].dataType, IntegralType)
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch, if there is one."""
         return next((batch.number for batch in _newest_first(self._spark, self._path)), None)
 
+    def next_batch(self) -> int:
+        """The number that follows the latest complete batch."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
     def read(self) -> DataFrame:
         """The rows as of the latest complete batch."""
-        return self._rows(self._current())
+        return self._latest(self._layers(_chain(self._spark, self._path)))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows``, each in place of any stored row with its key."""
-        earlier = self._current(before=batch)
-        if not earlier:
-            self._write(rows, batch, "whole")
-        elif len(earlier) >= self._max_folders:
-            self._write(self._latest([self._rows(earlier), rows]), batch, "whole")
-        else:
-            self._write(rows, batch, "changes")
+        """Store ``rows``, each in place of any stored row with its key. A replay does nothing."""
+        if not self._holds(batch):
+            self._write(rows, batch)
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows``, one per key, into the table; ``combine`` makes two rows of a key one.
 
-        The fold starts from the table as it stood before this batch, so a replay adds nothing.
+        A replay does nothing.
         """
-        earlier = self._current(before=batch)
-        if not earlier:
-            self._write(rows, batch, "whole")
-        elif len(earlier) >= self._max_folders:
-            self._write(combine(self._rows(earlier).unionByName(rows)), batch, "whole")
-        else:
-            rows.persist()
-            try:
-                keys = broadcast_if_few(rows.select(*self._keys), rows.count())
-                touched = self._rows(earlier, only=keys)
-                self._write(combine(touched.unionByName(rows)), batch, "changes")
-            finally:
-                rows.unpersist()
-
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        """Only the latest batch can be rewritten; later ones are built on the older ones."""
+        if self._holds(batch):
+            return
+        layers = self._layers(_chain(self._spark, self._path))
+        if not layers:
+            self._write(rows, batch)
+            return
+        rows.persist()
+        try:
+            keys = broadcast_if_few(rows.select(*self._keys), rows.count())
+            is_near = near_values_of(rows, self._keys[0]) if self._is_sorted else F.lit(True)
+            touched = [attach(old.where(is_near), keys, self._keys, "left_semi") for old in layers]
+            self._write(combine(self._latest(touched).unionByName(rows)), batch)
+        finally:
+            rows.unpersist()
+
+    def _holds(self, batch: int) -> bool:
         last = self.last_batch()
-        if last is not None and batch < last:
-            if any(stored.number == batch for stored in _newest_first(self._spark, self._path)):
-                return
-            raise ValueError(f"batch {batch} comes too late: {self._path} already holds {last}")
-        if last is None:
+        if last is None or batch > last:
+            return False
+        if any(stored.number == batch for stored in _newest_first(self._spark, self._path)):
+            return True
+        raise ValueError(f"batch {batch} comes too late: {self._path} already holds {last}")
+
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        chain = _chain(self._spark, self._path)
+        if not chain:
             for key in self._keys:
                 files.touch(self._spark, files.child(self._path, f"{_KEYS}/{key}"))
-        path = files.child(self._path, f"batch-{batch:010d}-{kind}")
+        n_kept = self._folders_to_keep(chain)
+        rows = self._latest([*self._layers(chain[n_kept:]), rows])
+        base = f"after-{chain[n_kept - 1].number:010d}" if n_kept else "whole"
+        path = files.child(self._path, f"batch-{batch:010d}-{base}-{uuid.uuid4().hex}")
         # Summing widens decimals; every folder must hold the same types.
         typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema]
-        rows.select(*typed).write.parquet(path, mode="overwrite")
+        (rows.orderBy(*self._keys) if self._is_sorted else rows).select(*typed).write.parquet(path)
         files.touch(self._spark, files.child(path, _COMPLETE))
         _log.info("wrote %s", path)
 
-    def _current(self, before: int | None = None) -> list[_Batch]:
-        """The latest whole copy and the changes since, oldest first."""
-        needed = []
-        for batch in _newest_first(self._spark, self._path):
-            if before is None or batch.number < before:
-                needed.insert(0, batch)
-                if batch.is_whole:
-                    break
-        return needed
-
-    def _rows(self, batches: list[_Batch], only: DataFrame | None = None) -> DataFrame:
-        if not batches:
-            return self._spark.createDataFrame([], self._schema)
-        layers = [self._spark.read.schema(self._schema).parquet(batch.path) for batch in batches]
-        if only is not None:
-            layers = [attach(layer, only, self._keys, "left_semi") for layer in layers]
-        return layers[0] if len(layers) == 1 else self._latest(layers)
+    def _folders_to_keep(self, chain: list[_Batch]) -> int:
+        """All while the chain is short, else those before it that far outweigh the later ones."""
+        if len(chain) < self._max_folders:
+            return len(chain)
+        sizes = [files.size_of(self._spark, batch.path) for batch in chain]
+        n_kept = self._max_folders - 1
+        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+            n_kept -= 1
+        return n_kept
+
+    def _layers(self, batches: list[_Batch]) -> list[DataFrame]:
+        return [self._spark.read.schema(self._schema).parquet(batch.path) for batch in batches]
 
     def _latest(self, layers: list[DataFrame]) -> DataFrame:
+        if not layers:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        if len(layers) == 1:
+            return layers[0]
         values = [name for name in self._schema.names if name not in self._keys]
         return (
             stack(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
             .groupBy(*self._keys)
-            .agg(*[F.max_by(name, "_layer").alias(name) for name in values])
+            .agg(F.max("_layer"), *[F.max_by(name, "_layer").alias(name) for name in values])
             .select(*self._schema.names)
         )

@@ -1,31 +1,32 @@
 """Live campaign engagement, from an event feed that repeats itself and runs late.
 
-To be exact for any lateness these jobs remember every row. If the feeds guarantee a limit, pass it
-as ``max_late_days``: state older than that is then let go, and rows that break the limit are lost.
+To be exact for any lateness these jobs must remember every row. They keep that history in a stored
+table in the order of time, not in stream state, so a batch reads only the days that it touches and
+runs as an ordinary adaptive query.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import day_of, days, slot_of
-from spinledger.functions.numbers import as_double, ratio
+from spinledger.functions.numbers import as_double, ratio, summed
+from spinledger.operators.lookups import near_values_of
+from spinledger.operators.stacking import stack
 from spinledger.plans.events import count_of, deliveries
 from spinledger.settings import ATTRIBUTION_DAYS
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
 from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
+_COUNTED = {"n_views": "view", "n_clicks": "click", "n_attends": "attend"}
+_DAILY = ("campaign_id", "event_day")
+
 
 def stream_campaign_engagement(
     spark: SparkSession,
     source: Source,
     output: Location = None,
     *,
-    max_late_days: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
@@ -35,18 +36,20 @@ def stream_campaign_engagement(
     """
     name = "live_campaign_engagement"
     job = StreamJob(spark, source, output, name, ["campaign_event"], files_per_batch, every)
-    engagement = (
-        _first_deliveries(deliveries(job.stream("campaign_event")), max_late_days)
-        .groupBy("campaign_id", day_of("ts").alias("event_day"))
-        .agg(
-            F.count("*").alias("n_events"),
-            count_of("view").alias("n_views"),
-            count_of("click").alias("n_clicks"),
-            count_of("attend").alias("n_attends"),
-        )
-        .withColumn("ctr", ratio("n_clicks", "n_views"))
-    )
-    return job.upsert(engagement, ["campaign_id", "event_day"])
+    feed = deliveries(job.stream("campaign_event")).withColumn("day", slot_of("ts", 1))
+    identity = ["day", "event_id"]
+    seen = job.table("seen", feed.select(*identity), identity)
+    result = job.table("result", _daily_counts(feed), _DAILY)
+
+    def count_new_events(batch: DataFrame, number: int) -> None:
+        earlier = seen.read().where(near_values_of(batch, "day"))
+        new = batch.distinct().join(earlier, identity, "left_anti")
+        # Counting comes first: after a stop in between, the events must still look new.
+        result.merge(_daily_counts(new), number, _add_up)
+        seen.upsert(batch.select(*identity).distinct(), number)
+
+    job.for_each_batch(feed, count_new_events)
+    return result.read()
 
 
 def stream_click_purchases(
@@ -55,73 +58,70 @@ def stream_click_purchases(
     output: Location = None,
     *,
     window_days: int = ATTRIBUTION_DAYS,
-    salts: int = 4,
-    max_late_days: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Match each campaign click with its customer's purchases of the next ``window_days``.
 
     Either side may arrive first. Besides the customer, the join key holds a calendar slot, so a
-    click meets only nearby invoices. One account's invoices within a slot are spread over ``salts``
-    tasks, at the price of as many copies of each click; changing that starts a new result.
+    click meets only nearby invoices, and Spark can split the slots of a very busy account.
     """
-    name, reads = f"live_click_purchases_{window_days}d_x{salts}", ["campaign_event", "invoice"]
+    name, reads = f"live_click_purchases_{window_days}d", ["campaign_event", "invoice"]
     job = StreamJob(spark, source, output, name, reads, files_per_batch, every)
-    known = deliveries(job.stream("campaign_event"), "click").where(F.isnotnull("customer_id"))
-    slot = slot_of("ts", window_days)
-    clicks = (
-        _first_deliveries(known, max_late_days)
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
+    clicks = deliveries(job.stream("campaign_event"), "click").where(F.isnotnull("customer_id"))
     invoices = job.stream("invoice").select(
-        "invoice_id",
-        "customer_id",
-        "invoice_date",
-        "total",
-        slot_of("invoice_date", window_days).alias("slot"),
-        F.pmod(F.hash("invoice_id"), F.lit(salts)).alias("salt"),
-    )
-    follows = F.col("invoice_date").between(F.col("ts"), F.col("ts") + days(window_days))
-    if max_late_days is not None:
-        invoices = _watermarked(invoices, "invoice_date", "bought", max_late_days)
-        # This looser range on the watermarked columns tells Spark when a row can no longer match.
-        seen = F.col("seen")
-        follows &= F.col("bought").between(seen - days(1), seen + days(window_days + 1))
-    matches = clicks.join(invoices, ["customer_id", "slot", "salt"]).where(follows)
-    return job.append(
-        matches.select(
-            "event_id",
-            "invoice_id",
-            "customer_id",
-            "campaign_id",
-            F.col("ts").alias("click_ts"),
-            "invoice_date",
-            as_double("total"),
-        )
+        "invoice_id", "customer_id", F.col("invoice_date").alias("ts"), as_double("total")
     )
+    both = stack([clicks.drop("event_type"), invoices])
+    both = both.withColumns({"slot": slot_of("ts", window_days), "batch": F.lit(0).cast("long")})
+    history = job.table("history", both, ["slot", "event_id", "invoice_id"])
+    result = job.table("result", _matches(history.read(), window_days, 0), ["event_id", "invoice_id"])
 
+    def match_new_rows(batch: DataFrame, number: int) -> None:
+        history.upsert(batch.withColumn("batch", F.lit(number)).distinct(), number)
+        nearby = history.read().where(near_values_of(batch, "slot", margin=1))
+        result.upsert(_matches(nearby, window_days, number), number)
 
-def _first_deliveries(feed: DataFrame, max_late_days: int | None) -> DataFrame:
-    """Each event once, across batches.
+    job.for_each_batch(both, match_new_rows)
+    return result.read()
+
+
+def _daily_counts(events: DataFrame) -> DataFrame:
+    counts = [count_of(event_type).alias(name) for name, event_type in _COUNTED.items()]
+    by_day = events.withColumn("event_day", day_of("ts")).groupBy(*_DAILY)
+    return _with_rate(by_day.agg(F.count("*").alias("n_events"), *counts))
 
-    Streaming deduplication shuffles every copy of an event to one task. Thinning each Arrow batch
-    beforehand keeps a storm of redeliveries from landing there.
-    """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+def _add_up(counts: DataFrame) -> DataFrame:
+    return _with_rate(counts.groupBy(*_DAILY).agg(*summed("n_events", *_COUNTED)))
 
-    thinned = feed.mapInArrow(thin, feed.schema)
-    if max_late_days is None:
-        return thinned.dropDuplicates(["event_id"])
-    return _watermarked(thinned, "ts", "seen", max_late_days).dropDuplicates(["event_id", "seen"])
 
+def _with_rate(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("ctr", ratio("n_clicks", "n_views"))
 
-def _watermarked(rows: DataFrame, time: str, name: str, max_late_days: int) -> DataFrame:
-    """A watermark needs a zoned copy of the time. The extra day absorbs any change of clocks."""
-    zoned = rows.withColumn(name, F.col(time).cast("timestamp_ltz"))
-    return zoned.withWatermark(name, f"{max_late_days + 1} days")
+
+def _matches(history: DataFrame, window_days: int, batch: int) -> DataFrame:
+    """The pairs of a click and a later invoice of which at least one arrived in ``batch``."""
+    clicks = history.where(F.isnotnull("event_id")).select(
+        "event_id",
+        "customer_id",
+        "campaign_id",
+        F.col("ts").alias("click_ts"),
+        F.col("batch").alias("click_batch"),
+        F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"),
+    )
+    invoices = history.where(F.isnotnull("invoice_id")).drop("event_id", "campaign_id")
+    follows = F.col("ts").between(F.col("click_ts"), F.col("click_ts") + days(window_days))
+    return (
+        clicks.join(invoices, ["customer_id", "slot"])
+        .where(follows & (F.greatest("batch", "click_batch") == batch))
+        .select(
+            "event_id",
+            "invoice_id",
+            "customer_id",
+            "campaign_id",
+            "click_ts",
+            F.col("ts").alias("invoice_date"),
+            "total",
+        )
+    )

@@ -1,14 +1,13 @@
 """Sources, checkpoints and sinks for one streaming job."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinledger.jobs.running import start_job
-from spinledger.session import is_single_machine
+from spinledger.session import default_settings, is_single_machine
 from spinledger.sources import files
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import FolderStore, Source
@@ -19,7 +18,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # A long backlog is worked off in steps, so that a failure loses at most one of them.
 FILES_PER_BATCH = 5_000
 
-# Without a watermark, state that is kept per input row outgrows the heap and belongs on disk.
+# Without a watermark no group is ever let go, so the state belongs on disk.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,10 +46,9 @@ class StreamJob:
         self.store, folder = start_job(spark, source, output, reads)
         if not isinstance(self.store, FolderStore):
             raise TypeError("a streaming job needs a folder of tables as its source")
-        home = folder.claim(name)
-        self._result = files.child(home, "result")
+        home = self._home = folder.claim(name)
         self._checkpoint = files.child(home, "checkpoint")
-        if files.exists(spark, self._result) and not files.exists(spark, self._checkpoint):
+        if files.names_in(spark, home) and not files.exists(spark, self._checkpoint):
             raise FileNotFoundError(f"{home} has lost its checkpoint; start again in a new output")
         self._spark = spark
         self._files_per_batch = files_per_batch
@@ -60,15 +58,25 @@ class StreamJob:
         """One of the store's tables as a stream."""
         return self.store.stream(table, self._files_per_batch)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Store each row of the stream exactly once."""
-        self._run(rows.writeStream.format("parquet").option("path", self._result))
-        return self._spark.read.schema(rows.schema).parquet(self._result)
+    def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> UpsertTable:
+        """One of the job's stored tables, with the columns of ``like``."""
+        return UpsertTable(self._spark, files.child(self._home, name), like.schema, keys)
+
+    def for_each_batch(self, rows: DataFrame, step: Callable[[DataFrame, int], None]) -> None:
+        """Run ``step`` on each batch and its number. After a stop it gets the last one again."""
+        self._run(rows.writeStream.foreachBatch(step))
 
     def upsert(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store a streaming aggregate, writing only the groups that each batch changes."""
-        table = UpsertTable(self._spark, self._result, totals.schema, keys)
-        self._run(totals.writeStream.outputMode("update").foreachBatch(table.upsert))
+        table = self.table("result", totals, keys)
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            if number == table.last_batch():
+                # Spark commits its state only when the batch is read, even if it is stored already.
+                batch.write.format("noop").mode("append").save()
+            table.upsert(batch, number)
+
+        self._run(totals.writeStream.outputMode("update").foreachBatch(store_batch))
         return table.read()
 
     def merge(
@@ -78,18 +86,19 @@ class StreamJob:
 
         The stored table is the only state, and each batch runs as an ordinary adaptive query.
         """
-        schema = summarise(self._spark.createDataFrame([], rows.schema)).schema
-        table = UpsertTable(self._spark, self._result, schema, keys)
+        no_rows = self._spark.createDataFrame([], rows.schema).limit(0)
+        table = self.table("result", summarise(no_rows), keys)
 
         def merge_batch(batch: DataFrame, number: int) -> None:
             table.merge(summarise(batch), number, combine)
 
-        self._run(rows.writeStream.foreachBatch(merge_batch))
+        self.for_each_batch(rows, merge_batch)
         return table.read()
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        with _starting, _defaults(self._spark, _state_settings(self._spark)):
+        # A query copies the settings when it starts.
+        with _starting, default_settings(self._spark, _state_settings(self._spark)):
             query = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -103,16 +112,3 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     if not is_single_machine(context.master):
         return STATE_ON_DISK
     return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.functions.dates import month_of
 from spinledger.functions.numbers import as_double, summed
+from spinledger.operators.lookups import near_values_of
 from spinledger.plans.buyers import invoice_totals
 from spinledger.plans.sales import billing_place, track_sales
 from spinledger.sources.outputs import Location
@@ -43,7 +44,7 @@ def stream_genre_revenue(
     """Keep each billing country's revenue and units per genre current as invoice lines arrive.
 
     A line's invoice and track must be stored before the line arrives. The joins run inside each
-    batch, where Spark can split a skewed key; in a stateful stream it cannot.
+    batch, where Spark can split a skewed key, and read only the invoices near the batch's ids.
     """
     reads = ["invoice_line", "invoice", "track"]
     job = StreamJob(spark, source, output, "live_genre_revenue", reads, files_per_batch, every)
@@ -53,7 +54,9 @@ def stream_genre_revenue(
         return sales.groupBy(*keys).agg(*summed("revenue", "units"))
 
     def summarise(lines: DataFrame) -> DataFrame:
-        store = job.store.reopened().replace(invoice_line=lines)
+        store = job.store.reopened()
+        invoices = store["invoice"].where(near_values_of(lines, "invoice_id"))
+        store = store.replace(invoice_line=lines, invoice=invoices)
         return add_up(track_sales(store, billing_place("country")))
 
     totals = job.merge(job.stream("invoice_line"), keys, summarise, add_up)

@@ -28,7 +28,8 @@ def stream_customer_spells(
     """Keep each buyer's spells current as invoices arrive; a gap of over ``gap_days`` ends one.
 
     A late invoice may extend a spell or unite two. The stored table has one row per buyer with all
-    their spells, so replacing that row also retires the superseded ones.
+    their spells, so replacing that row also retires the superseded ones. A batch reads and writes
+    only the rows around its own buyers.
     """
     name = f"live_customer_spells_{gap_days}d"
     job = StreamJob(spark, source, output, name, ["invoice"], files_per_batch, every)

@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from spinledger import FolderStore, SchemaError, Store, read_incremental
 from spinledger.jobs.loading import store_tables_load
 from spinledger.reports import geography, quality
 from spinledger.sources.outputs import OutputFolder
-from spinledger.sources.scratch import CHECKPOINT_DIR, materialise, scratch_path
+from spinledger.sources.scratch import CHECKPOINT_DIR, cleans_up, materialise, scratch_path
 from spinledger.sources.store import FILE_FORMATS
 from spinledger.sources.upserts import UpsertTable
 from tests.support import frame_of, rows_of
@@ -80,6 +81,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_working_tables_go_and_the_result_and_the_input_stay(spark):
+    given, working_files = materialise(spark.range(3)), []
+
+    @cleans_up
+    def doubled(rows):
+        working = materialise(rows.union(rows))
+        working_files.extend(working.inputFiles())
+        return working
+
+    assert doubled(given).count() == 2 * given.count()
+    assert working_files and not any(Path(urlparse(file).path).exists() for file in working_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -134,9 +148,28 @@ class TestUpsertTable:
 
     def test_a_half_written_batch_is_invisible_until_redone(self, spark, table, tmp_path):
         table.merge(self.batch(spark, 0), 0, self.add_up)
-        torn = tmp_path / "batch-0000000001-changes"
+        torn = tmp_path / "batch-0000000001-after-0000000000-torn"
         torn.mkdir()
         pq.write_table(pa.table({"key": ["a"], "n": [-1]}), torn / "part-0.parquet")
         assert rows_of(table.read()) == [(None, 2), ("a", 1)]
         table.merge(self.batch(spark, 1), 1, self.add_up)
         assert rows_of(table.read()) == [(None, 2), ("a", 11)]
+
+    def test_a_missing_base_is_an_error_and_not_a_shorter_table(self, spark, table, tmp_path):
+        for number in (0, 1):
+            table.upsert(self.batch(spark, number), number)
+        next(tmp_path.glob("*-whole-*/_SUCCESS")).unlink()
+        for use in (table.read, lambda: table.merge(self.batch(spark, 2), 2, self.add_up)):
+            with pytest.raises(FileNotFoundError, match="batch 0 is gone"):
+                use()
+
+    def test_small_batches_never_rewrite_a_large_table(self, spark, table, tmp_path):
+        table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"), 0)
+        for number in range(1, 6):
+            table.upsert(self.batch(spark, number % 3), number)
+        assert len(list(tmp_path.glob("*-whole-*"))) == 1
+        assert rows_of(table.read().where("key IS NULL OR key > '9999'")) == [
+            (None, 20),
+            ("a", 10),
+            ("b", 5),
+        ]

@@ -9,8 +9,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from spinledger import Store
+from spinledger import FolderStore, Store
 from spinledger.sources.outputs import OutputFolder
 from spinledger.sources.upserts import UpsertTable
 from spinledger.streaming.engagement import stream_campaign_engagement, stream_click_purchases
@@ -55,8 +56,12 @@ def test_shuffled_files_across_a_restart(spark, tmp_path, job):
 
 @pytest.mark.parametrize(
     ("job", "sink"),
-    [(stream_campaign_engagement, "upsert"), (stream_genre_revenue, "merge")],
-    ids=["state store", "stored totals"],
+    [
+        pytest.param(stream_billing_by_location, "upsert", id="state store"),
+        pytest.param(stream_genre_revenue, "merge", id="stored totals"),
+        pytest.param(stream_campaign_engagement, "merge", id="between totals and history"),
+        pytest.param(stream_campaign_engagement, "upsert", id="after the history"),
+    ],
 )
 def test_a_crash_between_writing_and_committing_a_batch(spark, tmp_path, monkeypatch, job, sink):
     tables, (streamed,) = awkward_tables(seed=3), STREAMED_TABLES[job]
@@ -91,28 +96,56 @@ def test_a_late_invoice_unites_two_spells(spark, tmp_path):
     assert rows_of(united) == [(5, january, june, 3, 3.0)]
 
 
-@pytest.mark.parametrize(
-    ("job", "state"),
-    [
-        (stream_campaign_engagement, {"operatorId": 1}),
-        (stream_click_purchases, {"joinSide": "right"}),
-    ],
-    ids=["engagement", "purchases"],
-)
-def test_a_limit_on_lateness_frees_old_state_and_keeps_the_result(spark, tmp_path, job, state):
+@pytest.mark.parametrize("job", [stream_campaign_engagement, stream_click_purchases])
+def test_rows_and_repeats_that_are_years_late_count_once(spark, tmp_path, job):
     arrivals = [
-        ([event(1, 5, "2020-01-20")], [invoice(1, 5, "2020-01-03"), invoice(2, 5, "2020-01-21")]),
-        ([event(1, 5, "2020-01-20"), event(2, 5, "2020-01-01")], [invoice(3, 5, "2020-01-08")]),
-        ([event(3, 5, "2020-09-01")], [invoice(4, 5, "2020-09-02")]),
+        ([event(1, 5, "2017-01-20"), event(3, 5, "2020-09-01")], [invoice(1, 5, "2017-01-03")]),
+        ([event(1, 5, "2017-01-20"), event(2, 5, "2017-01-01")], [invoice(2, 5, "2017-01-27")]),
     ]
     for events, invoices in arrivals:
         add_file(tmp_path / "in", "campaign_event", events)
         add_file(tmp_path / "in", "invoice", invoices)
-        result = job(spark, tmp_path / "in", tmp_path / "out", max_late_days=30)
+        result = job(spark, tmp_path / "in", tmp_path / "out")
+    assert result.count() >= 2
     assert_matches_sql(result, job, tmp_path / "in")
 
-    (checkpoint,) = (tmp_path / "out").glob("*/checkpoint")
-    assert spark.read.load(str(checkpoint), "statestore", **state).count() == 1
+
+@pytest.mark.parametrize("job", [stream_genre_revenue, stream_customer_spells, stream_click_purchases])
+def test_a_small_batch_reads_only_a_part_of_a_long_history(spark, tmp_path, job):
+    source = write_store(
+        tmp_path / "in",
+        track=[(1, "One", None, 7, "1.00")],
+        invoice=[invoice(-1, -1, "2017-01-01")],
+    )
+    number = F.col("invoice_id")
+    history = (
+        FolderStore(spark, source)["invoice"]
+        .withColumn("invoice_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(120_000))))
+        .withColumn("customer_id", number)
+        .withColumn("invoice_date", F.col("invoice_date") + F.make_dt_interval(secs=number * 997))
+    )
+    history.write.option("parquet.page.row.count.limit", 1000).parquet(
+        f"{source}/invoice.parquet", mode="append"
+    )
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in statistics)
+
+    # Small pages stand in for the many files of a large table. Vectored reads are not counted.
+    settings = {"parquet.page.row.count.limit": 1000, "parquet.hadoop.vectored.io.enabled": "false"}
+    with session_settings(spark, settings):
+        job(spark, source, tmp_path / "out")
+        add_file(source, "invoice", [invoice(-2, 0, "2017-01-02")])
+        add_file(source, "invoice_line", [(0, 1, 1), (110_000, 1, 1)])
+        add_file(source, "campaign_event", [event(1, 0, "2017-01-01")])
+        start = bytes_read()
+        result = job(spark, source, tmp_path / "out")
+        for_the_batch = bytes_read() - start
+        FolderStore(spark, source)["invoice"].agg(F.sum(number)).collect()
+        for_one_column = bytes_read() - start - for_the_batch
+    assert for_the_batch < for_one_column / 2
+    assert_matches_sql(result, job, source)
 
 
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
