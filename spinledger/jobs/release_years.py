@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.text import four_digit_year
 from spinledger.jobs.running import start_job
+from spinledger.sources import files
 from spinledger.sources.outputs import Location
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import scratch_path
 from spinledger.sources.store import Source
 
 RELEASE_YEAR = "ReleaseYear"
@@ -23,9 +24,11 @@ def album_release_year(spark: SparkSession, source: Source, output: Location = N
     store, folder = start_job(spark, source, output, ["album", "album_release"])
     path = folder.claim("album.parquet")
     table = f"album_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
-    store["album"].write.saveAsTable(table, "parquet", mode="overwrite", path=path)
+    staging = scratch_path(spark, "album")
+    store["album"].write.saveAsTable(table, "parquet", mode="overwrite", path=staging)
     add_column(spark, table, RELEASE_YEAR, "INT")
-    merge_release_years(spark, table, store["album_release"])
+    folder.publish("album.parquet", with_release_years(spark.table(table), store["album_release"]))
+    _switch(spark, table, path)
     folder.publish(
         "rejected_release_reports", rejected_reports(store["album_release"], spark.table(table))
     )
@@ -38,7 +41,17 @@ def add_column(spark: SparkSession, table: str, column: str, data_type: str) ->
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{column}` {data_type})")
 
 
-def merge_release_years(spark: SparkSession, table: str, reports: DataFrame) -> None:
+def merge_release_years(spark: SparkSession, table: str, reports: DataFrame, version: str) -> None:
+    """Apply the reports to an unpartitioned Parquet table in the catalog.
+
+    The albums are written to the new folder ``version``, and only then is the table pointed there.
+    Its old files stay untouched, so a failed write loses nothing.
+    """
+    with_release_years(spark.table(table), reports).write.parquet(version)
+    _switch(spark, table, version)
+
+
+def with_release_years(albums: DataFrame, reports: DataFrame) -> DataFrame:
     """Give each album the year of its latest readable report, the highest if they tie.
 
     Albums without one keep what they have, so applying the same reports again changes nothing.
@@ -49,11 +62,9 @@ def merge_release_years(spark: SparkSession, table: str, reports: DataFrame) ->
         .groupBy("album_id")
         .agg(F.max(F.struct("reported_at", "year"))["year"].alias("reported_year"))
     )
-    albums = spark.table(table)
     merged = albums.join(latest, "album_id", "left")
     merged = merged.withColumn(RELEASE_YEAR, F.coalesce("reported_year", RELEASE_YEAR))
-    # The merged rows are safe in shared storage before the table they came from is rewritten.
-    materialise(merged.select(*albums.columns)).write.insertInto(table, overwrite=True)
+    return merged.select(*albums.columns)
 
 
 def rejected_reports(reports: DataFrame, albums: DataFrame) -> DataFrame:
@@ -64,3 +75,8 @@ def rejected_reports(reports: DataFrame, albums: DataFrame) -> DataFrame:
     )
     checked = reports.join(known, "album_id", "left")
     return checked.select(*reports.columns, reason.alias("reason")).dropna(subset="reason")
+
+
+def _switch(spark: SparkSession, table: str, location: str) -> None:
+    literal = files.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{literal}'")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from spinledger.sources import files
+from spinledger.sources.layouts import one_file_per_layout
 from spinledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError, schema_problems
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -90,22 +92,20 @@ class Store:
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` naming every column of these tables that is missing or mistyped."""
-        problems = [
-            problem for name in names for problem in schema_problems(name, self._found_schema(name))
-        ]
+        problems = [problem for name in names for problem in self._problems(name)]
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def _found_schema(self, name: str) -> StructType:
-        return self[name].schema
+    def _problems(self, name: str) -> list[str]:
+        return schema_problems(name, self[name].schema)
 
 
 class FolderStore(Store):
     """Tables kept as ``<folder>/<table>.<format>``, each one file or a folder of files.
 
     They are read with their declared schemas, so a column that the files lack reads as null. With
-    ``strict``, each table is checked when first used. A check is one small job, which like Spark
-    takes one Parquet or ORC file to stand for its whole table.
+    ``strict``, each table is checked when first used. A check covers the footer or header of
+    every file; JSON has neither, so its columns are checked over the table as a whole.
     """
 
     def __init__(
@@ -146,15 +146,28 @@ class FolderStore(Store):
         """Tables without a declared schema, such as playlists, are read as they are stored."""
         if self._strict and name in SCHEMAS:
             self.check([name])
-        return self._read_as(name, SCHEMAS.get(name))
-
-    def _read_as(self, name: str, schema: StructType | None) -> DataFrame:
-        options = FILE_FORMATS[self._format]
-        return self._spark.read.load(self._path(name), self._format, schema, **options)
+        return self._load_files(self._path(name), SCHEMAS.get(name))
+
+    def _load_files(self, path: str, schema: StructType | None, **options: str) -> DataFrame:
+        options |= FILE_FORMATS[self._format]
+        return self._spark.read.load(path, self._format, schema, **options)
+
+    def _problems(self, name: str) -> list[str]:
+        table = self._path(name)
+        paths = self._load_files(table, SCHEMAS[name]).inputFiles()
+        if len(paths) < 2 or self._format == "json":
+            return schema_problems(name, self._found_schema(name, table))
+        return [
+            f"{problem} in {path}"
+            for path in one_file_per_layout(self._spark, paths, self._format)
+            for problem in schema_problems(
+                name, self._found_schema(name, unquote(path), basePath=table)
+            )
+        ]
 
-    def _found_schema(self, name: str) -> StructType:
+    def _found_schema(self, name: str, path: str, **options: str) -> StructType:
         try:
-            found = self._read_as(name, None).schema
+            found = self._load_files(path, None, **options).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
