@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.bits import collect_bits, common_bits, count_common_bits
 from spinledger.functions.numbers import or_zero
-from spinledger.operators.baskets import Baskets, with_width
+from spinledger.operators.baskets import with_width
 from spinledger.operators.ranking import top_per_group
-from spinledger.operators.tiles import PAIR, TRIPLE, ascending, pairs_by_tile, triples_by_tile
+from spinledger.operators.tiles import PAIR, pairs_by_tile, triples_by_tile
 from spinledger.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
 class MaskedBaskets:
-    """Up to ``n_baskets`` baskets per level, as ``level, item, mask``: which of them hold the item.
+    """Up to ``n_baskets`` baskets per level, as ``level, item, n, mask, ranks``.
 
+    ``mask`` says which of them hold the item, and ``ranks`` lists those from the widest on.
     The baskets that hold a set of items are the bits that their masks have in common (Zaki,
     "Scalable algorithms for association mining", 2000).
     """
@@ -30,56 +31,65 @@ class MaskedBaskets:
         """Raise each set's count ``n`` by the masked baskets that hold all its ``items``."""
         masks = [f"mask_{item}" for item in items]
         for item, mask in zip(items, masks):
-            counts = counts.join(self.masks.toDF("level", item, mask), ["level", item], "left")
+            own = self.masks.select("level", "item", "mask").toDF("level", item, mask)
+            counts = counts.join(own, ["level", item], "left")
         return counts.withColumn("n", F.col("n") + or_zero(self._count(*masks))).drop(*masks)
 
-    def frequent_sets(self, items: Sequence[str], min_baskets: int) -> DataFrame | None:
-        """The pairs or triples that are frequent in these baskets alone; None if none can be.
+    def frequent_pairs(self, min_baskets: int) -> DataFrame | None:
+        """The pairs, with ``n_a``, ``n_b`` and their ``mask``, that these baskets alone make frequent.
 
-        Candidates are tested where they arise, so only the frequent ones are ever shuffled.
+        Two such items share one of the baskets that each has left without its ``min_baskets - 1``
+        widest, so only there do they meet. They are tested on the spot, and only frequent pairs are
+        shuffled. None if there are too few baskets.
         """
         if self.n_baskets < min_baskets:
             return None
-        is_frequent = self._count("mask_a", "mask_b") >= min_baskets
-        common = self.masks.withColumn("n", self._count("mask")).where(F.col("n") >= min_baskets)
-        found = pairs_by_tile(with_width(common, ["level"]), ["level"], self.tile_items)
-        found = found.where(is_frequent)
-        if items == TRIPLE:
-            pairs = found.withColumn("mask", common_bits(["mask_a", "mask_b"], self.n_baskets))
-            found = triples_by_tile(pairs.drop("mask_a", "mask_b"), ["level"], self.tile_items)
-            found = found.where(is_frequent)
-        return found.select("level", *items)
-
-    def likely_companions(self, n: int) -> DataFrame:
-        """The only pairs that can reach an item's top ``n`` on these baskets alone.
-
-        Items with the same mask tie here, so only the ``n`` lowest ids among them can win, and one
-        more when the item itself is among those. That is under 2^n_baskets * (n + 1) per level.
-        """
-        lowest = top_per_group(self.masks, ["level", "mask"], ["item"], n + 1).drop("rnk")
+        keys = ["level", "basket"]
+        narrowest = F.explode(F.slice("ranks", min_baskets, self.n_baskets))
+        members = with_width(self.masks.withColumn("basket", narrowest).drop("ranks"), keys)
         return (
-            self.masks.join(F.broadcast(lowest.toDF("level", "other", "other_mask")), "level")
-            .where((self._count("mask", "other_mask") > 0) & (F.col("item") != F.col("other")))
-            .withColumns(ascending(["item", "other"], PAIR))
-            .select("level", *PAIR)
+            pairs_by_tile(members, keys, self.tile_items)
+            .where(self._count("mask_a", "mask_b") >= min_baskets)
+            .withColumn("mask", common_bits(["mask_a", "mask_b"], self.n_baskets))
+            .select("level", *PAIR, "n_a", "n_b", "mask")
+            .distinct()
         )
 
+    def frequent_triples(self, min_baskets: int) -> DataFrame | None:
+        """The triples that these baskets alone make frequent; None if there are too few baskets."""
+        pairs = self.frequent_pairs(min_baskets)
+        if pairs is None:
+            return None
+        triples = triples_by_tile(pairs, ["level"], self.tile_items)
+        return triples.where(self._count("mask_a", "mask_b") >= min_baskets)
+
     def _count(self, *masks: str) -> Column:
         return count_common_bits(list(masks), self.n_baskets)
 
 
-def mask_widest(baskets: Baskets, how_many: int) -> tuple[DataFrame | None, MaskedBaskets | None]:
-    """The wide baskets left to expand, and the ``how_many`` widest as masks; each may be None."""
-    if baskets.wide is None:
-        return None, None
+def mask_widest(
+    wide: DataFrame, how_many: int, tile_items: int
+) -> tuple[DataFrame | None, MaskedBaskets | None]:
+    """Split ``level, basket, width, item, n`` into what is left to expand and the widest as masks.
+
+    Each is None if it has no baskets.
+    """
     keys = ["level", "basket"]
-    widths = baskets.wide.drop("item").distinct()
+    widths = wide.select(*keys, "width").distinct()
     widest = top_per_group(widths, ["level"], [F.desc("width"), "basket"], how_many)
     widest = materialise(widest.drop("width"))
     n_baskets = widest.agg(F.max("rnk")).first()[0]
+    if n_baskets is None:
+        return None, None
 
-    mask = collect_bits(F.col("rnk") - 1, n_baskets).alias("mask")
-    masks = baskets.wide.join(F.broadcast(widest), keys).groupBy("level", "item").agg(mask)
-    masked = MaskedBaskets(materialise(masks), n_baskets, baskets.tile_items)
-    remaining = baskets.wide.join(F.broadcast(widest), keys, "left_anti")
+    masks = (
+        wide.join(F.broadcast(widest), keys)
+        .groupBy("level", "item", "n")
+        .agg(
+            collect_bits(F.col("rnk") - 1, n_baskets).alias("mask"),
+            F.sort_array(F.collect_list("rnk")).alias("ranks"),
+        )
+    )
+    masked = MaskedBaskets(materialise(masks), n_baskets, tile_items)
+    remaining = wide.join(F.broadcast(widest), keys, "left_anti")
     return None if remaining.isEmpty() else remaining, masked

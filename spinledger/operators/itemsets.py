@@ -3,54 +3,111 @@
 A basket of w items holds about w^2 / 2 pairs and w^3 / 6 triples, so its width decides its route:
 
 * A narrow basket lists its combinations in place, a bounded number per item.
-* A wide basket is cut into ``tiles`` that are spread over the cluster, and builds triples only from
-  pairs already known to be frequent.
-* The widest are never expanded, but turned into ``bitmasks``. These complete the count of every set
-  that another basket proposes, and propose only the sets that could qualify without any other.
+* A wide basket is cut into ``tiles`` that are spread over the cluster.
+* For frequent sets, the widest are never expanded but turned into ``bitmasks``. For each item's
+  best companions, all wide ones are reduced to ``item_classes``. Either completes the count of every
+  set that another basket proposes, and proposes only the sets that could qualify without any other.
+
+Frequent sets are pruned before they are listed: rare items go, equal baskets are listed once with a
+weight, and triples are built only from frequent pairs.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import summed
-from spinledger.operators.baskets import Baskets
+from spinledger.functions.numbers import or_zero, summed
+from spinledger.operators.baskets import Baskets, with_width
 from spinledger.operators.bitmasks import MaskedBaskets, mask_widest
 from spinledger.operators.graphs import both_directions
+from spinledger.operators.item_classes import classify_items
 from spinledger.operators.ranking import top_per_group
 from spinledger.operators.skew import attach
 from spinledger.operators.stacking import stack
-from spinledger.operators.tiles import PAIR, TRIPLE, pairs_by_tile, triples_by_tile
+from spinledger.operators.tiles import (
+    PAIR,
+    TRIPLE,
+    ascending,
+    pairs_by_tile,
+    partners_of_rarer,
+    triples_by_tile,
+)
 from spinledger.sources.scratch import materialise
 
+# What one basket gives each of its items to share out, in whole units so that sums are exact.
+BASKET_UNITS = 1 << 30
+
 _MAX_MASKED = 500
-# With k baskets masked, an item meets up to 2^k groups of companions, so there k is kept small.
-_MASKED_FOR_COMPANIONS = 5
+_COUNTED_PAIR = (*PAIR, "n_a", "n_b")
+
+
+class _Pruned(NamedTuple):
+    """Baskets without their rare items; every item carries ``n``, the baskets that hold it.
+
+    ``mixes`` has each distinct narrow basket once, with the ``weight`` of all that equal it.
+    """
+
+    mixes: DataFrame
+    wide: DataFrame | None
+    masked: MaskedBaskets | None
+    tile_items: int
 
+    def narrow_pairs(self) -> DataFrame:
+        a, b = map(F.col, PAIR)
+        counted = dict(zip(_COUNTED_PAIR, (a["item"], b["item"], a["n"], b["n"])))
+        return _pairs_in(self.mixes).withColumns(counted)
 
-def frequent_pairs(baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED) -> DataFrame:
+    def wide_pairs(self) -> DataFrame | None:
+        if self.wide is None:
+            return None
+        pairs = pairs_by_tile(self.wide, ["level", "basket"], self.tile_items)
+        return pairs.withColumn("weight", F.lit(1))
+
+
+def frequent_pairs(
+    baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED, one_in: int | None = None
+) -> DataFrame:
     """``level, item_a, item_b, n, n_a, n_b`` for each ascending pair in ``min_baskets`` or more.
 
-    ``n`` baskets hold both items, ``n_a`` the first and ``n_b`` the second.
+    ``n`` baskets hold both items, ``n_a`` the first and ``n_b`` the second. With ``one_in`` a pair
+    must also lie in that share of each item's baskets; items too unequal for it are never counted.
     """
-    return _frequent_pairs(baskets, *mask_widest(baskets, max_masked), min_baskets)
+    return _frequent_pairs(_prune(baskets, min_baskets, max_masked), min_baskets, one_in)
 
 
 def frequent_triples(
     baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED
 ) -> DataFrame:
     """``level, item_a, item_b, item_c, n`` for each ascending triple in ``min_baskets`` or more."""
-    wide, masked = mask_widest(baskets, max_masked)
-    sightings = _combinations(baskets.narrow, TRIPLE)
-    if wide is not None:
-        keys = ["level", "basket"]
-        pairs = _frequent_pairs(baskets, wide, masked, min_baskets)
-        held = pairs_by_tile(wide, keys, baskets.tile_items).join(pairs, ["level", *PAIR])
-        sightings = stack([sightings, triples_by_tile(held, keys, baskets.tile_items)])
-    proposed = masked and masked.frequent_sets(TRIPLE, min_baskets)
-    return _count(TRIPLE, sightings, masked, proposed).where(F.col("n") >= min_baskets)
+    return candidate_triples(baskets, min_baskets, max_masked).where(F.col("n") >= min_baskets)
+
+
+def candidate_triples(
+    baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED
+) -> DataFrame:
+    """The counted triples: those whose rarest item forms a frequent pair with both others."""
+    pruned = _prune(baskets, min_baskets, max_masked)
+    pairs = materialise(_frequent_pairs(pruned, min_baskets).select("level", *PAIR))
+
+    def frequent(sightings: DataFrame) -> DataFrame:
+        return sightings.join(pairs, pairs.columns, "left_semi")
+
+    partners = (
+        partners_of_rarer(frequent(pruned.narrow_pairs()))
+        .groupBy("level", "basket", "weight", "rarest")
+        .agg(F.collect_list("item").alias("items"))
+    )
+    sightings = [_pairs_in(partners).withColumns(ascending(["rarest", *PAIR], TRIPLE))]
+    if pruned.wide is not None:
+        keys = ["level", "basket", "weight"]
+        sightings.append(triples_by_tile(frequent(pruned.wide_pairs()), keys, baskets.tile_items))
+    if pruned.masked is None:
+        return _count(sightings, TRIPLE)
+    counts = _count([*sightings, pruned.masked.frequent_triples(min_baskets)], TRIPLE)
+    return pruned.masked.add_to(counts, TRIPLE).select(*counts.columns)
 
 
 def top_companions(baskets: Baskets, n: int) -> DataFrame:
@@ -58,11 +115,39 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
 
     Ties go to the lower id. One shared basket is enough.
     """
-    wide, masked = mask_widest(baskets, _MASKED_FOR_COMPANIONS)
-    proposed = masked and masked.likely_companions(n)
-    pairs = both_directions(_count(PAIR, _pair_sightings(baskets, wide), masked, proposed), *PAIR)
+    sightings = _pairs_in(baskets.narrow).withColumn("weight", F.lit(1))
+    if baskets.wide is None:
+        counts = _count([sightings], PAIR)
+    else:
+        classes = classify_items(baskets.wide, baskets.tile_items, F.lit(1))
+        counts = classes.add_to(_count([sightings, classes.likely_companions(n)], PAIR))
+    pairs = both_directions(counts, *PAIR)
     best = top_per_group(pairs, ["level", "item_a"], [F.desc("n"), "item_b"], n)
-    return attach(best, baskets.item_counts().toDF("level", "item_a", "n_a"), ["level", "item_a"])
+    return _with_own_count(best, baskets)
+
+
+def strong_companions(baskets: Baskets, one_in: int) -> DataFrame:
+    """``level, n, item_a, item_b, n_a`` where ``item_b`` is one in ``one_in`` of the company or more.
+
+    Each of the ``n_a`` baskets of ``item_a`` shares ``BASKET_UNITS`` evenly among its other items,
+    and ``n`` is what ``item_b`` gets. So an item has at most ``one_in`` such companions. A basket of
+    more others than that adds to a pair, but cannot make it qualify alone and is not expanded.
+    """
+
+    def share(width: Column) -> Column:
+        return F.floor(BASKET_UNITS / F.greatest(width - 1, F.lit(1)))
+
+    sightings = [_pairs_in(baskets.narrow.withColumn("weight", share(F.size("items"))))]
+    if baskets.wide is None:
+        counts = _count(sightings, PAIR)
+    else:
+        weight, is_thin = share(F.col("width")), F.col("width") - 1 > one_in
+        expanded = baskets.wide.where(~is_thin).withColumn("weight", weight)
+        sightings.append(pairs_by_tile(expanded, ["level", "basket", "weight"], baskets.tile_items))
+        classes = classify_items(baskets.wide.where(is_thin), baskets.tile_items, weight)
+        counts = classes.add_to(_count(sightings, PAIR))
+    pairs = _with_own_count(both_directions(counts, *PAIR), baskets)
+    return pairs.where(F.col("n") >= F.col("n_a") * (BASKET_UNITS // one_in))
 
 
 def frequent_sets(mixes: DataFrame, min_baskets: int) -> DataFrame:
@@ -87,42 +172,51 @@ def frequent_sets(mixes: DataFrame, min_baskets: int) -> DataFrame:
     return stack(passes).groupBy("chosen").agg(*summed("n"))
 
 
-def _frequent_pairs(
-    baskets: Baskets, wide: DataFrame | None, masked: MaskedBaskets | None, min_baskets: int
-) -> DataFrame:
-    proposed = masked and masked.frequent_sets(PAIR, min_baskets)
-    pairs = _count(PAIR, _pair_sightings(baskets, wide), masked, proposed)
-    pairs = pairs.where(F.col("n") >= min_baskets)
-    for item, count in zip(PAIR, ("n_a", "n_b")):
-        pairs = attach(pairs, baskets.item_counts().toDF("level", item, count), ["level", item])
-    return pairs
-
-
-def _count(
-    items: Sequence[str],
-    sightings: DataFrame,
-    masked: MaskedBaskets | None,
-    proposed: DataFrame | None,
-) -> DataFrame:
-    """The number of baskets ``n`` that hold each set that was sighted or proposed."""
-    sets = sightings.select("level", *items, F.lit(1).alias("n"))
-    if proposed is not None:
-        sets = sets.unionByName(proposed.withColumn("n", F.lit(0)))
-    counts = sets.groupBy("level", *items).agg(*summed("n"))
-    return masked.add_to(counts, items).select(*counts.columns) if masked else counts
+def _prune(baskets: Baskets, min_baskets: int, max_masked: int) -> _Pruned:
+    keys = ["level", "item"]
+    common = materialise(baskets.item_counts().where(F.col("n") >= min_baskets))
+    mixes = (
+        baskets.narrow.where(F.size("items") > 1)
+        .select("level", "basket", F.explode("items").alias("item"))
+        .join(common, keys)
+        .groupBy("level", "basket")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
+        .groupBy("level", "items")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    )
+    if baskets.wide is None:
+        return _Pruned(mixes, None, None, baskets.tile_items)
+    wide = with_width(baskets.wide.drop("width").join(common, keys), ["level", "basket"])
+    return _Pruned(mixes, *mask_widest(wide, max_masked, baskets.tile_items), baskets.tile_items)
+
+
+def _frequent_pairs(pruned: _Pruned, min_baskets: int, one_in: int | None = None) -> DataFrame:
+    def suffices(n: Column) -> Column:
+        return F.lit(True) if one_in is None else n * one_in >= F.greatest("n_a", "n_b")
+
+    proposed = pruned.masked and pruned.masked.frequent_pairs(min_baskets)
+    sightings = [pruned.narrow_pairs(), pruned.wide_pairs(), proposed]
+    # Spark applies this filter on the grouping columns before it counts.
+    counts = _count(sightings, _COUNTED_PAIR).where(suffices(F.least("n_a", "n_b")))
+    if pruned.masked is not None:
+        counts = pruned.masked.add_to(counts, PAIR)
+    frequent = counts.where((F.col("n") >= min_baskets) & suffices(F.col("n")))
+    return frequent.select("level", *PAIR, "n", "n_a", "n_b")
+
+
+def _count(sightings: Sequence[DataFrame | None], keys: Sequence[str]) -> DataFrame:
+    """Each set's summed ``weight``, as ``n``. A set that is merely proposed has no weight."""
+    sets = stack(found for found in sightings if found is not None)
+    return sets.groupBy("level", *keys).agg(F.sum(or_zero("weight")).alias("n"))
 
 
-def _pair_sightings(baskets: Baskets, wide: DataFrame | None) -> DataFrame:
-    sightings = _combinations(baskets.narrow, PAIR)
-    if wide is None:
-        return sightings
-    return stack([sightings, pairs_by_tile(wide, ["level", "basket"], baskets.tile_items)])
+def _with_own_count(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    return attach(pairs, baskets.item_counts().toDF("level", "item_a", "n_a"), ["level", "item_a"])
 
 
-def _combinations(narrow: DataFrame, items: Sequence[str]) -> DataFrame:
-    """Each ascending choice of ``len(items)`` ids from each sorted array."""
-    rows = narrow.where(F.size("items") >= len(items))
-    return reduce(_choose_next, items, rows).select("level", *items)
+def _pairs_in(narrow: DataFrame) -> DataFrame:
+    """Each choice of two ``items``, in the array's order, with the row's other columns."""
+    return reduce(_choose_next, PAIR, narrow.where(F.size("items") > 1)).drop("items")
 
 
 def _choose_next(rows: DataFrame, name: str) -> DataFrame:

@@ -44,16 +44,20 @@ def triples_by_tile(pairs: DataFrame, keys: Sequence[str], tile_items: int) -> D
     of the two pairs. Starting from the rarest item finds each triple once, and keeps best sellers,
     which pair with almost everything, from having long lists of partners.
     """
+    anchor = [*keys, "rarest"]
+    triples = pairs_by_tile(with_width(partners_of_rarer(pairs), anchor), anchor, tile_items)
+    return triples.withColumns(ascending(["rarest", *PAIR], TRIPLE)).drop("rarest")
+
+
+def partners_of_rarer(pairs: DataFrame) -> DataFrame:
+    """Each ascending pair as ``rarest``, by ``n_a`` and ``n_b``, and the other ``item``."""
     a, b = map(F.col, PAIR)
     a_is_rarer = F.col("n_a") <= F.col("n_b")
-    partners = (
+    return (
         pairs.withColumn("rarest", F.when(a_is_rarer, a).otherwise(b))
         .withColumn("item", F.when(a_is_rarer, b).otherwise(a))
         .drop(*PAIR, "n_a", "n_b")
     )
-    anchor = [*keys, "rarest"]
-    triples = pairs_by_tile(with_width(partners, anchor), anchor, tile_items)
-    return triples.withColumns(ascending(["rarest", *PAIR], TRIPLE)).drop("rarest")
 
 
 def ascending(columns: Sequence[str], names: Sequence[str]) -> dict[str, Column]:

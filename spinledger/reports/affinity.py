@@ -23,7 +23,7 @@ from spinledger.operators.itemsets import (
 from spinledger.operators.tiles import PAIR, TRIPLE
 from spinledger.plans.baskets import LEVELS, invoice_baskets
 from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, Store, open_store
 
 
@@ -112,6 +112,7 @@ def cross_sell(
     )
 
 
+@cleans_up
 def artist_bundles(
     spark: SparkSession, source: Source, *, min_baskets: int = 5, one_in: int = 20
 ) -> DataFrame:
@@ -120,8 +121,8 @@ def artist_bundles(
     Two artists are linked if they share at least ``min_baskets`` baskets, and at least one in
     ``one_in`` of the baskets of each. A family is everyone connected by a chain of links.
     """
-    pairs = frequent_pairs(invoice_baskets(open_store(spark, source), ["artist"]), min_baskets)
-    links = pairs.where(F.col("n") * one_in >= F.greatest("n_a", "n_b"))
+    baskets = invoice_baskets(open_store(spark, source), ["artist"])
+    links = frequent_pairs(baskets, min_baskets, one_in=one_in)
     return connected_components(links, *PAIR).toDF("artist_id", "bundle_id", "bundle_size")
 
 

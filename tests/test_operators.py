@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from spinledger.operators import skew
 from spinledger.operators.baskets import gather_baskets
 from spinledger.operators.graphs import ancestors, connected_components
+from spinledger.operators.item_classes import classify_items
 from spinledger.operators.itemsets import (
+    BASKET_UNITS,
+    candidate_triples,
     frequent_pairs,
     frequent_sets,
     frequent_triples,
+    strong_companions,
     top_companions,
 )
 from spinledger.operators.ranking import rank_all
@@ -123,6 +127,44 @@ def test_a_basket_with_billions_of_pairs_counts_without_being_expanded(spark):
     assert common[1, 2, 3] == common[8, 9, 0] == 1
 
 
+@pytest.mark.parametrize(("n_baskets", "shift"), [(6, 0), (50, 0), (6, 1000), (50, 100)])
+def test_any_number_of_wide_baskets_is_counted_by_class(spark, n_baskets, shift):
+    width = 6000
+    contents = [range(shift * number, shift * number + width) for number in range(n_baskets)]
+    baskets = baskets_of(spark, contents)
+    overlaps = classify_items(baskets.wide, baskets.tile_items, F.lit(1)).overlaps
+    assert overlaps.count() < (2 * n_baskets) ** 2
+
+    found = top_companions(baskets, 3).where("item_a % 997 = 1").select("item_a", "item_b", "n")
+    expected = []
+    for item in range(1, contents[-1].stop, 997):
+        others = Counter(other for items in contents if item in items for other in items)
+        best = sorted((-n, other) for other, n in others.items() if other != item)[:3]
+        expected += [(item, other, -minus_n) for minus_n, other in best]
+    assert rows_of(found) == sorted(expected)
+
+
+def test_triples_without_frequent_pairs_are_never_counted(spark):
+    rng = random.Random(8)
+    contents = [rng.sample(range(300), 12) for _ in range(150)] + [[1, 2, 3]] * 4
+    counted = rows_of(candidate_triples(baskets_of(spark, contents), 4))
+    assert ("x", 1, 2, 3, 4) in counted and len(counted) < len(count_sets(contents, 3)) / 100
+
+
+def test_strong_companions_are_all_that_have_the_share(spark, small_groups):
+    rng = random.Random(9)
+    sizes = [1, 2, 2, 3, 4, 5] * 8 + [7, 9, 13, 14, 30, 40, 40]
+    contents = [rng.sample(range(45), size) for size in sizes]
+    singles, shares = count_sets(contents, 1), Counter()
+    for items in contents:
+        for pair in permutations(items, 2):
+            shares[pair] += BASKET_UNITS // (len(items) - 1)
+    found = strong_companions(baskets_of(spark, contents, narrow_items=5, tile_items=8), one_in=12)
+    assert rows_of(found.select("item_a", "item_b", "n")) == sorted(
+        (a, b, n) for (a, b), n in shares.items() if n >= singles[a,] * (BASKET_UNITS // 12)
+    )
+
+
 def test_frequent_sets_of_every_size(spark):
     rng = random.Random(6)
     contents = [sorted(rng.sample(range(-2, 7), rng.randint(1, 6))) for _ in range(60)]
