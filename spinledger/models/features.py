@@ -50,13 +50,14 @@ def buyer_snapshots(
 
 
 def with_engagement(
-    snapshots: DataFrame, store: Store, cutoff: date, months_back: Sequence[int]
+    snapshots: DataFrame, store: Store, cutoff: date, recent_months: int, months_back: Sequence[int]
 ) -> DataFrame:
-    """Add ``views``, ``responses`` and ``unsubscribes`` of the year before each snapshot."""
+    """Add recent ``views`` and ``responses`` before each snapshot, and ``unsubscribes`` ever."""
     day, as_of = day_of("ts"), F.col("as_of")
+    is_recent = day >= F.add_months(as_of, -recent_months)
     engagement = (
         _as_of(events(store["campaign_event"]), cutoff, months_back)
-        .where((day < as_of) & (day >= F.add_months(as_of, -12)))
+        .where((day < as_of) & (is_recent | (F.col("event_type") == "unsubscribe")))
         .groupBy(*SNAPSHOT)
         .agg(
             count_of("view").alias("views"),

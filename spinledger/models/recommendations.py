@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import midnight
 from spinledger.operators.baskets import gather_baskets
-from spinledger.operators.itemsets import top_companions
+from spinledger.operators.itemsets import BASKET_UNITS, strong_companions
 from spinledger.operators.ranking import top_per_group
 from spinledger.operators.sequences import look_back_in_slices
 from spinledger.operators.stacking import stack
 from spinledger.plans.catalogue import album_tracks
 from spinledger.session import shuffle_partitions
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, open_store
 
 _CHOICE = ["customer_id", "artist_id"]
@@ -24,20 +24,23 @@ _MILLION = 1_000_000
 _CHART_PAGE = 1_000
 
 
+@cleans_up
 def artist_recommendations(
     spark: SparkSession,
     source: Source,
     *,
     cutoff: date = date(2020, 7, 1),
     n: int = 5,
-    neighbours: int = 20,
+    one_in: int = 100,
 ) -> DataFrame:
     """The ``n`` artists to recommend to each buyer, from purchases before ``cutoff``.
 
     This is an item-to-item nearest-neighbour model. Each time a customer bought an artist, that
-    artist votes for its closest ``neighbours``, by the share of its baskets that hold them too.
-    Artists the customer already has are excluded. A list that stays short is completed from the
-    overall chart, with a score of 0, so it has fewer than ``n`` only if no more artists exist.
+    artist votes for the others in proportion to their share of its company in baskets, where every
+    basket weighs the same whatever its size. All whose share is one in ``one_in`` or more count as
+    evidence, ties alike. Artists the customer already has are excluded. A list that stays short is
+    completed from the overall chart, with a score of 0, so it has fewer than ``n`` only if no more
+    artists exist.
     """
     store = open_store(spark, source)
     earlier = store["invoice"].where(F.col("invoice_date") < midnight(cutoff))
@@ -49,7 +52,7 @@ def artist_recommendations(
         .join(earlier.select("invoice_id", "customer_id"), "invoice_id")
     )
     owned = materialise(purchases.groupBy(*_CHOICE).agg(F.count("*").alias("times")))
-    voted = materialise(_best(_votes(owned, _similar_artists(purchases, neighbours)), n))
+    voted = materialise(_best(_votes(owned, _similar_artists(purchases, one_in)), n))
 
     served = voted.where(F.col("rnk") == n)
     short = owned.groupBy("customer_id").count().join(served, "customer_id", "left_anti")
@@ -59,12 +62,13 @@ def artist_recommendations(
     return _best(candidates, n, "position")
 
 
-def _similar_artists(purchases: DataFrame, neighbours: int) -> DataFrame:
-    companions = top_companions(gather_baskets(purchases, "invoice_id", ["artist_id"]), neighbours)
+def _similar_artists(purchases: DataFrame, one_in: int) -> DataFrame:
+    companions = strong_companions(gather_baskets(purchases, "invoice_id", ["artist_id"]), one_in)
+    share = F.col("n") / BASKET_UNITS / (F.col("n_a") + _DAMPING_BASKETS)
     return companions.select(
         F.col("item_a").alias("artist_id"),
         F.col("item_b").alias("neighbour"),
-        F.ceil(F.col("n") / (F.col("n_a") + _DAMPING_BASKETS) * _MILLION).alias("similarity"),
+        F.ceil(share * _MILLION).alias("similarity"),
     )
 
 

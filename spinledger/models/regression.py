@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from spinledger.operators.skew import attach
 
-# With fewer examples than this, a model is just their overall level.
-MIN_EXAMPLES = 50
 # Sums over a cluster vary in their last bits. Rounding what is learned makes predictions repeat.
 DECIMALS = 6
 # Spend's variance grows as its mean to this power: many zeros and a long tail.
 SPEND_POWER = 1.25
 
 _RIDGE = 1e-3
+# A further pull of the weights towards 0 that fades with the number of examples.
+_PRIOR_PRECISION = 2.0
 
 
 @dataclass(frozen=True)
@@ -124,13 +124,13 @@ def _fit(
     with_errors: bool = False,
 ) -> LinearModel:
     varying = [index for index, spread in enumerate(stats.spreads) if (spread or 0) > 1e-9]
-    if stats.n < MIN_EXAMPLES or not stats.label_varies or not varying:
+    if not stats.label_varies or not varying:
         return LinearModel(round(level, DECIMALS))
 
     vector = array_to_vector(F.array(*[F.col("values")[index] for index in varying]))
     training = rows.withColumn("features", vector).drop("values").persist()
     try:
-        fitted = estimator.setRegParam(_RIDGE).fit(training)
+        fitted = estimator.setRegParam(_RIDGE + _PRIOR_PRECISION / stats.n).fit(training)
         errors = fitted.summary.coefficientStandardErrors if with_errors else [None] * len(varying)
     finally:
         training.unpersist()

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import midnight, months
-from spinledger.functions.numbers import or_zero, percent, ratio
+from spinledger.functions.numbers import or_zero, percent, ratio, summed
 from spinledger.models.features import buyer_snapshots, order_value
-from spinledger.models.regression import DECIMALS, Term, fit_odds
+from spinledger.models.regression import DECIMALS, Term, fit_odds, probability
+from spinledger.operators.sequences import look_back
 from spinledger.operators.stacking import stack
-from spinledger.plans.buyers import favourite_genre
+from spinledger.plans.buyers import favourite_genre, with_account
 from spinledger.plans.catalogue import tracks
 from spinledger.plans.sales import invoiced_lines
 from spinledger.sources.scratch import materialise
@@ -23,30 +24,40 @@ _COLUMNS = (
     "significant boolean, rnk bigint"
 )
 _Z_95 = 1.96
+# Imagined buyers of ordinary risk in every category, which keep a small one near an odds ratio of 1.
+_DAMPING_BUYERS = 10
+
+# Each kind of category: its trait, its wording, and the columns that name one, narrowest first.
+_CATEGORIES = (
+    ("taste", "favourite genre is", ["favourite_genre"]),
+    ("location", "lives in", ["country"]),
+    ("location", "lives in the state", ["state", "country"]),
+    ("location", "lives in the city", ["city", "state", "country"]),
+)
 
 
 class _Factor(NamedTuple):
     trait: str
     name: str
     value: Column
-    is_category: bool = False
 
 
 def churn_risk_factors(
-    spark: SparkSession, source: Source, *, period_months: int = 12, n_categories: int = 4
+    spark: SparkSession, source: Source, *, period_months: int = 12
 ) -> DataFrame:
     """How location, tenure, frequency, spend and taste bear on lapsing and on spending less.
 
     Buyers of the previous period are described as they were at its end and followed through the
     latest ``period_months``. The outcomes are ``lapsed`` (bought nothing) and, among the rest,
-    ``reduced`` (spent less). The ``n_categories`` commonest countries and favourite genres are
-    factors of their own, compared with all others.
-
-    There is one row per outcome and factor. ``risk_high_pct`` and ``risk_low_pct`` are the plain
-    rates among buyers above the factor's mean and among the rest. ``odds_ratio``, with its 95%
-    interval, is the effect of being in the category, or of one standard deviation more, when all
-    other factors are held equal. ``rnk`` orders the factors by the strength of that evidence. These
-    are associations, not proven causes. An outcome with too few examples has no rows.
+    ``reduced`` (spent less). There is one row per outcome and factor: each measure of behaviour, and
+    every country, state, city and favourite genre, however small.
+
+    ``n_customers`` have the factor: they are in the category, or above the measure's mean. Their
+    plain rate is ``risk_high_pct`` and that of everyone else ``risk_low_pct``. ``odds_ratio``, with
+    its 95% interval, compares the category with everyone else, or is the effect of one standard
+    deviation more, with the measures of behaviour held equal. ``rnk`` orders the factors by the
+    strength of that evidence. These are associations, and among many places some are ``significant``
+    by chance. An outcome or factor that is the same for all buyers has no rows.
     """
     store = open_store(spark, source)
     period_start = (F.max("invoice_date") - months(period_months)).cast("date") + 1
@@ -56,6 +67,7 @@ def churn_risk_factors(
         return no_findings
 
     buyers = buyer_snapshots(store, cutoff, period_months).where(F.col("prior_invoices") > 0)
+    buyers = with_account(buyers, store, "state", "city")
     buyers = materialise(buyers.join(_tastes(store, cutoff), "customer_id", "left"))
     factors = [
         _Factor("tenure", "days since first purchase (log)", F.log("age_days")),
@@ -65,16 +77,15 @@ def churn_risk_factors(
         _Factor("spend", "share of lines discounted", or_zero("discounted_share")),
         _Factor("taste", "genres bought (log)", F.log1p(or_zero("n_genres"))),
         _Factor("taste", "share of lines in favourite genre", or_zero("favourite_share")),
-        *_commonest(buyers, "favourite_genre", n_categories, "taste", "favourite genre is"),
-        *_commonest(buyers, "country", n_categories, "location", "lives in"),
     ]
     lapsed = F.col("next_invoices") == 0
     reduced = F.col("next_billed") < F.col("prior_billed")
-    findings = [
-        _explain(buyers, factors, "lapsed", lapsed),
-        _explain(buyers.where(~lapsed), factors, "reduced", reduced),
+    effects = [
+        found.withColumn("outcome", F.lit(name))
+        for name, among, outcome in (("lapsed", F.lit(True), lapsed), ("reduced", ~lapsed, reduced))
+        for found in _effects(buyers.where(among), factors, outcome)
     ]
-    return stack([no_findings, *[found for found in findings if found is not None]])
+    return _ranked(stack(effects)).select(*no_findings.columns) if effects else no_findings
 
 
 def _tastes(store: Store, cutoff: date) -> DataFrame:
@@ -94,49 +105,85 @@ def _tastes(store: Store, cutoff: date) -> DataFrame:
     )
 
 
-def _commonest(buyers: DataFrame, column: str, n: int, trait: str, label: str) -> list[_Factor]:
-    """A 0/1 factor for each of the commonest values, always leaving one to compare them with."""
-    counts = buyers.dropna(subset=column).groupBy(column).count()
-    values = [row[column] for row in counts.orderBy(F.desc("count"), column).take(n + 1)][:-1]
-    return [
-        _Factor(trait, f"{label} {value}", F.col(column).eqNullSafe(value).cast("int"), True)
-        for value in values
-    ]
+def _effects(buyers: DataFrame, factors: list[_Factor], outcome: Column) -> list[DataFrame]:
+    """Each factor's rates, its ``effect`` on the log-odds and that effect's standard ``error``."""
+    if buyers.agg(F.count_distinct(outcome)).first()[0] < 2:
+        return []
+    traits = {factor.name: factor.trait for factor in factors}
+    features = {factor.name: factor.value for factor in factors}
+    model = fit_odds(buyers, features, outcome, with_errors=True)
+    found = [_category_effects(buyers, outcome, probability(model.score()))]
+    if model.terms:
+        rows = [_measure_effect(traits[term.name], term, outcome) for term in model.terms]
+        found.append(buyers.agg(F.array(*rows).alias("rows")).select(F.inline("rows")))
+    return found
 
 
-def _explain(
-    buyers: DataFrame, factors: list[_Factor], name: str, outcome: Column
-) -> DataFrame | None:
-    by_name = {factor.name: factor for factor in factors}
-    features = {factor.name: factor.value for factor in factors}
-    terms = fit_odds(buyers, features, outcome, with_errors=True).terms
-    if not terms:
-        return None
-    ranked = enumerate(sorted(terms, key=lambda term: -abs(term.weight / term.error)), start=1)
-    rows = [_finding(by_name[term.name], term, outcome, rnk) for rnk, term in ranked]
-    findings = buyers.agg(F.array(*rows).alias("rows"))
-    return findings.select(F.lit(name).alias("outcome"), F.inline("rows"))
+def _measure_effect(trait: str, term: Term, outcome: Column) -> Column:
+    """Aggregate: the row of one measure of behaviour."""
+    is_high = term.value > term.mean
+    return F.struct(
+        F.lit(trait).alias("trait"),
+        F.lit(term.name).alias("factor"),
+        F.count_if(is_high).alias("n_customers"),
+        percent(F.count_if(is_high & outcome), F.count_if(is_high)).alias("risk_high_pct"),
+        percent(F.count_if(~is_high & outcome), F.count_if(~is_high)).alias("risk_low_pct"),
+        F.lit(term.weight * term.spread).alias("effect"),
+        F.lit(term.error * term.spread).alias("error"),
+    )
 
 
-def _finding(factor: _Factor, term: Term, outcome: Column, rnk: int) -> Column:
-    """Aggregate: one row of the result."""
-    step = 1 if factor.is_category else term.spread
+def _category_effects(buyers: DataFrame, outcome: Column, expected: Column) -> DataFrame:
+    """How far each category's odds exceed what behaviour predicts, against how far the rest's do."""
 
-    def risk(among: Column) -> Column:
-        return percent(F.count_if(among & outcome), F.count_if(among))
+    def category(trait: str, wording: str, columns: list[str]) -> Column:
+        name = F.concat(F.lit(f"{wording} "), F.concat_ws(", ", *columns))
+        known = F.when(F.isnotnull(columns[0]), name)
+        return F.struct(F.lit(trait).alias("trait"), known.alias("factor"))
 
-    def odds_ratio(errors: float) -> Column:
-        return F.exp(F.lit(round((term.weight + errors * term.error) * step, DECIMALS)))
+    tallies = {"n": F.lit(1), "cases": outcome.cast("int"), "expected": expected}
+    buyers = buyers.withColumns(tallies)
+    own = [F.col(name) for name in tallies]
+    rest = [F.col("everyone")[name] - F.col(name) for name in tallies]
 
-    return F.struct(
-        F.lit(factor.trait).alias("trait"),
-        F.lit(factor.name).alias("factor"),
-        F.count("*").alias("n_customers"),
-        risk(term.value > term.mean).alias("risk_high_pct"),
-        risk(term.value <= term.mean).alias("risk_low_pct"),
-        odds_ratio(0).alias("odds_ratio"),
-        odds_ratio(-_Z_95).alias("odds_ratio_low"),
-        odds_ratio(_Z_95).alias("odds_ratio_high"),
-        F.lit(abs(term.weight) > _Z_95 * term.error).alias("significant"),
-        F.lit(rnk).alias("rnk"),
+    def excess(n: Column, cases: Column, expected: Column) -> tuple[Column, Column]:
+        """The log of the observed odds over the expected ones, and its variance."""
+        rate = F.greatest(F.least(expected / n, F.lit(1 - 1e-6)), F.lit(1e-6))
+        yes, no = cases + _DAMPING_BUYERS * rate, n - cases + _DAMPING_BUYERS * (1 - rate)
+        return F.log(yes / no * (1 - rate) / rate), 1 / yes + 1 / no
+
+    (own_excess, own_variance), (rest_excess, rest_variance) = excess(*own), excess(*rest)
+    return (
+        buyers.select(*tallies, F.inline(F.array(*[category(*kind) for kind in _CATEGORIES])))
+        .dropna(subset="factor")
+        .groupBy("trait", "factor")
+        .agg(*summed(*tallies))
+        .withColumn("everyone", buyers.agg(F.struct(*summed(*tallies))).scalar())
+        .where(rest[0] > 0)
+        .select(
+            "trait",
+            "factor",
+            F.col("n").alias("n_customers"),
+            percent("cases", "n").alias("risk_high_pct"),
+            percent(rest[1], rest[0]).alias("risk_low_pct"),
+            (own_excess - rest_excess).alias("effect"),
+            F.sqrt(own_variance + rest_variance).alias("error"),
+        )
+    )
+
+
+def _ranked(effects: DataFrame) -> DataFrame:
+    def odds_ratio(errors: float) -> Column:
+        return F.exp(F.round(F.col("effect") + errors * F.col("error"), DECIMALS))
+
+    evidence = F.round(F.abs(ratio("effect", "error")), DECIMALS)
+    findings = materialise(effects).withColumns(
+        {
+            "odds_ratio": odds_ratio(0),
+            "odds_ratio_low": odds_ratio(-_Z_95),
+            "odds_ratio_high": odds_ratio(_Z_95),
+            "significant": evidence > _Z_95,
+            "doubt": -evidence,
+        }
     )
+    return look_back(findings, ["outcome"], ["doubt", "factor"]).withColumnRenamed("position", "rnk")

@@ -33,7 +33,7 @@ def lifetime_value_prediction(
     store = open_store(spark, source)
     months_back = [0, horizon_months]
     snapshots = buyer_snapshots(store, cutoff, horizon_months, months_back)
-    snapshots = materialise(with_engagement(snapshots, store, cutoff, months_back))
+    snapshots = materialise(with_engagement(snapshots, store, cutoff, horizon_months, months_back))
     examples = snapshots.where(F.col("months_back") > 0)
     current = snapshots.where(F.col("months_back") == 0)
 

@@ -196,12 +196,38 @@ class TestRiskFactors:
 
         found = run(churn_risk_factors, store).set_index("factor")
         assert set(found.outcome) == {"lapsed"}
-        assert found.index[found.significant].tolist() == ["lives in Chad"]
+        assert set(found.index[found.significant]) == {f"lives in {name}" for name in countries}
+        assert found.index[found.odds_ratio_low > 1].tolist() == ["lives in Chad"]
         chad = found.loc["lives in Chad"]
         assert chad.rnk == 1 and 2 < chad.odds_ratio_low < chad.odds_ratio < chad.odds_ratio_high
         assert chad.odds_ratio_low < (0.8 / 0.2) / (0.2 / 0.8) < chad.odds_ratio_high
         assert (chad.risk_high_pct, chad.risk_low_pct) == pytest.approx((80, 20), abs=5)
 
+    def test_a_cause_in_a_small_country_and_one_in_a_city_are_found(self, run, tmp_path):
+        rng = np.random.default_rng(2)
+        countries = [f"Land {rank}" for rank in range(1, 13) for _ in range(200 - 12 * rank)]
+        cities = ["Alba" if n < 50 else None for n in range(len(countries))]
+        places = list(enumerate(zip(cities, countries)))
+        invoices = [invoice(n, n, f"2019-{rng.integers(1, 13):02}-10") for n, _ in places]
+        invoices += [
+            invoice(5000 + n, n, "2020-12-31")
+            for n, place in places
+            if rng.random() < (0.15 if {"Alba", "Land 10"} & {*place} else 0.8)
+        ]
+        accounts = [(n, "A", "B", None, city, None, country) for n, (city, country) in places]
+        store = write_store(tmp_path, invoice=invoices, store_customer=accounts)
+
+        found = run(churn_risk_factors, store)
+        assert set(found.factor[found.rnk <= 2]) == {
+            "lives in Land 10",
+            "lives in the city Alba, Land 1",
+        }
+        assert (found.trait == "location").sum() == 13
+
+    def test_few_buyers_still_give_both_outcomes(self, run):
+        found = run(churn_risk_factors, sample_tables("sf0.001"))
+        assert set(found.outcome[found.trait == "frequency"]) == {"lapsed", "reduced"}
+
     def test_all_traits_are_weighed_for_both_outcomes(self, run, sample):
         found = run(churn_risk_factors, sample)
         traits = {"location", "tenure", "frequency", "spend", "taste"}
