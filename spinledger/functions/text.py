@@ -14,6 +14,11 @@ def plain_label(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
+def any_spelling(name: str) -> Column:
+    """The text, to be compared without regard to case, accents, Unicode form and outer spaces."""
+    return F.collate(F.trim(name), "UNICODE_CI_AI")
+
+
 def four_digit_year(name: str) -> Column:
     """The year, if the text is exactly four digits apart from outer spaces; else null."""
     digits = F.trim(F.collate(name, "UTF8_BINARY"))

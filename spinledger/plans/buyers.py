@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import months, whole_months
-from spinledger.functions.numbers import ratio
+from spinledger.functions.numbers import above_mean, ratio, summed
 from spinledger.sources.store import Store
 
 
@@ -59,3 +59,51 @@ def active_buyers(store: Store, recent_months: int) -> DataFrame:
 def with_account(rows: DataFrame, store: Store, *columns: str) -> DataFrame:
     """Add columns of the customer's account; null for buyers who have none."""
     return rows.join(store["store_customer"].select("customer_id", *columns), "customer_id", "left")
+
+
+def period_spend(store: Store, period_months: int) -> DataFrame:
+    """The buyers of the period before the latest: their ``n_prior`` invoices and ``prior`` spend.
+
+    ``lapsed`` ones bought nothing in the latest period, and ``reduced`` ones bought but spent less.
+    Periods are ``period_months`` long and end at the latest invoice.
+    """
+    time, is_recent = F.col("invoice_date"), F.col("is_recent")
+    return (
+        store["invoice"]
+        .where(time > months_before_latest(store, 2 * period_months))
+        .withColumn("is_recent", time > months_before_latest(store, period_months))
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(~is_recent).alias("n_prior"),
+            F.sum(F.when(~is_recent, F.col("total"))).alias("prior"),
+            F.sum(F.when(is_recent, F.col("total"))).alias("recent"),
+        )
+        .where(F.col("n_prior") > 0)
+        .withColumn("lapsed", F.isnull("recent"))
+        .withColumn("reduced", F.isnotnull("recent") & (F.col("recent") < F.col("prior")))
+    )
+
+
+def quadrant_totals() -> Column:
+    """Aggregate over buyers with ``tenure_months`` and ``billed``: what ``quadrant`` compares with."""
+    return F.struct(F.count("*").alias("n"), *summed("tenure_months", "billed"))
+
+
+def quadrant(totals: str) -> Column:
+    """A buyer's marketing segment, by whether tenure and spend are strictly above the mean."""
+    long_tenure, high_spend = (
+        above_mean(measure, F.col(totals)[measure], F.col(totals)["n"])
+        for measure in ("tenure_months", "billed")
+    )
+    return (
+        F.when(long_tenure & high_spend, "loyal high-value")
+        .when(high_spend, "high potential")
+        .when(long_tenure, "at-risk")
+        .otherwise("low ROI")
+    )
+
+
+def with_quadrant(buyers: DataFrame) -> DataFrame:
+    """Add each buyer's ``quadrant`` among all of ``buyers``."""
+    compared = buyers.withColumn("totals", buyers.agg(quadrant_totals()).scalar())
+    return compared.withColumn("quadrant", quadrant("totals"))

@@ -44,13 +44,15 @@ def click_through_rate(spark: SparkSession, source: Source, *, channel: str = "e
 
 
 def campaign_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """How many known customers each campaign reached, and how many clicked, came or opted out."""
-    rows = deliveries(open_store(spark, source)["campaign_event"])
+    """How many account holders each campaign reached, and how many clicked, came or opted out."""
+    store = open_store(spark, source)
+    rows = deliveries(store["campaign_event"])
     steps = {"n_clicked": "click", "n_attended": "attend", "n_unsubscribed": "unsubscribe"}
     return (
         rows.dropna(subset=["campaign_id", "customer_id"])
         .groupBy("campaign_id", "customer_id")
         .agg(*[(count_of(event_type) > 0).alias(step) for step, event_type in steps.items()])
+        .join(store["store_customer"], "customer_id", "left_semi")
         .groupBy("campaign_id")
         .agg(F.count("*").alias("n_reached"), *[F.count_if(step).alias(step) for step in steps])
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.numbers import as_double, or_zero, percent, ratio
-from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
+from spinledger.plans.catalogue import albums, tracks, with_artist, with_genre
 from spinledger.plans.sales import price_tracks
 from spinledger.sources.store import Source, Store, open_store
 
@@ -81,13 +81,16 @@ def discount_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def artist_catalogues(spark: SparkSession, source: Source) -> DataFrame:
-    """The size and breadth of each artist's catalogue: tracks, albums with tracks, and genres."""
-    return (
-        album_tracks(open_store(spark, source))
+    """The size and breadth of every artist's catalogue: tracks, albums and genres, 0 if none."""
+    store = open_store(spark, source)
+    counts = (
+        albums(store)
+        .join(tracks(store), "album_id", "left")
         .groupBy("artist_id")
         .agg(
-            F.count("*").alias("n_tracks"),
+            F.count("track_id").alias("n_tracks"),
             F.count_distinct("album_id").alias("n_albums"),
             F.count_distinct("genre_id").alias("n_genres"),
         )
     )
+    return store["artist"].select("artist_id").join(counts, "artist_id", "left").fillna(0)

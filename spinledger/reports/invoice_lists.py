@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import between_midnights, day_of
 from spinledger.functions.numbers import as_double, or_zero, ratio
+from spinledger.functions.text import any_spelling
 from spinledger.operators.profiling import find_duplicates
 from spinledger.operators.ranking import top_per_group, top_rows
 from spinledger.operators.skew import attach
@@ -52,11 +53,15 @@ def late_bookings(spark: SparkSession, source: Source, *, grace_days: int = 7) -
 
 
 def cross_border_invoices(spark: SparkSession, source: Source) -> DataFrame:
-    """Invoices billed outside the buyer's own country, on which the two geographies disagree."""
+    """Invoices billed outside the buyer's own country, on which the two geographies disagree.
+
+    Spellings that differ only in case, accents or outer spaces are the same country here.
+    """
     store = open_store(spark, source)
     homes = store["store_customer"].select("customer_id", F.col("country").alias("lives_in"))
     known = store["invoice"].join(homes, "customer_id")
-    return _listed(known.where(F.col("billing_country") != F.col("lives_in")), "lives_in")
+    is_abroad = any_spelling("billing_country") != any_spelling("lives_in")
+    return _listed(known.where(is_abroad), "lives_in")
 
 
 def double_submits(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,13 +102,13 @@ def largest_invoices_per_country(spark: SparkSession, source: Source, *, n: int
 def unexplained_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices whose total still differs from their lines once discounts are taken off.
 
-    ``net_value`` is the discounted value of the known tracks, rounded to the cent. What is left
-    points to a fee, a price change or a missing track.
+    ``net_value`` is the discounted value of the known tracks, rounded to the cent, and 0 if there
+    are none. What is left points to a fee, a price change, or missing tracks or lines.
     """
     store = open_store(spark, source)
     net = F.round(F.sum(F.col("revenue") * (1 - or_zero("discount"))), 2)
     values = priced_lines(store).groupBy("invoice_id").agg(net.alias("net_value"))
-    compared = store["invoice"].join(values, "invoice_id")
+    compared = store["invoice"].join(values, "invoice_id", "left").fillna(0, "net_value")
     compared = compared.withColumn("unexplained", F.col("total") - F.col("net_value"))
     differing = compared.where(F.col("unexplained") != 0)
     return _listed(differing, as_double("net_value"), as_double("unexplained"))

@@ -6,9 +6,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import above_mean, as_double, or_zero, ratio, summed
-from spinledger.plans.buyers import buyer_history
+from spinledger.functions.numbers import above_mean, as_double, or_zero, percent, ratio, summed
+from spinledger.plans.buyers import (
+    active_buyers,
+    buyer_history,
+    months_before_latest,
+    with_quadrant,
+)
 from spinledger.plans.sales import invoice_contents
+from spinledger.settings import INACTIVE_MONTHS
 from spinledger.sources.store import Source, Store, open_store
 
 # Segment labels for buyers whose tenure is above the mean, and for the rest.
@@ -103,17 +109,31 @@ def lifetime_value(spark: SparkSession, source: Source, *, horizon_months: int =
     return with_means.select(*values.columns, "quadrant_avg_value")
 
 
-def _with_quadrant(store: Store) -> DataFrame:
-    buyers = buyer_history(store["invoice"])
-    totals = buyers.agg(F.struct(F.count("*").alias("n"), *summed("tenure_months", "billed")))
-    long_tenure, high_spend = (
-        above_mean(measure, F.col("totals")[measure], F.col("totals")["n"])
-        for measure in ("tenure_months", "billed")
-    )
-    quadrant = (
-        F.when(long_tenure & high_spend, "loyal high-value")
-        .when(high_spend, "high potential")
-        .when(long_tenure, "at-risk")
-        .otherwise("low ROI")
+def quadrant_lapse_rate(
+    spark: SparkSession, source: Source, *, inactive_months: int = INACTIVE_MONTHS
+) -> DataFrame:
+    """How many buyers of each marketing segment went on to stop buying, and what they had spent.
+
+    Segments are those of ``value_quadrants`` as they stood ``inactive_months`` before the latest
+    invoice, so what a buyer did since then has no bearing on theirs.
+    """
+    store = open_store(spark, source)
+    is_earlier = F.col("invoice_date") <= months_before_latest(store, inactive_months)
+    returned = active_buyers(store, inactive_months).withColumn("returned", F.lit(True))
+    has_lapsed = F.isnull("returned")
+    return (
+        with_quadrant(buyer_history(store["invoice"].where(is_earlier)))
+        .join(returned, "customer_id", "left")
+        .groupBy("quadrant")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count_if(has_lapsed).alias("n_lapsed"),
+            percent(F.count_if(has_lapsed), F.count("*")).alias("lapse_pct"),
+            F.sum("billed").cast("double").alias("billed"),
+            or_zero(F.sum(F.when(has_lapsed, F.col("billed")))).cast("double").alias("lapsed_billed"),
+        )
     )
-    return buyers.withColumn("totals", totals.scalar()).withColumn("quadrant", quadrant)
+
+
+def _with_quadrant(store: Store) -> DataFrame:
+    return with_quadrant(buyer_history(store["invoice"]))

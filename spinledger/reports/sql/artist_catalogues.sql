@@ -1,5 +1,6 @@
-SELECT artist_id, count(*) AS n_tracks, count(DISTINCT album_id) AS n_albums,
+SELECT artist_id, count(track_id) AS n_tracks, count(DISTINCT album_id) AS n_albums,
        count(DISTINCT genre_id) AS n_genres
-FROM track
-JOIN album USING (album_id)
+FROM artist
+LEFT JOIN album USING (artist_id)
+LEFT JOIN track USING (album_id)
 GROUP BY artist_id

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spinledger.crosscheck import has_check_sql
 from spinledger.operators.skew import MAX_GROUP_ROWS
@@ -18,12 +19,29 @@ LIKE_A_LARGE_CLUSTER = {
 }
 
 
+def assert_scalable(frame):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(frame))
+
+
 def compare(spark, query, folder):
     result = query(spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_scalable(result)
     assert_matches_sql(result, query, folder)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def check_the_plan_of_every_written_frame():
+    start_writing = DataFrameWriter.__init__
+
+    def check_first(writer, frame):
+        assert_scalable(frame)
+        start_writing(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_first)
+        yield
+
+
 @pytest.fixture(scope="module")
 def sample_store():
     return sample_tables("sf0.001")

@@ -1,17 +1,25 @@
 """What the batch jobs leave behind, also when they are run twice or stopped midway."""
 
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from spinledger import FolderStore, SchemaError
+from spinledger import FolderStore, SchemaError, superseded_folders
 from spinledger.crosscheck import check_sql
 from spinledger.jobs import loading, marts, release_years, report_runs
+from spinledger.jobs.duplicates import duplicate_cleanup
+from spinledger.jobs.item_matrices import album_artist_matrix
 from spinledger.jobs.monthly_ledger import monthly_sales_upsert
+from spinledger.jobs.sales_facts import sales_fact_table
+from spinledger.jobs.segment_history import customer_segment_history
 from spinledger.sources.schemas import DATABASE_TABLES
-from spinledger.sources.upserts import UpsertTable
+from spinledger.sources.store import FILE_FORMATS
 from tests.stores import invoice
 from tests.support import add_file, assert_matches_sql, database, rows_of, write_store
 
@@ -36,6 +44,33 @@ def test_a_bad_schema_fails_the_load_before_anything_is_written(spark, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("file_format", "damage", "complaint"),
+    [
+        ("parquet", lambda rows: rows.drop("total"), "is missing"),
+        ("parquet", lambda rows: rows.withColumn("total", F.lit(1.5)), "is double"),
+        ("orc", lambda rows: rows.drop("total"), "is missing"),
+        ("csv", lambda rows: rows.drop("total"), "is missing"),
+    ],
+)
+def test_one_bad_file_among_several_fails_the_load(
+    spark, corner_shop, tmp_path, file_format, damage, complaint
+):
+    invoices = FolderStore(spark, corner_shop)["invoice"]
+    source = tmp_path / "with space"
+
+    def load_with(rows):
+        path = f"{source}/invoice.{file_format}"
+        rows.write.options(**FILE_FORMATS[file_format]).save(path, file_format, "append")
+        store = FolderStore(spark, source, file_format)
+        return loading.store_tables_load(spark, store, tmp_path / "out", tables=["invoice"])
+
+    assert load_with(invoices.repartition(3)).first().n_rows == 9
+    with pytest.raises(SchemaError, match=f"^invoice.total {complaint}.* in file:[^;]*$"):
+        load_with(damage(invoices))
+    assert stored(spark, tmp_path / "out/invoice.parquet").count() == 9
+
+
 def test_cleaning_fills_only_null_text_and_only_once(spark, awkward_store, tmp_path):
     once = loading.fill_missing_values(spark, awkward_store, tmp_path / "once")
     twice = loading.fill_missing_values(spark, tmp_path / "once", tmp_path / "twice")
@@ -74,13 +109,17 @@ class TestReleaseYears:
             (9, "unknown_album"),
         ]
 
-    def test_each_step_can_be_repeated_on_a_catalog_table(self, spark, source):
+    def test_each_step_can_be_repeated_on_a_catalog_table(self, spark, source, tmp_path):
         store = FolderStore(spark, source)
         store["album"].write.saveAsTable("albums_to_evolve")
-        for expected_before in ([None, None, None], [1994, None, None]):
+        merge = partial(release_years.merge_release_years, spark, "albums_to_evolve")
+        for version, expected_before in enumerate([[None, None, None], [1994, None, None]]):
             release_years.add_column(spark, "albums_to_evolve", "ReleaseYear", "INT")
             assert [row[-1] for row in rows_of(spark.table("albums_to_evolve"))] == expected_before
-            release_years.merge_release_years(spark, "albums_to_evolve", store["album_release"])
+            merge(store["album_release"], f"{tmp_path}/v{version}")
+        failing = store["album_release"].withColumn("year_text", F.raise_error("lost").cast("string"))
+        with pytest.raises(Exception, match="lost"):
+            merge(failing, f"{tmp_path}/v2")
         assert [row[-1] for row in rows_of(spark.table("albums_to_evolve"))] == [1994, None, None]
 
 
@@ -120,22 +159,113 @@ class TestMonthlyUpsert:
         assert run() == run() == [(*december, 2, 3.0, date(2019, 1, 20))]
         add_file(source, "invoice", [invoice(3, 1, "2018-12-31", "4.00", posted="2019-03-01")])
         assert run() == [(*december, 3, 7.0, date(2019, 3, 1))]
-
-    def test_it_resumes_after_a_stop(self, spark, awkward_store, tmp_path, monkeypatch):
-        merge, merged = UpsertTable.merge, []
-
-        def stop_once_in_2019(table, rows, batch, combine):
-            merged.append(batch)
-            if merged.count(2019) == 1 and batch == 2019:
+        add_file(source, "invoice", [invoice(4, 1, "2018-12-31", "8.00")])
+        assert run() == [(*december, 4, 15.0, date(2019, 3, 1))]
+
+        trimmed = write_store(tmp_path / "trimmed", invoice=[invoice(1, 1, "2018-12-05")])
+        with pytest.raises(ValueError, match="fewer invoices are posted in .2018"):
+            monthly_sales_upsert(spark, trimmed, tmp_path / "out")
+
+    def test_a_stop_inside_a_write_loses_nothing_though_old_folders_have_expired(
+        self, spark, awkward_store, tmp_path, monkeypatch
+    ):
+        write = DataFrameWriter.parquet
+
+        def tear_the_fourth_batch(writer, path):
+            write(writer, path)
+            if "batch-0000000003" in path:
+                Path(path, "_SUCCESS").unlink()
                 raise InterruptedError
-            merge(table, rows, batch, combine)
 
-        monkeypatch.setattr(UpsertTable, "merge", stop_once_in_2019)
-        with pytest.raises(InterruptedError):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(DataFrameWriter, "parquet", tear_the_fourth_batch)
             monthly_sales_upsert(spark, awkward_store, tmp_path)
+        expired = superseded_folders(spark, f"{tmp_path}/monthly_sales")
+        assert len(expired) == 2
+        for folder in expired:
+            Path(folder, "_SUCCESS").unlink()
+
         result = monthly_sales_upsert(spark, awkward_store, tmp_path)
-        assert merged == [2016, 2017, 2018, 2019, 2018, 2019, 2020, 2021]
         assert_matches_sql(result, monthly_sales_upsert, awkward_store)
+        written = sorted(tmp_path.rglob("*"))
+        monthly_sales_upsert(spark, awkward_store, tmp_path)
+        assert sorted(tmp_path.rglob("*")) == written
+
+
+def test_totals_are_split_over_tracks_and_stray_lines_set_aside(spark, tmp_path):
+    source = write_store(
+        tmp_path / "source",
+        track=[(1, "A", None, None, "1.00"), *[(n, "Free", None, None, "0.00") for n in (2, 3)]]
+        + [(4, "B", None, None, "2.00")],
+        invoice=[invoice(1, 5, "2020-01-09", "8.00"), invoice(2, 5, "2020-01-09", "3.00")],
+        invoice_line=[(1, 1, 1), (1, 1, 1), (1, 4, 3), (1, 9, 1), (2, 2, 1), (2, 3, 5), (7, 1, 1)],
+    )
+    for _ in range(2):
+        sales = sales_fact_table(spark, source, tmp_path / "out")
+    assert rows_of(sales.select("invoice_id", "track_id", "units", "revenue", "billed")) == [
+        (1, 1, 2, 2.0, 2.0),
+        (1, 4, 3, 6.0, 6.0),
+        (2, 2, 1, 0.0, 1.5),
+        (2, 3, 5, 0.0, 1.5),
+    ]
+    aside = stored(spark, tmp_path / "out/unmatched_lines").select("invoice_id", "reason")
+    assert rows_of(aside) == [(1, "unknown_track"), (7, "unknown_invoice")]
+
+
+def test_duplicates_are_merged_and_removed_once_and_for_all(spark, tmp_path):
+    owners = {1: 1, 2: 2, 3: 2, 4: 9, 5: 9}
+    source = write_store(
+        tmp_path / "source",
+        store_customer=[(1, "Ada", "Lee"), (2, "Ada", "Lee"), (3, "ada", "Lee")],
+        invoice=[invoice(number, buyer, "2020-01-01", "2.00") for number, buyer in owners.items()],
+        invoice_line=[(2, 1, 1), (3, 1, 1)],
+    )
+    assert rows_of(duplicate_cleanup(spark, source, tmp_path / "once")) == [
+        (1, 2, 2, 4.0, 1, 2.0),
+        (3, 1, 0, 0.0, 0, 0.0),
+        (9, 0, 1, 2.0, 1, 2.0),
+    ]
+    assert rows_of(stored(spark, tmp_path / "once/merged_accounts")) == [(2, 1)]
+    assert [row[0] for row in rows_of(stored(spark, tmp_path / "once/removed_invoices"))] == [1, 5]
+
+    once = FolderStore(spark, tmp_path / "once")
+    lines = FolderStore(spark, source)["invoice_line"]
+    duplicate_cleanup(spark, once.replace(invoice_line=lines), tmp_path / "twice")
+    for table in ("store_customer", "invoice"):
+        assert rows_of(FolderStore(spark, tmp_path / "twice")[table]) == rows_of(once[table])
+
+
+def test_a_late_invoice_rewrites_the_segment_history(spark, tmp_path):
+    invoices = [invoice(1, 1, "2020-01-10", "5.00"), invoice(2, 2, "2020-02-01")]
+    source = write_store(tmp_path / "source", invoice=[*invoices, invoice(3, 2, "2020-08-01")])
+    april, october = date(2020, 4, 1), date(2020, 10, 1)
+    assert rows_of(customer_segment_history(spark, source, tmp_path / "out")) == [
+        (1, april, october, "high potential", True),
+        (1, october, None, "high potential", False),
+        (2, april, october, "low ROI", True),
+        (2, october, None, "at-risk", True),
+    ]
+    add_file(source, "invoice", [invoice(4, 2, "2020-03-01", "9.00", posted="2020-09-01")])
+    for _ in range(2):
+        assert rows_of(customer_segment_history(spark, source, tmp_path / "out")) == [
+            (1, april, october, "low ROI", True),
+            (1, october, None, "low ROI", False),
+            (2, april, None, "loyal high-value", True),
+        ]
+    assert len(list(tmp_path.glob("out/segment_history/batch-*"))) == 2
+
+
+def test_named_albums_and_artists_get_columns_of_their_own(spark, corner_shop, tmp_path):
+    matrix = album_artist_matrix(spark, corner_shop, tmp_path, albums=[30, 20], artists=[1])
+    assert matrix.columns[5:] == ["album_30", "album_20", "artist_1"]
+    assert rows_of(matrix) == [
+        ("album", 1, 2, 3, "0,1", 0, 1, None),
+        ("artist", 1, 2, 3, "0,1", None, None, 1),
+    ]
+    assert rows_of(stored(spark, tmp_path / "matrix_columns"))[2:4] == [
+        ("album", 30, "Dusk", 2),
+        ("artist", 1, "Alder", 0),
+    ]
 
 
 @pytest.mark.parametrize(
