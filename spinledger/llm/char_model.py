@@ -96,7 +96,7 @@ def _count_words(words: pa.StringArray, uses: np.ndarray, counts: np.ndarray) ->
 
     grams = np.zeros_like(symbols)
     for back in range(ORDER):
-        grams |= np.where(places >= back, np.roll(symbols, back), 0) << back * _SYMBOL_BITS
+        grams |= np.where(places >= back, np.roll(symbols, back), 0) << (back * _SYMBOL_BITS)
         for slots in _slots(grams, back + 1):
             np.add.at(counts, slots, weights)
     # The empty context precedes every symbol, and a word's start, at any length, every word.
@@ -111,10 +111,10 @@ def _append(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 
 def _last(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & (1 << order * _SYMBOL_BITS) - 1
+    return grams & ((1 << (order * _SYMBOL_BITS)) - 1)
 
 
 def _slots(grams: np.ndarray, order: int) -> np.ndarray:
     """Two rows of slots: where each n-gram is counted under either hash."""
-    tagged = _last(grams, order) | order << ORDER * _SYMBOL_BITS
-    return (tagged * _MULTIPLIERS >> 64 - _SLOT_BITS).view(np.int64)
+    tagged = _last(grams, order) | order << (ORDER * _SYMBOL_BITS)
+    return ((tagged * _MULTIPLIERS) >> (64 - _SLOT_BITS)).view(np.int64)

@@ -150,7 +150,8 @@ def _spans(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarra
     owners = np.searchsorted(offsets, singles, side="right")
     runs = np.flatnonzero(run_starts(singles - np.arange(len(singles))) | run_starts(owners))
     lengths = np.diff(runs, append=len(singles))
-    starts, lengths = (column[lengths >= _MIN_SPACED_LETTERS] for column in (singles[runs], lengths))
+    is_spaced = lengths >= _MIN_SPACED_LETTERS
+    starts, lengths = singles[runs[is_spaced]], lengths[is_spaced]
 
     letters = lists_of(distinct.take(codes[ranges(starts, lengths)]), offsets_of(lengths))
     codes[starts] = len(distinct) + np.arange(len(starts))
@@ -160,7 +161,7 @@ def _spans(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarra
 
 
 def _lattice(points: np.ndarray) -> _Lattice:
-    """The readings of spans that each end in a line break. A span without letters stays as it is."""
+    """The readings of spans that each end in a line break. One without letters has no choice."""
     alphabet, characters = _distinct(points)
     alphabet = [chr(point) for point in alphabet]
     is_end = points == ord("\n")
@@ -188,7 +189,8 @@ def _lattice(points: np.ndarray) -> _Lattice:
     situations, situation_of = _distinct(np.ravel_multi_index(traits, shape))
 
     options = []
-    for character, *setting, has_letters in np.transpose(np.unravel_index(situations, shape)).tolist():
+    for situation in np.transpose(np.unravel_index(situations, shape)).tolist():
+        character, *setting, has_letters = situation
         found = list(readings(alphabet[character], *setting).items())
         options.append(found if has_letters else found[:1])
     counts = np.array([len(found) for found in options])

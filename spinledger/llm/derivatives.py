@@ -34,9 +34,9 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> Dat
     is all the text of an HTML or plain-text body in UTF-8, a line per block, and may be empty.
 
     Records of other types or with a null header give nothing, and a null block is empty. A missing
-    id or digest is computed. A body that cannot be decoded, or inflates beyond the limit, gives only
-    metadata, with the ``problem``. Repeated rows give repeated records, other columns are ignored,
-    and no rows give no rows.
+    id or digest is computed. A body that cannot be decoded, or inflates beyond the limit, gives
+    only metadata, with the ``problem``. Repeated rows give repeated records, other columns are
+    ignored, and no rows give no rows.
     """
     ship_package(records.sparkSession)
 

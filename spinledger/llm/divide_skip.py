@@ -65,7 +65,7 @@ class InvertedIndex:
 
 
 def merge_skip(lists: list[list[int]], threshold: int) -> list[tuple[int, int]]:
-    """Each value that is in ``threshold`` or more of the ascending, non-empty lists, and in how many.
+    """Each value in ``threshold`` or more of the ascending, non-empty lists, with its count.
 
     A heap holds the head of every list. When the lowest head is too rare, no value below the
     ``threshold``-th lowest can be common enough either, and the lists before it jump there.

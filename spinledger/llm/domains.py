@@ -70,7 +70,8 @@ def _profiles(texts: pa.StringArray) -> np.ndarray:
     for chunk in text_chunks(texts, _PROFILE_CHUNK_BYTES):
         content, offsets = utf8_bytes(chunk)
         wide = content.astype(np.uint32)
-        features = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * _MULTIPLIER >> 32 - _FEATURE_BITS
+        trigrams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
+        features = (trigrams * _MULTIPLIER) >> (32 - _FEATURE_BITS)
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
             counts.append(np.bincount(features[start : max(start, end - 2)], minlength=_N_FEATURES))
     counts = np.array(counts, np.float32)
@@ -90,7 +91,8 @@ def _regress(profiles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.
         errors[np.arange(len(classes)), classes] -= 1
         slope = inputs.T @ errors / len(classes) + _L2 * ahead
         weights, previous = ahead - slope / (spread / 2 + _L2), weights
-    return weights[:-1].astype(float), (constant[0] * weights[-1] - mean @ weights[:-1]).astype(float)
+    weights = weights.astype(float)
+    return weights[:-1], constant[0] * weights[-1] - mean @ weights[:-1]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -62,8 +62,8 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 2000) -> tuple[float
     """Weights for ``main_text``, learned from at most ``max_pages`` rows of ``page_id, html``.
 
     A page with an ``<article>`` labels its own blocks. The classifier sees those blocks with the
-    telling markup hidden, and so learns what serves on pages that have none. The logistic regression
-    is drawn towards the default weights, which it returns if no page labels itself.
+    telling markup hidden, and so learns what serves on pages that have none. The logistic
+    regression is drawn towards the default weights, which it returns if no page labels itself.
     """
     ship_package(pages.sparkSession)
     sample = labelled_sample(

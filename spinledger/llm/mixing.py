@@ -1,12 +1,13 @@
 """Mixing a corpus to target weights when documents belong to domains only by degrees.
 
-Every document gets a rate: the number of times it is expected in the mix. A document of ``t`` tokens
-and rate ``r`` adds ``r * t * p`` tokens to each domain for which a classifier gives it probability
-``p``, and ``r * t`` to its source. The rates minimise the squared gaps between those totals and their
-targets, each over its group's size, by accelerated projected gradient descent from a uniform rate.
-
-A step needs only the totals, so it is one pass of partial sums over a narrow stored table. Rates are
-not stored between steps: a task replays the few gradients so far, which any executor can redo.
+Every document gets a rate: the number of times it is expected in the mix. A document of ``t``
+tokens and rate ``r`` adds ``r * t * p`` tokens to each domain for which a classifier gives it
+probability ``p``, and ``r * t`` to its source. The rates minimise the squared gaps between those
+totals and their targets, each over its group's size, by accelerated projected gradient descent from
+a uniform rate.
+
+A step needs only the totals, so it is one pass of partial sums over a narrow stored table. Rates
+are not stored between steps: a task replays the few gradients so far, which any executor can redo.
 """
 
 import logging
@@ -128,9 +129,9 @@ def fit_rates(
 
     Rates lie from 0 to ``max_rate``. Descent ends when every total is within ``tolerance`` of its
     target, relative to its group's size, or no longer moves: targets out of reach, such as that of
-    a domain without documents, get the nearest mix there is. ``n_copies`` rounds the rate up or down
-    by a hash of ``doc_id`` and ``seed``, so reruns agree. Rows with equal memberships get equal
-    rates, ties for ``domain`` go to the first, and no rows give no rows.
+    a domain without documents, get the nearest mix there is. ``n_copies`` rounds the rate up or
+    down by a hash of ``doc_id`` and ``seed``, so reruns agree. Rows with equal memberships get
+    equal rates, ties for ``domain`` go to the first, and no rows give no rows.
     """
     ship_package(memberships.rows.sparkSession)
     sources = [name for name in targets.source_weights or {} if name is not None]
@@ -167,8 +168,9 @@ def fit_rates(
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_LOTS)) / _LOTS
+    domain = F.element_at(F.lit(list(memberships.domains)), likeliest)
     return (
-        memberships.rows.withColumn("domain", F.element_at(F.lit([*memberships.domains]), likeliest))
+        memberships.rows.withColumn("domain", domain)
         .withColumn("rate", rate("source", "posteriors"))
         .withColumn("n_copies", F.floor(F.col("rate") + lot).cast("int"))
     )

@@ -53,12 +53,14 @@ def nearest_neighbours(
     query does not find the vector with its own id.
 
     Rows take no part if their id or vector is null, or the vector is zero or has a null or
-    non-finite component. Of rows that share an id, the greatest vector stands. Only vectors of equal
-    length are compared. A query with fewer candidates gets all of them, and no rows give no rows.
+    non-finite component. Of rows that share an id, the greatest vector stands. Only vectors of
+    equal length are compared. A query with fewer candidates gets all of them, and no rows give no
+    rows.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    n_vector_blocks, n_query_blocks = (rows.count() // block_rows + 1 for rows in (vectors, queries))
+    n_vector_blocks = vectors.count() // block_rows + 1
+    n_query_blocks = queries.count() // block_rows + 1
     n_tasks = min(shuffle_partitions(spark), 4 * n_vector_blocks * n_query_blocks)
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):

@@ -44,8 +44,8 @@ def best_paths(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     """``conv_id, branch, leaf_id, score, turn, role, text`` along each tree's best paths.
 
     ``messages`` has ``conv_id, message_id, parent_id, role, text, score``. A path leads from a root
-    to a leaf, and its ``score`` is the mean of its messages' scores. ``branch`` ranks the paths of a
-    conversation from 1, ties to the lower leaf id, and ``turn`` counts from 0 at the root. With
+    to a leaf, and its ``score`` is the mean of its messages' scores. ``branch`` ranks the paths of
+    a conversation from 1, ties to the lower leaf id, and ``turn`` counts from 0 at the root. With
     ``n_branches=None`` every path is returned.
 
     A message whose parent is null or unknown is a root. Messages on or under a loop reach no root

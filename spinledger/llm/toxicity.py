@@ -54,7 +54,8 @@ class ToxicityModel:
     def scores(self, texts: pa.StringArray) -> np.ndarray:
         """The probability that each text is toxic."""
         rows, terms, values = _features(self.restorer.restore(texts), self.terms)
-        return _logistic(self.intercept + np.bincount(rows, values * self.weights[terms], len(texts)))
+        evidence = np.bincount(rows, values * self.weights[terms], len(texts))
+        return _logistic(self.intercept + evidence)
 
 
 def fit_toxicity(
@@ -109,7 +110,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose ``text`` scores below ``threshold``, repeated or not, with all their columns."""
+    """The rows whose ``text`` scores below ``threshold``, repeated or not, with all columns."""
     return docs.where(toxicity_score("text", model) < threshold)
 
 
@@ -140,7 +141,8 @@ def _features(
         return pc.utf8_slice_codeunits(words, 0, length)
 
     words, known = split_words(restored), pa.array(terms, pa.string())
-    begins_alike = pc.is_in(*(beginnings(side, _STEM_LENGTHS[0]) for side in (words.distinct, known)))
+    shortest = _STEM_LENGTHS[0]
+    begins_alike = pc.is_in(beginnings(words.distinct, shortest), beginnings(known, shortest))
     places = np.flatnonzero(begins_alike.to_numpy(zero_copy_only=False)[words.codes])
     rows = np.searchsorted(words.offsets, places, side="right") - 1
     used = words.distinct.take(words.codes[places])

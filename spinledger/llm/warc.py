@@ -38,7 +38,7 @@ def field(header: Column | str, name: str) -> Column:
 def write_warc(
     records: DataFrame, folder: str, file_bytes: int = 1 << 30, compression_level: int = 1
 ) -> DataFrame:
-    """Write records to ``.warc.gz`` files in a new ``folder``; returns ``file, n_records, n_bytes``.
+    """Write ``.warc.gz`` files into a new ``folder``, and return ``file, n_records, n_bytes``.
 
     Each record is a gzip member of its own, as indexes of archives need. ``Content-Length`` is set
     from the block. Null headers and blocks are empty, repeated rows are all written, other columns
@@ -89,7 +89,8 @@ def serialise(record: Record) -> bytes:
     """One record as it stands in an uncompressed file."""
     header, block = record
     fields = _LENGTH.sub("", f"{header.strip()}\r\n").lstrip()
-    return f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    return b"".join([head.encode(), block, b"\r\n\r\n"])
 
 
 def parse(stream: BinaryIO) -> Iterator[Record]:

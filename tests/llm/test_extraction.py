@@ -44,7 +44,8 @@ LAYOUTS = {
         <footer>{legal}</footer>""",
     "class names": """<div class="page has-sidebar"><div class="cookieNotice">{blurb}</div>
         <div class="post">{h1}<div class="post-body">{first}<div class="ad-slot">{blurb}</div>
-        <p style="display: none">{blurb}</p>{rest}</div></div><div id="sidebar">{blurb}</div></div>""",
+        <p style="display: none">{blurb}</p>{rest}</div></div>
+        <div id="sidebar">{blurb}</div></div>""",
     "no hints": """<div><ul>{menu}</ul></div><div><p>{blurb}</p></div><div><div>{h1}{body}</div>
         <div><h3>Your say</h3>{comments}</div></div><div>{legal}</div>""",
     "divs as paragraphs": "<div><ul>{menu}</ul></div><div>{h1}{divs}</div><div>{legal}</div>",
@@ -54,6 +55,7 @@ LAYOUTS = {
         <div>{legal}</div>""",
     "flat": "<ul>{menu}</ul>{h1}{body}<ul>{menu}</ul><footer>{legal}",
 }
+SCRAPS = "<p> </p> <a </div> <li> <!-- > < = \" ' &#x &#1; x <script>".split()
 HEAD = """<!DOCTYPE html><html><head><title>Fish &amp; chips | Site</title><style>p{}</style>
     <script>if (a < b) write("</p><p>no")</script></head><body><!-- <p>no</p> -->"""
 PAGES = {name: HEAD + layout.format(**PARTS) for name, layout in LAYOUTS.items()}
@@ -93,7 +95,7 @@ def test_neighbours_decide_a_doubtful_block():
     assert "bade fi go hu" in between and extract_page(f"<div>{doubtful}</div>") == ""
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a </div> <li> <!-- > < = \" ' &#x &#1; x <script>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_is_read(pieces):
     text = extract_page("".join(pieces))
     assert text == text.strip()

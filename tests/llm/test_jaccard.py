@@ -84,7 +84,8 @@ def test_the_join_loses_and_invents_no_link(spark, similarity, block_shingles):
     rows = tangled_corpus()
     docs = documents(spark, rows, "n_shingles", "block", "class_id")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert rows_of(jaccard_join(docs, similarity, block_shingles)) == plain_join(rows, similarity)
+        found = rows_of(jaccard_join(docs, similarity, block_shingles))
+    assert found == plain_join(rows, similarity)
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):

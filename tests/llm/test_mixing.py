@@ -57,7 +57,9 @@ def test_a_target_out_of_reach_gets_the_nearest_mix(spark):
 
 
 def test_tempering_pools_small_sources_with_the_null_one(memberships):
-    targets = tempered_targets(memberships, exponent=1, size=2, boosts={"c": 0}, min_source_share=0.4)
+    targets = tempered_targets(
+        memberships, exponent=1, size=2, boosts={"c": 0}, min_source_share=0.4
+    )
     assert list(targets.source_weights) == ["hot", None] and targets.domain_weights["c"] == 0
     assert 2 * sum(targets.source_weights.values()) == targets.n_tokens
 
@@ -66,7 +68,8 @@ def test_unlabelled_texts_are_classified_and_blends_belong_to_both(spark):
     names = [*TONGUES] * 60
     texts = [prose(seed, 40, TONGUES[name]) for seed, name in enumerate(names)]
     texts += [f"{texts[0]} {texts[1]}", *ODD_TEXTS, prose(1, 100_000)]
-    docs = documents(spark, enumerate(texts), "domain", "n_tokens").withColumn("source", F.lit(None))
+    docs = documents(spark, enumerate(texts), "domain", "n_tokens")
+    docs = docs.withColumn("source", F.lit(None))
     labels = frame_of(spark, [*enumerate(names[:60]), (61, None)], "doc_id long, domain string")
     classifier = fit_domain_classifier(docs, labels, max_examples=40)
 
@@ -78,8 +81,9 @@ def test_unlabelled_texts_are_classified_and_blends_belong_to_both(spark):
 
 
 def test_drawing_repeats_and_drops_whole_rows(spark):
-    docs = documents(spark, [(1, "a"), (2, None), (2, None), (3, "c"), (None, "d")], "n_copies", "row")
-    rates = frame_of(spark, [(1, 3), (2, 1), (2, 1), (3, 0), (None, 2)], "doc_id long, n_copies int")
+    ids = [1, 2, 2, 3, None]
+    docs = documents(spark, zip(ids, ["a", None, None, "c", "d"]), "n_copies", "row")
+    rates = frame_of(spark, zip(ids, [3, 1, 1, 0, 2]), "doc_id long, n_copies int")
     drawn = draw_mix(docs, rates)
     assert drawn.columns == docs.columns
     assert Counter(row[:2] for row in rows_of(drawn)) == {(1, "a"): 3, (2, None): 2, (None, "d"): 2}

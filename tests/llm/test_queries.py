@@ -42,7 +42,7 @@ def test_each_stage_takes_effect_on_an_untidy_corpus(spark, corpus):
     sample = FolderStore(spark, corpus)["documents"]
     long = prose(1, 30_000)
     planted = {-1: "you w0rthl3ss 1d10t, s c u m and tr@sh", -2: f"{long} more", -3: long, -4: long}
-    rows = [*planted.items(), *enumerate(ODD_TEXTS, -100), (-5, "twice"), (-5, "twice"), (None, "x")]
+    rows = [*planted.items(), *enumerate(ODD_TEXTS, -100), *[(-5, "twice")] * 2, (None, "x")]
     added = frame_of(spark, rows, "doc_id long, text string")
     docs = sample.unionByName(added, allowMissingColumns=True)
     docs = with_clashes(docs, "score", "component_id", "n_copies", "domain", "length")

@@ -104,8 +104,8 @@ def test_odd_records(spark):
     empty = response("empty", b"", "Content-Type: text/html")
     rows = [(None, None), ("WARC-Type: request\r\n", b"GET /"), ("warc-type: Response", None)]
     records = with_clashes(frame_of(spark, [*rows, empty, empty], RECORD), "file")
-    found = derive_records(records).select(field("header", "warc-type"), field("header", "X"), "header")
-    counts = Counter(rows_of(found))
+    fields = field("header", "warc-type"), field("header", "Absent")
+    counts = Counter(rows_of(derive_records(records).select(*fields, "header")))
     assert sorted((*row[:2], n) for row, n in counts.items()) == [
         ("conversion", None, 2),
         ("metadata", None, 1),
