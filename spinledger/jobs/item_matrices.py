@@ -64,7 +64,7 @@ def _numbered_items(store: Store) -> DataFrame:
 
 
 def _held_positions(store: Store, columns: DataFrame) -> DataFrame:
-    """Both matrices from one shuffle. However many lines it has, a row is no longer than its ids."""
+    """Both matrices from one shuffle. Repeated items go before it, in each task."""
     catalogue = album_tracks(store)
     for level in _NAME_COLUMNS:
         own = columns.where(F.col("item_level") == level).select("item_id", "position")

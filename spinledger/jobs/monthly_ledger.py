@@ -23,9 +23,10 @@ def monthly_sales_upsert(spark: SparkSession, source: Source, output: Location =
     """Merge newly booked invoices into the stored monthly sales per country, and return those.
 
     Invoices form one batch per year of ``posted_date``, merged oldest first, so one booked late
-    updates a month that an earlier batch stored. Each stored row remembers in ``by_year`` what every
-    batch gave it. A new run therefore merges just the years that have gained invoices, however old,
-    and counts none twice. It fails if a year has lost some, but a whole year may be archived.
+    updates a month that an earlier batch stored. Each stored row remembers in ``by_year`` what
+    every batch gave it. A new run therefore merges just the years that have gained invoices,
+    however old, and counts none twice. It fails if a year has lost some, but a whole year may be
+    archived.
     """
     store, folder = start_job(spark, source, output, ["invoice"])
     invoices = store["invoice"].withColumn("year", F.year("posted_date"))

@@ -19,9 +19,9 @@ _READS = ("invoice", "invoice_line", "track", "album", "artist", "genre")
 def sales_fact_table(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
     """Write one row per invoice and track sold, with its names and its part of the invoice's total.
 
-    ``billed`` splits the total in proportion to revenue, or evenly if the invoice's revenue is 0, so
-    it can be summed by any column without counting an invoice twice. Lines whose invoice or track
-    does not exist go to ``unmatched_lines`` with the reason. Returns the stored sales.
+    ``billed`` splits the total in proportion to revenue, or evenly if the invoice's revenue is 0,
+    so it can be summed by any column without counting an invoice twice. Lines whose invoice or
+    track does not exist go to ``unmatched_lines`` with the reason. Returns the stored sales.
     """
     store, folder = start_job(spark, source, output, _READS)
     tables = {"sales": _sales, "unmatched_lines": _unmatched_lines}

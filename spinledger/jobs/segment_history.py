@@ -19,9 +19,9 @@ def customer_segment_history(
 
     Every quarter with invoices is closed on all invoices up to its end. A row holds from the day
     after the quarter in which the buyer's ``quadrant`` changed, or in which they stopped or resumed
-    buying (``active``), until ``valid_to``. A late invoice moves the means and so can change anyone's
-    past. Each run therefore derives all closings from quarterly totals, and in one atomic batch
-    replaces the rows of just the buyers whose history differs from the stored one.
+    buying (``active``), until ``valid_to``. A late invoice moves the means and so can change
+    anyone's past. Each run therefore derives all closings from quarterly totals, and in one atomic
+    batch replaces the rows of just the buyers whose history differs from the stored one.
     """
     store, folder = start_job(spark, source, output, ["invoice"])
     current = _runs(_closings(store["invoice"]))

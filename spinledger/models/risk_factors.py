@@ -24,7 +24,7 @@ _COLUMNS = (
     "significant boolean, rnk bigint"
 )
 _Z_95 = 1.96
-# Imagined buyers of ordinary risk in every category, which keep a small one near an odds ratio of 1.
+# Imagined buyers of ordinary risk in every category, which keep a small one near even odds.
 _DAMPING_BUYERS = 10
 
 # Each kind of category: its trait, its wording, and the columns that name one, narrowest first.
@@ -49,15 +49,15 @@ def churn_risk_factors(
 
     Buyers of the previous period are described as they were at its end and followed through the
     latest ``period_months``. The outcomes are ``lapsed`` (bought nothing) and, among the rest,
-    ``reduced`` (spent less). There is one row per outcome and factor: each measure of behaviour, and
-    every country, state, city and favourite genre, however small.
+    ``reduced`` (spent less). There is one row per outcome and factor: each measure of behaviour,
+    and every country, state, city and favourite genre, however small.
 
     ``n_customers`` have the factor: they are in the category, or above the measure's mean. Their
     plain rate is ``risk_high_pct`` and that of everyone else ``risk_low_pct``. ``odds_ratio``, with
     its 95% interval, compares the category with everyone else, or is the effect of one standard
     deviation more, with the measures of behaviour held equal. ``rnk`` orders the factors by the
-    strength of that evidence. These are associations, and among many places some are ``significant``
-    by chance. An outcome or factor that is the same for all buyers has no rows.
+    strength of that evidence. These are associations, and among many places some are
+    ``significant`` by chance. An outcome or factor that is the same for all buyers has no rows.
     """
     store = open_store(spark, source)
     period_start = (F.max("invoice_date") - months(period_months)).cast("date") + 1
@@ -134,7 +134,7 @@ def _measure_effect(trait: str, term: Term, outcome: Column) -> Column:
 
 
 def _category_effects(buyers: DataFrame, outcome: Column, expected: Column) -> DataFrame:
-    """How far each category's odds exceed what behaviour predicts, against how far the rest's do."""
+    """How far each category's odds exceed what behaviour predicts, against everyone else's."""
 
     def category(trait: str, wording: str, columns: list[str]) -> Column:
         name = F.concat(F.lit(f"{wording} "), F.concat_ws(", ", *columns))
@@ -186,4 +186,5 @@ def _ranked(effects: DataFrame) -> DataFrame:
             "doubt": -evidence,
         }
     )
-    return look_back(findings, ["outcome"], ["doubt", "factor"]).withColumnRenamed("position", "rnk")
+    numbered = look_back(findings, ["outcome"], ["doubt", "factor"])
+    return numbered.withColumnRenamed("position", "rnk")

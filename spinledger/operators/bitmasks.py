@@ -36,7 +36,7 @@ class MaskedBaskets:
         return counts.withColumn("n", F.col("n") + or_zero(self._count(*masks))).drop(*masks)
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame | None:
-        """The pairs, with ``n_a``, ``n_b`` and their ``mask``, that these baskets alone make frequent.
+        """The pairs that these baskets alone make frequent, with ``n_a, n_b, mask``.
 
         Two such items share one of the baskets that each has left without its ``min_baskets - 1``
         widest, so only there do they meet. They are tested on the spot, and only frequent pairs are

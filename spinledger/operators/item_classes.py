@@ -25,7 +25,8 @@ _CLASSES = ("class_a", "class_b")
 class ItemClasses:
     """Each item's class (``level, item, class``), and what two classes share.
 
-    ``overlaps`` (``level, class_a, class_b, shared``) has both directions, and each class with itself.
+    ``overlaps`` (``level, class_a, class_b, shared``) has both directions, and each class with
+    itself.
     """
 
     members: DataFrame

@@ -5,8 +5,9 @@ A basket of w items holds about w^2 / 2 pairs and w^3 / 6 triples, so its width
 * A narrow basket lists its combinations in place, a bounded number per item.
 * A wide basket is cut into ``tiles`` that are spread over the cluster.
 * For frequent sets, the widest are never expanded but turned into ``bitmasks``. For each item's
-  best companions, all wide ones are reduced to ``item_classes``. Either completes the count of every
-  set that another basket proposes, and proposes only the sets that could qualify without any other.
+  best companions, all wide ones are reduced to ``item_classes``. Either completes the count of
+  every set that another basket proposes, and proposes only the sets that could qualify without any
+  other.
 
 Frequent sets are pruned before they are listed: rare items go, equal baskets are listed once with a
 weight, and triples are built only from frequent pairs.
@@ -127,11 +128,11 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
 
 
 def strong_companions(baskets: Baskets, one_in: int) -> DataFrame:
-    """``level, n, item_a, item_b, n_a`` where ``item_b`` is one in ``one_in`` of the company or more.
+    """``level, n, item_a, item_b, n_a`` where b is at least one in ``one_in`` of a's company.
 
     Each of the ``n_a`` baskets of ``item_a`` shares ``BASKET_UNITS`` evenly among its other items,
-    and ``n`` is what ``item_b`` gets. So an item has at most ``one_in`` such companions. A basket of
-    more others than that adds to a pair, but cannot make it qualify alone and is not expanded.
+    and ``n`` is what ``item_b`` gets. So an item has at most ``one_in`` such companions. A basket
+    of more others than that adds to a pair, but cannot make it qualify alone and is not expanded.
     """
 
     def share(width: Column) -> Column:

@@ -10,7 +10,7 @@ MAX_RANGES = 32
 
 
 def near_values_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """A filter on an integer ``column`` that keeps every value within ``margin`` of one in ``rows``.
+    """A filter that keeps each value of an integer ``column`` within ``margin`` of ``rows``.
 
     Unlike a join, its few ranges reach the scan, which skips the files, row groups and pages that
     lie outside them. It may keep other values too, and is only as selective as the table is sorted.

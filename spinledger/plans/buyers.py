@@ -85,7 +85,7 @@ def period_spend(store: Store, period_months: int) -> DataFrame:
 
 
 def quadrant_totals() -> Column:
-    """Aggregate over buyers with ``tenure_months`` and ``billed``: what ``quadrant`` compares with."""
+    """Aggregate over buyers' ``tenure_months`` and ``billed``: what ``quadrant`` compares with."""
     return F.struct(F.count("*").alias("n"), *summed("tenure_months", "billed"))
 
 

@@ -121,6 +121,7 @@ def quadrant_lapse_rate(
     is_earlier = F.col("invoice_date") <= months_before_latest(store, inactive_months)
     returned = active_buyers(store, inactive_months).withColumn("returned", F.lit(True))
     has_lapsed = F.isnull("returned")
+    lost = F.when(has_lapsed, F.col("billed"))
     return (
         with_quadrant(buyer_history(store["invoice"].where(is_earlier)))
         .join(returned, "customer_id", "left")
@@ -130,7 +131,7 @@ def quadrant_lapse_rate(
             F.count_if(has_lapsed).alias("n_lapsed"),
             percent(F.count_if(has_lapsed), F.count("*")).alias("lapse_pct"),
             F.sum("billed").cast("double").alias("billed"),
-            or_zero(F.sum(F.when(has_lapsed, F.col("billed")))).cast("double").alias("lapsed_billed"),
+            or_zero(F.sum(lost)).cast("double").alias("lapsed_billed"),
         )
     )
 

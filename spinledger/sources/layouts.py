@@ -1,4 +1,4 @@
-"""Finding the files of a table that differ in their columns, from their footers or headers alone."""
+"""Finding the files of a table that differ in their columns, from footers or headers alone."""
 
 from collections.abc import Iterable, Iterator, Sequence
 

@@ -77,8 +77,8 @@ def _chain(spark: SparkSession, table: str) -> list[_Batch]:
 class UpsertTable:
     """One row per value of ``keys``. At most ``max_folders`` folders make up the current rows.
 
-    If the first key is an integer, rows are stored in its order, so that a filter on it, and a merge
-    of a few rows, read only a part of the table.
+    If the first key is an integer, rows are stored in its order, so that a filter on it, and a
+    merge of a few rows, read only a part of the table.
     """
 
     def __init__(

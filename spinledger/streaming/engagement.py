@@ -20,6 +20,7 @@ from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
 _COUNTED = {"n_views": "view", "n_clicks": "click", "n_attends": "attend"}
 _DAILY = ("campaign_id", "event_day")
+_MATCH = ("event_id", "invoice_id")
 
 
 def stream_campaign_engagement(
@@ -74,8 +75,8 @@ def stream_click_purchases(
     )
     both = stack([clicks.drop("event_type"), invoices])
     both = both.withColumns({"slot": slot_of("ts", window_days), "batch": F.lit(0).cast("long")})
-    history = job.table("history", both, ["slot", "event_id", "invoice_id"])
-    result = job.table("result", _matches(history.read(), window_days, 0), ["event_id", "invoice_id"])
+    history = job.table("history", both, ["slot", *_MATCH])
+    result = job.table("result", _matches(history.read(), window_days, 0), _MATCH)
 
     def match_new_rows(batch: DataFrame, number: int) -> None:
         history.upsert(batch.withColumn("batch", F.lit(number)).distinct(), number)

@@ -202,9 +202,8 @@ def test_odd_spellings_of_names_are_listed_and_cross_no_border(spark, tmp_path):
         ("last_name", "Lee "),
         ("state", "ICA"),
     ]
-    assert [row.country for row in invoice_lists.cross_border_invoices(spark, folder).collect()] == [
-        "Chad"
-    ]
+    abroad = invoice_lists.cross_border_invoices(spark, folder)
+    assert [row.country for row in abroad.collect()] == ["Chad"]
 
 
 @pytest.fixture(scope="module")

@@ -117,9 +117,9 @@ class TestReleaseYears:
             release_years.add_column(spark, "albums_to_evolve", "ReleaseYear", "INT")
             assert [row[-1] for row in rows_of(spark.table("albums_to_evolve"))] == expected_before
             merge(store["album_release"], f"{tmp_path}/v{version}")
-        failing = store["album_release"].withColumn("year_text", F.raise_error("lost").cast("string"))
+        failure = F.raise_error("lost").cast("string")
         with pytest.raises(Exception, match="lost"):
-            merge(failing, f"{tmp_path}/v2")
+            merge(store["album_release"].withColumn("year_text", failure), f"{tmp_path}/v2")
         assert [row[-1] for row in rows_of(spark.table("albums_to_evolve"))] == [1994, None, None]
 
 

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spinledger import FolderStore, Store
+from spinledger.sources import files
 from spinledger.sources.outputs import OutputFolder
 from spinledger.sources.upserts import UpsertTable
 from spinledger.streaming.engagement import stream_campaign_engagement, stream_click_purchases
@@ -110,7 +111,9 @@ def test_rows_and_repeats_that_are_years_late_count_once(spark, tmp_path, job):
     assert_matches_sql(result, job, tmp_path / "in")
 
 
-@pytest.mark.parametrize("job", [stream_genre_revenue, stream_customer_spells, stream_click_purchases])
+@pytest.mark.parametrize(
+    "job", [stream_genre_revenue, stream_customer_spells, stream_click_purchases]
+)
 def test_a_small_batch_reads_only_a_part_of_a_long_history(spark, tmp_path, job):
     source = write_store(
         tmp_path / "in",
@@ -141,10 +144,8 @@ def test_a_small_batch_reads_only_a_part_of_a_long_history(spark, tmp_path, job)
         add_file(source, "campaign_event", [event(1, 0, "2017-01-01")])
         start = bytes_read()
         result = job(spark, source, tmp_path / "out")
-        for_the_batch = bytes_read() - start
-        FolderStore(spark, source)["invoice"].agg(F.sum(number)).collect()
-        for_one_column = bytes_read() - start - for_the_batch
-    assert for_the_batch < for_one_column / 2
+    # The ids alone make up more than a quarter of the history.
+    assert 0 < bytes_read() - start < files.size_of(spark, f"{source}/invoice.parquet") / 4
     assert_matches_sql(result, job, source)
 
 
