@@ -11,6 +11,8 @@ PRIOR_WEIGHTS = {
     "constant": -4.5,
     "in_main_region": 6.0,
     "in_aside": -14.0,
+    "in_trailing_list": -8.0,
+    "precedes_headline": -5.0,
     "is_headline": 6.0,
     "link_share": -5.0,
     "log_words": 0.5,
@@ -32,12 +34,21 @@ def block_features(page: Page, use_markup: bool = True) -> list[tuple[float, ...
     """One row per block. Without ``use_markup``, what tags and class names claim is ignored."""
     asides = aside_elements(page) if use_markup else set()
     headline = _headline(page, asides)
-    main = _within(page, {_main_region(page, asides, headline, use_markup)})
+    headline_at = next((at for at, block in enumerate(page.blocks) if block is headline), 0)
+    main, trailing = _regions(page, asides, headline, use_markup)
+    # A heading that follows much of the text is no headline of what comes before it.
+    before, whole = (
+        sum(_prose(block) for block in blocks if block.element in main)
+        for blocks in (page.blocks[:headline_at], page.blocks)
+    )
+    n_leading = headline_at if 4 * before < whole else 0
     return [
         (
             1.0,
             block.element in main,
             block.element in asides and block is not headline,
+            block.element in trailing,
+            number < n_leading,
             block is headline,
             block.link_share**2,
             math.log(min(block.text.count(" ") + 1, 100)),
@@ -46,7 +57,7 @@ def block_features(page: Page, use_markup: bool = True) -> list[tuple[float, ...
             block.text[-1] in ".!?。",
             len(block.text) <= _MAX_NOTICE_CHARS and _LEGAL.search(block.text) is not None,
         )
-        for block in page.blocks
+        for number, block in enumerate(page.blocks)
     ]
 
 
@@ -63,7 +74,7 @@ def marked_labels(page: Page) -> list[bool] | None:
 def aside_elements(page: Page) -> set[Element]:
     """The elements in or under one that is marked as no part of the article.
 
-    A mark is void on a wrapper, such as a form around the whole page or a "with-sidebar" layout:
+    A mark is void on a wrapper, such as a form around the whole page or a "sidebar-left" layout:
     an element that holds the ``<main>``, or the first top heading and most of the prose.
     """
     prose: Counter[Element] = Counter()
@@ -118,42 +129,59 @@ def _headline(page: Page, asides: set[Element]) -> Block | None:
     return next(iter(in_title or [b for b in headings if b.element.tag == "h1"]), None)
 
 
-def _main_region(
+def _regions(
     page: Page, asides: set[Element], headline: Block | None, use_markup: bool
-) -> Element:
-    """The element that holds the most prose as its own paragraphs, widened to the whole article."""
-    n_children = Counter(element.parent for element in page.elements)
-    holders = {}
-    for element in page.elements:
-        is_paragraph = not n_children[element] and not (use_markup and element.says_article)
-        is_part = element.parent is not None and (element.tag in _TEXT_TAGS or is_paragraph)
-        holders[element] = holders[element.parent] if is_part else element
+) -> tuple[set[Element], set[Element]]:
+    """The elements of the main region, and those of lists of like boxes that follow its text.
 
-    scores: Counter[Element] = Counter({page.elements[0]: 0})
-    leading, is_after_headline = set(), False
-    for block in page.blocks:
-        if block.element not in asides:
-            scores[holders[block.element]] += _prose(block)
-            if is_after_headline or block is headline:
-                leading.add(holders[block.element])
-            is_after_headline = False
-        is_after_headline |= block is headline
+    The main region is around the element that holds the most prose as its own paragraphs. Such
+    lists are how comments and teasers look when nothing names them.
+    """
+    holders = _holders(page, use_markup)
+    blocks = [block for block in page.blocks if block.element not in asides or block is headline]
+    held_by = [holders[block.element] for block in blocks]
+    prose: Counter[Element] = Counter({page.elements[0]: 0})
+    for block, holder in zip(blocks, held_by):
+        prose[holder] += _prose(block)
+    leading = held_by[blocks.index(headline) :][:2] if headline else []
     claiming = {e for e in page.elements if e.says_article or e.tag == "main"}
     marked = _within(page, claiming) if use_markup else set()
 
     def weighted(element: Element) -> float:
         odds = _MARKED_ODDS ** (element in marked) * _HEADLINE_ODDS ** (element in leading)
-        return odds * scores[element]
-
-    best = max(scores, key=weighted)
-    article = next((element for element in lineage(best) if element.tag == "article"), None)
-    if use_markup and article is not None:
-        return article
-    return best.parent if _is_one_of_several(best, scores) else best
+        return odds * prose[element]
+
+    best = max(prose, key=weighted)
+    n_alike = Counter(map(_build_of, prose))
+    last = max((at for at, e in enumerate(held_by) if _build_of(e) == _build_of(best)), default=0)
+    boxes = {
+        holder
+        for holder in held_by[last + 1 :]
+        if holder.tag in ("article", "div") and n_alike[_build_of(holder)] > 1
+    }
+
+    region = best
+    if n_alike[_build_of(best)] > (1 if best.classes or best.tag == "section" else 2):
+        # The text goes on in like sections, unless they are a layout's nameless columns.
+        is_sectioned = best.classes or best.tag == "section" or best.parent in leading
+        region = best.parent if is_sectioned else best
+    if use_markup:
+        region = next((element for element in lineage(best) if element.tag == "article"), region)
+    return _within(page, {region}), _within(page, boxes - set(lineage(best)))
+
+
+def _holders(page: Page, use_markup: bool) -> dict[Element, Element]:
+    """For each element, the nearest one at or above it that is more than a part of a text."""
+    n_blocks = Counter(block.element for block in page.blocks)
+    parents = {element.parent for element in page.elements}
+    parents.update(element for element, n in n_blocks.items() if n > 1)
+    holders = {}
+    for element in page.elements:
+        is_paragraph = element not in parents and not (use_markup and element.says_article)
+        is_part = element.parent is not None and (element.tag in _TEXT_TAGS or is_paragraph)
+        holders[element] = holders[element.parent] if is_part else element
+    return holders
 
 
-def _is_one_of_several(region: Element, scores: Counter[Element]) -> bool:
-    """Whether the article goes on in sibling sections that are built like ``region``."""
-    kind = (region.parent, region.tag, region.classes)
-    alike = [e for e, score in scores.items() if score and (e.parent, e.tag, e.classes) == kind]
-    return len(alike) > 1 and (region.tag == "section" or bool(region.classes))
+def _build_of(element: Element) -> tuple:
+    return element.parent, element.tag, element.classes

@@ -26,14 +26,17 @@ _ASIDE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _ASIDE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs byline
-    comment commentlist comments consent cookie cookies copyright crumbs disclaimer discussion foot
-    footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert announcement aside banner bio
+    breadcrumb breadcrumbs byline comment commentlist comments consent cookie cookies copyright
+    crumbs disclaimer discussion feedback foot footer gdpr header legal login masthead menu meta
+    modal nav navbar navigation newsletter notice pager pagination popular popup promo rail
+    reactions recommended related replies reply respond responses share sharing side sidebar signup
+    social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]++(?!\d+[A-Za-z])|[A-Z]+(?![a-z])|[A-Za-z0-9]+")
+# Class names such as "has-sidebar" and "tag-social" describe an element without saying what it is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -90,6 +93,7 @@ class _PageBuilder:
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._n_linked = 0
+        self._is_line_empty = False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
@@ -97,7 +101,7 @@ class _PageBuilder:
             while self._open_blocks[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self.end(self._open_blocks[-1].tag)
         elif tag == "br":
-            self.add(" ")
+            self._break_line()
         elif tag == "a":
             self.end("a")
         if tag in _VOID_TAGS or tag == "head" or attributes.endswith((" /", '"/', "'/")):
@@ -131,6 +135,7 @@ class _PageBuilder:
     def add(self, text: str) -> None:
         if not self._open[-1].is_hidden:
             self._texts.append(text)
+            self._is_line_empty &= text.isspace()
             self._n_linked += len(plain(text)) if self._open[-1].is_link else 0
 
     def end_block(self) -> None:
@@ -140,6 +145,13 @@ class _PageBuilder:
                 self.blocks.append(Block(text, link_share, self._open_blocks[-1]))
             self._texts, self._n_linked = [], 0
 
+    def _break_line(self) -> None:
+        """One line break is white space; an empty line separates paragraphs."""
+        if self._is_line_empty:
+            self.end_block()
+        self.add(" ")
+        self._is_line_empty = True
+
 
 def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
     element.is_link |= element.tag == "a" and "href" in attributes
@@ -147,7 +159,7 @@ def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
         return
     element.classes = attributes.get("class", "")
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop"))
-    words = {word.lower() for word in _WORD.findall(names)}
+    words = {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
     role = attributes.get("role", "").lower()
     element.says_aside |= role in _ASIDE_ROLES or not words.isdisjoint(_ASIDE_WORDS)
     element.says_article |= role in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS)

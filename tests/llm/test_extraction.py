@@ -34,6 +34,9 @@ PARTS = {
     "menu": wrapped("li", [f'<a href="/{n}" title="a > b">{prose(n, 2)}</a>' for n in range(6)]),
     "blurb": f"{prose(4, 25)}.",
     "comments": wrapped("p", [f"{prose(seed, 90)}." for seed in range(5, 11)]),
+    "cards": wrapped("div", [f"<h4>Ann</h4><p>{prose(seed, 50)}.</p>" for seed in range(5, 8)]),
+    "boxed": wrapped("div", [f"<p>{text}</p>" for text in PARAGRAPHS]),
+    "broken": "<br>\n<br />".join(text.replace(" ", "<br>", 1) for text in PARAGRAPHS),
     "legal": "&copy; 2020 Example. All rights reserved.",
 }
 LAYOUTS = {
@@ -53,6 +56,9 @@ LAYOUTS = {
         <tr><td>{legal}</table></form>""",
     "sections": """<ul>{menu}</ul><div>{h1}<section>{first}</section><section>{rest}</section></div>
         <div>{legal}</div>""",
+    "nameless comments inside": "<div><p>Back home</p>{h1}{body}<div>{cards}</div></div>",
+    "wrapped paragraphs": "<div><p>{blurb}</p></div><div>{h1}{boxed}</div><div>{legal}</div>",
+    "blank lines": "<div>{blurb}</div>{h1}<div>{broken}</div><div>{legal}</div>",
     "flat": "<ul>{menu}</ul>{h1}{body}<ul>{menu}</ul><footer>{legal}",
 }
 SCRAPS = "<p> </p> <a </div> <li> <!-- > < = \" ' &#x &#1; x <script>".split()
