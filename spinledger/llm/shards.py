@@ -5,6 +5,7 @@ rows of one attempt per task to the folder's manifest, and readers open only wha
 retried and speculative tasks neither clash nor count twice, and nothing is renamed or removed.
 """
 
+import re
 import uuid
 from urllib.parse import quote
 
@@ -74,4 +75,5 @@ def deal_out(listing: DataFrame) -> DataFrame:
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("/"):
         return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    # Hadoop and pyarrow name the same object store differently.
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
