@@ -5,11 +5,14 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stag
 columns of ``docs`` unchanged, whatever they are, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger import build_session
 from spinledger.llm.jaccard import Similarity, drop_near_duplicates
 from spinledger.llm.mixing import draw_mix
-from spinledger.llm.packing import cut_pieces, pack_pieces
+from spinledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from spinledger.llm.queries import PACKING_END_ID, balanced_rates, training_labels
 from spinledger.llm.toxicity import drop_toxic, fit_toxicity
 from spinledger.sources.scratch import materialise
@@ -55,3 +58,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--master", help='such as "local[*]"; omit under spark-submit')
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline", options.master)
+    assemble_sequences(run(spark, options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
