@@ -76,12 +76,16 @@ def gather_baskets(
     return Baskets(narrow, None if wide.isEmpty() else wide, tile_items)
 
 
-def basket_members(rows: DataFrame, basket: str, look_up: LookUp) -> DataFrame:
+def basket_members(
+    rows: DataFrame, basket: str, look_up: LookUp, heavy_baskets: DataFrame | None = None
+) -> DataFrame:
     """One row per basket and distinct ``item``, with the basket's ``width``.
 
     ``look_up`` adds the item. A null item is listed, but does not add to the width.
     """
-    light, heavy = _split(rows, basket, lambda rows: look_up(rows).select(basket, "item"))
+    light, heavy = _split(
+        rows, basket, lambda rows: look_up(rows).select(basket, "item"), heavy_baskets
+    )
     members = light.distinct().withColumn("width", F.count("item").over(Window.partitionBy(basket)))
     if heavy is None:
         return members
@@ -94,11 +98,13 @@ def with_width(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(members, members.groupBy(*keys).agg(F.count("item").alias("width")), keys)
 
 
-def _split(rows: DataFrame, basket: str, look_up: LookUp) -> tuple[DataFrame, DataFrame | None]:
+def _split(
+    rows: DataFrame, basket: str, look_up: LookUp, heavy_baskets: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary baskets, each basket in one partition, and those of heavy baskets.
 
     Most rows of an ordinary basket are different items, so combining them before the shuffle would
     cost more than it saves. Heavy baskets are mostly repeats, which go before anything else.
     """
-    light, heavy = split_heavy(rows, [basket])
+    light, heavy = split_heavy(rows, [basket], heavy_baskets)
     return look_up(light).repartition(basket), None if heavy is None else look_up(heavy.distinct())

@@ -21,15 +21,24 @@ MAX_BROADCAST_KEYS = 1_000_000
 _log = logging.getLogger(__name__)
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of heavy groups or None. This counts the groups."""
+def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of the groups that are too large for one task."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*keys).count()
-    heavy_keys = materialise(sizes.where(F.col("count") > limit).select(*keys))
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+
+
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of heavy groups or None.
+
+    This counts the groups, unless the ``heavy_groups`` are ``known`` already.
+    """
+    heavy_keys = materialise(heavy_groups(rows, keys) if known is None else known)
     n_heavy = heavy_keys.count()
     if n_heavy == 0:
         return rows, None
-    _log.info("splitting off %d groups of over %d rows by %s", n_heavy, limit, ", ".join(keys))
+    _log.info("splitting off %d heavy groups by %s", n_heavy, ", ".join(keys))
     heavy_keys = broadcast_if_few(heavy_keys, n_heavy)
     return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
 

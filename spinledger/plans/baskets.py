@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.baskets import Baskets, gather_baskets
+from spinledger.operators.skew import heavy_groups
 from spinledger.plans.catalogue import albums, tracks
+from spinledger.plans.sharing import shareable
 from spinledger.sources.store import Store
 
 LEVELS = ("genre", "album", "artist")
@@ -22,3 +25,9 @@ def invoice_baskets(store: Store, levels: Sequence[str] = LEVELS) -> Baskets:
     ids = catalogue.select("track_id", *[F.col(f"{level}_id").alias(level) for level in levels])
     lines = store["invoice_line"].select("invoice_id", "track_id")
     return gather_baskets(lines, "invoice_id", levels, lambda rows: rows.join(ids, "track_id"))
+
+
+@shareable
+def heavy_invoices(store: Store) -> DataFrame:
+    """The ``invoice_id`` of each order with too many lines for one task."""
+    return heavy_groups(store["invoice_line"], ["invoice_id"])

@@ -21,7 +21,7 @@ from spinledger.operators.itemsets import (
     top_companions,
 )
 from spinledger.operators.tiles import PAIR, TRIPLE
-from spinledger.plans.baskets import LEVELS, invoice_baskets
+from spinledger.plans.baskets import LEVELS, heavy_invoices, invoice_baskets
 from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
 from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, Store, open_store
@@ -49,7 +49,11 @@ def _mixed_baskets(store: Store, named_tracks: DataFrame, name: str) -> DataFram
     """Lines that lead to no name show as one null item, which ``n_items`` does not count."""
     lines = store["invoice_line"].select("invoice_id", "track_id")
     items = named_tracks.select("track_id", F.col(name).alias("item"))
-    members = basket_members(lines, "invoice_id", lambda rows: rows.join(items, "track_id", "left"))
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        return rows.join(items, "track_id", "left")
+
+    members = basket_members(lines, "invoice_id", look_up, heavy_invoices(store))
     mixed = members.where(F.col("width") > 1)
     return mixed.select("invoice_id", F.col("width").alias("n_items"), "item")
 

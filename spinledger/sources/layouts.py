@@ -19,7 +19,7 @@ def one_file_per_layout(spark: SparkSession, paths: Sequence[str], file_format:
 
     def layout_of(uri: str) -> str:
         try:
-            system, path = fs.FileSystem.from_uri(uri)
+            system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             if file_format == "csv":
                 with system.open_input_stream(path) as stream:
                     return stream.read(_HEADER_BYTES).partition(b"\n")[0].hex()
@@ -39,5 +39,6 @@ def one_file_per_layout(spark: SparkSession, paths: Sequence[str], file_format:
     described = listed.repartition(len(paths) // _FILES_PER_TASK + 1).mapInArrow(
         describe, "path string, layout string"
     )
+    # An empty CSV file has no header and no rows.
     firsts = described.where(F.col("layout") != "").groupBy("layout").agg(F.min("path"))
     return sorted(path for _, path in firsts.collect())
