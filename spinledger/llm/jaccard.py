@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, as a T-occurrence search.
 
-A set of ``n`` shingles can link only to sets that hold at least ``T = ceil(threshold * n)`` of them.
-No step below can lose a link.
+A set of ``n`` shingles can link only to sets that hold at least ``T = ceil(threshold * n)`` of
+them. No step below can lose a link.
 
 1. A document with more than ``n - T`` shingles that nobody else has links to nothing. Most are
    settled this way, by one aggregation.
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from spinledger.functions.numbers import or_zero
 from spinledger.llm.batches import lists_of, offsets_of, row_chunks
 from spinledger.llm.divide_skip import InvertedIndex
 from spinledger.llm.shingles import shingle_sets
@@ -33,7 +34,10 @@ from spinledger.llm.workers import ship_package
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.skew import attach, broadcast_if_few
 from spinledger.session import shuffle_partitions
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import cleans_up, materialise
+
+
+_MIN_BLOCK_SHINGLES, _MAX_BLOCK_SHINGLES = 1 << 16, 1 << 21
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,9 @@ class Similarity:
         return scaled // share.denominator
 
 
+@cleans_up
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1 << 16
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int | None = None
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every document of ``doc_id, text``.
 
@@ -78,7 +83,14 @@ def jaccard_join(
     sets = materialise(_sets(open_docs, similarity.width))
 
     members = materialise(_classes(sets))
-    found = materialise(_search(_class_sets(sets, members), similarity, block_shingles))
+    firsts = members.where("doc_id = class_id AND n_shingles > 0")
+    families = firsts.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
+    total, heaviest = families.agg(or_zero(F.sum("weight")), or_zero(F.max("weight"))).first()
+    block_shingles = block_shingles or _block_size(heaviest, shuffle_partitions(docs.sparkSession))
+    placed = _with_block(attach(firsts, families, ["family"]), total, block_shingles)
+    classes = materialise(_with_shingles(placed, sets))
+
+    found = materialise(_search(classes, similarity, block_shingles))
     components = connected_components(found.where("class_id != root"), "class_id", "root")
     links = found.groupBy("class_id").agg(F.sum("n_linked").alias("n_linked"))
     outcomes = links.join(components.withColumnRenamed("node", "class_id"), "class_id")
@@ -87,7 +99,7 @@ def jaccard_join(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "class_id").alias("component_id"),
-        (F.col("n_copies") - 1 + F.zeroifnull("n_linked")).alias("n_links"),
+        (F.col("n_copies") - 1 + or_zero("n_linked")).alias("n_links"),
     )
     return linked.union(screened.where(is_settled).select("*", "doc_id", F.lit(0)))
 
@@ -99,7 +111,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     that share an id stay or go together.
     """
     joined = jaccard_join(docs, similarity)
-    copies = materialise(joined.where("doc_id != component_id").select("doc_id"))
+    copies = joined.where("doc_id != component_id").select("doc_id")
     kept = docs.join(broadcast_if_few(copies, copies.count()), "doc_id", "left_anti")
     return kept.select(docs["*"])
 
@@ -158,12 +170,12 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-    return docs.mapInArrow(shingle, schema)
+    return docs.mapInArrow(shingle, schema).withColumn("family", F.get("shingles", 0))
 
 
 def _classes(sets: DataFrame) -> DataFrame:
-    """Each document with its class of equal sets: the class's lowest id and its number of copies."""
-    largest = F.max(F.struct("n_shingles", "digest")).alias("set")
+    """Each document with its class of equal sets: their lowest id and their number."""
+    largest = F.max(F.struct("n_shingles", "digest", "family")).alias("set")
     members = sets.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
     classes = members.groupBy("digest").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("n_copies")
@@ -171,56 +183,56 @@ def _classes(sets: DataFrame) -> DataFrame:
     return attach(members, classes, ["digest"])
 
 
-def _class_sets(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """``class_id, n_copies, n_shingles, shingles`` once for each class that has shingles."""
-    firsts = members.where("doc_id = class_id AND n_shingles > 0").drop("n_shingles")
-    own = sets.join(firsts, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    return own.select("class_id", "n_copies", "n_shingles", "shingles")
+def _block_size(heaviest_family: int, n_tasks: int) -> int:
+    """Large enough that the heaviest family makes about one tile per task, as far as memory allows.
+
+    Its sets travel to each of its blocks, so more blocks than that would only add to the shuffle.
+    """
+    return min(max(int(heaviest_family / n_tasks**0.5), _MIN_BLOCK_SHINGLES), _MAX_BLOCK_SHINGLES)
+
+
+def _with_block(classes: DataFrame, total_shingles: int, block_shingles: int) -> DataFrame:
+    """Sets with the same lowest hash, which similar ones tend to have, are a family.
+
+    A family shares a ``block``, or several if its ``weight`` in shingles is more than one holds.
+    """
+    part = F.pmod(F.hash("class_id"), F.ceil(F.col("weight") / block_shingles))
+    n_blocks = total_shingles // block_shingles + 1
+    return classes.withColumn("block", F.pmod(F.xxhash64("family", part), F.lit(n_blocks)))
+
+
+def _with_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    own = ["doc_id", "digest"]
+    joined = classes.join(sets.select(*own, "shingles"), own).dropDuplicates(own)
+    return joined.select("class_id", "n_copies", "n_shingles", "block", "shingles")
 
 
 def _search(classes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """``class_id, root, n_linked`` for each linked class of each tile."""
-    classes = materialise(_with_block(classes, block_shingles))
     routes = materialise(_routes(classes, similarity))
     # Most blocks are searched by about their own classes. Those of a hot group get more lanes.
     lanes = routes.groupBy("block").agg(
         F.ceil(F.sum("n_shingles") / (2 * block_shingles)).alias("n_lanes")
     )
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
-    indexed = attach(classes, lanes, ["block"], "inner").withColumn("lane", every_lane)
-    queries = (
-        attach(routes.drop("n_shingles"), lanes, ["block"], "inner")
-        .withColumn("lane", F.pmod(F.xxhash64("class_id"), "n_lanes"))
-        .join(classes.drop("block"), "class_id")
+    visits = classes.select("class_id", "block", F.lit(False).alias("is_query")).union(
+        routes.select("class_id", "block", F.lit(True))
     )
+    own_lane = F.array(F.pmod(F.xxhash64("class_id"), "n_lanes"))
+    every_lane = F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1)
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, similarity)
 
     return (
-        indexed.withColumn("is_query", F.lit(False))
-        .unionByName(queries.withColumn("is_query", F.lit(True)))
+        attach(visits, lanes, ["block"], "inner")
+        .withColumn("lane", F.explode(F.when(F.col("is_query"), own_lane).otherwise(every_lane)))
+        .join(classes.drop("block"), "class_id")
         .repartition(shuffle_partitions(classes.sparkSession), "block", "lane")
         .groupBy("block", "lane")
         .applyInArrow(search_tile, "class_id long, root long, n_linked long")
     )
 
 
-def _with_block(classes: DataFrame, block_shingles: int) -> DataFrame:
-    """Add ``block``. Sets with the same lowest hash, which similar ones tend to have, share one.
-
-    Such a family is spread over further blocks if it outweighs one.
-    """
-    classes = materialise(classes.withColumn("family", F.col("shingles")[0]))
-    n_blocks = (classes.agg(F.sum("n_shingles")).first()[0] or 0) // block_shingles + 1
-    families = classes.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / block_shingles).alias("n_parts")
-    )
-    part = F.pmod(F.hash("class_id"), "n_parts")
-    block = F.pmod(F.xxhash64("family", part), F.lit(n_blocks))
-    return attach(classes, families, ["family"]).withColumn("block", block).drop("family", "n_parts")
-
-
 def _routes(classes: DataFrame, similarity: Similarity) -> DataFrame:
     """``class_id, n_shingles, block`` for the blocks that may hold a partner before the class.
 
