@@ -5,7 +5,8 @@ Its buyers, with tenure in months, invoices and spend: 1 (46, 3, 6.00), 2 (0, 1,
 """
 
 import math
-from datetime import date
+from datetime import date, datetime
+from statistics import correlation
 
 import pytest
 
@@ -135,6 +136,47 @@ CORNER_SHOP = {
         (6, 102, "Three", 3),
     ],
     "invoice_reconciliation": [(7, 4.0, 0.0, 4.0, "no_lines")],
+    "country_growth": [
+        ("France", 2017, 1, 1.0, None, None),
+        ("France", 2020, 1, 2.0, None, None),
+        ("Peru", 2020, 1, 3.0, None, None),
+        ("USA", 2017, 4, 8.0, None, None),
+        ("USA", 2020, 2, 5.0, None, None),
+    ],
+    "frequency_value_correlation": [(5, correlation([3, 1, 2, 2, 1], [2, 2, 2.5, 1.5, 3]))],
+    "basket_albums": [(1, 2, "Dawn"), (1, 2, "Noon")],
+    "basket_artists": [(1, 2, "Alder"), (1, 2, "Birch")],
+    "basket_sizes": [(1, 6), (2, 1), (3, 1)],
+    "weekday_sales": [(2, 2, 6.0), (3, 4, 7.0), (5, 2, 4.0), (7, 1, 2.0)],
+    "best_months": [
+        (date(2017, 1, 1), 1, 3.0, 2),
+        (date(2017, 2, 1), 2, 3.0, 2),
+        (date(2017, 3, 1), 2, 3.0, 2),
+        (date(2020, 9, 1), 1, 4.0, 1),
+        (date(2020, 11, 1), 1, 2.0, 3),
+        (date(2020, 12, 1), 2, 4.0, 1),
+    ],
+    "billing_totals": [(9, 19.0, datetime(2017, 1, 31), datetime(2020, 12, 30))],
+    "billing_places": [
+        ("France", None, "Paris"),
+        ("Peru", None, "Lima"),
+        ("USA", "IL", "Chicago"),
+        ("USA", "TX", "Austin"),
+        ("USA", "TX", "Paris"),
+    ],
+    "market_lifespans": [
+        ("France", datetime(2017, 3, 1), datetime(2020, 11, 15)),
+        ("Peru", datetime(2020, 12, 1), datetime(2020, 12, 1)),
+        ("USA", datetime(2017, 1, 31), datetime(2020, 12, 30)),
+    ],
+    "genre_sell_through": [
+        (None, None, 1, 1, 100.0),
+        (1, "Rock", 3, 2, 200 / 3),
+        (2, "Jazz", 1, 1, 100.0),
+        (3, "Folk", 1, 1, 100.0),
+    ],
+    "genre_prices": [(None, 1.0, 1.0), (1, 4 / 3, 1.4), (2, 1.0, 1.0), (3, 1.0, 1.0)],
+    "duplicate_keys": [("Ada", "Lee", 1, 2)],
     "store_size": [(6, 9, 11, 6, 3, 3)],
     "artist_catalogues": [(1, 2, 1, 1), (2, 2, 1, 2), (3, 1, 1, 1)],
 }
@@ -152,6 +194,58 @@ CORNER_SHOP_LISTS = {
     "tracks_without_composer": range(100, 106),
 }
 
+ANY_GENRES = {"levels": ["genre"], "min_baskets": 1}
+
+# A report's options, a filter on its result, and the rows that are left.
+CORNER_SHOP_EXCERPTS = {
+    "copurchase_pairs": (
+        ANY_GENRES,
+        "item_b = 2",
+        [("genre", 1, 2, 1, 1 / 7, 1 / 5, 1 / 3, 7 / 15)],
+    ),
+    "copurchase_triples": (ANY_GENRES, "true", [("genre", 1, 2, 3, 1, 1 / 7)]),
+    "cross_sell": ({"levels": ["genre"], "n": 1}, "item_id = 2", [("genre", 2, 1, 1, 1 / 3, 1)]),
+    "artist_bundles": ({"min_baskets": 1, "one_in": 5}, "true", [(1, 1, 2), (2, 1, 2)]),
+    "frequent_genre_sets": ({"min_baskets": 1}, "set_size = 3", [("1,2,3", 3, 1, 1 / 7)]),
+    "price_list": ({}, "unit_price > 1", [(101, "Two", 2.0)]),
+    "track_listing": (
+        {},
+        "track_id > 103",
+        [(104, "Five", "Cedar", "Rock"), (105, "Six", None, None)],
+    ),
+    "track_units": ({}, "track_id IN (102, 104)", [(102, "Three", 5), (104, "Five", 0)]),
+    "customer_directory": ({}, "city = 'Oslo'", [("Norway", "Oslo", "Fox", "Di", 5)]),
+    "table_scan": ({}, "quantity > 1", [(8, 102, 3, None, None)]),
+    "genre_country_trend": (
+        {},
+        "sale_month = '2017-02-01'",
+        [("USA", None, None, date(2017, 2, 1), 1.0), ("USA", 1, "Rock", date(2017, 2, 1), 2.0)],
+    ),
+    "customer_spend_trend": (
+        {},
+        "customer_id = 3",
+        [(7, 3, datetime(2020, 9, 30), 4.0, 2, 3.0), (9, 3, datetime(2017, 2, 1), 1.0, 1, None)],
+    ),
+    "about_to_lapse": ({"inactive_months": 2}, "true", [(4, datetime(2020, 11, 15), 2, 3.0)]),
+    "win_back_list": (
+        {"min_invoices": 2},
+        "true",
+        [(3, "Bo Kim", "USA", datetime(2020, 9, 30), 5.0)],
+    ),
+    "bulk_orders": ({"min_lines": 3}, "true", [(1, 1, datetime(2017, 1, 31), "USA", 3.0, 3, 3)]),
+    "largest_invoices": ({"n": 2}, "rnk > 1", [(1, 1, datetime(2017, 1, 31), "USA", 3.0, 2)]),
+    "outsized_invoices": (
+        {"times": 1},
+        "customer_id = 3",
+        [(7, 3, datetime(2020, 9, 30), "USA", 4.0, 36 / 19)],
+    ),
+    "broken_reference_audit": (
+        {},
+        "table_name = 'track'",
+        [("track", "album_id", 6, 1, 0, 0), ("track", "genre_id", 6, 1, 0, 0)],
+    ),
+}
+
 
 @pytest.mark.parametrize("name", CORNER_SHOP)
 def test_corner_shop_report(spark, corner_shop, name):
@@ -164,6 +258,59 @@ def test_corner_shop_drill_down(spark, corner_shop, name):
     assert listed == list(CORNER_SHOP_LISTS[name])
 
 
+@pytest.mark.parametrize("name", CORNER_SHOP_EXCERPTS)
+def test_corner_shop_excerpt(spark, corner_shop, name):
+    options, condition, expected = CORNER_SHOP_EXCERPTS[name]
+    found = QUERIES[name](spark, corner_shop, **options).where(condition)
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.fixture(scope="module")
+def back_office(tmp_path_factory):
+    """Chad is billed 2.00, then 8.00 during a campaign; Peru 3.00, then 3.00 twice over."""
+    return write_store(
+        tmp_path_factory.mktemp("back_office"),
+        employee=[(1, "Eve"), (2, "Idle")],
+        track=[(1, "One", None, 7, "2.00")],
+        country_indicator=[("Chad", 10, 1.0), ("Peru", 3, 6.0)],
+        campaign=[(1, "Sale", "discount", "Chad", "2020-01-02", "2020-01-03")],
+        invoice=[
+            invoice(1, 1, "2020-01-01", "2.00", "Chad", posted="2020-01-08"),
+            invoice(2, 1, "2020-01-02", "8.00", "Chad", posted="2020-01-10"),
+            invoice(3, 2, "2020-01-01", "3.00", "Peru"),
+            *[invoice(number, 2, "2020-01-02", "3.00", "Peru") for number in (4, 5)],
+        ],
+        invoice_line=[(1, 1, 2, 1, "0.50"), (2, 1, 8, None, "0.50"), (3, 1, 2, 1, "0.25")],
+    )
+
+
+# Some columns of each report, and their rows.
+BACK_OFFICE = {
+    "employee_sales": (["*"], [(1, "Eve", 8.0, 2, 2, 1), (2, "Idle", 0.0, 0, 0, 2)]),
+    "assisted_sales": (["*"], [(0.25, 1, 1, 100.0), (0.5, 2, 1, 50.0)]),
+    "discount_cost": (["*"], [(7, 24.0, 11.0)]),
+    "campaign_incrementality": (["*"], [(1, "Sale", 8.0, 4.0, 4.0)]),
+    "market_potential": (
+        ["country", "expected_billed", "rnk"],
+        [("Chad", 19 * 10 / 28, 2), ("Peru", 19 * 18 / 28, 1)],
+    ),
+    "regional_indicator_correlation": (
+        ["*"],
+        [("avg_total", 2, -1.0), ("billed_per_head", 2, 1.0), ("churn_pct", 0, None)],
+    ),
+    "order_value_factors": (["n_customers", "correlation"], [(2, 1.0), (2, 1.0), (2, None)]),
+    "order_value_bands": (["n_invoices", "billed"], [(1, 8.0), (4, 11.0)]),
+    "late_bookings": (["invoice_id", "days_late"], [(2, 8)]),
+    "double_submits": (["invoice_id", "first_id"], [(5, 4)]),
+}
+
+
+@pytest.mark.parametrize("name", BACK_OFFICE)
+def test_back_office_report(spark, back_office, name):
+    columns, expected = BACK_OFFICE[name]
+    assert_same_rows(QUERIES[name](spark, back_office).select(*columns).collect(), expected)
+
+
 def test_charges_without_any_known_track_are_unexplained(spark, tmp_path):
     folder = write_store(
         tmp_path,
