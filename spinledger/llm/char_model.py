@@ -16,6 +16,7 @@ ORDER = 5
 WORD_END = 0
 
 _SYMBOL_BITS = 12
+_N_LETTERS = (1 << _SYMBOL_BITS) - 1
 _SLOT_BITS = 22
 _MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xD6E8FEB86659FD93]], np.uint64)
 # How many sightings of a context the estimate from the next shorter one is worth.
@@ -42,10 +43,19 @@ class CharModel:
             probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
         return np.where(grams == 0, 0, -np.log(np.maximum(probability, 1e-30)))
 
+    def end_costs(self, words: pa.StringArray) -> np.ndarray:
+        """The negative log probability that each word, or the last of several, ends there."""
+        endings = pc.utf8_slice_codeunits(words, 1 - ORDER).dictionary_encode()
+        padded = pc.utf8_lpad(endings.dictionary, ORDER - 1).to_numpy(zero_copy_only=False)
+        contexts = np.zeros(len(padded), np.uint64)
+        for symbols in _symbols("".join(padded)).reshape(-1, ORDER - 1).T:
+            contexts = advance(contexts, symbols)
+        return self.cost(contexts, np.zeros_like(contexts))[endings.indices.to_numpy()]
+
 
 def symbol_of(letter: str) -> int:
     """The model's symbol for a letter. Distant scripts share symbols."""
-    return ord(letter) % ((1 << _SYMBOL_BITS) - 1) + 1
+    return ord(letter) % _N_LETTERS + 1
 
 
 def advance(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -88,10 +98,8 @@ def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _count_words(words: pa.StringArray, uses: np.ndarray, counts: np.ndarray) -> None:
     lengths = pc.utf8_length(words).to_numpy() + 1
-    ended = "\0".join([*words.to_numpy(zero_copy_only=False), ""])
-    points = np.frombuffer(ended.encode("utf-32-le"), np.uint32)
-    symbols = np.where(points, points % ((1 << _SYMBOL_BITS) - 1) + 1, WORD_END).astype(np.uint64)
-    places = np.arange(len(points)) - np.repeat(offsets_of(lengths)[:-1], lengths)
+    symbols = _symbols(" ".join([*words.to_numpy(zero_copy_only=False), ""]))
+    places = np.arange(len(symbols)) - np.repeat(offsets_of(lengths)[:-1], lengths)
     weights = np.repeat(uses, lengths)
 
     grams = np.zeros_like(symbols)
@@ -106,6 +114,11 @@ def _count_words(words: pa.StringArray, uses: np.ndarray, counts: np.ndarray) ->
         counts[_slots(start, order)] += uses.sum()
 
 
+def _symbols(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return np.where(points == ord(" "), WORD_END, points % _N_LETTERS + 1)
+
+
 def _append(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return contexts << _SYMBOL_BITS | symbols
 

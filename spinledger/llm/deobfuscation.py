@@ -14,7 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spinledger.llm.batches import Memo, lists_of, offsets_of, ranges, run_starts, split_words
+from spinledger.llm.batches import (
+    Memo,
+    Words,
+    lists_of,
+    offsets_of,
+    ranges,
+    run_starts,
+    split_words,
+)
 from spinledger.llm.char_model import WORD_END, CharModel, advance, symbol_of
 
 # Leetspeak: the letters that a digit or sign may stand for.
@@ -45,18 +53,20 @@ WILDCARD = "*"
 _IMITATION = 2.0
 _HIDDEN_VOWEL = 2.5
 _DIGIT_IN_WORD = 6.0
-_SIGN_AS_PUNCTUATION = 1.5
+_SIGN_BESIDE_WORD = {"@": 4.5, "$": 4.5, "€": 4.5, "|": 3.0, "+": 3.0, "!": 1.5, "(": 1.5}
 _STRAY_SEPARATOR = 4.0
 _SPACED_OUT = 0.2
 _BREAK_AMONG_SPACED = 0.7
 _DOUBLED = 6.0
 _DRAWN_OUT = 0.7
 
-_MIN_SPACED_LETTERS = 3
+# White space is open to doubt among three single characters, and after a word that ends this badly.
+_ABRUPT_END = 6.0
 _PUNCTUATION = ".,;:!?\"'()"
 # A longer run without white space is decoded in consecutive segments of this length.
 _SEGMENT_LENGTH = 64
 _SEGMENTS_PER_PASS = 4096
+_HYPOTHESES_PER_STEP = 1 << 17
 _SEGMENT_SHIFT = 48
 
 
@@ -79,14 +89,16 @@ class Restorer:
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         """The restored form of each whole text."""
-        spans, codes, offsets = _spans(texts)
-        restored = self._decoded(spans)
+        written = split_words(texts)
+        alone = self._decoded(written.distinct)
+        runs, codes, offsets = _merge_runs(written, _doubtful_spaces(written, alone, self._model))
+        restored = pa.concat_arrays([alone, self.decode(runs)])
         is_worded = (pc.binary_length(restored).to_numpy() > 0)[codes]
         words = lists_of(restored.take(codes[is_worded]), offsets_of(is_worded)[offsets])
         return pc.binary_join(words, " ")
 
     def decode(self, spans: pa.StringArray) -> pa.StringArray:
-        """The best path through the lattice of each word or run of spaced letters."""
+        """The best path through the lattice of each word or run of fragments."""
         lines = "\n".join([*spans.to_numpy(zero_copy_only=False), ""])
         lines = unicodedata.normalize("NFKC", lines).lower()
         points = np.frombuffer(lines.encode("utf-32-le"), np.uint32)
@@ -127,7 +139,7 @@ def readings(character: str, run: int, is_inner: bool, is_spaced: bool) -> dict[
     elif is_spaced:
         found = {" ": _BREAK_AMONG_SPACED, "": _SPACED_OUT}
     else:
-        found = {" ": _SIGN_AS_PUNCTUATION if character in LEET else 0.0}
+        found = {" ": _SIGN_BESIDE_WORD.get(character, 0.0)}
         if is_inner:
             found[""] = _STRAY_SEPARATOR
     found |= dict.fromkeys(LEET.get(character, "") + LOOKALIKES.get(character, ""), _IMITATION)
@@ -142,22 +154,32 @@ def _is_letter(character: str) -> bool:
     return unicodedata.category(character)[0] in "LM"
 
 
-def _spans(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-    """Like ``split_words``, but a run of single characters, as in "b a d", is one span."""
-    distinct, codes, offsets = split_words(texts)
-    is_single = (pc.utf8_length(pc.ascii_trim(distinct, _PUNCTUATION)).to_numpy() <= 1)[codes]
-    singles = np.flatnonzero(is_single)
-    owners = np.searchsorted(offsets, singles, side="right")
-    runs = np.flatnonzero(run_starts(singles - np.arange(len(singles))) | run_starts(owners))
-    lengths = np.diff(runs, append=len(singles))
-    is_spaced = lengths >= _MIN_SPACED_LETTERS
-    starts, lengths = singles[runs[is_spaced]], lengths[is_spaced]
+def _doubtful_spaces(words: Words, restored: pa.StringArray, model: CharModel) -> np.ndarray:
+    """A mask of the words that may go on after the white space, as in "b a d" and "terr ible"."""
+    lengths = pc.utf8_length(pc.ascii_trim(words.distinct, _PUNCTUATION)).to_numpy()
+    is_single = (lengths <= 1)[words.codes]
+    is_followed = np.ones(len(words.codes) + 1, bool)
+    is_followed[words.offsets - 1] = False
+    is_paired = is_single & np.roll(is_single, -1) & is_followed[:-1]
+    is_spaced = is_paired & (np.roll(is_paired, 1) | np.roll(is_paired, -1))
 
-    letters = lists_of(distinct.take(codes[ranges(starts, lengths)]), offsets_of(lengths))
-    codes[starts] = len(distinct) + np.arange(len(starts))
-    absorbed = ranges(starts + 1, lengths - 1)
-    spans = pa.concat_arrays([distinct, pc.binary_join(letters, " ")])
-    return spans, np.delete(codes, absorbed), offsets - np.searchsorted(absorbed, offsets)
+    is_abrupt = (model.end_costs(restored) > _ABRUPT_END)[words.codes]
+    is_lettered = pc.utf8_is_alpha(restored).to_numpy(zero_copy_only=False)[words.codes]
+    return is_spaced | (is_abrupt & is_lettered & np.roll(is_lettered, -1) & is_followed[:-1])
+
+
+def _merge_runs(words: Words, goes_on: np.ndarray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """Each run of words that may be one, and codes and offsets in which the runs are new words."""
+    starts, lasts = np.flatnonzero(np.diff(goes_on, prepend=False)).reshape(-1, 2).T
+    lengths = lasts - starts + 1
+    fragments = words.distinct.take(words.codes[ranges(starts, lengths)])
+    runs = pc.binary_join(lists_of(fragments, offsets_of(lengths)), " ")
+
+    codes = words.codes.copy()
+    codes[starts] = len(words.distinct) + np.arange(len(starts))
+    absorbed = np.flatnonzero(goes_on) + 1
+    offsets = words.offsets - np.searchsorted(absorbed, words.offsets)
+    return runs, np.delete(codes, absorbed), offsets
 
 
 def _lattice(points: np.ndarray) -> _Lattice:
@@ -215,7 +237,8 @@ def _viterbi(
 ) -> None:
     """Set ``path`` to the best readings within each segment.
 
-    A hypothesis is the cheapest way to read a segment so far and end in a given context.
+    A hypothesis is the cheapest way to read a segment so far and end in a given context. None is
+    pruned: segments that have too many between them are decoded half at a time.
     """
     segments = np.arange(len(starts))
     contexts, costs = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
@@ -224,6 +247,11 @@ def _viterbi(
         alive = np.flatnonzero(lengths[segments] > step)
         positions = starts[segments[alive]] + step
         parents = np.repeat(alive, lattice.counts[positions])
+        if len(parents) > _HYPOTHESES_PER_STEP and len(starts) > 1:
+            trail.clear()
+            for half in (0, 1):
+                _viterbi(model, lattice, starts[half::2], lengths[half::2], path)
+            return
         chosen = ranges(lattice.firsts[positions], lattice.counts[positions])
         segments, contexts, symbols = segments[parents], contexts[parents], lattice.symbols[chosen]
 

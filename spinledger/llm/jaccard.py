@@ -36,7 +36,6 @@ from spinledger.operators.skew import attach, broadcast_if_few
 from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import cleans_up, materialise
 
-
 _MIN_BLOCK_SHINGLES, _MAX_BLOCK_SHINGLES = 1 << 16, 1 << 21
 
 

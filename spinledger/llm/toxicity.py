@@ -5,6 +5,7 @@ logistic regression on the restored words and their stems, fitted to a bounded s
 documents. Its weights are never negative, so padding a text with harmless words cannot hide abuse.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -31,8 +32,8 @@ from spinledger.llm.workers import ship_package
 from spinledger.sources.scratch import materialise
 
 _STEM_LENGTHS = range(3, 9)
-# The G statistic that a term needs to be offered to the regression: about p = 0.001.
-_MIN_EVIDENCE = 11.0
+# A term needs so much evidence that of all words only about this many would have it by chance.
+_CHANCE_FINDINGS = 10
 _L1, _L2 = 0.1, 0.1
 _SWEEPS = 30
 
@@ -182,7 +183,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
     sums = F.sum(n).alias("n"), F.sum(n_toxic).alias("n_toxic")
     counted = examples.mapInArrow(_count_words, "word string, n long, n_toxic long")
     words = materialise(counted.groupBy("word").agg(*sums))
-    expected = n * F.lit(words.agg(F.try_divide(F.sum(n_toxic), F.sum(n))).first()[0])
+    rate, n_words = words.agg(F.try_divide(F.sum(n_toxic), F.sum(n)), F.count("*")).first()
+    expected = n * F.lit(rate)
+    min_evidence = 2 * math.log1p(n_words / _CHANCE_FINDINGS)
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.zeroifnull(2 * observed * F.log(F.try_divide(observed, expected)))
@@ -197,7 +200,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
         .groupBy("term")
         .agg(*sums)
         .withColumn("evidence", surprise(n_toxic, expected) + surprise(n - n_toxic, n - expected))
-        .where((n_toxic > expected) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .where((n_toxic > expected) & (F.col("evidence") >= min_evidence))
         .orderBy(F.desc("evidence"), "term")
     )
     return tuple(row.term for row in ranked.take(max_terms))

@@ -23,6 +23,8 @@ DISGUISES = {
     "L0$3R!!": "loser",
     "w o r t h l e s s": "worthless",
     "b.u.f.f.o.o.n": "buffoon",
+    "buff oon": "buffoon",
+    "w0r thl ess": "worthless",
     "loooooser": "loser",
     "bufffffoooon": "buffoon",
     "id*ot": "idiot",
@@ -64,7 +66,9 @@ def test_disguises_are_seen_through_and_plain_text_stays(spark, model):
     assert dict(docs.select("text", restored_text("text", model.characters)).collect()) == expected
 
 
-def test_viterbi_finds_the_cheapest_path(model):
+@pytest.mark.parametrize("room", [40, 100_000])
+def test_viterbi_finds_the_cheapest_path_in_any_room(model, monkeypatch, room):
+    monkeypatch.setattr(deobfuscation, "_HYPOTHESES_PER_STEP", room)
     rng = random.Random(2)
     spans = ["b" + "".join(rng.choices("adeo013$!.*", k=rng.randint(1, 4))) for _ in range(60)]
     for span, decoded in zip(spans, model.restorer.decode(pa.array(spans)).to_pylist()):
