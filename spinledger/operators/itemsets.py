@@ -9,8 +9,8 @@ A basket of w items holds about w^2 / 2 pairs and w^3 / 6 triples, so its width
   every set that another basket proposes, and proposes only the sets that could qualify without any
   other.
 
-Frequent sets are pruned before they are listed: rare items go, equal baskets are listed once with a
-weight, and triples are built only from frequent pairs.
+Frequent sets are pruned before they are listed: rare items go first, and triples are built only
+from frequent pairs, once for all equal baskets.
 """
 
 from collections.abc import Sequence
@@ -26,46 +26,24 @@ from spinledger.operators.bitmasks import MaskedBaskets, mask_widest
 from spinledger.operators.graphs import both_directions
 from spinledger.operators.item_classes import classify_items
 from spinledger.operators.ranking import top_per_group
-from spinledger.operators.skew import attach
+from spinledger.operators.skew import attach, broadcast_if_few
 from spinledger.operators.stacking import stack
-from spinledger.operators.tiles import (
-    PAIR,
-    TRIPLE,
-    ascending,
-    pairs_by_tile,
-    partners_of_rarer,
-    triples_by_tile,
-)
+from spinledger.operators.tiles import PAIR, TRIPLE, pairs_by_tile, triples_by_tile
 from spinledger.sources.scratch import materialise
 
 # What one basket gives each of its items to share out, in whole units so that sums are exact.
 BASKET_UNITS = 1 << 30
 
 _MAX_MASKED = 500
-_COUNTED_PAIR = (*PAIR, "n_a", "n_b")
 
 
 class _Pruned(NamedTuple):
-    """Baskets without their rare items; every item carries ``n``, the baskets that hold it.
+    """Baskets with only their ``common`` items, which are listed as ``level, item, n``."""
 
-    ``mixes`` has each distinct narrow basket once, with the ``weight`` of all that equal it.
-    """
-
-    mixes: DataFrame
-    wide: DataFrame | None
+    common: DataFrame
+    narrow: DataFrame
+    wide_pairs: DataFrame | None
     masked: MaskedBaskets | None
-    tile_items: int
-
-    def narrow_pairs(self) -> DataFrame:
-        a, b = map(F.col, PAIR)
-        counted = dict(zip(_COUNTED_PAIR, (a["item"], b["item"], a["n"], b["n"])))
-        return _pairs_in(self.mixes).withColumns(counted)
-
-    def wide_pairs(self) -> DataFrame | None:
-        if self.wide is None:
-            return None
-        pairs = pairs_by_tile(self.wide, ["level", "basket"], self.tile_items)
-        return pairs.withColumn("weight", F.lit(1))
 
 
 def frequent_pairs(
@@ -74,7 +52,7 @@ def frequent_pairs(
     """``level, item_a, item_b, n, n_a, n_b`` for each ascending pair in ``min_baskets`` or more.
 
     ``n`` baskets hold both items, ``n_a`` the first and ``n_b`` the second. With ``one_in`` a pair
-    must also lie in that share of each item's baskets; items too unequal for it are never counted.
+    must also lie in that share of each item's baskets, so wide baskets skip too unequal items.
     """
     return _frequent_pairs(_prune(baskets, min_baskets, max_masked), min_baskets, one_in)
 
@@ -89,22 +67,22 @@ def frequent_triples(
 def candidate_triples(
     baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED
 ) -> DataFrame:
-    """The counted triples: those whose rarest item forms a frequent pair with both others."""
+    """The triples that are counted at all: those that frequent pairs lead to."""
     pruned = _prune(baskets, min_baskets, max_masked)
-    pairs = materialise(_frequent_pairs(pruned, min_baskets).select("level", *PAIR))
-
-    def frequent(sightings: DataFrame) -> DataFrame:
-        return sightings.join(pairs, pairs.columns, "left_semi")
-
-    partners = (
-        partners_of_rarer(frequent(pruned.narrow_pairs()))
-        .groupBy("level", "basket", "weight", "rarest")
-        .agg(F.collect_list("item").alias("items"))
-    )
-    sightings = [_pairs_in(partners).withColumns(ascending(["rarest", *PAIR], TRIPLE))]
-    if pruned.wide is not None:
-        keys = ["level", "basket", "weight"]
-        sightings.append(triples_by_tile(frequent(pruned.wide_pairs()), keys, baskets.tile_items))
+    mixes = materialise(pruned.narrow.groupBy("level", "items").agg(*summed("weight")))
+    pairs = _frequent_pairs(pruned._replace(narrow=mixes), min_baskets)
+    pairs = materialise(pairs.select("level", *PAIR))
+    n_pairs = pairs.count()
+
+    def where_frequent(sets: DataFrame, pair: Sequence[str]) -> DataFrame:
+        known = broadcast_if_few(pairs.toDF("level", *pair), n_pairs)
+        return sets.join(known, known.columns, "left_semi")
+
+    extended = _choose_next(where_frequent(_pairs_in(mixes), PAIR), "item_c")
+    sightings = [where_frequent(where_frequent(extended, TRIPLE[::2]), TRIPLE[1:])]
+    if pruned.wide_pairs is not None:
+        held = where_frequent(pruned.wide_pairs, PAIR)
+        sightings.append(triples_by_tile(held, ["level", "basket", "weight"], baskets.tile_items))
     if pruned.masked is None:
         return _count(sightings, TRIPLE)
     counts = _count([*sightings, pruned.masked.frequent_triples(min_baskets)], TRIPLE)
@@ -174,35 +152,42 @@ def frequent_sets(mixes: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _prune(baskets: Baskets, min_baskets: int, max_masked: int) -> _Pruned:
-    keys = ["level", "item"]
-    common = materialise(baskets.item_counts().where(F.col("n") >= min_baskets))
-    mixes = (
-        baskets.narrow.where(F.size("items") > 1)
-        .select("level", "basket", F.explode("items").alias("item"))
-        .join(common, keys)
-        .groupBy("level", "basket")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
-        .groupBy("level", "items")
-        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    item, basket = ["level", "item"], ["level", "basket"]
+    counts = materialise(baskets.item_counts())
+    common, rare = counts.where(F.col("n") >= min_baskets), counts.where(F.col("n") < min_baskets)
+
+    # Rare items are in few baskets, so they are gathered and taken out, not the common ones kept.
+    narrow = baskets.narrow.where(F.size("items") > 1)
+    held = narrow.withColumn("item", F.explode("items")).join(rare, item, "left_semi")
+    unwanted = held.groupBy(*basket).agg(F.collect_list("item").alias("rare"))
+    narrow = narrow.join(unwanted, basket, "left").withColumns(
+        {"items": F.coalesce(F.array_except("items", "rare"), "items"), "weight": F.lit(1)}
     )
     if baskets.wide is None:
-        return _Pruned(mixes, None, None, baskets.tile_items)
-    wide = with_width(baskets.wide.drop("width").join(common, keys), ["level", "basket"])
-    return _Pruned(mixes, *mask_widest(wide, max_masked, baskets.tile_items), baskets.tile_items)
+        return _Pruned(common, narrow, None, None)
+
+    wide = with_width(baskets.wide.drop("width").join(common, item), basket)
+    wide, masked = mask_widest(wide, max_masked, baskets.tile_items)
+    if wide is None:
+        return _Pruned(common, narrow, None, masked)
+    wide_pairs = pairs_by_tile(wide, basket, baskets.tile_items).withColumn("weight", F.lit(1))
+    return _Pruned(common, narrow, wide_pairs, masked)
 
 
 def _frequent_pairs(pruned: _Pruned, min_baskets: int, one_in: int | None = None) -> DataFrame:
     def suffices(n: Column) -> Column:
         return F.lit(True) if one_in is None else n * one_in >= F.greatest("n_a", "n_b")
 
-    proposed = pruned.masked and pruned.masked.frequent_pairs(min_baskets)
-    sightings = [pruned.narrow_pairs(), pruned.wide_pairs(), proposed]
-    # Spark applies this filter on the grouping columns before it counts.
-    counts = _count(sightings, _COUNTED_PAIR).where(suffices(F.least("n_a", "n_b")))
+    from_wide = [pruned.wide_pairs, pruned.masked and pruned.masked.frequent_pairs(min_baskets)]
+    could_suffice = suffices(F.least("n_a", "n_b"))
+    hopeful = [pairs.where(could_suffice) for pairs in from_wide if pairs is not None]
+    counts = _count([_pairs_in(pruned.narrow), *hopeful], PAIR)
     if pruned.masked is not None:
         counts = pruned.masked.add_to(counts, PAIR)
-    frequent = counts.where((F.col("n") >= min_baskets) & suffices(F.col("n")))
-    return frequent.select("level", *PAIR, "n", "n_a", "n_b")
+    pairs = counts.where(F.col("n") >= min_baskets)
+    for item, count in zip(PAIR, ("n_a", "n_b")):
+        pairs = attach(pairs, pruned.common.toDF("level", item, count), ["level", item])
+    return pairs.where(suffices(F.col("n"))).select("level", *PAIR, "n", "n_a", "n_b")
 
 
 def _count(sightings: Sequence[DataFrame | None], keys: Sequence[str]) -> DataFrame:
@@ -216,8 +201,8 @@ def _with_own_count(pairs: DataFrame, baskets: Baskets) -> DataFrame:
 
 
 def _pairs_in(narrow: DataFrame) -> DataFrame:
-    """Each choice of two ``items``, in the array's order, with the row's other columns."""
-    return reduce(_choose_next, PAIR, narrow.where(F.size("items") > 1)).drop("items")
+    """Each choice of two ``items``, in the array's order, with the items that come after them."""
+    return reduce(_choose_next, PAIR, narrow.where(F.size("items") > 1))
 
 
 def _choose_next(rows: DataFrame, name: str) -> DataFrame:
