@@ -20,8 +20,9 @@ class Words(NamedTuple):
 
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.StringArray]:
     """Consecutive runs of whole texts of about ``max_bytes``, with nulls as empty texts."""
-    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(run_starts(before // max_bytes)), len(texts)]
+    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    numbers = offsets[:-1] * round(offsets[-1] / max_bytes) // (offsets[-1] + 1)
+    cuts = [*np.flatnonzero(run_starts(numbers)), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end].fill_null("").cast(pa.string())
 
@@ -100,7 +101,7 @@ class Memo:
     what is remembered.
     """
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 32 << 20):
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 24 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._keys = pa.array([], pa.string())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import offsets_of, row_chunks, split_words
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 
 ORDER = 5
 WORD_END = 0
@@ -69,7 +69,7 @@ def fit_char_model(docs: DataFrame) -> CharModel:
     Each task sums into a sketch of its own, so what is shuffled per task, and what is collected in
     the end, is at most the sketch's four million slots.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     totals = (
         docs.select(F.col("text").cast("string"))
         .mapInArrow(_count_partition, "slot long, n double")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from spinledger.llm import warc
 from spinledger.llm.http_messages import Fields, body_of, parse_response, text_of
 from spinledger.llm.markup import BLOCK_TAGS, attributes_of, plain, scan
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "form": "action"}
@@ -38,7 +38,7 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> Dat
     only metadata, with the ``problem``. Repeated rows give repeated records, other columns are
     ignored, and no rows give no rows.
     """
-    ship_package(records.sparkSession)
+    prepare_workers(records.sparkSession)
 
     def derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources = warc.records_in(batches)

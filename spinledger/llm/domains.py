@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.batches import row_chunks, text_chunks, utf8_bytes
 from spinledger.llm.samples import labelled_sample
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 
 UNKNOWN_DOMAIN = "unknown"
 
@@ -42,7 +42,7 @@ def fit_domain_classifier(
 
     Null labels are ignored and null texts are empty. Without labels there is one domain, "unknown".
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_chunks(batches):

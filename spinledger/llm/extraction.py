@@ -18,7 +18,7 @@ from spinledger.llm.block_features import PRIOR_WEIGHTS, block_features, lineage
 from spinledger.llm.min_cut import source_side
 from spinledger.llm.page_blocks import Block, Element, parse_page
 from spinledger.llm.samples import labelled_sample
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 
 DEFAULT_WEIGHTS = tuple(PRIOR_WEIGHTS.values())
 
@@ -38,7 +38,7 @@ def main_text(html: Column | str, weights: Sequence[float] = DEFAULT_WEIGHTS) ->
     all-boilerplate pages give the empty text, and malformed markup is read as far as it goes.
     Each row stands alone, so repeated rows give equal texts. A block that could go either way goes.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
@@ -65,7 +65,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 2000) -> tuple[float
     telling markup hidden, and so learns what serves on pages that have none. The logistic
     regression is drawn towards the default weights, which it returns if no page labels itself.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     sample = labelled_sample(
         pages.select("page_id", "html"), pages.select("page_id"), "page_id", max_pages
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import mix, row_chunks, run_starts, text_chunks, utf8_bytes
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 
 # Four tosses take 64-bit symbols to 128, 14, 8 and then 6 colours.
 _TOSSES = 4
@@ -51,7 +51,7 @@ def fingerprint(text: Column | str, n_bins: int = 128, min_level: int = 2) -> Co
     about threefold per level, from three bytes on level 1. Null counts as the empty text, whose
     fingerprint is all zeros. Equal texts have equal fingerprints, whatever rows lie beside them.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("binary")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -94,7 +94,7 @@ def phrases(docs: DataFrame, min_level: int = 3) -> DataFrame:
     of equal ``name``. Each row of ``docs`` is parsed on its own, repeated or not; null and empty
     texts have no phrases, and other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_chunks(batches, _CHUNK_BYTES):

@@ -30,7 +30,7 @@ from spinledger.functions.numbers import or_zero
 from spinledger.llm.batches import lists_of, offsets_of, row_chunks
 from spinledger.llm.divide_skip import InvertedIndex
 from spinledger.llm.shingles import shingle_sets
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.skew import attach, broadcast_if_few
 from spinledger.session import shuffle_partitions
@@ -71,7 +71,7 @@ def jaccard_join(
     whole. Rows that share an id are one document, for which the largest set stands. Rows without an
     id and other columns are ignored, and no rows give no rows. ``block_shingles`` only sizes tasks.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.where(F.isnotnull("doc_id"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spinledger.llm.batches import lists_of, row_chunks
 from spinledger.llm.domains import DomainClassifier
 from spinledger.llm.tokens import encoder_for, share_tokenizer
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 from spinledger.operators.skew import attach
 from spinledger.sources.scratch import materialise
 
@@ -133,7 +133,7 @@ def fit_rates(
     down by a hash of ``doc_id`` and ``seed``, so reruns agree. Rows with equal memberships get
     equal rates, ties for ``domain`` go to the first, and no rows give no rows.
     """
-    ship_package(memberships.rows.sparkSession)
+    prepare_workers(memberships.rows.sparkSession)
     sources = [name for name in targets.source_weights or {} if name is not None]
     wanted = _shares(targets.domain_weights, memberships.domains)
     wanted = targets.n_tokens * np.append(wanted, _shares(targets.source_weights, [*sources, None]))

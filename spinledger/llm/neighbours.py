@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import lists_of, offsets_of, owners_of
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 from spinledger.session import shuffle_partitions
 
 _FOUND = "array<struct<score: double, vec_id: long>>"
@@ -58,7 +58,7 @@ def nearest_neighbours(
     rows.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     n_vector_blocks = vectors.count() // block_rows + 1
     n_query_blocks = queries.count() // block_rows + 1
     n_tasks = min(shuffle_partitions(spark), 4 * n_vector_blocks * n_query_blocks)

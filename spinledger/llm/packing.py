@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spinledger.llm import bin_completion
 from spinledger.llm.batches import offsets_of, owners_of, row_chunks
 from spinledger.llm.tokens import as_binary, encoder_for, share_tokenizer
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import materialise
 
@@ -72,7 +72,7 @@ def pack_pieces(
     Other columns are kept, except that the two added ones replace namesakes. No pieces give no
     rows. A length that is null or not from 1 to ``capacity`` is an error.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"a piece's length must be from 1 to {capacity}")

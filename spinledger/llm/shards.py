@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers
 from spinledger.session import shuffle_partitions
 from spinledger.sources import files
 
@@ -25,7 +25,7 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     """``folder`` as a URI that tasks can write under. It must be absent or empty."""
     if files.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    ship_package(spark)
+    prepare_workers(spark)
     return files.qualified(spark, folder)
 
 
@@ -68,7 +68,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def deal_out(listing: DataFrame) -> DataFrame:
     """Spread a list of files over the tasks that will read them, however few bytes the list has."""
-    ship_package(listing.sparkSession)
+    prepare_workers(listing.sparkSession)
     return listing.repartition(shuffle_partitions(listing.sparkSession))
 
 

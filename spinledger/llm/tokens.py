@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from spinledger.llm.batches import Memo, lists_of, offsets_of, split_words
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers, resident
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -41,7 +40,7 @@ def default_tokenizer_path() -> str:
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast a vocabulary file, whose size is fixed, so that executors need no copy of it."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path or default_tokenizer_path()).read_text("utf-8"))
 
 
@@ -52,12 +51,11 @@ def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, content])
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
-    """The worker's encoder, which outlives a task together with the words that it remembers."""
+    """The running worker's encoder for a shared vocabulary file."""
     # A task owns one core, so the tokenizer should not start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return resident(definition, lambda: Encoder(definition))
 
 
 class Encoder:

@@ -6,9 +6,9 @@ documents. Its weights are never negative, so padding a text with harmless words
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from spinledger.llm.batches import (
 from spinledger.llm.char_model import CharModel, fit_char_model
 from spinledger.llm.deobfuscation import Restorer
 from spinledger.llm.samples import labelled_sample
-from spinledger.llm.workers import ship_package
+from spinledger.llm.workers import prepare_workers, resident
 from spinledger.sources.scratch import materialise
 
 _STEM_LENGTHS = range(3, 9)
@@ -39,24 +39,26 @@ _SWEEPS = 30
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The character model, and the weight of each telling term: a word, or a stem and "-"."""
+class TermClassifier:
+    """The weight of each telling term: a word, or a stem and "-"."""
 
-    characters: CharModel
     terms: tuple[str, ...]
     weights: np.ndarray
     intercept: float
 
-    @cached_property
-    def restorer(self) -> Restorer:
-        """Made where it is first used, so that each worker remembers the words it has decoded."""
-        return Restorer(self.characters)
+    def scores(self, restored: pa.StringArray) -> pa.DoubleArray:
+        """The probability that each restored text is toxic."""
+        rows, terms, values = _features(restored, self.terms)
+        evidence = np.bincount(rows, values * self.weights[terms], len(restored))
+        return pa.array(_logistic(self.intercept + evidence))
 
-    def scores(self, texts: pa.StringArray) -> np.ndarray:
-        """The probability that each text is toxic."""
-        rows, terms, values = _features(self.restorer.restore(texts), self.terms)
-        evidence = np.bincount(rows, values * self.weights[terms], len(texts))
-        return _logistic(self.intercept + evidence)
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What restores a text, and what then scores it."""
+
+    characters: CharModel
+    classifier: TermClassifier
 
 
 def fit_toxicity(
@@ -93,13 +95,13 @@ def fit_toxicity(
     schema = "toxic boolean, terms array<int>, values array<float>"
     weights, intercept = _regress(examples.mapInArrow(featurise, schema).toArrow(), len(terms))
     used = np.flatnonzero(weights)
-    return ToxicityModel(characters, tuple(terms[i] for i in used), weights[used], intercept)
+    classifier = TermClassifier(tuple(terms[i] for i in used), weights[used], intercept)
+    return ToxicityModel(characters, classifier)
 
 
 def restored_text(text: Column | str, characters: CharModel) -> Column:
     """The words that ``text`` most likely stands for, in lower case. Null gives the empty text."""
-    blank = ToxicityModel(characters, (), np.empty(0), 0.0)
-    return _per_text(text, blank, "string", lambda model, texts: model.restorer.restore(texts))
+    return _from_restored(text, characters, "string", lambda restored: restored)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -107,7 +109,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
     Equal texts get equal scores, and no other column matters.
     """
-    return _per_text(text, model, "double", lambda own, texts: pa.array(own.scores(texts)))
+    return _from_restored(text, model.characters, "double", model.classifier.scores)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -115,20 +117,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_score("text", model) < threshold)
 
 
-def _per_text(
+def _from_restored(
     text: Column | str,
-    model: ToxicityModel,
+    characters: CharModel,
     result_type: str,
-    compute: Callable[[ToxicityModel, pa.StringArray], pa.Array],
+    compute: Callable[[pa.StringArray], pa.Array],
 ) -> Column:
     spark = SparkSession.active()
-    ship_package(spark)
-    # The character sketch has a fixed size and the terms are at most ``max_terms``.
-    shared = spark.sparkContext.broadcast(replace(model))
+    prepare_workers(spark)
+    # The character sketch has a fixed size.
+    shared, key = spark.sparkContext.broadcast(characters), uuid.uuid4()
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(shared.value, chunk) for chunk in text_chunks(texts)])
+        restorer = resident(key, lambda: Restorer(shared.value))
+        return pa.concat_arrays([compute(restorer.restore(chunk)) for chunk in text_chunks(texts)])
 
     return apply(text)
 

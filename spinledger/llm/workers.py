@@ -1,21 +1,37 @@
-"""Making this package importable in the executors' Python workers."""
+"""The executors' Python workers: giving them this package, and keeping their memory small."""
 
+import gc
 import io
 import zipfile
+from collections.abc import Callable, Hashable
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from spinledger.llm.batches import CHUNK_BYTES
 from spinledger.sources import files
 from spinledger.sources.scratch import scratch_path
 
+Helper = TypeVar("Helper")
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_applications: set[str] = set()
 _lock = Lock()
+_resident: dict[Hashable, object] = {}
+
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Hand the library's source to all executors, present and future, once per application.
 
-def ship_package(spark: SparkSession) -> None:
-    """Hand the library's source to all executors, present and future, once per application."""
+    Unless the session has its own limit, this also keeps Arrow batches to the size that tasks work
+    on at once. Each batch is held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     context = spark.sparkContext
     with _lock:
         if context.applicationId in _supplied_applications:
@@ -26,6 +42,20 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def resident(key: Hashable, build: Callable[[], Helper]) -> Helper:
+    """A helper that outlives the running task, together with the words that it remembers.
+
+    A worker serves one operator after another, so it keeps only the helper last asked for.
+    """
+    if key not in _resident:
+        _resident.clear()
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        _resident[key] = build()
+    return _resident[key]
+
+
 def _zipped_source() -> bytes:
     package = Path(__file__).parents[1]
     content = io.BytesIO()

@@ -71,7 +71,8 @@ def test_viterbi_finds_the_cheapest_path_in_any_room(model, monkeypatch, room):
     monkeypatch.setattr(deobfuscation, "_HYPOTHESES_PER_STEP", room)
     rng = random.Random(2)
     spans = ["b" + "".join(rng.choices("adeo013$!.*", k=rng.randint(1, 4))) for _ in range(60)]
-    for span, decoded in zip(spans, model.restorer.decode(pa.array(spans)).to_pylist()):
+    restorer = deobfuscation.Restorer(model.characters)
+    for span, decoded in zip(spans, restorer.decode(pa.array(spans)).to_pylist()):
         lattice = deobfuscation._lattice(np.array([*map(ord, span + "\n")], np.uint32))
         paths = np.array([*product(*map(range, lattice.firsts, lattice.firsts + lattice.counts))])
         costs, contexts = lattice.costs[paths].sum(axis=1), np.zeros(len(paths), np.uint64)
