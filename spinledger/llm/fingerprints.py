@@ -11,7 +11,6 @@ once, level by level.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.llm.batches import mix, row_chunks, run_starts, text_chunks, utf8_bytes
+from spinledger.llm.batches import mix, ranges, row_chunks, run_starts, text_chunks, utf8_bytes
 from spinledger.llm.workers import prepare_workers
 
 # Four tosses take 64-bit symbols to 128, 14, 8 and then 6 colours.
 _TOSSES = 4
-_BASE = 0x9E3779B97F4A7C15
+# With six colours a phrase has at most a dozen symbols.
+_PLACE_WEIGHTS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
 _RUN_SALT = np.uint64(0xD6E8FEB86659FD93)
 _ROOT_BYTES = 8
 _BIN_BYTES = 2
@@ -193,15 +193,7 @@ def _landmarks(symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _name_phrases(symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each phrase, from prefix sums shifted back to the phrase's start."""
-    powers, inverse_powers = _powers(1 << len(symbols).bit_length())
-    sums = np.cumsum((symbols + np.uint64(1)) * powers[: len(symbols)])
-    up_to_end = sums[np.append(cuts[1:], len(symbols)) - 1]
-    return mix(np.diff(up_to_end, prepend=np.uint64(0)) * inverse_powers[cuts])
-
-
-@lru_cache(maxsize=20)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the hash's base and of its inverse, modulo 2 ** 64."""
-    bases = (_BASE, pow(_BASE, -1, 1 << 64))
-    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
+    """A hash of each phrase: its symbols, each weighted by its place, summed and scrambled."""
+    terms = _PLACE_WEIGHTS[ranges(np.zeros_like(cuts), np.diff(cuts, append=len(symbols)))]
+    terms *= symbols + np.uint64(1)
+    return mix(np.add.reduceat(terms, cuts))
