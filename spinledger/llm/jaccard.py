@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spinledger.functions.numbers import or_zero
+from spinledger.functions.numbers import or_zero, summed
 from spinledger.llm.batches import lists_of, offsets_of, row_chunks
 from spinledger.llm.divide_skip import InvertedIndex
 from spinledger.llm.shingles import shingle_sets
@@ -91,7 +91,7 @@ def jaccard_join(
 
     found = materialise(_search(classes, similarity, block_shingles))
     components = connected_components(found.where("class_id != root"), "class_id", "root")
-    links = found.groupBy("class_id").agg(F.sum("n_linked").alias("n_linked"))
+    links = found.groupBy("class_id").agg(*summed("n_linked"))
     outcomes = links.join(components.withColumnRenamed("node", "class_id"), "class_id")
 
     linked = attach(members, outcomes, ["class_id"]).select(
@@ -209,10 +209,10 @@ def _with_shingles(classes: DataFrame, sets: DataFrame) -> DataFrame:
 def _search(classes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """``class_id, root, n_linked`` for each linked class of each tile."""
     routes = materialise(_routes(classes, similarity))
-    # Most blocks are searched by about their own classes. Those of a hot group get more lanes.
-    lanes = routes.groupBy("block").agg(
-        F.ceil(F.sum("n_shingles") / (2 * block_shingles)).alias("n_lanes")
-    )
+    # Most blocks are searched by about their own classes, over short lists. Those of a hot group
+    # get more lanes, so that neither the queries of a tile nor its merging grow without bound.
+    load = F.greatest(F.sum("n_shingles") / 2, F.sum("n_entries") / 8)
+    lanes = routes.groupBy("block").agg(F.ceil(load / block_shingles).alias("n_lanes"))
     visits = classes.select("class_id", "block", F.lit(False).alias("is_query")).union(
         routes.select("class_id", "block", F.lit(True))
     )
@@ -233,9 +233,10 @@ def _search(classes: DataFrame, similarity: Similarity, block_shingles: int) ->
 
 
 def _routes(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``class_id, n_shingles, block`` for the blocks that may hold a partner before the class.
+    """``class_id, n_shingles, block, n_entries`` where a block may hold an earlier partner.
 
     Classes are ordered by size and id, and of two linked ones the later finds the earlier.
+    ``n_entries`` is about the length of the short lists that the class will merge there.
     """
     size = F.col("n_shingles")
     postings = classes.select("class_id", size, "block", F.explode("shingles").alias("shingle"))
@@ -249,13 +250,15 @@ def _routes(classes: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("place") >= similarity.min_overlap(size))
         .select("shingle", "block", F.struct(size, "class_id").alias("member"))
     )
-    holders = prefixes.groupBy("shingle", "block").agg(F.min("member").alias("earliest"))
+    holders = prefixes.groupBy("shingle", "block").agg(
+        F.min("member").alias("earliest"), F.count("*").alias("n_entries")
+    )
     return (
         prefixes.drop("block")
         .join(holders, "shingle")
         .where(F.col("earliest") < F.col("member"))
-        .select("member.*", "block")
-        .distinct()
+        .groupBy("member.class_id", "member.n_shingles", "block")
+        .agg(*summed("n_entries"))
     )
 
 
