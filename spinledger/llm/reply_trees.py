@@ -15,6 +15,7 @@ from spinledger.operators.sequences import look_back
 from spinledger.sources.scratch import materialise
 
 _MESSAGE = ["conv_id", "message_id"]
+_PATH = ["conv_id", "branch", "leaf_id", "score"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -62,12 +63,10 @@ def best_paths(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
         (F.col("total") / F.col("n_messages")).alias("score"),
         (F.col("n_messages") - 1).alias("turn"),
     )
-    steps = _ranked(leaves, n_branches).withColumn("message_id", F.col("leaf_id"))
-    for jump in reversed(jumps):
-        steps = _with_ancestors(steps, jump)
-    return steps.join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE).select(
-        "conv_id", "branch", "leaf_id", "score", "turn", "role", "text"
-    )
+    ends = _ranked(leaves, n_branches).select(*_PATH, F.col("leaf_id").alias("message_id"), "turn")
+    steps = _unfold(materialise(ends), jumps)
+    contents = nodes.select(*_MESSAGE, "role", "text")
+    return steps.join(contents, _MESSAGE).select(*_PATH, "turn", "role", "text")
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
@@ -120,6 +119,18 @@ def _ranked(leaves: DataFrame, n_branches: int | None) -> DataFrame:
     return top_per_group(leaves, ["conv_id"], order, n_branches).withColumnRenamed("rnk", "branch")
 
 
+def _unfold(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """All steps of the paths that end in ``ends``, by jumps of halving length.
+
+    A path joins in only once a jump fits into it, so one deep tree costs the others nothing.
+    """
+    steps = ends.limit(0)
+    for level, jump in reversed(list(enumerate(jumps))):
+        joining = ends.where(F.shiftright("turn", level) == 1)
+        steps = _with_ancestors(steps.union(joining), jump)
+    return steps.union(ends.where(F.col("turn") == 0))
+
+
 def _with_ancestors(steps: DataFrame, jump: DataFrame) -> DataFrame:
     """The steps of the paths so far, and for each the one that ``jump`` leads to, if any."""
     here = F.struct("message_id", "turn")
@@ -127,5 +138,5 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame) -> DataFrame:
         F.col("ancestor").alias("message_id"), (F.col("turn") - F.col("n_messages")).alias("turn")
     )
     both = F.when(F.isnull("ancestor"), F.array(here)).otherwise(F.array(here, above))
-    joined = steps.join(jump, _MESSAGE, "left")
-    return joined.select("conv_id", "branch", "leaf_id", "score", F.inline(both))
+    # These joins form one plan, which should not hold a broadcast of every level at once.
+    return steps.join(jump.hint("merge"), _MESSAGE, "left").select(*_PATH, F.inline(both))
