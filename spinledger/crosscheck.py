@@ -12,7 +12,7 @@ from importlib.resources.abc import Traversable
 
 def has_check_sql(query: Callable) -> bool:
     """Whether SQL can state the query's result. For estimates and models it cannot."""
-    return _statement(query).is_file()
+    return "." in query.__module__ and _statement(query).is_file()
 
 
 def check_sql(query: Callable) -> str:
