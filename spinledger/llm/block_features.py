@@ -75,22 +75,22 @@ def aside_elements(page: Page) -> set[Element]:
     """The elements in or under one that is marked as no part of the article.
 
     A mark is void on a wrapper, such as a form around the whole page or a "sidebar-left" layout:
-    an element that holds the ``<main>``, or the first top heading and most of the prose.
+    an element that holds the ``<main>``, or the first top heading and most of the prose. Around the
+    heading that the title repeats, most of the prose that no other mark claims is enough, if it is
+    more than a notice.
     """
-    prose: Counter[Element] = Counter()
-    for block in page.blocks:
-        if block.element.tag not in HEADINGS:
-            prose[block.element] += _prose(block)
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
 
-    def around_first(tag: str) -> list[Element]:
-        return lineage(next((element for element in page.elements if element.tag == tag), None))
+    def around_first(tag: str) -> set[Element]:
+        return set(lineage(next((e for e in page.elements if e.tag == tag), None)))
 
-    half = prose[page.elements[0]] / 2
-    wrappers = {e for e in around_first("h1") if prose[e] > half and e.tag != "header"}
-    wrappers.update(around_first("main"))
-    return _within(page, {e for e in page.elements if e.says_aside} - wrappers)
+    marked = {element for element in page.elements if element.says_aside} - around_first("main")
+    marked -= _wrappers(page, marked & around_first("h1"), set(), 0)
+    repeated = [block for block in page.blocks if _is_in_title(block, page)]
+    if repeated:
+        headline = max(repeated, key=lambda block: (len(block.text), block.element.tag == "h1"))
+        around = marked.intersection(lineage(headline.element))
+        marked -= _wrappers(page, around, marked - around, _MAX_NOTICE_CHARS)
+    return _within(page, marked)
 
 
 def lineage(element: Element | None, limit: float = math.inf) -> list[Element]:
@@ -110,10 +110,33 @@ def _within(page: Page, tops: set[Element]) -> set[Element]:
     return found
 
 
+def _wrappers(
+    page: Page, suspects: set[Element], ignored: set[Element], min_prose: int
+) -> set[Element]:
+    """The ``suspects`` that hold over ``min_prose`` and most of the prose outside ``ignored``."""
+    suspects = {element for element in suspects if element.tag != "header"}
+    if not suspects:
+        return suspects
+    prose: Counter[Element] = Counter()
+    for block in page.blocks:
+        if block.element.tag not in HEADINGS:
+            prose[block.element] += _prose(block)
+    for element in reversed(page.elements[1:]):
+        if element not in ignored:
+            prose[element.parent] += prose[element]
+    return {e for e in suspects if prose[e] > max(prose[page.elements[0]] / 2, min_prose)}
+
+
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _is_in_title(block: Block, page: Page) -> bool:
+    """Whether the block is a heading that makes up a good part of the page's title."""
+    is_long_heading = block.element.tag in HEADINGS and 3 * len(block.text) > len(page.title)
+    return is_long_heading and block.text in page.title
+
+
 def _headline(page: Page, asides: set[Element]) -> Block | None:
     """The heading that the title repeats, or else the first top heading, outside the asides.
 
@@ -125,7 +148,7 @@ def _headline(page: Page, asides: set[Element]) -> Block | None:
         return outside is element or bool(element.tag == "h1" and outside and outside.says_article)
 
     headings = [b for b in page.blocks if b.element.tag in HEADINGS and is_eligible(b.element)]
-    in_title = [b for b in headings if b.text in page.title and 3 * len(b.text) > len(page.title)]
+    in_title = [block for block in headings if _is_in_title(block, page)]
     return next(iter(in_title or [b for b in headings if b.element.tag == "h1"]), None)
 
 

@@ -21,7 +21,9 @@ _IMPLIED_ENDS = {
     "option": ("option",),
 }
 # Tags, ARIA roles and words in class names and ids by which pages mark what is not their article.
-_ASIDE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_ASIDE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _ASIDE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -33,6 +35,7 @@ _ASIDE_WORDS = frozenset(
     reactions recommended related replies reply respond responses share sharing side sidebar signup
     social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
 )
+_ASIDE_HEADING_WORDS = _ASIDE_WORDS | {"heading", "title"}
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]++(?!\d+[A-Za-z])|[A-Z]+(?![a-z])|[A-Za-z0-9]+")
 # Class names such as "has-sidebar" and "tag-social" describe an element without saying what it is.
@@ -104,7 +107,7 @@ class _PageBuilder:
             self._break_line()
         elif tag == "a":
             self.end("a")
-        if tag in _VOID_TAGS or tag == "head" or attributes.endswith((" /", '"/', "'/")):
+        if tag in _VOID_TAGS or tag == "head" or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         around = self._open[-1]
         element = Element(tag, self._open_blocks[-1], "", tag in _ASIDE_TAGS, tag == "article")
@@ -158,8 +161,12 @@ def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
     if element.tag in ("html", "body") or attributes.keys() <= {"href"}:
         return
     element.classes = attributes.get("class", "")
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop"))
-    words = {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
+    words = _words_of(f"{element.classes} {attributes.get('itemprop', '')}")
+    if "id" in attributes:
+        # A heading's id is often its own text as an anchor, such as "side-effects".
+        named = _words_of(attributes["id"])
+        if element.tag not in HEADINGS or named <= _ASIDE_HEADING_WORDS:
+            words |= named
     role = attributes.get("role", "").lower()
     element.says_aside |= role in _ASIDE_ROLES or not words.isdisjoint(_ASIDE_WORDS)
     element.says_article |= role in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS)
@@ -168,3 +175,7 @@ def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
+
+
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}

@@ -60,6 +60,15 @@ LAYOUTS = {
     "wrapped paragraphs": "<div><p>{blurb}</p></div><div>{h1}{boxed}</div><div>{legal}</div>",
     "blank lines": "<div>{blurb}</div>{h1}<div>{broken}</div><div>{legal}</div>",
     "flat": "<ul>{menu}</ul>{h1}{body}<ul>{menu}</ul><footer>{legal}",
+    "marked layout below the site's name": """<header><h1>Site</h1></header>
+        <div class="layout sidebar-left"><div id="sidebar">{blurb}</div>
+        <div>{h1}{body}</div></div>""",
+    "marked article with longer comments": """<article class="post comments-open">{h1}{body}
+        </article><section id="comments"><h1>Comments</h1>{comments}</section>""",
+    "headline repeated in a teaser": """<aside><h4><a href="/">Fish &amp; chips</a></h4>{comments}
+        </aside><div>{h1}{body}</div>""",
+    "players and icons": """<article>{h1}{first}<video>{blurb}</video><audio>{blurb}</audio><svg/>
+        {rest}</article>""",
 }
 SCRAPS = "<p> </p> <a </div> <li> <!-- > < = \" ' &#x &#1; x <script>".split()
 HEAD = """<!DOCTYPE html><html><head><title>Fish &amp; chips | Site</title><style>p{}</style>
@@ -101,6 +110,18 @@ def test_neighbours_decide_a_doubtful_block():
     assert "bade fi go hu" in between and extract_page(f"<div>{doubtful}</div>") == ""
 
 
+def test_the_anchor_of_a_subheading_is_no_mark():
+    anchored, marked = '<h2 id="side-effects">Side effects</h2>', '<h3 id="reply-title">Reply</h3>'
+    page = f"<article>{PARTS['first']}{anchored}{PARTS['rest']}{marked}</article>"
+    assert extract_page(page).split("\n\n") == [*PARAGRAPHS[:2], "Side effects", *PARAGRAPHS[2:]]
+
+
+def test_a_page_without_an_article_stays_empty():
+    page = """<title>Site</title><div id="masthead"><h1>Site</h1><p>{blurb}</p></div>
+        <div id="comments">{comments}</div>"""
+    assert extract_page(page.format(**PARTS)) == ""
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_is_read(pieces):
     text = extract_page("".join(pieces))
