@@ -4,6 +4,8 @@ import re
 import zlib
 from typing import NamedTuple
 
+import pyarrow as pa
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})")
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*(.*(?:\n[ \t].*)*)", re.MULTILINE)
@@ -16,6 +18,10 @@ _WESTERN = frozenset(["ascii", "iso-8859-1", "latin1", "us-ascii"])
 _SNIFFED_BYTES = 1024
 # zlib's window settings for a stream with a gzip or zlib header, and for one without.
 _WINDOWS = (47, -15)
+_ZLIB_CODINGS = ("gzip", "x-gzip", "deflate")
+# The other content codings, and the names of their codecs in Arrow.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_READ_BYTES = 1 << 20
 
 
 class Fields(list[tuple[str, str]]):
@@ -59,17 +65,17 @@ def body_of(payload: bytes, headers: dict[str, str], max_bytes: int) -> bytes:
     coding = headers.get("content-encoding", "").lower()
     if coding in ("", "identity") or not payload:
         return payload
-    if coding not in ("gzip", "x-gzip", "deflate"):
+    if coding in _ZLIB_CODINGS:
+        body = _inflated(payload, max_bytes)
+    elif coding in _ARROW_CODECS:
+        body = _decompressed(payload, _ARROW_CODECS[coding], max_bytes)
+    else:
         raise ValueError(f"unsupported content coding {coding}")
-    for window in _WINDOWS:
-        try:
-            body = zlib.decompressobj(window).decompress(payload, max_bytes + 1)
-        except zlib.error:
-            continue
-        if len(body) > max_bytes:
-            raise ValueError(f"content inflates to over {max_bytes} bytes")
-        return body
-    raise ValueError(f"damaged {coding} content")
+    if body is None:
+        raise ValueError(f"damaged {coding} content")
+    if len(body) > max_bytes:
+        raise ValueError(f"content inflates to over {max_bytes} bytes")
+    return body
 
 
 def text_of(body: bytes, content_type: str) -> str:
@@ -84,6 +90,28 @@ def text_of(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def _inflated(payload: bytes, max_bytes: int) -> bytes | None:
+    """The content until it exceeds ``max_bytes``; None if it is damaged."""
+    for window in _WINDOWS:
+        try:
+            return zlib.decompressobj(window).decompress(payload, max_bytes + 1)
+        except zlib.error:
+            continue
+    return None
+
+
+def _decompressed(payload: bytes, codec: str, max_bytes: int) -> bytes | None:
+    """As ``_inflated``, for one of Arrow's codecs."""
+    body = bytearray()
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(payload), codec) as stream:
+            while len(body) <= max_bytes and (part := stream.read(_READ_BYTES)):
+                body += part
+    except OSError:
+        return None
+    return bytes(body)
+
+
 def _unchunked(payload: bytes) -> bytes:
     """Some crawlers join the chunks but keep the header; their payload is returned as it is."""
     chunks, at = [], 0

@@ -9,6 +9,7 @@ import json
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from spinledger.llm.derivatives import derive_records, digest_of
@@ -100,6 +101,26 @@ def test_bodies_are_decoded_or_their_problem_is_recorded(spark):
     ]
 
 
+@pytest.mark.parametrize("coding, codec", [("br", "brotli"), ("zstd", "zstd")])
+def test_newer_content_codings(spark, coding, codec):
+    def packed(content: bytes) -> bytes:
+        return pa.compress(content, codec, asbytes=True)
+
+    bodies = {
+        "page": packed(PAGE.encode()),
+        "cut": packed(PAGE.encode())[:-20],
+        "bomb": packed(b"<" * 5_000_000),
+    }
+    records = [response(*named, f"Content-Encoding: {coding}") for named in bodies.items()]
+    found = derived(spark, records, max_inflated_bytes=1000)
+    assert found["page", "conversion"][1] == TEXT
+    assert [json.loads(found[name, "metadata"][1]).get("problem") for name in bodies] == [
+        None,
+        f"damaged {coding} content",
+        "content inflates to over 1000 bytes",
+    ]
+
+
 def test_odd_records(spark):
     empty = response("empty", b"", "Content-Type: text/html")
     rows = [(None, None), ("WARC-Type: request\r\n", b"GET /"), ("warc-type: Response", None)]
