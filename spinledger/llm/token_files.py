@@ -27,6 +27,8 @@ from spinledger.sources import files
 
 SEQUENCES_PER_BATCH = 256
 
+# So much of a text's beginning lets the rows of one very common id, or of none, span many tasks.
+_TIE_BREAK_CHARS = 64
 _SHARD = "file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, token_ids binary"
 
@@ -96,7 +98,7 @@ def write_token_files(
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.left("text", F.lit(_TIE_BREAK_CHARS)))
         .sortWithinPartitions("doc_id", "text")
     )
     # File names sort as their documents do. The window sees one short row per shard.

@@ -62,6 +62,18 @@ def test_documents_come_back_in_order_with_their_places(spark, tmp_path):
     assert read_token_files(spark, folder).orderBy("start").collect() == expected
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_rows_of_one_id_are_spread_and_stay_in_order(spark, tmp_path, doc_id):
+    texts = [prose(seed, 30) for seed in range(90)]
+    docs = documents(spark, [(doc_id, text) for text in texts])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(docs, str(tmp_path), END).collect()
+    assert max(shard.n_documents for shard in manifest) < 45
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    expected = [np.array([*plain_ids(text), END], "<u4").tobytes() for text in sorted(texts)]
+    assert [row.token_ids for row in found] == expected
+
+
 def test_any_sequence_is_reached_without_a_copy(spark, tmp_path):
     texts = [prose(seed, 700) for seed in range(5)]
     docs = documents(spark, [(0, text) for text in texts])
