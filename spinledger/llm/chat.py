@@ -13,6 +13,7 @@ from spinledger.llm.reply_trees import best_paths
 TURN_START = "<turn>"
 TURN_END = "</turn>\n"
 
+_PATH = ["conv_id", "branch"]
 _TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;"}
 _ROLE_ESCAPES = {**_TEXT_ESCAPES, "\n": "&#10;"}
 
@@ -25,32 +26,28 @@ def format_reply_trees(
     Paths are those of ``reply_trees.best_paths``, which says how odd rows are treated. A null role
     or text is empty. ``loss_spans`` locates the text of each turn of ``trained_role``, from 0: by
     ``start`` and ``length`` in code points, and by ``byte_start`` and ``byte_length`` in UTF-8.
-    Nothing is cut, so one path, though not a whole tree, must fit in a row.
+    Nothing is cut, so one path, though not a whole tree, must fit in a row; ``format_in_parts``
+    has no such limit.
     """
-    heading = F.concat(F.lit(TURN_START), _escape("role", _ROLE_ESCAPES), F.lit("\n"))
-    turns = (
-        best_paths(messages, n_branches)
-        .withColumn("body", _escape("text", _TEXT_ESCAPES))
-        .withColumn("piece", F.concat(heading, "body", F.lit(TURN_END)))
-    )
-    path = ["conv_id", "branch", "leaf_id", "score"]
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn")
+    return _format(best_paths(messages, n_branches), _PATH, trained_role)
 
-    def span(size_of, prefix: str) -> list[Column]:
-        start = F.sum(size_of("piece")).over(so_far) - len(TURN_END) - size_of("body")
-        return [start.cast("int").alias(f"{prefix}start"), size_of("body").alias(f"{prefix}length")]
 
-    place = F.struct(*span(F.char_length, ""), *span(F.octet_length, "byte_"))
-    return (
-        turns.withColumn("loss", F.when(F.col("role") == trained_role, place))
-        .groupBy(*path)
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "piece", "loss"))).alias("turns"))
-        .select(
-            *path,
-            F.array_join("turns.piece", "").alias("text"),
-            F.array_compact("turns.loss").alias("loss_spans"),
-        )
-    )
+def format_in_parts(
+    messages: DataFrame,
+    turns_per_part: int = 1024,
+    n_branches: int | None = 1,
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """``format_reply_trees`` with a row for each ``part`` of a path, counted from 0.
+
+    No task gathers more than ``turns_per_part`` turns, however long a conversation is. Its parts'
+    texts, in order, make up its whole text, and each part's ``loss_spans`` refer to its own text.
+    """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    part = F.call_function("div", F.col("turn"), F.lit(turns_per_part))
+    turns = best_paths(messages, n_branches).withColumn("part", part)
+    return _format(turns, [*_PATH, "part"], trained_role)
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -77,6 +74,28 @@ def loss_texts(text: Column | str, loss_spans: Column | str) -> Column:
     return F.transform(F.array(text).cast("array<binary>"), cut)[0]
 
 
+def _format(turns: DataFrame, keys: list[str], trained_role: str) -> DataFrame:
+    """``keys, leaf_id, score, text, loss_spans``: the turns that share ``keys``, in the template."""
+    heading = F.concat(F.lit(TURN_START), _escape("role", _ROLE_ESCAPES), F.lit("\n"))
+    so_far = Window.partitionBy(*keys).orderBy("turn")
+
+    def span(size_of, prefix: str) -> list[Column]:
+        start = F.sum(size_of("piece")).over(so_far) - len(TURN_END) - size_of("body")
+        return [start.cast("int").alias(f"{prefix}start"), size_of("body").alias(f"{prefix}length")]
+
+    place = F.struct(*span(F.char_length, ""), *span(F.octet_length, "byte_"))
+    return (
+        turns.withColumn("body", _escape("text", _TEXT_ESCAPES))
+        .withColumn("piece", F.concat(heading, "body", F.lit(TURN_END)))
+        .withColumn("loss", F.when(F.col("role") == trained_role, place))
+        .groupBy(*keys, "leaf_id", "score")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "piece", "loss"))).alias("turns"))
+        .withColumn("text", F.array_join("turns.piece", ""))
+        .withColumn("loss_spans", F.array_compact("turns.loss"))
+        .drop("turns")
+    )
+
+
 def _escape(name: str, escapes: dict[str, str]) -> Column:
     text = F.coalesce(name, F.lit(""))
     for character, reference in escapes.items():

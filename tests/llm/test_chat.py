@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from spinledger.llm.chat import format_reply_trees, loss_texts, parse_turns
+from spinledger.llm.chat import format_in_parts, format_reply_trees, loss_texts, parse_turns
 from spinledger.llm.reply_trees import best_paths, chain_turns
 from spinledger.operators.skew import MAX_GROUP_ROWS
 from tests.llm.corpora import ODD_TEXTS, with_clashes
@@ -90,5 +90,22 @@ def test_any_text_comes_back_and_only_answers_are_trained_on(spark):
     assert [turn.text for turn in second.turns] == ["a", "a", "b", "last"]
 
 
+def test_a_long_conversation_comes_in_bounded_parts_that_lose_nothing(spark):
+    log = [(1, turn, ["user", "assistant"][turn % 2], f"é <{turn}>") for turn in range(7)]
+    parts = format_in_parts(chain_turns(frame_of(spark, [*log, (2, 0, None, None)], TURNS)), 3)
+    assert not re.search("Python|Arrow|Pandas", plan_of(parts))
+
+    read = parts.select("conv_id", "part", parse_turns("text"), loss_texts("text", "loss_spans"))
+    said = [row[2:] for row in log]
+    assert read.orderBy("conv_id", "part").collect() == [
+        (1, 0, said[:3], ["é <1>"]),
+        (1, 1, said[3:6], ["é <3>", "é <5>"]),
+        (1, 2, said[6:], []),
+        (2, 0, [("", "")], []),
+    ]
+    with pytest.raises(ValueError):
+        format_in_parts(frame_of(spark, [], MESSAGES), 0)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_reply_trees(chain_turns(frame_of(spark, [], TURNS))).collect() == []
