@@ -26,12 +26,32 @@ def top_per_group(
     """The rows ranked ``n`` or better in each group; ``F.rank`` and ``F.dense_rank`` keep ties.
 
     Because the filter sits directly on the rank, Spark applies it in every task before the shuffle
-    (for ``n`` up to 1000), so even a dominant group sends only its leaders.
+    (for ``n`` up to 1000), so even a dominant group sends only its leaders. Where a very large
+    number of them may tie, use ``top_with_ties``.
     """
     ranked = rows.withColumn("rnk", rank().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rnk") <= n).withColumn("rnk", F.col("rnk").cast("long"))
 
 
+def top_with_ties(
+    rows: DataFrame, keys: Sequence[str], measure: str, n: int, dense: bool = False
+) -> DataFrame:
+    """The rows ranked ``n`` or better by ``measure``, highest first and null last, with all ties.
+
+    This is for few, large groups. Each task's leaders are found apart from those of other tasks.
+    Only their best ``n`` values meet to be ranked, so no task is handed the whole of a large tie.
+    """
+    order, rank = [F.desc(measure)], F.dense_rank if dense else F.rank
+    by_task = rows.withColumn("_task", F.spark_partition_id())
+    leaders = top_per_group(by_task, [*keys, "_task"], order, n, rank)
+    leaders = materialise(leaders.drop("_task", "rnk"))
+
+    values = leaders.select(*keys, measure)
+    best = top_per_group(values.distinct() if dense else values, keys, order, n)
+    ranks = best.groupBy(*keys, measure).agg(F.min("rnk").alias("rnk"))
+    return attach(leaders, ranks, [*keys, measure], "inner")
+
+
 def rank_of_few(measure: str) -> Column:
     """Dense rank, highest first, in one task: for short lists like genres, staff or months."""
     return F.dense_rank().over(Window.orderBy(F.desc(measure))).cast("long")

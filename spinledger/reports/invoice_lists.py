@@ -7,7 +7,7 @@ from spinledger.functions.dates import between_midnights, day_of
 from spinledger.functions.numbers import as_double, or_zero, ratio
 from spinledger.functions.text import any_spelling
 from spinledger.operators.profiling import find_duplicates
-from spinledger.operators.ranking import top_per_group, top_rows
+from spinledger.operators.ranking import top_rows, top_with_ties
 from spinledger.operators.skew import attach
 from spinledger.plans.buyers import months_before_latest
 from spinledger.plans.sales import billed_in, billing_place, invoice_contents, priced_lines
@@ -95,8 +95,7 @@ def largest_invoices(spark: SparkSession, source: Source, *, n: int = 100) -> Da
 def largest_invoices_per_country(spark: SparkSession, source: Source, *, n: int = 3) -> DataFrame:
     """Each billing country's invoices with the highest totals; ties can add rows."""
     invoices = open_store(spark, source)["invoice"]
-    best = top_per_group(invoices, ["billing_country"], [F.desc("total")], n, F.rank)
-    return _listed(best, "rnk")
+    return _listed(top_with_ties(invoices, ["billing_country"], "total", n), "rnk")
 
 
 def unexplained_charges(spark: SparkSession, source: Source) -> DataFrame:

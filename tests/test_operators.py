@@ -20,7 +20,7 @@ from spinledger.operators.itemsets import (
     strong_companions,
     top_companions,
 )
-from spinledger.operators.ranking import rank_all
+from spinledger.operators.ranking import rank_all, top_with_ties
 from spinledger.operators.sequences import look_back
 from tests.support import frame_of, in_order, rows_of, session_settings
 
@@ -69,6 +69,30 @@ def test_rank_all_is_a_dense_rank_in_groups_of_any_size(spark, small_groups):
     assert rows_of(ranked) == in_order(expected)
 
 
+@pytest.mark.parametrize("dense", [False, True])
+def test_top_with_ties_ranks_as_one_window_would(spark, dense):
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", None]), rng.randint(0, 25), n) for n in range(200)]
+    rows += [("few", 3, 0), ("few", 3, 0), *[("few", None, n) for n in range(20)]]
+
+    def rank(key, value) -> int:
+        ahead = [v for k, v, _ in rows if k == key and v is not None]
+        ahead = [v for v in ahead if value is None or v > value]
+        return len(set(ahead) if dense else ahead) + 1
+
+    expected = [(*row, rank(*row[:2])) for row in rows if rank(*row[:2]) <= 4]
+    frame = frame_of(spark, rows, "key string, value long, number long").repartition(5)
+    assert rows_of(top_with_ties(frame, ["key"], "value", 4, dense)) == in_order(expected)
+
+
+def test_a_large_tie_stays_spread_over_tasks(spark):
+    tie = spark.range(8000, numPartitions=8).select("id", F.lit(1).alias("key"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        best = top_with_ties(tie.withColumn("value", F.lit(5)), ["key"], "value", 1)
+        sizes = [row["count"] for row in best.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 4000
+
+
 def baskets_of(spark, contents, **limits):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in [*items, None]]
     lines = frame_of(spark, rows + rows[:9], "id long, x long")
