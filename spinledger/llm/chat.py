@@ -75,7 +75,7 @@ def loss_texts(text: Column | str, loss_spans: Column | str) -> Column:
 
 
 def _format(turns: DataFrame, keys: list[str], trained_role: str) -> DataFrame:
-    """``keys, leaf_id, score, text, loss_spans``: the turns that share ``keys``, in the template."""
+    """``keys, leaf_id, score, text, loss_spans`` of the turns that share ``keys``."""
     heading = F.concat(F.lit(TURN_START), _escape("role", _ROLE_ESCAPES), F.lit("\n"))
     so_far = Window.partitionBy(*keys).orderBy("turn")
 
