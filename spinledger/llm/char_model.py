@@ -43,14 +43,9 @@ class CharModel:
             probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
         return np.where(grams == 0, 0, -np.log(np.maximum(probability, 1e-30)))
 
-    def end_costs(self, words: pa.StringArray) -> np.ndarray:
-        """The negative log probability that each word, or the last of several, ends there."""
-        endings = pc.utf8_slice_codeunits(words, 1 - ORDER).dictionary_encode()
-        padded = pc.utf8_lpad(endings.dictionary, ORDER - 1).to_numpy(zero_copy_only=False)
-        contexts = np.zeros(len(padded), np.uint64)
-        for symbols in _symbols("".join(padded)).reshape(-1, ORDER - 1).T:
-            contexts = advance(contexts, symbols)
-        return self.cost(contexts, np.zeros_like(contexts))[endings.indices.to_numpy()]
+    def end_costs(self, contexts: np.ndarray) -> np.ndarray:
+        """The negative log probability that the word ends after each context."""
+        return self.cost(contexts, np.zeros_like(contexts))
 
 
 def symbol_of(letter: str) -> int:
@@ -63,6 +58,14 @@ def advance(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols == WORD_END, 0, _last(_append(contexts, symbols), ORDER - 1))
 
 
+def spell(contexts: np.ndarray) -> np.ndarray:
+    """The contexts' symbols, a row for each place from the first on, filled up with word ends."""
+    for _ in range(ORDER - 2):
+        is_short = contexts == _last(contexts, ORDER - 2)
+        contexts = np.where(is_short, contexts << _SYMBOL_BITS, contexts)
+    return np.stack([_last(contexts >> (n * _SYMBOL_BITS), 1) for n in reversed(range(ORDER - 1))])
+
+
 def fit_char_model(docs: DataFrame) -> CharModel:
     """Count every word of every ``text`` that is written in letters alone; nulls add nothing.
 

@@ -4,6 +4,7 @@ Each written character has one or more readings: itself, a letter that it imitat
 nothing, as when it only repeats a letter or spaces a word out. The readings form a lattice, and
 Viterbi decoding finds the path with the lowest cost under the channel and a ``CharModel`` together.
 All words of a chunk are decoded at once, position by position, and each distinct word only once.
+Neighbours are decoded again as one run wherever a path that joins them could be the cheapest.
 """
 
 import unicodedata
@@ -19,11 +20,12 @@ from spinledger.llm.batches import (
     Words,
     lists_of,
     offsets_of,
+    owners_of,
     ranges,
     run_starts,
     split_words,
 )
-from spinledger.llm.char_model import WORD_END, CharModel, advance, symbol_of
+from spinledger.llm.char_model import ORDER, WORD_END, CharModel, advance, spell, symbol_of
 
 # Leetspeak: the letters that a digit or sign may stand for.
 LEET = {
@@ -60,9 +62,6 @@ _BREAK_AMONG_SPACED = 0.7
 _DOUBLED = 6.0
 _DRAWN_OUT = 0.7
 
-# White space is open to doubt among three single characters, and after a word that ends this badly.
-_ABRUPT_END = 6.0
-_PUNCTUATION = ".,;:!?\"'()"
 # A longer run without white space is decoded in consecutive segments of this length.
 _SEGMENT_LENGTH = 64
 _SEGMENTS_PER_PASS = 4096
@@ -80,35 +79,56 @@ class _Lattice(NamedTuple):
     costs: np.ndarray
 
 
+class _Edges(NamedTuple):
+    """The ways in which words may begin or end: word ``i`` has ``counts[i]`` from ``firsts[i]``."""
+
+    firsts: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray) -> "_Edges":
+        offsets = lists.offsets.to_numpy()
+        return cls(offsets[:-1], np.diff(offsets), *(f.to_numpy() for f in lists.values.flatten()))
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each edge of these words: its word's place among them, and its own number."""
+        offsets = offsets_of(self.counts[words])
+        owners = owners_of(offsets)
+        return owners, (self.firsts[words] - offsets[:-1])[owners] + np.arange(len(owners))
+
+
 class Restorer:
     """Turns texts into their likeliest plain words: lower case, with single spaces between."""
 
     def __init__(self, model: CharModel):
         self._model = model
-        self._decoded = Memo(self.decode)
+        self._studied = Memo(self._study)
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         """The restored form of each whole text."""
         written = split_words(texts)
-        alone = self._decoded(written.distinct)
-        runs, codes, offsets = _merge_runs(written, _doubtful_spaces(written, alone, self._model))
-        restored = pa.concat_arrays([alone, self.decode(runs)])
+        studied = self._studied(written.distinct)
+        runs, codes, offsets = _merge_runs(written, _doubtful_spaces(written, studied, self._model))
+        restored = pa.concat_arrays([studied.field("alone"), self.decode(runs)])
         is_worded = (pc.binary_length(restored).to_numpy() > 0)[codes]
         words = lists_of(restored.take(codes[is_worded]), offsets_of(is_worded)[offsets])
         return pc.binary_join(words, " ")
 
     def decode(self, spans: pa.StringArray) -> pa.StringArray:
         """The best path through the lattice of each word or run of fragments."""
-        lines = "\n".join([*spans.to_numpy(zero_copy_only=False), ""])
-        lines = unicodedata.normalize("NFKC", lines).lower()
-        points = np.frombuffer(lines.encode("utf-32-le"), np.uint32)
+        points = _code_points(spans)
         if not len(points):
             return spans
         lattice = _lattice(points)
 
-        ends = np.flatnonzero(points == ord("\n")) + 1
+        is_end = points == ord("\n")
+        is_blank = is_end | (points == ord(" "))
+        ends = np.flatnonzero(is_blank) + 1
         places = ranges(np.zeros_like(ends), np.diff(ends, prepend=0))
-        starts = np.flatnonzero(places % _SEGMENT_LENGTH == 0)
+        is_overlong = (places > 0) & (places % _SEGMENT_LENGTH == 0) & ~is_blank
+        starts = np.flatnonzero(np.roll(is_end, 1) | is_overlong)
         lengths = np.diff(starts, append=len(points))
         ambiguous = np.flatnonzero(np.maximum.reduceat(lattice.counts, starts) > 1)
         ambiguous = ambiguous[np.argsort(lengths[ambiguous], kind="stable")]
@@ -121,25 +141,43 @@ class Restorer:
         decoded = read[read > 0].tobytes().decode("utf-32-le").split("\n")[:-1]
         return pa.array([" ".join(span.split()) for span in decoded], pa.string())
 
+    def _study(self, words: pa.StringArray) -> pa.StructArray:
+        """Each word's best reading alone, and how it may begin and end between two others."""
+        before, after = "xy ", " xy\n"
+        points = _code_points(words, before, after)
+        bounds = np.append(0, np.flatnonzero(points == ord("\n")) + 1)
+        starts, ends = bounds[:-1] + len(before), bounds[1:] - len(after)
+        lattice, is_single = _lattice(points), _singles(_kinds(points)[1])
+        fields = {
+            "alone": self.decode(words),
+            "beginnings": _beginnings(self._model, lattice, starts, ends),
+            "endings": _endings(self._model, lattice, starts, ends),
+            "begins_single": is_single[starts],
+            "ends_single": is_single[ends - 1],
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
 
 @lru_cache(maxsize=1 << 16)
-def readings(character: str, run: int, is_inner: bool, is_spaced: bool) -> dict[str, float]:
+def readings(
+    character: str, run: int, is_inner: bool, is_spaced: bool, is_number: bool = False
+) -> dict[str, float]:
     """What ``character`` may stand for, with the channel's cost: "" is nothing and " " a break.
 
     ``run`` is 0 unless it repeats the character before, 1 in a pair and 2 in a longer run. It is
     inner if the word goes on within two characters on both sides, and spaced if it separates single
-    letters.
+    letters. A number has no letters between the spaces around it, and is not spaced out.
     """
     if character == "\n":
         return {character: 0.0}
     if _is_letter(character):
         found = {character: 0.0}
     elif character.isdigit():
-        found = {character: _DIGIT_IN_WORD}
-    elif is_spaced:
+        found = {character: 0.0 if is_number else _DIGIT_IN_WORD}
+    elif is_spaced and (character == " " or not is_number):
         found = {" ": _BREAK_AMONG_SPACED, "": _SPACED_OUT}
     else:
-        found = {" ": _SIGN_BESIDE_WORD.get(character, 0.0)}
+        found = {" ": 0.0 if is_number else _SIGN_BESIDE_WORD.get(character, 0.0)}
         if is_inner:
             found[""] = _STRAY_SEPARATOR
     found |= dict.fromkeys(LEET.get(character, "") + LOOKALIKES.get(character, ""), _IMITATION)
@@ -154,18 +192,134 @@ def _is_letter(character: str) -> bool:
     return unicodedata.category(character)[0] in "LM"
 
 
-def _doubtful_spaces(words: Words, restored: pa.StringArray, model: CharModel) -> np.ndarray:
-    """A mask of the words that may go on after the white space, as in "b a d" and "terr ible"."""
-    lengths = pc.utf8_length(pc.ascii_trim(words.distinct, _PUNCTUATION)).to_numpy()
-    is_single = (lengths <= 1)[words.codes]
-    is_followed = np.ones(len(words.codes) + 1, bool)
-    is_followed[words.offsets - 1] = False
-    is_paired = is_single & np.roll(is_single, -1) & is_followed[:-1]
-    is_spaced = is_paired & (np.roll(is_paired, 1) | np.roll(is_paired, -1))
+def _code_points(spans: pa.StringArray, before: str = "", after: str = "\n") -> np.ndarray:
+    lines = "".join([before + span + after for span in spans.to_numpy(zero_copy_only=False)])
+    lines = unicodedata.normalize("NFKC", lines).lower()
+    return np.frombuffer(lines.encode("utf-32-le"), np.uint32)
 
-    is_abrupt = (model.end_costs(restored) > _ABRUPT_END)[words.codes]
-    is_lettered = pc.utf8_is_alpha(restored).to_numpy(zero_copy_only=False)[words.codes]
-    return is_spaced | (is_abrupt & is_lettered & np.roll(is_lettered, -1) & is_followed[:-1])
+
+def _doubtful_spaces(words: Words, studied: pa.StructArray, model: CharModel) -> np.ndarray:
+    """A mask of the words that may go on after the white space, as in "b a d" and "terr ible".
+
+    Every ending of a word is tried with every beginning of the next, and on through words shorter
+    than a context. A space stays closed only if no such path is cheaper than with its breaks.
+    """
+    codes = words.codes
+    if not len(codes):
+        return np.zeros(0, bool)
+    beginnings, endings = (_Edges.from_lists(studied.field(f)) for f in ("beginnings", "endings"))
+    begins_single, ends_single = (
+        studied.field(name).to_numpy(zero_copy_only=False)[codes]
+        for name in ("begins_single", "ends_single")
+    )
+    is_followed = np.ones(len(codes), bool)
+    is_followed[words.offsets - 1] = False
+    is_spaced = is_followed & ends_single & np.roll(begins_single, -1)
+    is_open = is_spaced.copy()
+    tolls = np.where(is_spaced, _SPACED_OUT - _BREAK_AMONG_SPACED, _STRAY_SEPARATOR)
+
+    spelled = spell(beginnings.contexts)
+    is_short = spelled[-1] == WORD_END
+    may_be_short = np.logical_or.reduceat(is_short, beginnings.firsts)[codes]
+    # A join saves at most the cost of the beginnings that follow, up to that of the next long word.
+    dearest = np.maximum.reduceat(beginnings.costs, beginnings.firsts)[codes]
+    savings = np.cumsum(np.maximum(dearest - np.roll(tolls, 1), 0))
+    stops = np.flatnonzero(~(may_be_short & is_followed))
+    stops = np.repeat(stops, np.diff(stops, prepend=-1))
+    savings_after = savings[stops] - savings
+
+    # A path's excess is what it has cost so far beyond breaking at each of its spaces.
+    origins = np.flatnonzero(is_followed & ~is_open)
+    paths, edges = endings.of(codes[origins])
+    origins, contexts, excess = origins[paths], endings.contexts[edges], endings.costs[edges]
+    for distance in range(1, ORDER):
+        paths, edges = beginnings.of(codes[origins + distance])
+        origins, contexts = origins[paths], contexts[paths]
+        places = origins + distance
+        excess = excess[paths] + tolls[places - 1] - beginnings.costs[edges]
+        limits = savings_after[places]
+        alive = np.flatnonzero(excess < limits)
+        for symbols in spelled:
+            going = alive[symbols[edges[alive]] != WORD_END]
+            letters = symbols[edges[going]]
+            excess[going] += model.cost(contexts[going], letters)
+            contexts[going] = advance(contexts[going], letters)
+            alive = alive[excess[alive] < limits[alive]]
+        has_ended = is_short[edges[alive]]
+        is_cheaper = excess[alive] + has_ended * model.end_costs(contexts[alive]) < 0
+        is_open[origins[alive[is_cheaper], None] + np.arange(distance)] = True
+        alive = alive[has_ended & is_followed[places[alive]]]
+        origins, contexts, excess = origins[alive], contexts[alive], excess[alive]
+    # Paths that are still undecided, or start among spaced-out letters, are left to the decoder.
+    origins, reach = np.append(origins, np.flatnonzero(is_spaced)), np.zeros_like(stops)
+    reach[origins] = stops[origins + 1]
+    is_open |= np.maximum.accumulate(reach) > np.arange(len(codes))
+
+    # After a join, a word that may begin in several ways need not end as it does alone.
+    passes_on = is_followed & np.roll(is_followed, 1) & (beginnings.counts > 1)[codes]
+    deciding = np.flatnonzero(is_open | ~passes_on)
+    return np.repeat(is_open[deciding], np.diff(deciding, append=len(codes)))
+
+
+def _beginnings(
+    model: CharModel, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray
+) -> pa.ListArray:
+    """Every reading of each word up to a full context or a break, and its cost in the model."""
+    words, contexts = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    found, step = [np.zeros((2, 0), np.uint64)], 0
+    while len(words):
+        positions = starts[words] + step
+        counts = lattice.counts[positions]
+        chosen = ranges(lattice.firsts[positions], counts)
+        words, contexts = words.repeat(counts), contexts.repeat(counts)
+        is_letter = lattice.symbols[chosen] != WORD_END
+        contexts = np.where(is_letter, advance(contexts, lattice.symbols[chosen]), contexts)
+        step += 1
+        is_done = (lattice.points[chosen] > 0) & ~is_letter | (spell(contexts)[-1] != WORD_END)
+        is_done |= (starts[words] + step >= ends[words]) | (step == _SEGMENT_LENGTH)
+        states = np.stack([words.astype(np.uint64), contexts])
+        found.append(states[:, is_done])
+        words, contexts = _distinct_columns(states[:, ~is_done])
+        words = words.astype(np.int64)
+    words, contexts = _distinct_columns(np.hstack(found))
+
+    read, costs = np.zeros_like(contexts), np.zeros(len(contexts))
+    for symbols in spell(contexts):
+        costs += model.cost(read, symbols)
+        read = advance(read, symbols)
+    return _edge_lists(len(starts), words.astype(np.int64), contexts, costs)
+
+
+def _endings(
+    model: CharModel, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray
+) -> pa.ListArray:
+    """Every context in which each word may go on, and its cost beyond the best way to stop."""
+    starts = starts + np.maximum(ends - starts - 1, 0) // _SEGMENT_LENGTH * _SEGMENT_LENGTH
+    lengths, path = ends + 1 - starts, lattice.firsts.copy()
+    by_length = np.argsort(lengths, kind="stable")
+    finals = [(ends[:0], np.zeros(0, np.uint64), np.zeros(0))]
+    for at in range(0, len(starts), _SEGMENTS_PER_PASS):
+        segments = by_length[at : at + _SEGMENTS_PER_PASS]
+        finals += _viterbi(model, lattice, starts[segments], lengths[segments], path)
+    segment_starts, contexts, costs = map(np.concatenate, zip(*finals))
+    words, goes_on = np.searchsorted(starts, segment_starts), contexts != 0
+    stopping = np.full(len(starts), np.inf)
+    np.minimum.at(stopping, words[~goes_on], costs[~goes_on])
+    excess = costs - _STRAY_SEPARATOR - stopping[words]
+    return _edge_lists(len(starts), words[goes_on], contexts[goes_on], excess[goes_on])
+
+
+def _edge_lists(
+    n_words: int, words: np.ndarray, contexts: np.ndarray, costs: np.ndarray
+) -> pa.ListArray:
+    order = np.argsort(words, kind="stable")
+    edges = pa.StructArray.from_arrays([contexts[order], costs[order]], ["context", "cost"])
+    return lists_of(edges, offsets_of(np.bincount(words, minlength=n_words)))
+
+
+def _distinct_columns(values: np.ndarray) -> np.ndarray:
+    values = values[:, np.lexsort(values)]
+    return values[:, run_starts(values[0]) | run_starts(values[1])]
 
 
 def _merge_runs(words: Words, goes_on: np.ndarray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -173,22 +327,23 @@ def _merge_runs(words: Words, goes_on: np.ndarray) -> tuple[pa.StringArray, np.n
     starts, lasts = np.flatnonzero(np.diff(goes_on, prepend=False)).reshape(-1, 2).T
     lengths = lasts - starts + 1
     fragments = words.distinct.take(words.codes[ranges(starts, lengths)])
-    runs = pc.binary_join(lists_of(fragments, offsets_of(lengths)), " ")
+    runs = pc.binary_join(lists_of(fragments, offsets_of(lengths)), " ").dictionary_encode()
 
     codes = words.codes.copy()
-    codes[starts] = len(words.distinct) + np.arange(len(starts))
+    codes[starts] = len(words.distinct) + runs.indices.to_numpy()
     absorbed = np.flatnonzero(goes_on) + 1
     offsets = words.offsets - np.searchsorted(absorbed, words.offsets)
-    return runs, np.delete(codes, absorbed), offsets
+    return runs.dictionary, np.delete(codes, absorbed), offsets
 
 
 def _lattice(points: np.ndarray) -> _Lattice:
     """The readings of spans that each end in a line break. One without letters has no choice."""
+    if not len(points):
+        return _Lattice(*(np.zeros(0, kind) for kind in (int, int, np.uint32, np.uint64, float)))
     alphabet, characters = _distinct(points)
     alphabet = [chr(point) for point in alphabet]
     is_end = points == ord("\n")
-    is_letter = np.array([_is_letter(character) for character in alphabet])[characters]
-    is_wordlike = is_letter | np.array([character in LEET for character in alphabet])[characters]
+    is_letter, is_wordlike = _kinds(points)
     is_separator = ~is_wordlike & ~is_end
 
     def at(mask: np.ndarray, distance: int) -> np.ndarray:
@@ -197,17 +352,24 @@ def _lattice(points: np.ndarray) -> _Lattice:
     def goes_on(side: int) -> np.ndarray:
         return at(is_wordlike, side) | at(is_separator, side) & at(is_wordlike, 2 * side)
 
-    is_single = is_wordlike & ~at(is_wordlike, -1) & ~at(is_wordlike, 1)
+    def has_letters_between(is_bound: np.ndarray) -> np.ndarray:
+        stretches = np.cumsum(is_bound) - is_bound
+        return (np.bincount(stretches, is_letter) > 0)[stretches]
+
+    is_single = _singles(is_wordlike)
+    is_spaced = at(is_single, -1) & at(is_single, 1) & ~is_end
     is_repeat = ~run_starts(points)
-    spans = np.cumsum(is_end) - is_end
+    is_blank = is_end | (points == ord(" "))
+    is_spaced_out = at(is_spaced & is_blank, -1) | at(is_spaced & is_blank, 1)
     traits = (
         characters,
         is_repeat * (1 + (at(is_repeat, -1) | at(is_repeat, 1))),
         ~is_letter & goes_on(-1) & goes_on(1),
-        at(is_single, -1) & at(is_single, 1),
-        (np.bincount(spans, is_letter) > 0)[spans],
+        is_spaced,
+        ~has_letters_between(is_blank) & ~is_spaced_out,
+        has_letters_between(is_end),
     )
-    shape = (len(alphabet), 3, 2, 2, 2)
+    shape = (len(alphabet), 3, 2, 2, 2, 2)
     situations, situation_of = _distinct(np.ravel_multi_index(traits, shape))
 
     options = []
@@ -227,6 +389,18 @@ def _lattice(points: np.ndarray) -> _Lattice:
     )
 
 
+def _kinds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the letters, and of all that is or imitates a letter."""
+    alphabet, characters = _distinct(points)
+    is_letter = np.array([_is_letter(chr(point)) for point in alphabet], bool)
+    is_leet = np.array([chr(point) in LEET for point in alphabet], bool)
+    return is_letter[characters], (is_letter | is_leet)[characters]
+
+
+def _singles(is_wordlike: np.ndarray) -> np.ndarray:
+    return is_wordlike & ~np.roll(is_wordlike, 1) & ~np.roll(is_wordlike, -1)
+
+
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
@@ -234,24 +408,24 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _viterbi(
     model: CharModel, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, path: np.ndarray
-) -> None:
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Set ``path`` to the best readings within each segment.
 
     A hypothesis is the cheapest way to read a segment so far and end in a given context. None is
-    pruned: segments that have too many between them are decoded half at a time.
+    pruned: segments that have too many between them are decoded half at a time. Returns, in
+    parts, the segment's start, the context and the cost of all that reach a segment's end.
     """
     segments = np.arange(len(starts))
     contexts, costs = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
-    trail = []
+    trail, outcomes = [], []
     for step in range(lengths.max()):
         alive = np.flatnonzero(lengths[segments] > step)
         positions = starts[segments[alive]] + step
         parents = np.repeat(alive, lattice.counts[positions])
         if len(parents) > _HYPOTHESES_PER_STEP and len(starts) > 1:
             trail.clear()
-            for half in (0, 1):
-                _viterbi(model, lattice, starts[half::2], lengths[half::2], path)
-            return
+            halves = [(starts[half::2], lengths[half::2]) for half in (0, 1)]
+            return [part for half in halves for part in _viterbi(model, lattice, *half, path)]
         chosen = ranges(lattice.firsts[positions], lattice.counts[positions])
         segments, contexts, symbols = segments[parents], contexts[parents], lattice.symbols[chosen]
 
@@ -260,9 +434,10 @@ def _viterbi(
         contexts = np.where(is_read, advance(contexts, symbols), contexts)
         # At its end a segment keeps a single hypothesis, whatever the context.
         is_final = lengths[segments] == step + 1
+        if is_final.any():
+            outcomes.append((starts[segments[is_final]], contexts[is_final], costs[is_final]))
         states = segments.astype(np.uint64) << _SEGMENT_SHIFT | np.where(is_final, 0, contexts)
-        order = np.lexsort((costs, states))
-        best = order[run_starts(states[order])]
+        best = _cheapest(states, costs)
         segments, contexts, costs = segments[best], contexts[best], costs[best]
         trail.append((segments, parents[best], chosen[best], np.flatnonzero(is_final[best])))
 
@@ -271,3 +446,15 @@ def _viterbi(
         followed = np.concatenate([followed, finals])
         path[starts[segments[followed]] + step] = chosen[followed]
         followed = parents[followed]
+    return outcomes
+
+
+def _cheapest(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each state in order, the first place at which it has its lowest cost."""
+    order = np.argsort(states, kind="stable")
+    is_first, costs = run_starts(states[order]), costs[order]
+    if is_first.all():
+        return order
+    least = np.minimum.reduceat(costs, np.flatnonzero(is_first))
+    order = order[costs == least[np.cumsum(is_first) - 1]]
+    return order[run_starts(states[order])]

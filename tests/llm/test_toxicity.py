@@ -99,3 +99,33 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     assert [row[0] for row in scores.collect()] == pytest.approx([0.25, 0.25])
     assert drop_toxic(nothing, model).collect() == []
     assert not fit_char_model(documents(spark, [(1, None), (2, "42")])).counts.any()
+
+
+@pytest.fixture(scope="module")
+def used_to_splits(spark):
+    """A restorer whose corpus has every one-space split of the insults beside the whole words."""
+    splits = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    middles = splits * 3 + INSULTS * 40
+    texts = [f"{prose(seed, 60)} {middle} book" for seed, middle in enumerate(middles)]
+    return deobfuscation.Restorer(fit_char_model(documents(spark, enumerate(texts))))
+
+
+def test_splits_are_joined_although_the_corpus_uses_them(used_to_splits):
+    # These corrupted spellings are made up for the test.
+    splits = {f"{word[:at]} {word[at:]}": word for word in INSULTS for at in range(1, len(word))}
+    splits |= {"lo s er": "loser", "l0 53r": "loser", "wo rt hl ess": "worthless"}
+    restored = used_to_splits.restore(pa.array([f"book {text} book 1999 3.5" for text in splits]))
+    assert restored.to_pylist() == [f"book {word} book 1999 3 5" for word in splits.values()]
+
+
+def test_restoring_equals_decoding_with_every_space_open(used_to_splits):
+    # Made-up texts, corrupted at random for the test.
+    rng = random.Random(3)
+
+    def corrupt(letter: str) -> str:
+        leet = {"o": "0", "e": "3", "s": "$", "i": "1"}.get(letter, letter)
+        return rng.choices([letter, letter + " ", letter * 2, leet], [14, 4, 1, 1])[0]
+
+    plain = [f"{prose(seed, 12)} {rng.choice(INSULTS)}, {prose(-seed, 3)}" for seed in range(300)]
+    texts = pa.array([" ".join("".join(map(corrupt, text)).split()) for text in plain])
+    assert used_to_splits.restore(texts).to_pylist() == used_to_splits.decode(texts).to_pylist()
