@@ -93,13 +93,13 @@ def tempered_targets(
     exponent: float = 0.7,
     size: float = 1.0,
     boosts: Mapping[str, float] | None = None,
-    min_source_share: float = 1e-4,
+    min_source_share: float = 0.0,
 ) -> Targets:
     """Targets that flatten the corpus: each group's tokens to the power ``exponent``.
 
     The mix is to have ``size`` times the corpus's tokens, and ``boosts`` multiply the weights of
-    some domains. Sources below ``min_source_share`` of the tokens form one group with the null
-    source, which bounds the number of targets.
+    some domains. Every source, null too, has a target of its own. If ``min_source_share`` is given,
+    sources with less of the tokens share one target with the null source: the sum of their weights.
     """
     rows = memberships.rows
     shares = rows.select("n_tokens", F.posexplode("posteriors"))
@@ -107,13 +107,13 @@ def tempered_targets(
     domains = {memberships.domains[number]: tokens for number, tokens in sorted(per_domain)}
     total = round(sum(domains.values()))
 
-    per_source = rows.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("n"))
-    sources = dict(sorted(per_source.where(F.col("n") >= min_source_share * total).collect()))
-    sources[None] = max(total - sum(sources.values()), 0)
+    per_source = rows.groupBy("source").agg(F.sum("n_tokens").alias("n")).where("n > 0")
+    group = F.when(F.col("n") >= min_source_share * total, F.col("source"))
+    sources = per_source.groupBy(group).agg(F.sum(F.col("n") ** exponent)).collect()
     return Targets(
         size * total,
         {name: (boosts or {}).get(name, 1) * n**exponent for name, n in domains.items() if n},
-        {name: n**exponent for name, n in sources.items() if n},
+        dict(sorted(sources, key=lambda row: (row[0] is None, row[0]))),
     )
 
 

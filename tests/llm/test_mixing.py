@@ -96,3 +96,16 @@ def test_a_corpus_without_labels_has_one_domain(spark, rows):
     measured = measure_memberships(docs, classifier)
     rates = fit_rates(measured, tempered_targets(measured))
     assert rows_of(rates.select("domain", "rate", "n_copies")) == [("unknown", 1.0, 1)] * len(rows)
+
+
+def test_a_hot_source_is_tempered_against_each_of_many_small_ones(spark):
+    sizes = {"hot": 200_000, None: 50} | {f"small{i}": 10 + 15 * (i % 2) for i in range(20_000)}
+    rows = [(i, source, n, [1.0]) for i, (source, n) in enumerate(sizes.items())]
+    many = Memberships(frame_of(spark, rows, MEMBERSHIPS).coalesce(2), ("a",))
+    all_weights = sum(n**0.7 for n in sizes.values())
+
+    rates = fit_rates(many, tempered_targets(many)).toPandas()
+    expected = sum(sizes.values()) * rates.n_tokens**0.7 / all_weights / rates.n_tokens
+    assert np.allclose(rates.rate, expected, atol=0.002)
+    pooled = tempered_targets(many, min_source_share=0.01).source_weights
+    assert pooled == pytest.approx({"hot": 200_000**0.7, None: all_weights - 200_000**0.7})
