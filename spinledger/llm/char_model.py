@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,8 +19,10 @@ WORD_END = 0
 
 _SYMBOL_BITS = 12
 _N_LETTERS = (1 << _SYMBOL_BITS) - 1
-_SLOT_BITS = 22
-_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xD6E8FEB86659FD93]], np.uint64)
+# Multiplying by an odd number spreads keys over a hash table, and keeps them distinct.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_GRAMS_PER_LOOKUP = 1 << 15
+_RECENT_BITS = 20
 # How many sightings of a context the estimate from the next shorter one is worth.
 _SMOOTHING = 4.0
 _PUNCTUATION = ".,;:!?\"'()"
@@ -26,27 +30,50 @@ _PUNCTUATION = ".,;:!?\"'()"
 
 @dataclass(frozen=True)
 class CharModel:
-    """Counts of the character n-grams within words, in a count-min sketch of fixed size.
+    """Counts of the character n-grams within words: one for each key, then 0 for all others.
 
     A context is the last symbols of the current word packed into one integer, 0 at a word's start.
     """
 
+    keys: np.ndarray
     counts: np.ndarray
 
     def cost(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The negative log probability of each symbol after its context."""
         grams = _append(contexts, symbols)
-        probability = np.float32(2.0**-_SYMBOL_BITS)
-        for order in range(1, ORDER + 1):
-            n_context = self.counts[_slots(contexts, order - 1)].min(axis=0)
-            n_gram = np.minimum(self.counts[_slots(grams, order)].min(axis=0), n_context)
-            probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
-        return np.where(grams == 0, 0, -np.log(np.maximum(probability, 1e-30)))
+        recent_grams, recent_costs = self._recent
+        slots = ((grams * _SPREAD) >> (64 - _RECENT_BITS)).view(np.int64)
+        costs, missed = recent_costs[slots], np.flatnonzero(recent_grams[slots] != grams)
+        for at in range(0, len(missed), _GRAMS_PER_LOOKUP):
+            part = missed[at : at + _GRAMS_PER_LOOKUP]
+            costs[part] = self._gram_costs(grams[part])
+            recent_grams[slots[part]] = grams[part]
+            kept = part[recent_grams[slots[part]] == grams[part]]
+            recent_costs[slots[kept]] = costs[kept]
+        return costs
 
     def end_costs(self, contexts: np.ndarray) -> np.ndarray:
         """The negative log probability that the word ends after each context."""
         return self.cost(contexts, np.zeros_like(contexts))
 
+    @cached_property
+    def _recent(self) -> tuple[np.ndarray, np.ndarray]:
+        """N-grams last asked for and their costs. Results never depend on what is remembered."""
+        return np.zeros(1 << _RECENT_BITS, np.uint64), np.zeros(1 << _RECENT_BITS, np.float32)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.keys)
+
+    def _gram_costs(self, grams: np.ndarray) -> np.ndarray:
+        contexts = grams >> _SYMBOL_BITS
+        keys = np.array([[_keys(contexts, n), _keys(grams, n + 1)] for n in range(ORDER)])
+        counts = self.counts[self._index.get_indexer(keys.ravel())].reshape(keys.shape)
+        probability = np.float32(2.0**-_SYMBOL_BITS)
+        for n_context, n_gram in counts:
+            probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
+        return np.where(grams == 0, 0, -np.log(np.maximum(probability, 1e-30)))
+
 
 def symbol_of(letter: str) -> int:
     """The model's symbol for a letter. Distant scripts share symbols."""
@@ -69,24 +96,21 @@ def spell(contexts: np.ndarray) -> np.ndarray:
 def fit_char_model(docs: DataFrame) -> CharModel:
     """Count every word of every ``text`` that is written in letters alone; nulls add nothing.
 
-    Each task sums into a sketch of its own, so what is shuffled per task, and what is collected in
-    the end, is at most the sketch's four million slots.
+    Only counts are shuffled. The model has an entry for each distinct n-gram, however many.
     """
     prepare_workers(docs.sparkSession)
     totals = (
         docs.select(F.col("text").cast("string"))
-        .mapInArrow(_count_partition, "slot long, n double")
-        .groupBy("slot")
+        .mapInArrow(_count_partition, "key long, n double")
+        .groupBy("key")
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    counts = np.zeros(1 << _SLOT_BITS, np.float32)
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return CharModel(counts)
+    counts = np.append(totals["n"].to_numpy(), 0).astype(np.float32)
+    return CharModel(totals["key"].to_numpy(), counts)
 
 
 def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _SLOT_BITS)
     for _, texts in row_chunks(batches):
         words = split_words(texts)
         spelled = pc.utf8_lower(pc.ascii_trim(words.distinct, _PUNCTUATION))
@@ -94,12 +118,11 @@ def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         plain = spelled.filter(is_plain).dictionary_encode()
         uses = np.bincount(words.codes, minlength=len(spelled))
         uses = np.bincount(plain.indices, uses[is_plain.to_numpy(zero_copy_only=False)])
-        _count_words(plain.dictionary, uses, counts)
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": slots, "n": counts[slots]})
+        if len(plain):
+            yield from _count_words(plain.dictionary, uses)
 
 
-def _count_words(words: pa.StringArray, uses: np.ndarray, counts: np.ndarray) -> None:
+def _count_words(words: pa.StringArray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
     lengths = pc.utf8_length(words).to_numpy() + 1
     symbols = _symbols(" ".join([*words.to_numpy(zero_copy_only=False), ""]))
     places = np.arange(len(symbols)) - np.repeat(offsets_of(lengths)[:-1], lengths)
@@ -108,13 +131,19 @@ def _count_words(words: pa.StringArray, uses: np.ndarray, counts: np.ndarray) ->
     grams = np.zeros_like(symbols)
     for back in range(ORDER):
         grams |= np.where(places >= back, np.roll(symbols, back), 0) << (back * _SYMBOL_BITS)
-        for slots in _slots(grams, back + 1):
-            np.add.at(counts, slots, weights)
+    for order in range(ORDER, 0, -1):
+        codes, grams = _encode(_last(grams, order))
+        weights = np.bincount(codes, weights)
+        yield pa.record_batch({"key": _keys(grams, order), "n": weights})
     # The empty context precedes every symbol, and a word's start, at any length, every word.
-    start = np.zeros(1, np.uint64)
-    counts[_slots(start, 0)] += weights.sum()
-    for order in range(2, ORDER):
-        counts[_slots(start, order)] += uses.sum()
+    starts = {0: weights.sum()} | dict.fromkeys(range(2, ORDER), uses.sum())
+    keys = np.concatenate([_keys(np.zeros(1, np.uint64), order) for order in starts])
+    yield pa.record_batch({"key": keys, "n": list(starts.values())})
+
+
+def _encode(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -130,7 +159,7 @@ def _last(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & ((1 << (order * _SYMBOL_BITS)) - 1)
 
 
-def _slots(grams: np.ndarray, order: int) -> np.ndarray:
-    """Two rows of slots: where each n-gram is counted under either hash."""
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """A key of its own for each n-gram of this order."""
     tagged = _last(grams, order) | order << (ORDER * _SYMBOL_BITS)
-    return ((tagged * _MULTIPLIERS) >> (64 - _SLOT_BITS)).view(np.int64)
+    return (tagged * _SPREAD).view(np.int64)

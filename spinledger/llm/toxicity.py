@@ -125,7 +125,6 @@ def _from_restored(
 ) -> Column:
     spark = SparkSession.active()
     prepare_workers(spark)
-    # The character sketch has a fixed size.
     shared, key = spark.sparkContext.broadcast(characters), uuid.uuid4()
 
     @F.arrow_udf(result_type)

@@ -129,3 +129,15 @@ def test_restoring_equals_decoding_with_every_space_open(used_to_splits):
     plain = [f"{prose(seed, 12)} {rng.choice(INSULTS)}, {prose(-seed, 3)}" for seed in range(300)]
     texts = pa.array([" ".join("".join(map(corrupt, text)).split()) for text in plain])
     assert used_to_splits.restore(texts).to_pylist() == used_to_splits.decode(texts).to_pylist()
+
+
+def test_unseen_letters_take_no_counts_from_a_corpus_of_many_ngrams(spark):
+    # Random letters, made up for the test.
+    rng = random.Random(4)
+    letters = [chr(point) for point in range(0x4E00, 0x4E00 + 3000)]
+    seen, unseen = letters[:2000], letters[2000:]
+    texts = [" ".join("".join(rng.choices(seen, k=9)) for _ in range(1000)) for _ in range(20)]
+    characters = fit_char_model(documents(spark, enumerate(texts)))
+    symbols = np.array([symbol_of(letter) for letter in unseen], np.uint64)
+    expected = -np.log(2.0**-12 * 4 / (200_000 + 4) * (4 / (20_000 + 4)) ** 4)
+    assert characters.cost(np.zeros_like(symbols), symbols) == pytest.approx(expected, abs=1e-3)
