@@ -61,13 +61,12 @@ class ToxicityModel:
     classifier: TermClassifier
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2048
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn from ``doc_id, text`` and from at most ``max_examples`` labels ``doc_id, toxic``.
 
     Only the text is an input of the model. Null labels and labels without a document are ignored,
     and copies of a text count once, as toxic if any is. Without labels every text scores 0.25.
+    Every term that the toxic examples use more than chance explains enters the regression.
     """
     characters = fit_char_model(docs)
     labelled = labelled_sample(
@@ -78,7 +77,7 @@ def fit_toxicity(
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .withColumn("text", restored_text("text", characters))
     )
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in row_chunks(batches):
@@ -176,7 +175,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
+def _telling_terms(examples: DataFrame) -> tuple[str, ...]:
     """The terms that toxic texts use more than chance explains, strongest evidence first.
 
     A text counts once for each distinct word with a stem, so repetition is no evidence.
@@ -205,7 +204,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
         .where((n_toxic > expected) & (F.col("evidence") >= min_evidence))
         .orderBy(F.desc("evidence"), "term")
     )
-    return tuple(row.term for row in ranked.take(max_terms))
+    return tuple(row.term for row in ranked.collect())
 
 
 def _regress(examples: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:

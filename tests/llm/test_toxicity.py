@@ -4,7 +4,7 @@ The insults and their disguised spellings are made up for the tests.
 """
 
 import random
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -141,3 +141,13 @@ def test_unseen_letters_take_no_counts_from_a_corpus_of_many_ngrams(spark):
     symbols = np.array([symbol_of(letter) for letter in unseen], np.uint64)
     expected = -np.log(2.0**-12 * 4 / (200_000 + 4) * (4 / (20_000 + 4)) ** 4)
     assert characters.cost(np.zeros_like(symbols), symbols) == pytest.approx(expected, abs=1e-3)
+
+
+def test_each_of_hundreds_of_abusive_words_is_learned(spark):
+    # The abusive words are made up for the test; no two share a stem.
+    words = ["".join(stem) + "ozark" for stem in permutations("cjqxyzbdf", 3)]
+    texts = [f"{prose(seed, 6)} {word}" for seed, word in enumerate(words * 8)]
+    labels = [(doc_id, int(doc_id < len(texts))) for doc_id in range(3 * len(texts))]
+    texts += [prose(seed, 7) for seed in range(len(texts), len(labels))]
+    learned = fit_toxicity(documents(spark, enumerate(texts)), frame_of(spark, labels, LABELS))
+    assert drop_toxic(documents(spark, enumerate(words)), learned).count() == 0
