@@ -125,20 +125,32 @@ def _read_body(payload: bytes, headers: dict[str, str], max_bytes: int) -> tuple
 def _read_page(html: str) -> tuple[str, dict]:
     title, markup = scan(html)
     lines, line, metas, links = [title], [], [], []
+    # A link's text runs to its end tag or, without one, to the next anchor or the page's end.
+    link_text = None
     for tag, attributes, text in markup:
         tag = tag and tag.lower()
+        if tag in ("a", "/a"):
+            link_text = None
         if tag in _LINE_BREAKS:
+            if link_text:
+                link_text.append(" ")
             if line:
                 lines.append(plain("".join(line)))
                 line = []
         elif tag in _LINK_ATTRIBUTES:
             if url := attributes_of(attributes).get(_LINK_ATTRIBUTES[tag]):
-                links.append({"tag": tag, "url": url, "text": plain(text) if tag == "a" else ""})
+                links.append({"tag": tag, "url": url, "text": []})
+                if tag == "a":
+                    link_text = links[-1]["text"]
         elif tag == "meta":
             metas.append(attributes_of(attributes))
         if text:
             line.append(text)
+            if link_text is not None:
+                link_text.append(text)
     lines.append(plain("".join(line)))
+    for link in links:
+        link["text"] = plain("".join(link["text"]))
     return "\n".join(filter(None, lines)), {"title": title, "metas": metas, "links": links}
 
 

@@ -161,3 +161,14 @@ def test_foreign_files_are_read_past_junk_and_up_to_a_cut(spark, tmp_path):
 def test_no_records_give_no_files(spark, tmp_path):
     assert write_warc(derive_records(frame_of(spark, [], RECORD)), str(tmp_path)).isEmpty()
     assert read_warc(spark, str(tmp_path)).collect() == []
+
+
+def test_a_link_keeps_its_text_across_nested_tags(spark):
+    page = (
+        "<a href=1>Read <b>more</b></a> outside <A href=2><span>Home</span></A> outside"
+        "<a href=3><img src=4>Tea<p>&amp; ca<!-- note -->ke</p></a>"
+        "<a href=5>never <i>closed</i><a name=x>outside</a><a href=6>to <b>the end"
+    )
+    _, content = derived(spark, [response("page", page.encode())])["page", "metadata"]
+    texts = [link["text"] for link in json.loads(content)["links"]]
+    assert texts == ["Read more", "Home", "Tea & cake", "", "never closed", "to the end"]
