@@ -1,6 +1,6 @@
 """Looking back along an ordered group, however large the group is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,68 +10,84 @@ from spinledger.operators.skew import attach, split_heavy
 from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import materialise
 
+# ``look_back`` or either of its two routes.
+LookBack = Callable[..., DataFrame]
+
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    add_up: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each group and tell each what came before it.
 
-    Adds ``position``, from 1 in ascending ``order``, which must have no ties within a group. For
+    Adds ``position``, from 1 in ascending ``order``; rows that tie are numbered in any order. For
     each ``carry`` column it adds ``previous_<column>``: the last non-null value on an earlier row.
+    For each ``add_up`` column it adds ``earlier_<column>``: the sum over the earlier rows.
     Ordinary groups take a plain window; heavy ones are cut into slices.
     """
     light, heavy = split_heavy(rows, keys)
-    result = _look_back_in_window(light, keys, order, carry)
+    result = look_back_in_window(light, keys, order, carry, add_up)
     if heavy is None:
         return result
-    return result.unionByName(look_back_in_slices(heavy, keys, order, carry))
+    return result.unionByName(look_back_in_slices(heavy, keys, order, carry, add_up))
 
 
 def look_back_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    add_up: Sequence[str] = (),
 ) -> DataFrame:
     """``look_back`` for groups too large for one task; without ``keys``, over the whole frame.
 
     Range partitioning cuts each group into even, consecutive slices. Rows look back within their
-    slice, and a one-row summary of each slice hands its count and last values on to later ones.
+    slice, and a one-row summary of each slice hands its totals and last values on to later ones.
     """
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     # Spark samples the range bounds, so the slices are fixed in storage before they are read twice.
     sliced = materialise(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
 
-    last_values = [
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
+    totals = {"position": F.count("*")} | {f"earlier_{name}": F.sum(name) for name in add_up}
+    last_values = {
+        f"previous_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
         for name in carry
-    ]
+    }
     earlier_slices = _earlier(Window.partitionBy(*keys).orderBy("_slice"))
     handover = materialise(
         sliced.groupBy(*slice_keys)
-        .agg(F.count("*").alias("_rows"), *last_values)
+        .agg(*[value.alias(name) for name, value in (totals | last_values).items()])
         .select(
             *slice_keys,
-            or_zero(F.sum("_rows").over(earlier_slices)).alias("_rows_before"),
-            *[_last_seen(name, earlier_slices).alias(f"_handed_{name}") for name in carry],
+            *[_sum(name, earlier_slices).alias(f"_handed_{name}") for name in totals],
+            *[_last_seen(name, earlier_slices).alias(f"_handed_{name}") for name in last_values],
         )
     )
-    within = _look_back_in_window(sliced, slice_keys, order, carry)
+    within = look_back_in_window(sliced, slice_keys, order, carry, add_up)
     return attach(within, handover, slice_keys).select(
         *rows.columns,
-        (F.col("_rows_before") + F.col("position")).alias("position"),
-        *[
-            F.coalesce(f"previous_{name}", f"_handed_{name}").alias(f"previous_{name}")
-            for name in carry
-        ],
+        *[(F.col(f"_handed_{name}") + F.col(name)).alias(name) for name in totals],
+        *[F.coalesce(name, f"_handed_{name}").alias(name) for name in last_values],
     )
 
 
-def _look_back_in_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+def look_back_in_window(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    add_up: Sequence[str] = (),
 ) -> DataFrame:
+    """``look_back`` for groups that are known to fit in a task."""
     group = Window.partitionBy(*keys).orderBy(*order)
     return rows.select(
         "*",
         F.row_number().over(group).cast("long").alias("position"),
+        *[_sum(name, _earlier(group)).alias(f"earlier_{name}") for name in add_up],
         *[_last_seen(name, _earlier(group)).alias(f"previous_{name}") for name in carry],
     )
 
@@ -82,3 +98,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def _last_seen(name: str, window: WindowSpec) -> Column:
     return F.last(name, ignorenulls=True).over(window)
+
+
+def _sum(name: str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(name).over(window))
