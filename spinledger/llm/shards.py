@@ -2,7 +2,7 @@
 
 Every attempt of a task writes under a name of its own and reports it as a row. Spark commits the
 rows of one attempt per task to the folder's manifest, and readers open only what that lists. So
-retried and speculative tasks neither clash nor count twice, and nothing is renamed or removed.
+retried and speculative tasks neither clash nor count twice, and no result is ever renamed.
 """
 
 import re
@@ -41,6 +41,12 @@ def create(folder: str, name: str) -> pa.NativeFile:
     return system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
+def discard(folder: str, name: str) -> None:
+    """Remove a working file that the running task created."""
+    system, path = _locate(folder)
+    system.delete_file(f"{path}/{name}")
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access; one on a mounted file system is mapped into memory."""
     system, path = _locate(uri)

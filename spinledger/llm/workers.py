@@ -1,26 +1,19 @@
 """The executors' Python workers: giving them this package, and keeping their memory small."""
 
 import gc
-import io
-import zipfile
 from collections.abc import Callable, Hashable
-from pathlib import Path
-from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from spinledger.llm.batches import CHUNK_BYTES
-from spinledger.sources import files
-from spinledger.sources.scratch import scratch_path
+from spinledger.workers import ship_library
 
 Helper = TypeVar("Helper")
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_supplied_applications: set[str] = set()
-_lock = Lock()
 _resident: dict[Hashable, object] = {}
 
 
@@ -32,14 +25,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
-    context = spark.sparkContext
-    with _lock:
-        if context.applicationId in _supplied_applications:
-            return
-        archive = files.qualified(spark, f"{scratch_path(spark, 'source')}.zip")
-        files.write_bytes(spark, archive, _zipped_source())
-        context.addPyFile(archive)
-        _supplied_applications.add(context.applicationId)
+    ship_library(spark)
 
 
 def resident(key: Hashable, build: Callable[[], Helper]) -> Helper:
@@ -54,12 +40,3 @@ def resident(key: Hashable, build: Callable[[], Helper]) -> Helper:
             pool.release_unused()
         _resident[key] = build()
     return _resident[key]
-
-
-def _zipped_source() -> bytes:
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
