@@ -9,6 +9,7 @@ from spinledger.llm.jaccard import Similarity, jaccard_join
 from spinledger.llm.mixing import fit_rates, measure_memberships, tempered_targets
 from spinledger.llm.neighbours import nearest_neighbours
 from spinledger.llm.packing import cut_pieces, pack_pieces
+from spinledger.llm.sharding import assign_shards, read_shards, write_shards
 from spinledger.llm.token_files import read_token_files, write_token_files
 from spinledger.llm.toxicity import fit_toxicity, toxicity_score
 from spinledger.sources.scratch import scratch_path
@@ -17,6 +18,9 @@ from spinledger.sources.store import Source, open_store
 FILE_END_ID = 1
 PACKING_END_ID = 0
 LOW_QUALITY = "low_quality"
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
+# What a loader's index keeps per document, beside its text.
+INDEX_ENTRY_BYTES = 8
 
 
 def token_file_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -67,6 +71,29 @@ def page_articles(spark: SparkSession, source: Source) -> DataFrame:
     return articles.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def sharded_documents(
+    spark: SparkSession, source: Source, output: str | None = None, n_shards: int = 24
+) -> DataFrame:
+    """Write all documents as shards of equally many rows, and read back where each one lies.
+
+    Documents of like source, language and length lie together. ``grown_shard`` is null: the cuts
+    move when a shard is added, so no document can tell where it would go.
+    """
+    folder = output or scratch_path(spark, "shards")
+    sharded = assign_shards(open_store(spark, source)["documents"], SHARD_DIMENSIONS, n_shards)
+    write_shards(sharded, folder, SHARD_DIMENSIONS)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return read_shards(spark, folder).select(
+        "doc_id",
+        (F.length(content).cast("long") + INDEX_ENTRY_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that models may learn from; the others are kept for testing them."""
     return labels.where(~_is_held_out())
