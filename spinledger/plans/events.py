@@ -18,6 +18,11 @@ def events(feed: DataFrame, *event_types: str) -> DataFrame:
     return deliveries(feed, *event_types).distinct()
 
 
+def is_running(day: Column) -> Column:
+    """Whether a campaign runs on the day: from its ``start_date`` to before its ``end_date``."""
+    return (day >= F.col("start_date")) & (day < F.col("end_date"))
+
+
 def count_of(event_type: str) -> Column:
     """Aggregate: the number of events of one type."""
     return F.count_if(F.col("event_type") == event_type)

@@ -13,7 +13,7 @@ from spinledger.operators.ranking import rank_of_few
 from spinledger.operators.sequences import look_back
 from spinledger.operators.stacking import stack
 from spinledger.plans.buyers import invoice_totals, purchase_order, with_account
-from spinledger.plans.events import count_of, deliveries, events
+from spinledger.plans.events import count_of, deliveries, events, is_running
 from spinledger.plans.sales import billing_place, invoice_contents
 from spinledger.settings import ATTRIBUTION_DAYS
 from spinledger.sources.store import Source, Store, open_store
@@ -132,7 +132,7 @@ def _billed_around(campaigns: DataFrame, daily: DataFrame, keys: list[str]) -> D
     day = F.col("day")
     run_up = F.date_sub("start_date", F.datediff("end_date", "start_date"))
     periods = {
-        "billed_during": _is_running(day),
+        "billed_during": is_running(day),
         "billed_before": (day >= run_up) & (day < F.col("start_date")),
     }
     totals = (
@@ -153,10 +153,6 @@ def _by_month(campaigns: DataFrame, since: Column) -> DataFrame:
     return held.withColumn("month", F.explode(covered))
 
 
-def _is_running(day: Column) -> Column:
-    return (day >= F.col("start_date")) & (day < F.col("end_date"))
-
-
 def campaign_reactivation(spark: SparkSession, source: Source, *, gap_days: int = 180) -> DataFrame:
     """Per campaign: its buyers, those back after a pause, and those who first attended its event.
 
@@ -169,7 +165,7 @@ def campaign_reactivation(spark: SparkSession, source: Source, *, gap_days: int
         stack([purchases, comebacks])
         .withColumn("month", month_of("invoice_date"))
         .join(_by_month(store["campaign"], since=F.col("start_date")), ["country", "month"])
-        .where(_is_running(day_of("invoice_date")))
+        .where(is_running(day_of("invoice_date")))
         .groupBy("campaign_id", "customer_id")
         .agg(F.max("comeback").alias("last_comeback"))
     )
