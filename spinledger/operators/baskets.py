@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinledger.operators.skew import attach, split_heavy
@@ -31,12 +31,14 @@ class Baskets:
     wide: DataFrame | None
     tile_items: int
 
+    def members(self) -> DataFrame:
+        """``level, basket, item``: a row for each item of each basket."""
+        members = self.narrow.select("level", "basket", F.explode("items").alias("item"))
+        return members if self.wide is None else members.unionByName(self.wide.drop("width"))
+
     def item_counts(self) -> DataFrame:
         """``level, item, n``: the number of baskets that hold each item."""
-        members = self.narrow.select("level", F.explode("items").alias("item"))
-        if self.wide is not None:
-            members = members.unionByName(self.wide.select("level", "item"))
-        return members.groupBy("level", "item").agg(F.count("*").alias("n"))
+        return self.members().groupBy("level", "item").agg(F.count("*").alias("n"))
 
     def level_counts(self) -> DataFrame:
         """``level, n_all``: the number of baskets, one row per level."""
@@ -98,6 +100,15 @@ def with_width(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(members, members.groupBy(*keys).agg(F.count("item").alias("width")), keys)
 
 
+def same_baskets() -> Column:
+    """Aggregate over an item's baskets: a ``signature`` that items in the same ones have in common.
+
+    It is 128 bits of hash, so that no item's baskets are ever collected.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1)]
+    return F.struct(*halves).alias("signature")
+
+
 def _split(
     rows: DataFrame, basket: str, look_up: LookUp, heavy_baskets: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

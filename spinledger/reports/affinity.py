@@ -6,13 +6,16 @@ exact; ``operators.itemsets`` explains how bulk orders are kept affordable.
 
 import math
 from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.functions.dates import midnight
 from spinledger.functions.numbers import or_zero, ratio
 from spinledger.operators.baskets import basket_members
+from spinledger.operators.closed_sets import closed_sets
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.itemsets import (
     frequent_pairs,
@@ -20,9 +23,11 @@ from spinledger.operators.itemsets import (
     frequent_triples,
     top_companions,
 )
+from spinledger.operators.sequential_patterns import frequent_sequences
 from spinledger.operators.tiles import PAIR, TRIPLE
 from spinledger.plans.baskets import LEVELS, heavy_invoices, invoice_baskets
 from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
+from spinledger.plans.sales import invoiced_lines
 from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, Store, open_store
 
@@ -150,8 +155,69 @@ def frequent_genre_sets(
     n_all = mixes.agg(or_zero(F.sum("n"))).first()[0]
     found = frequent_sets(mixes, max(min_baskets, math.ceil(Fraction(n_all, one_in))))
     return found.where(F.size("chosen") > 1).select(
-        F.array_join(F.col("chosen").cast("array<string>"), ",").alias("genre_ids"),
+        _listed("chosen").alias("genre_ids"),
         F.size("chosen").alias("set_size"),
         F.col("n").alias("n_baskets"),
         ratio("n", F.lit(n_all)).alias("support"),
     )
+
+
+@cleans_up
+def closed_item_sets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    levels: Sequence[str] = ("album", "artist"),
+    min_baskets: int = 5,
+) -> DataFrame:
+    """The complete sets of two or more albums or artists that share ``min_baskets`` baskets.
+
+    A set is complete if no further item is in all of its baskets. Its subsets that lie in just the
+    same baskets say nothing more and are left out, so equal bulk orders give one row.
+    """
+    baskets = invoice_baskets(open_store(spark, source), levels)
+    return (
+        closed_sets(baskets, min_baskets)
+        .where(F.size("items") > 1)
+        .join(F.broadcast(baskets.level_counts()), "level")
+        .select(
+            F.col("level").alias("item_level"),
+            _listed("items").alias("item_ids"),
+            F.size("items").alias("set_size"),
+            F.col("n").alias("n_baskets"),
+            ratio("n", "n_all").alias("support"),
+        )
+    )
+
+
+@cleans_up
+def next_purchase_patterns(
+    spark: SparkSession, source: Source, *, min_buyers: int = 10, one_in: int = 20
+) -> DataFrame:
+    """The orders in which many buyers move from genre to genre, and how likely the last step is.
+
+    A buyer follows a pattern of different genres who bought them at strictly later and later times,
+    whatever they bought between. A pattern needs ``min_buyers`` and one in ``one_in`` of all
+    buyers. Confidence is the share who take its last step, of those who took all the steps before.
+    """
+    store = open_store(spark, source)
+    purchases = materialise(
+        invoiced_lines(store)
+        .join(tracks(store).where(F.isnotnull("genre_id")), "track_id")
+        .select("customer_id", F.col("invoice_date") - midnight(date(1970, 1, 1)), "genre_id")
+        .toDF("owner", "time", "item")
+        .distinct()
+    )
+    n_all = purchases.select("owner").distinct().count()
+    found = frequent_sequences(purchases, max(min_buyers, math.ceil(Fraction(n_all, one_in))))
+    return found.where(F.size("steps") > 1).select(
+        _listed("steps").alias("genre_ids"),
+        F.size("steps").alias("n_steps"),
+        F.col("n").alias("n_buyers"),
+        ratio("n", F.lit(n_all)).alias("support"),
+        ratio("n", "n_before").alias("confidence"),
+    )
+
+
+def _listed(ids: str) -> Column:
+    return F.array_join(F.col(ids).cast("array<string>"), ",")
