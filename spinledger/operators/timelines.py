@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from spinledger.functions.dates import days
 
 
-def fill_months(series: DataFrame, month: str) -> DataFrame:
-    """Add a row of zeros for each month missing inside a series that has one row per month."""
-    measures = [name for name in series.columns if name != month]
-    until = F.add_months(F.lead(month).over(Window.orderBy(month)), -1)
-    covered = series.withColumn("_until", F.coalesce(until, month)).withColumn(
-        "_month", F.explode(F.sequence(month, "_until", F.expr("INTERVAL 1 MONTH")))
+def fill_months(
+    series: DataFrame, month: str, keys: Sequence[str] = (), reach: Sequence[Column] = ()
+) -> DataFrame:
+    """Add a row of zeros for each month missing inside a series that has one row per month.
+
+    Each value of ``keys`` is a series of its own, and is extended to the months in ``reach``.
+    """
+    measures = [name for name in series.columns if name not in (month, *keys)]
+    in_order = Window.partitionBy(*keys).orderBy(month)
+    bounds = F.array(month, *reach)
+    since = F.when(F.row_number().over(in_order) == 1, F.array_min("_bounds"))
+    until = F.coalesce(F.add_months(F.lead(month).over(in_order), -1), F.array_max("_bounds"))
+    covered = (
+        series.withColumn("_bounds", bounds)
+        .withColumns({"_since": F.coalesce(since, month), "_until": until})
+        .withColumn("_month", F.explode(F.sequence("_since", "_until", F.expr("INTERVAL 1 MONTH"))))
     )
     is_own = F.col("_month") == F.col(month)
     return covered.select(
+        *keys,
         F.col("_month").alias(month),
         *[F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures],
     )
