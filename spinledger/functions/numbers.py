@@ -29,6 +29,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(_column(value), F.lit(0))
 
 
+def is_finite(value: Column | str) -> Column:
+    """Spark orders NaN above infinity, so one comparison rules out both."""
+    return F.abs(value) < float("inf")
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as an unrounded double; null if ``whole`` is 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
