@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spinledger import FolderStore, SchemaError, superseded_folders
 from spinledger.crosscheck import check_sql
 from spinledger.jobs import loading, marts, release_years, report_runs
+from spinledger.jobs.audiences import AUDIENCES, marketing_audiences
 from spinledger.jobs.duplicates import duplicate_cleanup
 from spinledger.jobs.item_matrices import album_artist_matrix
 from spinledger.jobs.monthly_ledger import monthly_sales_upsert
@@ -20,7 +21,7 @@ from spinledger.jobs.sales_facts import sales_fact_table
 from spinledger.jobs.segment_history import customer_segment_history
 from spinledger.sources.schemas import DATABASE_TABLES
 from spinledger.sources.store import FILE_FORMATS
-from tests.stores import invoice
+from tests.stores import event, invoice
 from tests.support import add_file, assert_matches_sql, database, rows_of, write_store
 
 
@@ -314,3 +315,26 @@ def test_a_named_run_resumes_where_it_stopped(spark, corner_shop, tmp_path):
     assert sorted(built) == ["flaky", "flaky", "steady"]
     run("2021-01-05T06:00")
     assert built.count("steady") == 2
+
+
+def test_audiences_are_written_without_those_who_unsubscribed(spark, tmp_path):
+    homes = ["Peru", "Peru", "Chad", "Fiji", None, "Chad"]
+    source = write_store(
+        tmp_path / "store",
+        store_customer=[(n, "A", "B", None, None, None, home) for n, home in enumerate(homes)],
+        invoice=[
+            *[invoice(n, n, "2019-12-31", "2.00", "Peru") for n in range(5)],
+            invoice(5, 5, "2020-01-01", "10.00", "Peru"),
+            invoice(6, 5, "2020-12-01", "10.00", "Chad"),
+            invoice(7, 4, "2019-12-30", "50.00", "Laos"),
+        ],
+        country_indicator=[("Peru", 1, 5.0), ("Chad", 1, 1.0), ("Laos", 1, 9.0)],
+        campaign_event=[event(1, 1, "2018-01-01", " Unsubscribe"), event(2, 0, "2018-01-01")],
+    )
+    for _ in range(2):
+        result = marketing_audiences(spark, source, tmp_path / "out")
+    lists = [
+        sorted(row.customer_id for row in stored(spark, tmp_path / "out" / name).collect())
+        for name in (*[f"audience_{audience}" for audience in AUDIENCES], "suppressed")
+    ]
+    assert lists == [[4], [0, 3], [2], [1]] and result.count() == 5
