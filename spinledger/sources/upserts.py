@@ -42,6 +42,8 @@ def read_incremental(spark: SparkSession, path: str) -> DataFrame:
     if latest is None:
         raise FileNotFoundError(f"{path} holds no complete batch")
     keys = files.names_in(spark, files.child(path, _KEYS))
+    if not keys:
+        raise ValueError(f"{path} holds pieces that only its job's own reader can put together")
     return UpsertTable(spark, path, spark.read.parquet(latest.path).schema, keys).read()
 
 
@@ -94,7 +96,7 @@ class UpsertTable:
         self._schema = schema
         self._keys = list(keys)
         self._max_folders = max_folders
-        self._is_sorted = isinstance(schema[keys[0]].dataType, IntegralType)
+        self._is_sorted = bool(keys) and isinstance(schema[keys[0]].dataType, IntegralType)
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch, if there is one."""
@@ -182,3 +184,23 @@ class UpsertTable:
             .agg(F.max("_layer"), *[F.max_by(name, "_layer").alias(name) for name in values])
             .select(*self._schema.names)
         )
+
+
+class PiecewiseTable(UpsertTable):
+    """A table without keys, to which a batch adds its rows without reading the stored ones.
+
+    ``condense`` puts the rows of several batches together, when they are read or taken in.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        condense: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, keys=())
+        self._condense = condense
+
+    def _latest(self, layers: list[DataFrame]) -> DataFrame:
+        return self._condense(stack(layers)) if len(layers) > 1 else super()._latest(layers)

@@ -46,7 +46,7 @@ class StreamJob:
         self.store, folder = start_job(spark, source, output, reads)
         if not isinstance(self.store, FolderStore):
             raise TypeError("a streaming job needs a folder of tables as its source")
-        home = self._home = folder.claim(name)
+        home = self.home = folder.claim(name)
         self._checkpoint = files.child(home, "checkpoint")
         if files.names_in(spark, home) and not files.exists(spark, self._checkpoint):
             raise FileNotFoundError(f"{home} has lost its checkpoint; start again in a new output")
@@ -60,7 +60,7 @@ class StreamJob:
 
     def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> UpsertTable:
         """One of the job's stored tables, with the columns of ``like``."""
-        return UpsertTable(self._spark, files.child(self._home, name), like.schema, keys)
+        return UpsertTable(self._spark, files.child(self.home, name), like.schema, keys)
 
     def for_each_batch(self, rows: DataFrame, step: Callable[[DataFrame, int], None]) -> None:
         """Run ``step`` on each batch and its number. After a stop it gets the last one again."""

@@ -1,19 +1,26 @@
 """Customers' spells of activity, which show when they lapse and when they return."""
 
+import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spinledger.functions.dates import slot_of
 from spinledger.functions.numbers import as_double, summed
 from spinledger.operators.timelines import unite_spans
 from spinledger.plans.buyers import invoice_totals, purchase_span
+from spinledger.sources import files
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source
+from spinledger.sources.upserts import PiecewiseTable
 from spinledger.streaming.runner import FILES_PER_BATCH, StreamJob
 
-_SPELL = ("first_purchase", "last_purchase", "n_invoices", "billed")
+_JOB_NAME = "live_spell_pieces_{}d"
+_SPELL = (
+    "customer_id long, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
+    "n_invoices long, billed decimal(38, 2)"
+)
 
 
 def stream_customer_spells(
@@ -27,19 +34,32 @@ def stream_customer_spells(
 ) -> DataFrame:
     """Keep each buyer's spells current as invoices arrive; a gap of over ``gap_days`` ends one.
 
-    A late invoice may extend a spell or unite two. The stored table has one row per buyer with all
-    their spells, so replacing that row also retires the superseded ones. A batch reads and writes
-    only the rows around its own buyers.
+    A late invoice may extend a spell or unite two. A day's buyers are scattered over all ids, so a
+    batch does not look them up. It stores the spells of its own invoices, and such pieces are
+    united when folders are compacted and by ``read_customer_spells``.
     """
-    name = f"live_customer_spells_{gap_days}d"
+    name = _JOB_NAME.format(gap_days)
     job = StreamJob(spark, source, output, name, ["invoice"], files_per_batch, every)
-    buyers = job.merge(
-        job.stream("invoice"),
-        ["customer_id"],
-        summarise=partial(_spells_of, gap_days=gap_days),
-        combine=lambda buyers: _unite(_one_row_per_spell(buyers), gap_days),
-    )
-    return _one_row_per_spell(buyers).withColumn("billed", as_double("billed"))
+    table = _stored_spells(spark, job.home, gap_days)
+
+    def store_batch(invoices: DataFrame, number: int) -> None:
+        table.upsert(_spells_of(invoices, gap_days), number)
+
+    job.for_each_batch(job.stream("invoice"), store_batch)
+    return table.read().withColumn("billed", as_double("billed"))
+
+
+def read_customer_spells(spark: SparkSession, output: Location, gap_days: int = 90) -> DataFrame:
+    """The current spells in the output of ``stream_customer_spells``, also while that runs."""
+    home = files.child(os.fspath(output), _JOB_NAME.format(gap_days))
+    if not files.exists(spark, home):
+        raise FileNotFoundError(home)
+    return _stored_spells(spark, home, gap_days).read().withColumn("billed", as_double("billed"))
+
+
+def _stored_spells(spark: SparkSession, home: str, gap_days: int) -> PiecewiseTable:
+    schema, path = StructType.fromDDL(_SPELL), files.child(home, "result")
+    return PiecewiseTable(spark, path, schema, partial(_unite, gap_days=gap_days))
 
 
 def _spells_of(invoices: DataFrame, gap_days: int) -> DataFrame:
@@ -53,9 +73,4 @@ def _spells_of(invoices: DataFrame, gap_days: int) -> DataFrame:
 
 def _unite(pieces: DataFrame, gap_days: int) -> DataFrame:
     totals = summed("n_invoices", "billed")
-    spells = unite_spans(pieces, "customer_id", "first_purchase", "last_purchase", gap_days, totals)
-    return spells.groupBy("customer_id").agg(F.collect_list(F.struct(*_SPELL)).alias("spells"))
-
-
-def _one_row_per_spell(buyers: DataFrame) -> DataFrame:
-    return buyers.select("customer_id", F.inline("spells"))
+    return unite_spans(pieces, "customer_id", "first_purchase", "last_purchase", gap_days, totals)

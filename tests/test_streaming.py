@@ -4,7 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -17,9 +17,16 @@ from spinledger.sources.outputs import OutputFolder
 from spinledger.sources.upserts import UpsertTable
 from spinledger.streaming.engagement import stream_campaign_engagement, stream_click_purchases
 from spinledger.streaming.sales import stream_billing_by_location, stream_genre_revenue
-from spinledger.streaming.spells import stream_customer_spells
+from spinledger.streaming.spells import read_customer_spells, stream_customer_spells
 from tests.stores import awkward_tables, event, invoice
-from tests.support import add_file, assert_matches_sql, rows_of, session_settings, write_store
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    rows_of,
+    sample_tables,
+    session_settings,
+    write_store,
+)
 
 STREAMED_TABLES = {
     stream_billing_by_location: ["invoice"],
@@ -36,6 +43,11 @@ def few_state_stores(spark):
         yield
 
 
+def bytes_read(spark) -> int:
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(system.getBytesRead() for system in statistics)
+
+
 def shuffled_parts(rows, n_parts):
     rows = random.Random(7).sample(rows, len(rows))
     return [rows[start::n_parts] for start in range(n_parts)]
@@ -59,6 +71,7 @@ def test_shuffled_files_across_a_restart(spark, tmp_path, job):
     ("job", "sink"),
     [
         pytest.param(stream_billing_by_location, "upsert", id="state store"),
+        pytest.param(stream_customer_spells, "upsert", id="pieces"),
         pytest.param(stream_genre_revenue, "merge", id="stored totals"),
         pytest.param(stream_campaign_engagement, "merge", id="between totals and history"),
         pytest.param(stream_campaign_engagement, "upsert", id="after the history"),
@@ -131,10 +144,6 @@ def test_a_small_batch_reads_only_a_part_of_a_long_history(spark, tmp_path, job)
         f"{source}/invoice.parquet", mode="append"
     )
 
-    def bytes_read() -> int:
-        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-        return sum(system.getBytesRead() for system in statistics)
-
     # Small pages stand in for the many files of a large table. Vectored reads are not counted.
     settings = {"parquet.page.row.count.limit": 1000, "parquet.hadoop.vectored.io.enabled": "false"}
     with session_settings(spark, settings):
@@ -142,13 +151,35 @@ def test_a_small_batch_reads_only_a_part_of_a_long_history(spark, tmp_path, job)
         add_file(source, "invoice", [invoice(-2, 0, "2017-01-02")])
         add_file(source, "invoice_line", [(0, 1, 1), (110_000, 1, 1)])
         add_file(source, "campaign_event", [event(1, 0, "2017-01-01")])
-        start = bytes_read()
+        start = bytes_read(spark)
         result = job(spark, source, tmp_path / "out")
     # The ids alone make up more than a quarter of the history.
-    assert 0 < bytes_read() - start < files.size_of(spark, f"{source}/invoice.parquet") / 4
+    assert 0 < bytes_read(spark) - start < files.size_of(spark, f"{source}/invoice.parquet") / 4
     assert_matches_sql(result, job, source)
 
 
+def test_a_real_day_of_invoices_reads_none_of_the_stored_spells(spark, tmp_path):
+    invoices = FolderStore(spark, sample_tables("sf0.1"))["invoice"].coalesce(1)
+    is_new = F.to_date("invoice_date") == "2020-12-15"
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    invoices.where(~is_new).write.parquet(f"{source}/invoice.parquet")
+    stream_customer_spells(spark, source, output)
+    invoices.where(is_new).write.parquet(f"{source}/invoice.parquet", mode="append")
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        start = bytes_read(spark)
+        stream_customer_spells(spark, source, output)
+    assert bytes_read(spark) - start < files.size_of(spark, output) / 20
+    assert_matches_sql(read_customer_spells(spark, output), stream_customer_spells, source)
+
+
+def test_pieces_of_spells_are_united_when_folders_are_compacted(spark, tmp_path):
+    for number in random.Random(8).sample(range(18), 18):
+        day = datetime(2018, 1, 1) + timedelta(days=60 * number)
+        add_file(tmp_path / "in", "invoice", [invoice(number, 5, day)])
+    spells = stream_customer_spells(spark, tmp_path / "in", tmp_path / "out", files_per_batch=1)
+    assert [row.n_invoices for row in spells.collect()] == [18] and len(spells.inputFiles()) < 5
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     add_file(tmp_path, "track", [(1, "One", None, 7, "0.99")])
     for still_empty in ("invoice", "invoice_line"):
