@@ -1,77 +1,174 @@
 """Wide baskets reduced to classes of items that lie in exactly the same ones.
 
-Items of a class are interchangeable as far as those baskets go, so classes are paired instead of
-items. Any number of equal baskets make one class, and k overlapping ones under 2^k. Only baskets
-that share items at random leave about as many classes as items, and those are paired in tiles.
+Items of a class are interchangeable as far as those baskets go. Any number of equal baskets make
+one class, and k overlapping ones under 2^k. Baskets that share items at random leave about as many
+classes as items, so the pairs of classes are never listed. A task is given a block of classes and
+their baskets, tallies what one class at a time shares with all others, and hands on only the pairs
+that were asked for and the few best. A class with too much company for one task, such as that of a
+promoted track, is tallied by an aggregation instead.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.numbers import or_zero
-from spinledger.operators.baskets import with_width
-from spinledger.operators.graphs import both_directions
+from spinledger.operators.baskets import same_baskets, with_width
 from spinledger.operators.ranking import top_per_group
 from spinledger.operators.skew import attach
-from spinledger.operators.tiles import PAIR, ascending, pairs_by_tile
+from spinledger.operators.tiles import PAIR, ascending
+from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import materialise
+from spinledger.workers import ship_library
 
 _CLASSES = ("class_a", "class_b")
+_BASKET = ["level", "basket"]
+_OVERLAP = "level string, class_a long, class_b long, shared long, is_asked boolean"
 
 
 @dataclass(frozen=True)
 class ItemClasses:
-    """Each item's class (``level, item, class``), and what two classes share.
+    """Each item's class (``level, item, class``) and the baskets' ``holdings`` of classes.
 
-    ``overlaps`` (``level, class_a, class_b, shared``) has both directions, and each class with
-    itself.
+    Those are ``level, basket, weight, width, class``. A row lists at most about ``tile_items``
+    squared classes of a basket, and a task holds about ``tile_items`` such rows' worth.
     """
 
     members: DataFrame
-    overlaps: DataFrame
+    holdings: DataFrame
+    tile_items: int
 
-    def add_to(self, counts: DataFrame) -> DataFrame:
-        """Raise each pair's count ``n`` by what its items share in the wide baskets."""
-        found = counts
+    def add_to(self, counts: DataFrame, n_best: int = 0) -> DataFrame:
+        """Raise each ascending pair's count ``n`` by what its items share in the wide baskets.
+
+        The pairs that reach an item's top ``n_best`` on those baskets alone are added.
+        """
+        pairs = counts
         for item, name in zip(PAIR, _CLASSES):
-            found = attach(found, self.members.toDF("level", item, name), ["level", item])
-        found = attach(found, self.overlaps, ["level", *_CLASSES])
-        return found.withColumn("n", F.col("n") + or_zero("shared")).select(*counts.columns)
+            pairs = attach(pairs, self.members.toDF("level", item, name), ["level", item])
+        pairs = materialise(pairs)
+        asked = pairs.select("level", *_CLASSES).dropna().distinct()
+        # One more is needed in case the item itself is among the best.
+        overlaps = materialise(self.overlaps(asked, n_best and n_best + 1))
+        raised = attach(pairs, overlaps.where("is_asked"), ["level", *_CLASSES])
+        raised = raised.select("level", *PAIR, (F.col("n") + or_zero("shared")).alias("n"))
+        if not n_best:
+            return raised
+        proposed = self._companions(overlaps.where(~F.col("is_asked")), n_best + 1)
+        return raised.union(proposed).groupBy("level", *PAIR).agg(F.max("n").alias("n"))
 
-    def likely_companions(self, n: int) -> DataFrame:
-        """The only ascending pairs that can reach an item's top ``n`` on the wide baskets alone.
+    def overlaps(self, asked: DataFrame, n_best: int) -> DataFrame:
+        """``level, class_a, class_b, shared, is_asked``: the pairs asked for, and the best.
 
-        Items of a class tie there, so only its ``n`` lowest ids can win, and one more in case the
-        item itself is among them. All items of a class have the same list.
+        A class's ``n_best`` share the most with it, itself included; the lower class wins ties.
         """
-        lowest = top_per_group(self.members, ["level", "class"], ["item"], n + 1).drop("rnk")
-        offers = self.overlaps.join(lowest.toDF("level", "other", "class_b"), ["level", "class_b"])
-        best = top_per_group(offers, ["level", "class_a"], [F.desc("shared"), "other"], n + 1)
+        own = self.holdings.withColumnRenamed("class", "class_a")
+        keys = ["level", "class_a"]
+        if not n_best:
+            own = own.join(asked.select(*keys).distinct(), keys, "left_semi")
+        loads = materialise(own.groupBy(*keys).agg(F.sum("width").alias("load")))
+        task_load = self.tile_items**3
+        is_hot = F.col("load") > task_load
+        light_load = or_zero(F.sum(F.when(~is_hot, F.col("load"))))
+        load, n_hot = loads.agg(light_load, F.count_if(is_hot)).first()
+
+        n_tasks = shuffle_partitions(own.sparkSession)
+        # A block needs each basket only once, so more blocks are of no use while all fit in one.
+        n_blocks = n_tasks + load // task_load * (self.holdings.count() > task_load)
+        block = F.pmod(F.xxhash64("class_a"), F.lit(n_blocks))
+        light = [attach(rows, loads.where(~is_hot), keys, "left_semi") for rows in (own, asked)]
+        found = self._tally_blocks(*[rows.withColumn("block", block) for rows in light], n_best)
+        if not n_hot:
+            return found
+        hot = attach(own, loads.where(is_hot), keys, "left_semi")
+        return found.unionByName(self._tally_hot(hot, asked, n_best))
+
+    def _tally_blocks(self, own: DataFrame, asked: DataFrame, n_best: int) -> DataFrame:
+        ship_library(own.sparkSession)
+
+        def tally(key: tuple, baskets: pa.Table, pairs: pa.Table) -> pa.Table:
+            columns = map(np.concatenate, zip(*_tally(baskets, pairs, n_best)))
+            found = pa.table(list(columns), names=[*_CLASSES, "shared", "is_asked"])
+            return found.add_column(0, "level", pa.repeat(key[0], len(found)))
+
+        piece = F.pmod(F.xxhash64("class"), F.ceil(F.col("width") / self.tile_items**2))
+        pieces = self.holdings.groupBy(*_BASKET, piece).agg(F.collect_list("class").alias("others"))
+        visits = own.groupBy(*_BASKET, "weight", "block")
+        baskets = attach(visits.agg(F.collect_list("class_a").alias("own")), pieces, _BASKET)
+        # The work is far larger than the rows, so Spark must not merge partitions by size.
+        n_tasks = shuffle_partitions(own.sparkSession)
+        left, right = (
+            rows.repartition(n_tasks, "level", "block").groupBy("level", "block")
+            for rows in (baskets, asked)
+        )
+        return left.cogroup(right).applyInArrow(tally, _OVERLAP)
+
+    def _tally_hot(self, own: DataFrame, asked: DataFrame, n_best: int) -> DataFrame:
+        others = self.holdings.select(*_BASKET, F.col("class").alias("class_b"))
+        pair = ["level", *_CLASSES]
+        shared = own.join(others, _BASKET).groupBy(*pair).agg(F.sum("weight").alias("shared"))
+        answers = shared.join(asked, pair, "left_semi").withColumn("is_asked", F.lit(True))
+        best = top_per_group(shared, pair[:2], [F.desc("shared"), "class_b"], n_best).drop("rnk")
+        return answers.unionByName(best.withColumn("is_asked", F.lit(False)))
+
+    def _companions(self, best: DataFrame, n: int) -> DataFrame:
+        """Items of a class tie, so only its ``n`` lowest can win, and all have the same list."""
+        lowest = top_per_group(self.members, ["level", "class"], ["item"], n).drop("rnk")
+        offers = best.join(lowest.toDF("level", "other", "class_b"), ["level", "class_b"])
+        chosen = top_per_group(offers, ["level", "class_a"], [F.desc("shared"), "other"], n)
         return (
-            attach(self.members.toDF("level", "item", "class_a"), best, ["level", "class_a"])
+            attach(self.members.toDF("level", "item", "class_a"), chosen, ["level", "class_a"])
             .where(F.col("item") != F.col("other"))
             .withColumns(ascending(["item", "other"], PAIR))
-            .select("level", *PAIR)
+            .select("level", *PAIR, F.col("shared").alias("n"))
         )
 
 
 def classify_items(wide: DataFrame, tile_items: int, weight: Column) -> ItemClasses:
-    """The classes of ``level, basket, width, item``. Each basket counts with its ``weight``."""
-    wide = wide.withColumn("weight", weight)
-    # A set of baskets is told by 128 bits of hash, so that no item's baskets are ever collected.
-    signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1)])
-    signed = wide.groupBy("level", "item").agg(signature.alias("signature"))
-    classes = signed.groupBy("level", "signature").agg(F.min("item").alias("class"))
-    members = materialise(attach(signed, classes, ["level", "signature"]).drop("signature"))
+    """The classes of ``level, basket, width, item``, each named by its lowest item.
 
-    keys = ["level", "basket"]
+    Each basket counts with its ``weight``.
+    """
+    wide = wide.withColumn("weight", weight.cast("long"))
+    signed = wide.groupBy("level", "item").agg(same_baskets())
+    classes = signed.groupBy("level", "signature").agg(F.min("item").cast("long").alias("class"))
+    members = materialise(attach(signed, classes, ["level", "signature"]).drop("signature"))
     lowest = members.where(F.col("item") == F.col("class"))
-    held = with_width(wide.drop("width").join(lowest, ["level", "item"], "left_semi"), keys)
-    between = pairs_by_tile(held, keys, tile_items).groupBy("level", *PAIR).sum("weight_a")
-    between = both_directions(between.toDF("level", *_CLASSES, "shared"), *_CLASSES)
-    within = held.groupBy("level", *[F.col("item").alias(name) for name in _CLASSES]).agg(
-        F.sum("weight").alias("shared")
-    )
-    return ItemClasses(members, materialise(within.unionByName(between)))
+    held = with_width(wide.drop("width").join(lowest, ["level", "item"]), _BASKET)
+    return ItemClasses(members, materialise(held.drop("item")), tile_items)
+
+
+def _tally(baskets: pa.Table, asked: pa.Table, n_best: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each class that is some basket's ``own``, the columns of its overlaps."""
+    others, own = (baskets[name].combine_chunks() for name in ("others", "own"))
+    asked = asked.sort_by("class_a")
+    askers, wanted = (asked[name].to_numpy() for name in _CLASSES)
+    names, codes = np.unique(np.append(others.flatten(), wanted), return_inverse=True)
+    *contents, wanted = np.split(codes, np.cumsum(others.value_lengths()))
+    weights = baskets["weight"].to_numpy()
+
+    visits = pa.table({"class": own.flatten(), "row": pc.list_parent_indices(own)})
+    visits = visits.group_by("class").aggregate([("row", "list")]).to_pydict()
+    shared = np.zeros(len(names), np.int64)
+    for name, rows in zip(visits["class"], visits["row_list"]):
+        for row in rows:
+            shared[contents[row]] += weights[row]
+        met = np.concatenate([contents[row] for row in rows])
+        answers = wanted[np.searchsorted(askers, name) : np.searchsorted(askers, name, "right")]
+        found = np.append(answers, _best(met, shared, n_best, len(rows)))
+        is_asked = np.arange(len(found)) < len(answers)
+        yield np.full(len(found), name), names[found], shared[found], is_asked
+        shared[met] = 0
+
+
+def _best(met: np.ndarray, shared: np.ndarray, n: int, max_repeats: int) -> np.ndarray:
+    """The ``n`` distinct codes among ``met`` that share the most, the lowest first on ties."""
+    if not n:
+        return met[:0]
+    ranks, n_kept = met - shared[met] * len(shared), min(n * max_repeats, len(met))
+    return np.unique(np.partition(ranks, n_kept - 1)[:n_kept])[:n] % len(shared)

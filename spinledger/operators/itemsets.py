@@ -94,12 +94,9 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
 
     Ties go to the lower id. One shared basket is enough.
     """
-    sightings = _pairs_in(baskets.narrow).withColumn("weight", F.lit(1))
-    if baskets.wide is None:
-        counts = _count([sightings], PAIR)
-    else:
-        classes = classify_items(baskets.wide, baskets.tile_items, F.lit(1))
-        counts = classes.add_to(_count([sightings, classes.likely_companions(n)], PAIR))
+    counts = _count([_pairs_in(baskets.narrow).withColumn("weight", F.lit(1))], PAIR)
+    if baskets.wide is not None:
+        counts = classify_items(baskets.wide, baskets.tile_items, F.lit(1)).add_to(counts, n)
     pairs = both_directions(counts, *PAIR)
     best = top_per_group(pairs, ["level", "item_a"], [F.desc("n"), "item_b"], n)
     return _with_own_count(best, baskets)

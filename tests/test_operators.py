@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,14 @@ def test_look_back_carries_values_across_slices(spark, small_groups):
     assert rows_of(look_back(frame, ["key"], ["time", "number"], ["value"])) == in_order(expected)
 
 
+def test_look_back_adds_up_across_slices(spark, small_groups):
+    rows = [(number // 95, number, number % 7 or None) for number in range(100)]
+    frame = frame_of(spark, rows, "key long, number long, value long")
+    found = look_back(frame, ["key"], ["number"], add_up=["value"])
+    expected = [(n, sum(row[2] or 0 for row in rows[95 * key : n])) for key, n, _ in rows]
+    assert rows_of(found.select("number", "earlier_value")) == expected
+
+
 def test_rank_all_is_a_dense_rank_in_groups_of_any_size(spark, small_groups):
     rng = random.Random(4)
     rows = [("big", rng.choice([0, rng.randint(-40, 40)])) for _ in range(200)]
@@ -156,8 +165,8 @@ def test_any_number_of_wide_baskets_is_counted_by_class(spark, n_baskets, shift)
     width = 6000
     contents = [range(shift * number, shift * number + width) for number in range(n_baskets)]
     baskets = baskets_of(spark, contents)
-    overlaps = classify_items(baskets.wide, baskets.tile_items, F.lit(1)).overlaps
-    assert overlaps.count() < (2 * n_baskets) ** 2
+    members = classify_items(baskets.wide, baskets.tile_items, F.lit(1)).members
+    assert members.select("class").distinct().count() < 2 * n_baskets
 
     found = top_companions(baskets, 3).where("item_a % 997 = 1").select("item_a", "item_b", "n")
     expected = []
@@ -168,6 +177,23 @@ def test_any_number_of_wide_baskets_is_counted_by_class(spark, n_baskets, shift)
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("tile_items", [22, 256], ids=["with a hot class", "in blocks"])
+def test_baskets_that_overlap_at_random_list_only_the_best_pairs(spark, tile_items):
+    holds = np.random.default_rng(7).random((40, 2000)) < 0.3
+    holds[:, 5] = True
+    contents = [np.flatnonzero(row).tolist() for row in holds]
+    baskets = baskets_of(spark, contents, tile_items=tile_items)
+    classes = classify_items(baskets.wide, tile_items, F.lit(1))
+    asked = frame_of(spark, [("x", 5, 9), ("x", 9, 5)], "level string, class_a long, class_b long")
+    assert classes.overlaps(asked, 4).count() == 4 * 2000 + 2
+
+    shared = holds.T.astype(int) @ holds
+    np.fill_diagonal(shared, 0)
+    best = np.sort(np.argsort(-shared, kind="stable")[:, :3])
+    expected = [(a, b, shared[a, b]) for a, own in enumerate(best) for b in own]
+    assert rows_of(top_companions(baskets, 3).select("item_a", "item_b", "n")) == expected
+
+
 def test_triples_without_frequent_pairs_are_never_counted(spark):
     rng = random.Random(8)
     contents = [rng.sample(range(300), 12) for _ in range(150)] + [[1, 2, 3]] * 4
