@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +121,28 @@ def test_iterative_results_rest_on_shared_storage_alone(spark, store, query):
     result = query(spark, store)
     assert not re.search("ExistingRDD|InMemoryRelation", plan_of(result))
     assert result.inputFiles() and spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        genres.top_artists_per_genre,
+        products.top_tracks_per_location,
+        products.top_artists_albums_per_region,
+    ],
+    ids=lambda report: report.__name__,
+)
+def test_a_tie_of_a_whole_catalogue_is_not_ranked_in_one_task(spark, store, report):
+    ids, name = spark.range(8000), "'Same' AS name"
+    sale = store["invoice"].where("billing_country = 'USA'").first().invoice_id
+    tied = store.replace(
+        invoice_line=ids.selectExpr(f"{sale} AS invoice_id", "id AS track_id", "1 AS quantity"),
+        track=ids.selectExpr("id track_id", name, "id album_id", "1 genre_id", "0.99 unit_price"),
+        album=ids.selectExpr("id AS album_id", "'Same' AS title", "id AS artist_id"),
+        artist=ids.selectExpr("id AS artist_id", name),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        leaders = report(spark, tied)
+    assert leaders.where("rnk = 1").count() in (8000, 16_000)
+    by_task = [path for path in leaders.inputFiles() if "/table-" in path]
+    assert max(pq.read_metadata(path).num_rows for path in by_task) <= 4500
