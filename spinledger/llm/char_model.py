@@ -5,17 +5,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.batches import offsets_of, row_chunks, split_words
+from spinledger.llm.count_tables import MAX_HELD_ENTRIES, HeldCounts, PagedCounts, count_table
 from spinledger.llm.workers import prepare_workers
 
 ORDER = 5
 WORD_END = 0
+MAX_COST = 69.0
 
 _SYMBOL_BITS = 12
 _N_LETTERS = (1 << _SYMBOL_BITS) - 1
@@ -30,13 +31,12 @@ _PUNCTUATION = ".,;:!?\"'()"
 
 @dataclass(frozen=True)
 class CharModel:
-    """Counts of the character n-grams within words: one for each key, then 0 for all others.
+    """Counts of the character n-grams within words.
 
     A context is the last symbols of the current word packed into one integer, 0 at a word's start.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
+    counts: HeldCounts | PagedCounts
 
     def cost(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The negative log probability of each symbol after its context."""
@@ -61,18 +61,20 @@ class CharModel:
         """N-grams last asked for and their costs. Results never depend on what is remembered."""
         return np.zeros(1 << _RECENT_BITS, np.uint64), np.zeros(1 << _RECENT_BITS, np.float32)
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
     def _gram_costs(self, grams: np.ndarray) -> np.ndarray:
-        contexts = grams >> _SYMBOL_BITS
-        keys = np.array([[_keys(contexts, n), _keys(grams, n + 1)] for n in range(ORDER)])
-        counts = self.counts[self._index.get_indexer(keys.ravel())].reshape(keys.shape)
+        orders = np.array([[[n], [n + 1]] for n in range(ORDER)], np.uint64)
+        keys = _keys(np.stack([grams >> _SYMBOL_BITS, grams]), orders)
+        counts = self.counts.look_up(keys.ravel()).reshape(keys.shape)
         probability = np.float32(2.0**-_SYMBOL_BITS)
         for n_context, n_gram in counts:
             probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
-        return np.where(grams == 0, 0, -np.log(np.maximum(probability, 1e-30)))
+        costs = -np.log(np.maximum(probability, np.exp(-MAX_COST)))
+        return np.where(grams == 0, 0, summable(costs))
+
+
+def summable(costs: np.ndarray) -> np.ndarray:
+    """Costs rounded to a grid on which their sums are exact, and so the same in any order."""
+    return np.rint(costs * 2**16) / 2**16
 
 
 def symbol_of(letter: str) -> int:
@@ -93,10 +95,11 @@ def spell(contexts: np.ndarray) -> np.ndarray:
     return np.stack([_last(contexts >> (n * _SYMBOL_BITS), 1) for n in reversed(range(ORDER - 1))])
 
 
-def fit_char_model(docs: DataFrame) -> CharModel:
+def fit_char_model(docs: DataFrame, max_held: int = MAX_HELD_ENTRIES) -> CharModel:
     """Count every word of every ``text`` that is written in letters alone; nulls add nothing.
 
-    Only counts are shuffled. The model has an entry for each distinct n-gram, however many.
+    Only counts are shuffled. The model has an entry for each distinct n-gram, however many. Up to
+    ``max_held`` it holds them itself; beyond that they stay in shared storage.
     """
     prepare_workers(docs.sparkSession)
     totals = (
@@ -104,10 +107,8 @@ def fit_char_model(docs: DataFrame) -> CharModel:
         .mapInArrow(_count_partition, "key long, n double")
         .groupBy("key")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
     )
-    counts = np.append(totals["n"].to_numpy(), 0).astype(np.float32)
-    return CharModel(totals["key"].to_numpy(), counts)
+    return CharModel(count_table(totals, max_held))
 
 
 def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +156,11 @@ def _append(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return contexts << _SYMBOL_BITS | symbols
 
 
-def _last(grams: np.ndarray, order: int) -> np.ndarray:
+def _last(grams: np.ndarray, order: int | np.ndarray) -> np.ndarray:
     return grams & ((1 << (order * _SYMBOL_BITS)) - 1)
 
 
-def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+def _keys(grams: np.ndarray, order: int | np.ndarray) -> np.ndarray:
     """A key of its own for each n-gram of this order."""
     tagged = _last(grams, order) | order << (ORDER * _SYMBOL_BITS)
     return (tagged * _SPREAD).view(np.int64)

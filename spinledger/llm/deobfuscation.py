@@ -7,8 +7,10 @@ All words of a chunk are decoded at once, position by position, and each distinc
 Neighbours are decoded again as one run wherever a path that joins them could be the cheapest.
 """
 
+import re
 import unicodedata
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +26,19 @@ from spinledger.llm.batches import (
     ranges,
     run_starts,
     split_words,
+    text_chunks,
+    utf8_bytes,
 )
-from spinledger.llm.char_model import ORDER, WORD_END, CharModel, advance, spell, symbol_of
+from spinledger.llm.char_model import (
+    ORDER,
+    WORD_END,
+    CharModel,
+    advance,
+    spell,
+    summable,
+    symbol_of,
+)
+from spinledger.llm.viterbi import Lattice, best_path, hypotheses_after
 
 # Leetspeak: the letters that a digit or sign may stand for.
 LEET = {
@@ -62,21 +75,9 @@ _BREAK_AMONG_SPACED = 0.7
 _DOUBLED = 6.0
 _DRAWN_OUT = 0.7
 
-# A longer run without white space is decoded in consecutive segments of this length.
-_SEGMENT_LENGTH = 64
-_SEGMENTS_PER_PASS = 4096
-_HYPOTHESES_PER_STEP = 1 << 17
-_SEGMENT_SHIFT = 48
-
-
-class _Lattice(NamedTuple):
-    """Position ``i`` has the readings from ``firsts[i]`` on, ``counts[i]`` of them."""
-
-    firsts: np.ndarray
-    counts: np.ndarray
-    points: np.ndarray
-    symbols: np.ndarray
-    costs: np.ndarray
+# A lattice takes about a hundred bytes per character, so it is built for few words at a time.
+_LATTICE_BYTES = 1 << 18
+_SPACES = re.compile("  +")
 
 
 class _Edges(NamedTuple):
@@ -104,7 +105,7 @@ class Restorer:
 
     def __init__(self, model: CharModel):
         self._model = model
-        self._studied = Memo(self._study)
+        self._studied = Memo(partial(_in_slices, self._study))
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         """The restored form of each whole text."""
@@ -117,29 +118,15 @@ class Restorer:
         return pc.binary_join(words, " ")
 
     def decode(self, spans: pa.StringArray) -> pa.StringArray:
-        """The best path through the lattice of each word or run of fragments."""
-        points = _code_points(spans)
-        if not len(points):
-            return spans
-        lattice = _lattice(points)
-
-        is_end = points == ord("\n")
-        is_blank = is_end | (points == ord(" "))
-        ends = np.flatnonzero(is_blank) + 1
-        places = ranges(np.zeros_like(ends), np.diff(ends, prepend=0))
-        is_overlong = (places > 0) & (places % _SEGMENT_LENGTH == 0) & ~is_blank
-        starts = np.flatnonzero(np.roll(is_end, 1) | is_overlong)
-        lengths = np.diff(starts, append=len(points))
-        ambiguous = np.flatnonzero(np.maximum.reduceat(lattice.counts, starts) > 1)
-        ambiguous = ambiguous[np.argsort(lengths[ambiguous], kind="stable")]
-
-        path = lattice.firsts.copy()
-        for at in range(0, len(ambiguous), _SEGMENTS_PER_PASS):
-            segments = ambiguous[at : at + _SEGMENTS_PER_PASS]
-            _viterbi(self._model, lattice, starts[segments], lengths[segments], path)
-        read = lattice.points[path]
-        decoded = read[read > 0].tobytes().decode("utf-32-le").split("\n")[:-1]
-        return pa.array([" ".join(span.split()) for span in decoded], pa.string())
+        """The best path through the lattice of each word or run of fragments, however long."""
+        return _in_slices(self._decode, spans)
+
+    def _decode(self, spans: pa.StringArray) -> pa.StringArray:
+        lattice = _lattice(_code_points(spans))
+        read = lattice.points[best_path(self._model, lattice)]
+        decoded = read[read > 0].tobytes().decode("utf-32-le")
+        lines = pc.split_pattern(pa.array([_SPACES.sub(" ", decoded)]), "\n").flatten()
+        return pc.ascii_trim(lines[:-1], " ")
 
     def _study(self, words: pa.StringArray) -> pa.StructArray:
         """Each word's best reading alone, and how it may begin and end between two others."""
@@ -192,9 +179,14 @@ def _is_letter(character: str) -> bool:
     return unicodedata.category(character)[0] in "LM"
 
 
+def _in_slices(work: Callable[[pa.StringArray], pa.Array], spans: pa.StringArray) -> pa.Array:
+    slices = list(text_chunks(spans, _LATTICE_BYTES)) or [spans]
+    return pa.concat_arrays([work(some) for some in slices])
+
+
 def _code_points(spans: pa.StringArray, before: str = "", after: str = "\n") -> np.ndarray:
-    lines = "".join([before + span + after for span in spans.to_numpy(zero_copy_only=False)])
-    lines = unicodedata.normalize("NFKC", lines).lower()
+    content, _ = utf8_bytes(pc.binary_join_element_wise(before, spans, after, ""))
+    lines = unicodedata.normalize("NFKC", content.tobytes().decode()).lower()
     return np.frombuffer(lines.encode("utf-32-le"), np.uint32)
 
 
@@ -262,9 +254,15 @@ def _doubtful_spaces(words: Words, studied: pa.StructArray, model: CharModel) ->
 
 
 def _beginnings(
-    model: CharModel, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray
+    model: CharModel, lattice: Lattice, starts: np.ndarray, ends: np.ndarray
 ) -> pa.ListArray:
     """Every reading of each word up to a full context or a break, and its cost in the model."""
+    # More equal positions in a row than fill a context lead to no other beginning.
+    firsts = np.flatnonzero(run_starts(lattice.firsts))
+    kept = ranges(firsts, np.minimum(np.diff(firsts, append=len(lattice.firsts)), ORDER))
+    lattice = lattice._replace(firsts=lattice.firsts[kept], counts=lattice.counts[kept])
+    starts, ends = np.searchsorted(kept, starts), np.searchsorted(kept, ends)
+
     words, contexts = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
     found, step = [np.zeros((2, 0), np.uint64)], 0
     while len(words):
@@ -276,7 +274,7 @@ def _beginnings(
         contexts = np.where(is_letter, advance(contexts, lattice.symbols[chosen]), contexts)
         step += 1
         is_done = (lattice.points[chosen] > 0) & ~is_letter | (spell(contexts)[-1] != WORD_END)
-        is_done |= (starts[words] + step >= ends[words]) | (step == _SEGMENT_LENGTH)
+        is_done |= starts[words] + step >= ends[words]
         states = np.stack([words.astype(np.uint64), contexts])
         found.append(states[:, is_done])
         words, contexts = _distinct_columns(states[:, ~is_done])
@@ -291,18 +289,11 @@ def _beginnings(
 
 
 def _endings(
-    model: CharModel, lattice: _Lattice, starts: np.ndarray, ends: np.ndarray
+    model: CharModel, lattice: Lattice, starts: np.ndarray, ends: np.ndarray
 ) -> pa.ListArray:
     """Every context in which each word may go on, and its cost beyond the best way to stop."""
-    starts = starts + np.maximum(ends - starts - 1, 0) // _SEGMENT_LENGTH * _SEGMENT_LENGTH
-    lengths, path = ends + 1 - starts, lattice.firsts.copy()
-    by_length = np.argsort(lengths, kind="stable")
-    finals = [(ends[:0], np.zeros(0, np.uint64), np.zeros(0))]
-    for at in range(0, len(starts), _SEGMENTS_PER_PASS):
-        segments = by_length[at : at + _SEGMENTS_PER_PASS]
-        finals += _viterbi(model, lattice, starts[segments], lengths[segments], path)
-    segment_starts, contexts, costs = map(np.concatenate, zip(*finals))
-    words, goes_on = np.searchsorted(starts, segment_starts), contexts != 0
+    words, contexts, costs = hypotheses_after(model, lattice, ends)
+    goes_on = contexts != 0
     stopping = np.full(len(starts), np.inf)
     np.minimum.at(stopping, words[~goes_on], costs[~goes_on])
     excess = costs - _STRAY_SEPARATOR - stopping[words]
@@ -336,10 +327,10 @@ def _merge_runs(words: Words, goes_on: np.ndarray) -> tuple[pa.StringArray, np.n
     return runs.dictionary, np.delete(codes, absorbed), offsets
 
 
-def _lattice(points: np.ndarray) -> _Lattice:
+def _lattice(points: np.ndarray) -> Lattice:
     """The readings of spans that each end in a line break. One without letters has no choice."""
     if not len(points):
-        return _Lattice(*(np.zeros(0, kind) for kind in (int, int, np.uint32, np.uint64, float)))
+        return Lattice(*(np.zeros(0, kind) for kind in (int, int, np.uint32, np.uint64, float)))
     alphabet, characters = _distinct(points)
     alphabet = [chr(point) for point in alphabet]
     is_end = points == ord("\n")
@@ -380,12 +371,12 @@ def _lattice(points: np.ndarray) -> _Lattice:
     counts = np.array([len(found) for found in options])
     texts, costs = zip(*[reading for found in options for reading in found])
     symbols = [symbol_of(text) if text and _is_letter(text) else WORD_END for text in texts]
-    return _Lattice(
+    return Lattice(
         offsets_of(counts)[situation_of],
         counts[situation_of],
         np.array([ord(text or "\0") for text in texts], np.uint32),
         np.array(symbols, np.uint64),
-        np.array(costs),
+        summable(np.array(costs)),
     )
 
 
@@ -404,57 +395,3 @@ def _singles(is_wordlike: np.ndarray) -> np.ndarray:
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
-def _viterbi(
-    model: CharModel, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, path: np.ndarray
-) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Set ``path`` to the best readings within each segment.
-
-    A hypothesis is the cheapest way to read a segment so far and end in a given context. None is
-    pruned: segments that have too many between them are decoded half at a time. Returns, in
-    parts, the segment's start, the context and the cost of all that reach a segment's end.
-    """
-    segments = np.arange(len(starts))
-    contexts, costs = np.zeros(len(starts), np.uint64), np.zeros(len(starts))
-    trail, outcomes = [], []
-    for step in range(lengths.max()):
-        alive = np.flatnonzero(lengths[segments] > step)
-        positions = starts[segments[alive]] + step
-        parents = np.repeat(alive, lattice.counts[positions])
-        if len(parents) > _HYPOTHESES_PER_STEP and len(starts) > 1:
-            trail.clear()
-            halves = [(starts[half::2], lengths[half::2]) for half in (0, 1)]
-            return [part for half in halves for part in _viterbi(model, lattice, *half, path)]
-        chosen = ranges(lattice.firsts[positions], lattice.counts[positions])
-        segments, contexts, symbols = segments[parents], contexts[parents], lattice.symbols[chosen]
-
-        is_read = lattice.points[chosen] > 0
-        costs = costs[parents] + lattice.costs[chosen] + is_read * model.cost(contexts, symbols)
-        contexts = np.where(is_read, advance(contexts, symbols), contexts)
-        # At its end a segment keeps a single hypothesis, whatever the context.
-        is_final = lengths[segments] == step + 1
-        if is_final.any():
-            outcomes.append((starts[segments[is_final]], contexts[is_final], costs[is_final]))
-        states = segments.astype(np.uint64) << _SEGMENT_SHIFT | np.where(is_final, 0, contexts)
-        best = _cheapest(states, costs)
-        segments, contexts, costs = segments[best], contexts[best], costs[best]
-        trail.append((segments, parents[best], chosen[best], np.flatnonzero(is_final[best])))
-
-    followed = np.empty(0, np.int64)
-    for step, (segments, parents, chosen, finals) in reversed(list(enumerate(trail))):
-        followed = np.concatenate([followed, finals])
-        path[starts[segments[followed]] + step] = chosen[followed]
-        followed = parents[followed]
-    return outcomes
-
-
-def _cheapest(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """For each state in order, the first place at which it has its lowest cost."""
-    order = np.argsort(states, kind="stable")
-    is_first, costs = run_starts(states[order]), costs[order]
-    if is_first.all():
-        return order
-    least = np.minimum.reduceat(costs, np.flatnonzero(is_first))
-    order = order[costs == least[np.cumsum(is_first) - 1]]
-    return order[run_starts(states[order])]

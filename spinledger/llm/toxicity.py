@@ -6,7 +6,6 @@ documents. Its weights are never negative, so padding a text with harmless words
 """
 
 import math
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,7 @@ from spinledger.llm.batches import (
 from spinledger.llm.char_model import CharModel, fit_char_model
 from spinledger.llm.deobfuscation import Restorer
 from spinledger.llm.samples import labelled_sample
-from spinledger.llm.workers import prepare_workers, resident
+from spinledger.llm.workers import prepare_workers, release_memory
 from spinledger.sources.scratch import materialise
 
 _STEM_LENGTHS = range(3, 9)
@@ -106,7 +105,8 @@ def restored_text(text: Column | str, characters: CharModel) -> Column:
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The probability that the whole ``text`` is toxic. Null and empty texts score the minimum.
 
-    Equal texts get equal scores, and no other column matters.
+    Equal texts get equal scores, and no other column matters. A very long text, or run without
+    white space, is decoded exactly like a short one.
     """
     return _from_restored(text, model.characters, "double", model.classifier.scores)
 
@@ -124,12 +124,18 @@ def _from_restored(
 ) -> Column:
     spark = SparkSession.active()
     prepare_workers(spark)
-    shared, key = spark.sparkContext.broadcast(characters), uuid.uuid4()
+    # These are counted and few, or else only the names of their files.
+    counts = spark.sparkContext.broadcast(characters.counts)
+
+    def restore_all(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        restorer = Restorer(CharModel(counts.value))
+        for texts in batches:
+            yield pa.concat_arrays([compute(restorer.restore(own)) for own in text_chunks(texts)])
 
     @F.arrow_udf(result_type)
-    def apply(texts: pa.Array) -> pa.Array:
-        restorer = resident(key, lambda: Restorer(shared.value))
-        return pa.concat_arrays([compute(restorer.restore(chunk)) for chunk in text_chunks(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from restore_all(batches)
+        release_memory()
 
     return apply(text)
 

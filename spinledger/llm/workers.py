@@ -34,9 +34,14 @@ def resident(key: Hashable, build: Callable[[], Helper]) -> Helper:
     A worker serves one operator after another, so it keeps only the helper last asked for.
     """
     if key not in _resident:
-        _resident.clear()
-        gc.collect()
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
         _resident[key] = build()
     return _resident[key]
+
+
+def release_memory() -> None:
+    """Drop the worker's helper, and return all that is unused to the system."""
+    _resident.clear()
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

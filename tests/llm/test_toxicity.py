@@ -3,15 +3,18 @@
 The insults and their disguised spellings are made up for the tests.
 """
 
+import gc
 import random
+from collections import Counter
 from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spinledger.llm import deobfuscation
+from spinledger.llm import deobfuscation, viterbi
 from spinledger.llm.char_model import WORD_END, advance, fit_char_model, symbol_of
+from spinledger.llm.count_tables import PagedCounts
 from spinledger.llm.toxicity import drop_toxic, fit_toxicity, restored_text, toxicity_score
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import frame_of, rows_of
@@ -55,7 +58,7 @@ def test_the_character_model_is_a_distribution(model):
     for letter in "bade":
         context = advance(context, np.array([symbol_of(letter)], np.uint64))
         total = np.exp(-model.characters.cost(context.repeat(len(symbols)), symbols)).sum()
-        assert total == pytest.approx(1, abs=0.5)
+        assert total == pytest.approx(1, abs=1e-3)
 
 
 def test_disguises_are_seen_through_and_plain_text_stays(spark, model):
@@ -68,7 +71,7 @@ def test_disguises_are_seen_through_and_plain_text_stays(spark, model):
 
 @pytest.mark.parametrize("room", [40, 100_000])
 def test_viterbi_finds_the_cheapest_path_in_any_room(model, monkeypatch, room):
-    monkeypatch.setattr(deobfuscation, "_HYPOTHESES_PER_STEP", room)
+    monkeypatch.setattr(viterbi, "_HYPOTHESES_PER_STEP", room)
     rng = random.Random(2)
     spans = ["b" + "".join(rng.choices("adeo013$!.*", k=rng.randint(1, 4))) for _ in range(60)]
     restorer = deobfuscation.Restorer(model.characters)
@@ -98,7 +101,7 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     scores = documents(spark, [(1, "l0ser"), (2, None)]).select(toxicity_score("text", model))
     assert [row[0] for row in scores.collect()] == pytest.approx([0.25, 0.25])
     assert drop_toxic(nothing, model).collect() == []
-    assert not fit_char_model(documents(spark, [(1, None), (2, "42")])).counts.any()
+    assert not fit_char_model(documents(spark, [(1, None), (2, "42")])).counts.keys.size
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +154,81 @@ def test_each_of_hundreds_of_abusive_words_is_learned(spark):
     texts += [prose(seed, 7) for seed in range(len(texts), len(labels))]
     learned = fit_toxicity(documents(spark, enumerate(texts)), frame_of(spark, labels, LABELS))
     assert drop_toxic(documents(spark, enumerate(words)), learned).count() == 0
+
+
+def plain_decoding(characters, text: str) -> tuple[float, str]:
+    """The cost and words of the cheapest path, by one walk over the text with every space open."""
+    lattice = deobfuscation._lattice(deobfuscation._code_points(pa.array([text])))
+    best = {0: (0.0, "")}
+    for first, count in zip(lattice.firsts, lattice.counts):
+        before, contexts, best = best, np.array(list(best), np.uint64), {}
+        for point, symbol, cost in zip(*(field[first : first + count] for field in lattice[2:])):
+            symbols = symbol.repeat(len(contexts))
+            prices = cost + (point > 0) * characters.cost(contexts, symbols).astype(float)
+            following = advance(contexts, symbols) if point else contexts
+            for (spent, read), price, context in zip(before.values(), prices, following.tolist()):
+                offer = spent + price, read + chr(point).strip("\0")
+                best[context] = min(best.get(context, offer), offer)
+    return best[0][0], " ".join(best[0][1].split())
+
+
+@pytest.mark.parametrize("room", [300, 100_000])
+def test_long_runs_are_decoded_exactly(model, monkeypatch, room):
+    monkeypatch.setattr(viterbi, "_HYPOTHESES_PER_STEP", room)
+    # Made-up junk, in which hypotheses never meet.
+    rng = random.Random(5)
+    runs = [" ".join(rng.choices(letters, k=400)) for letters in ("badefigo", "a0135")]
+    runs += ["x1" * 300, "l" + "0" * 700 + "s3r", "".join(letter * 130 for letter in "1d10t")]
+    runs += ["".join(rng.choices("ab01$.*", k=900)), "b a d e f i g " * 50 + "o"]
+    lattice = deobfuscation._lattice(deobfuscation._code_points(pa.array(runs)))
+    path = viterbi.best_path(model.characters, lattice)
+    cost, context = lattice.costs[path].sum(), np.zeros(1, np.uint64)
+    for symbol in lattice.symbols[path[lattice.points[path] > 0], None]:
+        cost += model.characters.cost(context, symbol).item()
+        context = advance(context, symbol)
+    assert cost == sum(plain_decoding(model.characters, run)[0] for run in runs)
+
+
+def test_a_disguised_word_is_restored_at_every_offset_of_a_run(model):
+    words = {"1d10t": "idiot", "w0rthl3ss": "worthless"}
+    cases = [(offset, word) for offset in range(1000) for word in words]
+    runs = [("bade/" * 200)[offset:] + word + "/bade" * 20 for offset, word in cases]
+    restored = deobfuscation.Restorer(model.characters).restore(pa.array(runs)).to_pylist()
+    assert all(words[word] in text.split() for (_, word), text in zip(cases, restored))
+
+
+def test_scores_are_those_of_a_plain_decoder_and_classifier(spark, model):
+    texts = [f"{prose(n, 15)} {text} {text} book" for n, text in enumerate(["ka", *DISGUISES])]
+    weights, expected = dict(zip(model.classifier.terms, model.classifier.weights)), []
+    for text in texts:
+        words = plain_decoding(model.characters, text)[1].split()
+        stems = [f"{word[:n]}-" for word in words for n in range(3, min(len(word), 8) + 1)]
+        uses = Counter(words + stems)
+        evidence = sum(weights.get(term, 0) * np.log2(1 + n) for term, n in uses.items())
+        expected.append(1 / (1 + np.exp(-model.classifier.intercept - evidence)))
+    scored = documents(spark, enumerate(texts)).select("doc_id", toxicity_score("text", model))
+    assert [score for _, score in rows_of(scored)] == pytest.approx(expected)
+
+
+def test_a_model_in_shared_storage_restores_like_one_in_memory(spark):
+    # Random letters, made up for the test, fill many pages.
+    rng = random.Random(6)
+    junk = " ".join("".join(rng.choices("абвгдежзиклмн", k=7)) for _ in range(9000))
+    docs = documents(spark, enumerate([junk, prose(1, 900), " ".join(INSULTS * 30), *DISGUISES]))
+    held, stored = fit_char_model(docs), fit_char_model(docs, max_held=1000)
+    assert isinstance(stored.counts, PagedCounts) and stored.counts.n_pages > 10
+    keys = np.append(held.counts.keys, held.counts.keys + 1)
+    assert (stored.counts.look_up(keys) == held.counts.look_up(keys)).all()
+    results = [rows_of(docs.select(restored_text("text", own))) for own in (held, stored)]
+    assert results[0] == results[1] and ("worthless",) in results[1]
+
+
+def test_no_worker_keeps_a_restorer_after_its_task(spark, model):
+    def count_restorers(batches):
+        list(batches)
+        n = sum(type(thing).__name__ == "Restorer" for thing in gc.get_objects())
+        yield pa.record_batch({"n": [n]})
+
+    texts = spark.range(0, 32, numPartitions=32).selectExpr("'l0ser' AS text")
+    texts.select(toxicity_score("text", model)).collect()
+    assert rows_of(texts.mapInArrow(count_restorers, "n long").distinct()) == [(0,)]
