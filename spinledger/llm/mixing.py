@@ -4,32 +4,30 @@ Every document gets a rate: the number of times it is expected in the mix. A doc
 tokens and rate ``r`` adds ``r * t * p`` tokens to each domain for which a classifier gives it
 probability ``p``, and ``r * t`` to its source. The rates minimise the squared gaps between those
 totals and their targets, each over its group's size, by accelerated projected gradient descent from
-a uniform rate.
-
-A step needs only the totals, so it is one pass of partial sums over a narrow stored table. Rates
-are not stored between steps: a task replays the few gradients so far, which any executor can redo.
+a uniform rate; see ``rate_descent``.
 """
 
-import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.numbers import is_finite
 from spinledger.llm.batches import lists_of, row_chunks
 from spinledger.llm.domains import DomainClassifier
+from spinledger.llm.rate_descent import Goal, JoinedSources, ListedSources, descend
 from spinledger.llm.tokens import encoder_for, share_tokenizer
 from spinledger.llm.workers import prepare_workers
 from spinledger.operators.skew import attach
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import cleans_up, materialise
 
-_LOTS = 1 << 40
+MAX_LISTED_SOURCES = 4096
 
-_log = logging.getLogger(__name__)
+_LOTS = 1 << 40
+_BAD_TARGETS = "targets must be finite and not negative"
 
 
 @dataclass(frozen=True)
@@ -45,17 +43,19 @@ class Targets:
     """The tokens wanted in all, and the relative weights of domains and, if given, of sources.
 
     A domain that is not named gets nothing. Sources that are not named, null among them, together
-    get the weight of the key None, or else nothing.
+    get the weight of the key None, or else nothing. Many sources, such as hosts, are given as a
+    table of ``source, weight``; there null is a source like any other, and the rest get nothing.
     """
 
     n_tokens: float
     domain_weights: Mapping[str, float]
-    source_weights: Mapping[str | None, float] | None = None
+    source_weights: Mapping[str | None, float] | DataFrame | None = None
 
     def __post_init__(self):
-        weights = [*self.domain_weights.values(), *(self.source_weights or {}).values()]
+        listed = self.source_weights if isinstance(self.source_weights, Mapping) else {}
+        weights = [*self.domain_weights.values(), *listed.values()]
         if not all(0 <= value < np.inf for value in [self.n_tokens, *weights]):
-            raise ValueError("targets must be finite and not negative")
+            raise ValueError(_BAD_TARGETS)
 
 
 def measure_memberships(
@@ -63,8 +63,9 @@ def measure_memberships(
 ) -> Memberships:
     """Count and classify every row of ``doc_id, source, text`` once, into shared storage.
 
-    ``n_tokens`` includes one end token, so a null or empty text has 1. Repeated rows each count,
-    null ids and sources stay null, and other columns are ignored.
+    ``n_tokens`` includes one end token, so a null or empty text has 1, and a very long one is
+    counted and classified whole. Repeated rows each count, null ids and sources stay null, and
+    other columns are ignored.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -100,7 +101,10 @@ def tempered_targets(
     The mix is to have ``size`` times the corpus's tokens, and ``boosts`` multiply the weights of
     some domains. Every source, null too, has a target of its own. If ``min_source_share`` is given,
     sources with less of the tokens share one target with the null source: the sum of their weights.
+    Over ``MAX_LISTED_SOURCES`` of them are left as a table.
     """
+    if 0 < min_source_share <= 1 / MAX_LISTED_SOURCES:
+        raise ValueError(f"pooling must leave under {MAX_LISTED_SOURCES} sources")
     rows = memberships.rows
     shares = rows.select("n_tokens", F.posexplode("posteriors"))
     per_domain = shares.groupBy("pos").agg(F.sum(F.col("n_tokens") * F.col("col"))).collect()
@@ -109,71 +113,44 @@ def tempered_targets(
 
     per_source = rows.groupBy("source").agg(F.sum("n_tokens").alias("n")).where("n > 0")
     group = F.when(F.col("n") >= min_source_share * total, F.col("source"))
-    sources = per_source.groupBy(group).agg(F.sum(F.col("n") ** exponent)).collect()
+    weight = F.sum(F.col("n") ** exponent).alias("weight")
+    sources = materialise(per_source.groupBy(group.alias("source")).agg(weight))
+    if len(listed := sources.take(MAX_LISTED_SOURCES + 1)) <= MAX_LISTED_SOURCES:
+        sources = dict(sorted(listed, key=lambda row: (row.source is None, row.source)))
     return Targets(
         size * total,
         {name: (boosts or {}).get(name, 1) * n**exponent for name, n in domains.items() if n},
-        dict(sorted(sources, key=lambda row: (row[0] is None, row[0]))),
+        sources,
     )
 
 
+@cleans_up
 def fit_rates(
     memberships: Memberships,
     targets: Targets,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
-    max_steps: int = 60,
     seed: int = 0,
 ) -> DataFrame:
     """The memberships with each row's likeliest ``domain``, its ``rate`` and its ``n_copies``.
 
-    Rates lie from 0 to ``max_rate``. Descent ends when every total is within ``tolerance`` of its
-    target, relative to its group's size, or no longer moves: targets out of reach, such as that of
-    a domain without documents, get the nearest mix there is. ``n_copies`` rounds the rate up or
-    down by a hash of ``doc_id`` and ``seed``, so reruns agree. Rows with equal memberships get
-    equal rates, ties for ``domain`` go to the first, and no rows give no rows.
+    Rates lie from 0 to ``max_rate``. Descent takes as many steps as it needs to bring every total
+    within ``tolerance`` of its target, relative to its group's size. Targets that are proved out of
+    reach get the nearest mix there is, and a group without documents is ignored. ``n_copies``
+    rounds the rate up or down by a hash of ``doc_id`` and ``seed``, so reruns agree. Rows with
+    equal memberships get equal rates, ties for ``domain`` go to the first, and no rows give no
+    rows.
     """
     prepare_workers(memberships.rows.sparkSession)
-    sources = [name for name in targets.source_weights or {} if name is not None]
-    wanted = _shares(targets.domain_weights, memberships.domains)
-    wanted = targets.n_tokens * np.append(wanted, _shares(targets.source_weights, [*sources, None]))
-    n_domains = len(memberships.domains)
-
-    sizes = _totals(memberships.rows, _Descent(n_domains, sources, 1.0, 1.0))
-    start = min(targets.n_tokens / max(sizes[:n_domains].sum(), 1), max_rate)
-    has_target = (np.arange(len(sizes)) < n_domains) | (targets.source_weights is not None)
-    importance = has_target * (sizes > 0) / np.maximum(sizes, 1)
     # A document lies in at most two kinds of group, which bounds the curvature of the loss.
     step_size = 1.0 if targets.source_weights is None else 0.5
-
-    descent = _Descent(n_domains, sources, start, max_rate)
-    totals = previous = start * sizes
-    streak = 0
-    while np.abs((totals - wanted) * importance).max() > tolerance:
-        has_stalled = np.abs((totals - previous) * importance).max() < tolerance / 100
-        if len(descent.steps) == max_steps or descent.steps and has_stalled:
-            gap = np.abs((totals - wanted) * importance).max()
-            _log.warning("the nearest mix found misses a target by %.2f%% of its group", 100 * gap)
-            break
-        momentum = streak / (streak + 3)
-        ahead = totals + momentum * (totals - previous)
-        descent = descent.after(momentum, step_size * (ahead - wanted) * importance)
-        totals, previous = _totals(memberships.rows, descent), totals
-        has_improved = (totals - wanted) ** 2 @ importance <= (previous - wanted) ** 2 @ importance
-        streak = streak + 1 if has_improved else 0
-
-    @F.arrow_udf("double")
-    def rate(source: pa.Array, posteriors: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(*descent.groups(source, posteriors)))
+    rated = descend(_start(memberships, targets, max_rate), step_size, tolerance)
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_LOTS)) / _LOTS
     domain = F.element_at(F.lit(list(memberships.domains)), likeliest)
-    return (
-        memberships.rows.withColumn("domain", domain)
-        .withColumn("rate", rate("source", "posteriors"))
-        .withColumn("n_copies", F.floor(F.col("rate") + lot).cast("int"))
-    )
+    n_copies = F.floor(F.col("rate") + lot).cast("int").alias("n_copies")
+    return rated.select(*memberships.rows.columns, domain.alias("domain"), "rate", n_copies)
 
 
 def draw_mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -186,50 +163,20 @@ def draw_mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array_repeat("row", "n_copies")))
 
 
-@dataclass(frozen=True)
-class _Descent:
-    """The steps so far, each a momentum and a move for every group. They determine all rates."""
-
-    n_domains: int
-    sources: Sequence[str]
-    start: float
-    max_rate: float
-    steps: tuple[tuple[float, np.ndarray], ...] = ()
-
-    def after(self, momentum: float, moves: np.ndarray) -> "_Descent":
-        return replace(self, steps=(*self.steps, (momentum, moves)))
-
-    def groups(self, source: pa.Array, posteriors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's degrees of membership in the domains, and the number of its source."""
-        numbers = pc.index_in(source, pa.array(self.sources, source.type))
-        degrees = posteriors.flatten().to_numpy().reshape(-1, self.n_domains)
-        return degrees, numbers.fill_null(len(self.sources)).to_numpy()
-
-    def rates(self, degrees: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        rates = previous = np.full(len(sources), float(self.start))
-        for momentum, moves in self.steps:
-            move = degrees @ moves[: self.n_domains] + moves[self.n_domains + sources]
-            stepped = rates + momentum * (rates - previous) - move
-            rates, previous = np.clip(stepped, 0, self.max_rate), rates
-        return rates
-
-
-def _totals(rows: DataFrame, descent: _Descent) -> np.ndarray:
-    """The expected tokens of every domain, then of every source, under the current rates."""
-    n_sources = len(descent.sources) + 1
-    n_groups = descent.n_domains + n_sources
-
-    def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(n_groups)
-        for batch in batches:
-            degrees, sources = descent.groups(batch["source"], batch["posteriors"])
-            tokens = batch["n_tokens"].to_numpy() * descent.rates(degrees, sources)
-            sums += np.append(tokens @ degrees, np.bincount(sources, tokens, n_sources))
-        yield pa.record_batch({"number": np.arange(n_groups), "tokens": sums})
-
-    partial_sums = rows.mapInArrow(sum_partition, "number long, tokens double")
-    found = dict(partial_sums.groupBy("number").sum("tokens").collect())
-    return np.array([found.get(number, 0.0) for number in range(n_groups)])
+def _start(
+    memberships: Memberships, targets: Targets, max_rate: float
+) -> ListedSources | JoinedSources:
+    rows, weights, n_tokens = memberships.rows, targets.source_weights, targets.n_tokens
+    goal = Goal(n_tokens, n_tokens * _shares(targets.domain_weights, memberships.domains), max_rate)
+    if weights is None:
+        return ListedSources.start(rows, goal)
+    if isinstance(weights, DataFrame):
+        weight = F.when(is_finite("weight") & (F.col("weight") >= 0), F.col("weight"))
+        total = weights.agg(F.sum(F.coalesce(weight, F.raise_error(_BAD_TARGETS)))).first()[0]
+        wanted = (F.sum("weight") * n_tokens / (total or 1)).alias("wanted")
+        return JoinedSources.start(rows, goal, weights.groupBy("source").agg(wanted))
+    names = [name for name in weights if name is not None]
+    return ListedSources.start(rows, goal, names, n_tokens * _shares(weights, [*names, None]))
 
 
 def _shares(weights: Mapping[str | None, float] | None, names: Sequence[str | None]) -> np.ndarray:

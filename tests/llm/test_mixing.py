@@ -1,11 +1,14 @@
 """Fitted rates against their targets, and the domain classifier on texts it has not seen."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spinledger import FolderStore
+from spinledger.llm import queries
 from spinledger.llm.domains import fit_domain_classifier
 from spinledger.llm.mixing import (
     Memberships,
@@ -16,7 +19,7 @@ from spinledger.llm.mixing import (
     tempered_targets,
 )
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, plain_ids, prose
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, rows_of, sample_tables
 
 TONGUES = {"north": SYLLABLES[:7], "south": SYLLABLES[7:]}
 MEMBERSHIPS = "doc_id long, source string, n_tokens long, posteriors array<double>"
@@ -104,8 +107,61 @@ def test_a_hot_source_is_tempered_against_each_of_many_small_ones(spark):
     many = Memberships(frame_of(spark, rows, MEMBERSHIPS).coalesce(2), ("a",))
     all_weights = sum(n**0.7 for n in sizes.values())
 
-    rates = fit_rates(many, tempered_targets(many)).toPandas()
+    targets = tempered_targets(many)
+    assert targets.source_weights.count() == len(sizes)
+    rates = fit_rates(many, targets).toPandas()
     expected = sum(sizes.values()) * rates.n_tokens**0.7 / all_weights / rates.n_tokens
     assert np.allclose(rates.rate, expected, atol=0.002)
     pooled = tempered_targets(many, min_source_share=0.01).source_weights
     assert pooled == pytest.approx({"hot": 200_000**0.7, None: all_weights - 200_000**0.7})
+
+
+def nearest_totals(tokens: np.ndarray, wanted: np.ndarray, max_rate: float) -> np.ndarray:
+    """Bounded least squares for the groups' tokens by document, trying every choice of bounds."""
+    scale = np.sqrt(tokens.sum(axis=1))
+    solutions = []
+    for bounds in product([0, max_rate, np.nan], repeat=tokens.shape[1]):
+        rates, is_free = np.nan_to_num(bounds), np.isnan(bounds)
+        missing = (wanted - tokens @ rates) / scale
+        rates[is_free] = np.linalg.lstsq(tokens[:, is_free] / scale[:, None], missing)[0]
+        solutions.append(tokens @ np.clip(rates, 0, max_rate))
+    return min(solutions, key=lambda totals: np.linalg.norm((totals - wanted) / scale))
+
+
+@pytest.mark.parametrize("as_table", [False, True], ids=["listed sources", "joined sources"])
+def test_the_nearest_mix_is_that_of_a_dense_solver(spark, as_table):
+    degrees = np.array([[0.9, 0.1], [0.6, 0.4], [0.2, 0.8], [1, 0], [0.7, 0.3], [0.5, 0.5]])
+    sources, sizes = np.array(["x", "x", "x", None, None, None]), np.array([50, 80, 20, 90, 30, 10])
+    rows = zip(range(6), sources, sizes.tolist(), degrees.tolist())
+    few = Memberships(frame_of(spark, rows, MEMBERSHIPS).coalesce(1), ("a", "b"))
+    weights = {"x": 1.0, None: 2.0}
+    if as_table:
+        weights = frame_of(spark, weights.items(), "source string, weight double")
+    rates = fit_rates(few, Targets(300, {"a": 1, "b": 4}, weights), 1.5, tolerance=0.01).toPandas()
+
+    tokens = np.vstack([degrees.T, sources == "x", sources != "x"]) * sizes
+    expected = nearest_totals(tokens, np.array([60, 240, 100, 200]), 1.5)
+    assert tokens @ rates.sort_values("doc_id").rate == pytest.approx(expected, rel=0.005)
+    assert rates.domain[rates.doc_id == 5].item() == "a"
+
+
+def test_a_target_within_reach_is_met_however_many_steps_it_takes(spark):
+    rows = [(1, "x", 100, [0.508, 0.492]), (2, "x", 100, [0.492, 0.508])]
+    alike = Memberships(frame_of(spark, rows, MEMBERSHIPS).coalesce(1), ("a", "b"))
+    rates = fit_rates(alike, Targets(200, {"a": 101.4, "b": 98.6})).toPandas()
+    assert domain_totals(rates) == pytest.approx([101.4, 98.6], abs=0.1)
+
+
+def test_the_sample_corpus_is_flattened_by_source_and_domain(spark):
+    corpus = sample_tables("sf0.01")
+    rates = queries.mixing_rates(spark, corpus).toPandas()
+    assert len(rates) == FolderStore(spark, corpus)["documents"].count()
+    sizes = rates.n_tokens.groupby(rates.source).sum()
+    mixed = (rates.n_tokens * rates.rate).groupby(rates.source).sum()
+    assert np.allclose(mixed / sizes, sizes.sum() * sizes**-0.3 / (sizes**0.7).sum(), atol=1e-3)
+
+    sizes = domain_totals(rates.assign(rate=1))
+    poor = np.argmax(rates.posteriors[rates.domain == queries.LOW_QUALITY].iloc[0])
+    weights = sizes**0.7 / (1 + (np.arange(len(sizes)) == poor))
+    wanted = sizes.sum() * weights / weights.sum()
+    assert np.allclose(domain_totals(rates) / sizes, wanted / sizes, atol=1e-3)
