@@ -15,7 +15,7 @@ from spinledger.llm.mixing import draw_mix
 from spinledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from spinledger.llm.queries import PACKING_END_ID, balanced_rates, training_labels
 from spinledger.llm.toxicity import drop_toxic, fit_toxicity
-from spinledger.sources.scratch import materialise
+from spinledger.sources.scratch import cleans_up
 from spinledger.sources.store import open_store
 
 # Copies were just removed, so the mix repeats nothing. It needs room to thin the large groups.
@@ -23,24 +23,40 @@ MIX_SIZE = 0.65
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not. Null texts count as empty."""
+    """Drop the documents that are likelier toxic than not.
+
+    A null text is empty and stays, and a very long one is scored whole. Repeated rows stay or go
+    together; a score of exactly one half goes.
+    """
     labels = training_labels(open_store(spark, sf_dir)["labels"])
     return drop_toxic(docs, fit_toxicity(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of similar texts. Texts without words all stay."""
+    """Keep the lowest id of each group of similar texts, which are compared whole however long.
+
+    Null and empty texts and rows without an id all stay. Repeated rows stay or go together, and a
+    similarity of exactly the threshold links.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out dominant sources and languages, and poor text. Null is a source like any other."""
+    """Thin out dominant sources and languages, and poor text.
+
+    Null is a source like any other. A null or empty text weighs one token, and a very long one all
+    of its tokens. Rows that are alike get equal chances, and repeated ones stay or go together.
+    """
     labels = open_store(spark, sf_dir)["labels"]
     return draw_mix(docs, balanced_rates(docs, labels, size=MIX_SIZE, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row, with its token ids and its place in a sequence of 2048 tokens."""
+    """Every piece of every row, with its token ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is the end token alone, and only a longer one than fits is cut. Repeated
+    rows and rows without an id are each packed; equally long pieces are interchangeable.
+    """
     return pack_pieces(cut_pieces(docs, PACKING_END_ID))
 
 
@@ -54,10 +70,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = open_store(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+@cleans_up
+def _run_stages(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The last stage's stored result. That of the one before is removed once this is written."""
+    *earlier, (_, stage) = stages
+    if not earlier:
+        return stage(spark, open_store(spark, sf_dir)["documents"], sf_dir)
+    return stage(spark, _run_stages(spark, sf_dir, earlier), sf_dir)
 
 
 def main() -> None:

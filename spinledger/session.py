@@ -20,6 +20,8 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A report run has more stages than the default of 100, and many of them share their code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A Python worker holds each batch several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
