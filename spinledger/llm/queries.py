@@ -80,7 +80,8 @@ def sharded_documents(
     move when a shard is added, so no document can tell where it would go.
     """
     folder = output or scratch_path(spark, "shards")
-    sharded = assign_shards(open_store(spark, source)["documents"], SHARD_DIMENSIONS, n_shards)
+    docs = open_store(spark, source)["documents"]
+    sharded = assign_shards(docs, SHARD_DIMENSIONS, n_shards, size=F.col("n_chars"))
     write_shards(sharded, folder, SHARD_DIMENSIONS)
     content = F.coalesce("text", F.lit("")).cast("binary")
     return read_shards(spark, folder).select(

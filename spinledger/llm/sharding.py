@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinledger.functions.numbers import or_zero
+from spinledger.functions.numbers import summed
 from spinledger.llm.hilbert import quantise, with_curve_index, with_interval
 from spinledger.operators.sequences import look_back_in_slices
 from spinledger.session import shuffle_partitions
@@ -31,13 +31,15 @@ def assign_shards(
     dimensions: Sequence[str],
     n_shards: int,
     weight: Column | None = None,
+    size: Column | None = None,
     key: str = "doc_id",
 ) -> DataFrame:
     """Add each row's ``shard``, from 0 along the curve, and its ``slot`` there, gapless from 0.
 
     The shards' numbers of rows differ by at most one. With a whole ``weight``, such as a size in
     bytes, their weights are instead within the heaviest row of the mean; a weight that is null or
-    below 1 counts as 1. The result does not depend on how the rows are partitioned.
+    below 1 counts as 1. Tasks and files are kept even in ``size``, by default the weight. That and
+    the partitioning of the rows change no result.
 
     Null is the lowest value of a dimension. Rows that tie in all dimensions are ordered by ``key``;
     repeated rows, and those without a key, each get a slot of their own. Texts play no part, empty
@@ -46,22 +48,23 @@ def assign_shards(
     """
     if n_shards < 1 or not dimensions:
         raise ValueError("sharding needs at least one shard and one dimension")
-    placed = _on_curve(rows.drop("shard", "slot"), dimensions, weight, key)
-    ranked = look_back_in_slices(placed.select("place", "weight"), [], ["place"], add_up=["weight"])
-    ranked = materialise(ranked)
-    total = ranked.agg(or_zero(F.sum("weight"))).first()[0]
+    weight = F.lit(1) if weight is None else weight
+    measures = {"weight": weight, "size": weight if size is None else size}
+    placed = _on_curve(rows.drop("shard", "slot"), dimensions, measures, key)
+    ranked = materialise(look_back_in_slices(placed.drop("row"), [], ["place"], add_up=[*measures]))
+    totals = ranked.agg(*summed(*measures)).first()
 
-    def lowest_per_share(name: str, n_shares: int) -> np.ndarray:
-        scaled = F.col("earlier_weight").cast("decimal(20)") * n_shares
-        return _lowest(ranked, F.call_function("div", scaled, F.lit(max(total, 1))), name)
+    def lowest_per_share(name: str, measure: str, n_shares: int) -> np.ndarray:
+        scaled = F.col(f"earlier_{measure}").cast("decimal(20)") * n_shares
+        return _lowest(ranked, F.call_function("div", scaled, F.lit(totals[measure] or 1)), name)
 
-    cuts = np.unique(lowest_per_share("place", shuffle_partitions(rows.sparkSession))[1])
+    cuts = np.unique(lowest_per_share("place", "size", shuffle_partitions(rows.sparkSession))[1])
 
     def in_stretches(some: DataFrame) -> DataFrame:
         return with_interval(some, "place", F.lit(cuts), len(cuts), "stretch")
 
     stretch_starts = F.lit(_lowest(in_stretches(ranked), F.col("stretch"), "position")[1])
-    shards, shard_starts = lowest_per_share("position", n_shards)
+    shards, shard_starts = lowest_per_share("position", "weight", n_shards)
     along = Window.partitionBy("stretch").orderBy("place", F.col("row")[key])
     numbered = (
         in_stretches(placed)
@@ -121,14 +124,14 @@ def read_shards(
 
 
 def _on_curve(
-    rows: DataFrame, dimensions: Sequence[str], weight: Column | None, key: str
+    rows: DataFrame, dimensions: Sequence[str], measures: Mapping[str, Column], key: str
 ) -> DataFrame:
-    """``row, weight, place``: all given columns as a struct, and where it belongs in the order."""
+    """All given columns as the struct ``row``, the measures, and its ``place`` in the order."""
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     bits = min(_CURVE_BITS // len(axes), _MAX_CELL_BITS)
     points = rows.select(
         F.struct("*").alias("row"),
-        (F.lit(1) if weight is None else F.greatest(weight, F.lit(1))).cast("long").alias("weight"),
+        *[F.greatest(value, F.lit(1)).cast("long").alias(name) for name, value in measures.items()],
         F.col(key).alias("key"),
         *[F.col(name).alias(axis) for name, axis in zip(dimensions, axes)],
     )
@@ -137,7 +140,7 @@ def _on_curve(
     curve_bits = bits * len(axes)
     lot = F.shiftrightunsigned(F.xxhash64("key", "weight"), curve_bits + 1)
     place = (F.shiftleft("index", 63 - curve_bits) + lot).alias("place")
-    return with_curve_index(points, axes, bits, "index").select("row", "weight", place)
+    return with_curve_index(points, axes, bits, "index").select("row", *measures, place)
 
 
 def _lowest(rows: DataFrame, group: Column, name: str) -> np.ndarray:
