@@ -1,69 +1,140 @@
-"""What the block classifier knows about each block of a page."""
+"""What the block classifier knows about each block of a page.
+
+Marks and guesses are only evidence. None of them removes a block; the weights and the cut decide.
+"""
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
-from spinledger.llm.page_blocks import HEADINGS, Block, Element, Page
+from spinledger.llm.page_blocks import HEADINGS, SECTION_TAGS, Block, Element, Page
 
-# The features, in order, with the log-odds of content that each is expected to add.
+# The features, in order, with the log-odds of content that each adds. They were learned by
+# ``extraction.learn_weights`` from pages with known articles in many layouts.
 PRIOR_WEIGHTS = {
-    "constant": -4.5,
-    "in_main_region": 6.0,
-    "in_aside": -14.0,
-    "in_trailing_list": -8.0,
-    "precedes_headline": -5.0,
-    "is_headline": 6.0,
-    "link_share": -5.0,
-    "log_words": 0.5,
-    "is_paragraph": 0.5,
-    "is_heading": 0.7,
-    "ends_sentence": 0.3,
-    "sounds_legal": -2.5,
+    "constant": 0.72,
+    "in_main_region": 1.99,
+    "in_main_flow": -0.02,
+    "outside_article": -2.44,
+    "in_marked_content": 2.21,
+    "in_sequel": 2.12,
+    "outside_sure_text": -1.67,
+    "in_section": 1.57,
+    "in_trailing_list": -1.45,
+    "in_card": -7.82,
+    "in_aside": -4.47,
+    "in_hinted_aside": -7.94,
+    "in_anchored_prose": 6.05,
+    "precedes_headline": -4.92,
+    "is_headline": -2.24,
+    "opens_the_text": 4.32,
+    "link_share": -4.23,
+    "holder_link_share": -2.17,
+    "marked_share": -7.9,
+    "log_words": 0.18,
+    "is_paragraph": -0.25,
+    "is_heading": -1.13,
+    "ends_sentence": -0.43,
+    "sounds_legal": -1.25,
 }
 
 # Elements that structure a text rather than a page.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_TITLE_TAGS = ("h1", "h2", "h3")
+_MARKS = attrgetter("says_aside"), attrgetter("hints_aside")
+_SENTENCE_ENDS = ".!?。"
 _LEGAL = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of use", re.IGNORECASE)
-_MAX_NOTICE_CHARS = 300
+_MAX_NAME_CHARS, _MAX_NOTICE_CHARS = 40, 300
 # How much more likely a region is the article for being marked so, or for following the headline.
 _MARKED_ODDS, _HEADLINE_ODDS = 4, 8
 
 
+class _Regions(NamedTuple):
+    """Guesses at where a page's article lies, each a set of elements.
+
+    ``main`` is around the element that holds the most prose as its own paragraphs, its ``flow``.
+    ``article`` and ``marked`` are what claims that flow as the article, and as content. A
+    ``sequel`` takes up the text where the flow is only a lead, or is the lead before it. A
+    ``trailing`` list has like boxes after the text, as sections, comments and teasers do.
+    """
+
+    main: set[Element]
+    flow: set[Element]
+    article: set[Element]
+    marked: set[Element]
+    sequel: set[Element]
+    trailing: set[Element]
+
+
 def block_features(page: Page, use_markup: bool = True) -> list[tuple[float, ...]]:
     """One row per block. Without ``use_markup``, what tags and class names claim is ignored."""
-    asides = aside_elements(page) if use_markup else set()
+    asides, hinted = (_marked(page, says) if use_markup else set() for says in _MARKS)
     headline = _headline(page, asides)
+    holders = _holders(page, use_markup)
+    held = defaultdict(list)
+    for block in page.blocks:
+        if block.element not in asides or block is headline:
+            held[holders[block.element]].append(block)
+    cards = _cards(page)
+    guesses = _regions(page, holders, held, headline, hinted | cards, use_markup)
+    apart = asides - {headline and headline.element}
+    regions = _Regions(*(elements - apart for elements in guesses))
+    sections = {holder for holder, blocks in held.items() if _is_section(holder, blocks)}
+    link_shares = {holder: _link_share(blocks) for holder, blocks in held.items()}
+    anchors = {e for e in hinted if e.is_anchored and (e in sections or e.tag in HEADINGS)}
+    anchored, further = _within(page, anchors) - cards, regions.main - regions.flow
+
     headline_at = next((at for at, block in enumerate(page.blocks) if block is headline), 0)
-    main, trailing = _regions(page, asides, headline, use_markup)
     # A heading that follows much of the text is no headline of what comes before it.
     before, whole = (
-        sum(_prose(block) for block in blocks if block.element in main)
+        sum(_prose(block) for block in blocks if block.element in regions.main)
         for blocks in (page.blocks[:headline_at], page.blocks)
     )
     n_leading = headline_at if 4 * before < whole else 0
+    # Without a headline or a mark, the main region is no more than the longest text.
+    is_sure, text = bool(headline or regions.marked), regions.main | regions.sequel
+    outside = {block.element for block in page.blocks if block is not headline} - text - asides
+    following = (block.element for block in page.blocks[headline_at + 1 :])
+    opening = next((element for element in following if element not in asides), None)
     return [
         (
             1.0,
-            block.element in main,
-            block.element in asides and block is not headline,
-            block.element in trailing,
+            element in regions.main,
+            element in regions.flow,
+            bool(regions.article) and element in outside,
+            element in regions.marked,
+            element in regions.sequel and element not in regions.main,
+            is_sure and element in outside,
+            holders[element] in sections and element in further,
+            element in regions.trailing,
+            element in cards and element not in regions.flow,
+            element in asides and block is not headline,
+            element in hinted and element not in asides and block is not headline,
+            element in anchored and element in regions.main,
             number < n_leading,
             block is headline,
+            block is headline and opening in text,
             block.link_share**2,
+            link_shares.get(holders[element], 0),
+            block.marked_share**2,
             math.log(min(block.text.count(" ") + 1, 100)),
-            block.element.tag == "p",
-            block.element.tag in HEADINGS,
-            block.text[-1] in ".!?。",
+            element.tag == "p",
+            element.tag in HEADINGS,
+            block.text[-1] in _SENTENCE_ENDS,
             len(block.text) <= _MAX_NOTICE_CHARS and _LEGAL.search(block.text) is not None,
         )
         for number, block in enumerate(page.blocks)
+        for element in [block.element]
     ]
 
 
 def marked_labels(page: Page) -> list[bool] | None:
     """Whether each block is content, if the page says so itself by having one ``<article>``."""
-    asides = aside_elements(page)
+    asides = _marked(page, lambda e: e.says_aside or e.hints_aside and not e.is_anchored)
     articles = {element for element in page.elements if element.tag == "article"} - asides
     if len(articles) != 1:
         return None
@@ -71,8 +142,8 @@ def marked_labels(page: Page) -> list[bool] | None:
     return [block.element in content for block in page.blocks]
 
 
-def aside_elements(page: Page) -> set[Element]:
-    """The elements in or under one that is marked as no part of the article.
+def _marked(page: Page, says: Callable[[Element], bool]) -> set[Element]:
+    """The elements in or under one that ``says`` it is no part of the article.
 
     A mark is void on a wrapper, such as a form around the whole page or a "sidebar-left" layout:
     an element that holds the ``<main>``, or the first top heading and most of the prose. Around the
@@ -83,7 +154,9 @@ def aside_elements(page: Page) -> set[Element]:
     def around_first(tag: str) -> set[Element]:
         return set(lineage(next((e for e in page.elements if e.tag == tag), None)))
 
-    marked = {element for element in page.elements if element.says_aside} - around_first("main")
+    marked = set(filter(says, page.elements)) - around_first("main")
+    if not marked:
+        return marked
     marked -= _wrappers(page, marked & around_first("h1"), set(), 0)
     repeated = [block for block in page.blocks if _is_in_title(block, page)]
     if repeated:
@@ -104,7 +177,7 @@ def lineage(element: Element | None, limit: float = math.inf) -> list[Element]:
 
 def _within(page: Page, tops: set[Element]) -> set[Element]:
     found = set(tops)
-    for element in page.elements:
+    for element in page.elements if tops else ():
         if element.parent in found:
             found.add(element)
     return found
@@ -153,44 +226,98 @@ def _headline(page: Page, asides: set[Element]) -> Block | None:
 
 
 def _regions(
-    page: Page, asides: set[Element], headline: Block | None, use_markup: bool
-) -> tuple[set[Element], set[Element]]:
-    """The elements of the main region, and those of lists of like boxes that follow its text.
-
-    The main region is around the element that holds the most prose as its own paragraphs. Such
-    lists are how comments and teasers look when nothing names them.
-    """
-    holders = _holders(page, use_markup)
-    blocks = [block for block in page.blocks if block.element not in asides or block is headline]
+    page: Page,
+    holders: dict[Element, Element],
+    held: dict[Element, list[Block]],
+    headline: Block | None,
+    doubtful: set[Element],
+    use_markup: bool,
+) -> _Regions:
+    prose = {page.elements[0]: 0} | {e: sum(map(_prose, blocks)) for e, blocks in held.items()}
+    counted = {id(block) for blocks in held.values() for block in blocks}
+    blocks = [block for block in page.blocks if id(block) in counted]
     held_by = [holders[block.element] for block in blocks]
-    prose: Counter[Element] = Counter({page.elements[0]: 0})
-    for block, holder in zip(blocks, held_by):
-        prose[holder] += _prose(block)
     leading = held_by[blocks.index(headline) :][:2] if headline else []
-    claiming = {e for e in page.elements if e.says_article or e.tag == "main"}
-    marked = _within(page, claiming) if use_markup else set()
+    claiming = {e for e in page.elements if use_markup and (e.says_article or e.tag == "main")}
+    claimed = _within(page, claiming)
 
     def weighted(element: Element) -> float:
-        odds = _MARKED_ODDS ** (element in marked) * _HEADLINE_ODDS ** (element in leading)
-        return odds * prose[element]
+        marks = (element in claimed) - (element in doubtful)
+        return prose[element] * _MARKED_ODDS**marks * _HEADLINE_ODDS ** (element in leading)
 
     best = max(prose, key=weighted)
     n_alike = Counter(map(_build_of, prose))
     last = max((at for at, e in enumerate(held_by) if _build_of(e) == _build_of(best)), default=0)
-    boxes = {
-        holder
-        for holder in held_by[last + 1 :]
-        if holder.tag in ("article", "div") and n_alike[_build_of(holder)] > 1
-    }
-
-    region = best
-    if n_alike[_build_of(best)] > (1 if best.classes or best.tag == "section" else 2):
-        # The text goes on in like sections, unless they are a layout's nameless columns.
-        is_sectioned = best.classes or best.tag == "section" or best.parent in leading
-        region = best.parent if is_sectioned else best
-    if use_markup:
-        region = next((element for element in lineage(best) if element.tag == "article"), region)
-    return _within(page, {region}), _within(page, boxes - set(lineage(best)))
+    boxes = {e for e in held_by[last + 1 :] if n_alike[_build_of(e)] > 1} - set(lineage(best))
+
+    around_headline = lineage(headline and headline.element, 3)
+    openers = [*around_headline, *(box.parent for box in leading[1:])]
+    is_headed = best.parent in openers and best not in around_headline
+    region = best.parent if _goes_on_beside(best, held, is_headed) else best
+    claims = [element for element in lineage(best) if element in claiming]
+    articles = [element for element in claims if element.tag == "article"][:1]
+    return _Regions(
+        _within(page, set(articles) or {region}),
+        {element for element, holder in holders.items() if holder is best},
+        _within(page, set(articles)),
+        _within(page, set(claims[:1])),
+        _within(page, _lead_and_body(held, prose, leading[-1] if leading else best)),
+        _within(page, boxes),
+    )
+
+
+def _goes_on_beside(box: Element, held: dict[Element, list[Block]], is_headed: bool) -> bool:
+    """Whether the like boxes beside one are parts of its text, not a layout's nameless columns."""
+    alike = [element for element in held if _build_of(element) == _build_of(box)]
+    sections = [element for element in alike if _is_section(element, held[element])]
+    if box in sections and (is_headed or len(sections) > 1):
+        return True
+    if len(alike) < 2:
+        return False
+    is_run_of_paragraphs = len(alike) > 2 or len(held[box]) == 1
+    return bool(box.classes) or box.tag == "section" or is_headed and is_run_of_paragraphs
+
+
+def _lead_and_body(
+    held: dict[Element, list[Block]], prose: dict[Element, float], start: Element
+) -> set[Element]:
+    """The box with a text's lone first paragraph and the next with more, if ``start`` is either."""
+    for lead, body in pairwise(held):
+        if start in (lead, body) and lead.parent is body.parent and prose[lead] < prose[body]:
+            n_paragraphs = sum(block.element.tag not in HEADINGS for block in held[lead])
+            if n_paragraphs <= 1 and held[body][0].element.tag not in HEADINGS:
+                return {lead, body}
+    return set()
+
+
+def _cards(page: Page) -> set[Element]:
+    """What lies in like boxes that each open with a name or a link, as comments and teasers do."""
+    openings: dict[Element, Block] = {}
+    for block in page.blocks:
+        element = block.element
+        while element is not None and element not in openings:
+            openings[element], element = block, element.parent
+    cards = set()
+    for label, text in pairwise(page.blocks):
+        box = text.element.parent
+        is_name = len(label.text) <= _MAX_NAME_CHARS and label.text[-1] not in _SENTENCE_ENDS
+        is_label = is_name and label.element.tag not in _TITLE_TAGS or label.link_share > 0.9
+        if is_label and openings.get(box) is label and box.tag in ("article", "div", "li"):
+            cards.add(box)
+    n_alike = Counter(map(_build_of, cards))
+    return _within(page, {card for card in cards if n_alike[_build_of(card)] > 1})
+
+
+def _is_section(holder: Element, blocks: list[Block]) -> bool:
+    """Whether a box has prose of its own, and is called a section or opens with a subheading."""
+    is_titled = blocks[0].element.tag in _TITLE_TAGS[1:] and not blocks[0].link_share
+    is_named = holder.tag in SECTION_TAGS or "section" in holder.classes
+    has_prose = any(block.element.tag == "p" and block.link_share < 0.5 for block in blocks)
+    return (is_titled or is_named) and has_prose
+
+
+def _link_share(blocks: list[Block]) -> float:
+    return 1 - sum(map(_prose, blocks)) / sum(len(block.text) for block in blocks)
 
 
 def _holders(page: Page, use_markup: bool) -> dict[Element, Element]:

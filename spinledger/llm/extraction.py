@@ -8,6 +8,7 @@ sentence among menus goes. Pages are handled where they are read, without a shuf
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.block_features import PRIOR_WEIGHTS, block_features, lineage, marked_labels
 from spinledger.llm.min_cut import source_side
-from spinledger.llm.page_blocks import Block, Element, parse_page
+from spinledger.llm.page_blocks import Block, Element, Page, parse_page
 from spinledger.llm.samples import labelled_sample
 from spinledger.llm.workers import prepare_workers
 
@@ -27,8 +28,8 @@ _UNIT = 100
 _ADJACENCY, _PROXIMITY = 20, 120
 _LEVELS_COMPARED = 4
 # Pages that label themselves are tidier than the rest, so they may move the weights only so far.
-_PRIOR_STRENGTH = 1.0
-_ITERATIONS = 500
+_PULL, _SELF_LABELLED_PULL = 1e-5, 1.0
+_ITERATIONS = 20
 
 
 def main_text(html: Column | str, weights: Sequence[float] = DEFAULT_WEIGHTS) -> Column:
@@ -50,48 +51,73 @@ def main_text(html: Column | str, weights: Sequence[float] = DEFAULT_WEIGHTS) ->
 def extract_page(html: str, weights: Sequence[float] = DEFAULT_WEIGHTS) -> str:
     """``main_text`` of one page."""
     page = parse_page(html)
+    return "\n\n".join(block.text for block in compress(page.blocks, label_blocks(page, weights)))
+
+
+def label_blocks(page: Page, weights: Sequence[float] = DEFAULT_WEIGHTS) -> list[bool]:
+    """Whether each block lies on the content's side of the minimum cut."""
     if not page.blocks:
-        return ""
+        return []
     # Only the difference of a block's two costs, its log-odds, affects the cut.
     log_odds = np.array(block_features(page)) @ np.asarray(weights)
-    is_content = source_side(np.rint(_UNIT * log_odds).astype(int).tolist(), _ties(page.blocks))
-    return "\n\n".join(block.text for block, keep in zip(page.blocks, is_content) if keep)
+    return source_side(np.rint(_UNIT * log_odds).astype(int).tolist(), _ties(page.blocks))
 
 
-def fit_block_classifier(pages: DataFrame, max_pages: int = 2000) -> tuple[float, ...]:
+def fit_block_classifier(
+    pages: DataFrame, max_pages: int = 2000, articles: DataFrame | None = None
+) -> tuple[float, ...]:
     """Weights for ``main_text``, learned from at most ``max_pages`` rows of ``page_id, html``.
 
-    A page with an ``<article>`` labels its own blocks. The classifier sees those blocks with the
-    telling markup hidden, and so learns what serves on pages that have none. The logistic
-    regression is drawn towards the default weights, which it returns if no page labels itself.
+    With ``articles``, the true ``text`` of some ``page_id``, they are learned from those alone.
+    Otherwise a page with an ``<article>`` labels its own blocks. The classifier sees them with the
+    telling markup hidden, and so adjusts the default weights to the pages that have none. Without
+    any labelled block, the default weights are returned.
     """
     prepare_workers(pages.sparkSession)
-    sample = labelled_sample(
-        pages.select("page_id", "html"), pages.select("page_id"), "page_id", max_pages
-    )
+    labels = pages.select("page_id") if articles is None else articles.select("page_id", "text")
+    sample = labelled_sample(pages.select("page_id", "html"), labels, "page_id", max_pages)
     # Features are rounded, so the distinct rows are few however many blocks the pages have.
     blocks = sample.mapInArrow(_labelled_blocks, "features array<double>, is_content boolean")
     cases = sorted(blocks.groupBy("features", "is_content").count().collect())
     if not cases:
         return DEFAULT_WEIGHTS
-    features, labels, counts = (np.array(column, float) for column in zip(*cases))
-    shares = counts / counts.sum()
-    step = 1 / (shares @ (features**2).sum(axis=1) / 4 + _PRIOR_STRENGTH)
-    weights = np.array(DEFAULT_WEIGHTS)
+    columns = (np.array(column, float) for column in zip(*cases))
+    if articles is None:
+        return learn_weights(*columns, prior=DEFAULT_WEIGHTS, pull=_SELF_LABELLED_PULL)
+    return learn_weights(*columns)
+
+
+def learn_weights(
+    features: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    prior: Sequence[float] | float = 0.0,
+    pull: float = _PULL,
+) -> tuple[float, ...]:
+    """Logistic regression of counted blocks, drawn towards ``prior``, by Newton's method."""
+    shares, identity = counts / counts.sum(), np.eye(features.shape[1])
+    weights = np.zeros(len(identity))
     for _ in range(_ITERATIONS):
-        errors = 0.5 + 0.5 * np.tanh(features @ weights / 2) - labels
-        pull = _PRIOR_STRENGTH * (weights - DEFAULT_WEIGHTS)
-        weights -= step * ((shares * errors) @ features + pull)
+        chances = 0.5 + 0.5 * np.tanh(features @ weights / 2)
+        slope = (shares * (chances - labels)) @ features + pull * (weights - prior)
+        curvature = features.T * (shares * chances * (1 - chances)) @ features + pull * identity
+        weights -= np.linalg.solve(curvature, slope)
     return tuple(weights.tolist())
 
 
+def true_labels(page: Page, article: str) -> list[bool]:
+    """Whether each block is one of those of the page's known article."""
+    content = set(article.split("\n\n"))
+    return [block.text in content for block in page.blocks]
+
+
 def _labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features, labels = [], []
-        for html in batch["html"]:
-            page = parse_page(html.as_py() or "")
-            if own_labels := marked_labels(page):
-                features += np.round(block_features(page, use_markup=False), 1).tolist()
+        for row in batch.to_pylist():
+            page, is_known = parse_page(row["html"] or ""), "text" in row
+            if own_labels := true_labels(page, row["text"]) if is_known else marked_labels(page):
+                features += np.round(block_features(page, use_markup=is_known), 1).tolist()
                 labels += own_labels
         if labels:
             yield pa.record_batch({"features": features, "is_content": labels})

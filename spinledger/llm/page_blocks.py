@@ -8,6 +8,7 @@ from typing import NamedTuple
 from spinledger.llm.markup import BLOCK_TAGS, attributes_of, plain, scan
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SECTION_TAGS = HEADINGS | {"section"}
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag closes by itself; any block also closes a paragraph.
@@ -20,22 +21,30 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
     "option": ("option",),
 }
+# Controls and embedded media, whose content is no text of the page.
+_UNREAD_TAGS = frozenset("audio button canvas object select svg video".split())
 # Tags, ARIA roles and words in class names and ids by which pages mark what is not their article.
-_ASIDE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
-)
+_ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _ASIDE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _ASIDE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert announcement aside banner bio
-    breadcrumb breadcrumbs byline comment commentlist comments consent cookie cookies copyright
-    crumbs disclaimer discussion feedback foot footer gdpr header legal login masthead menu meta
-    modal nav navbar navigation newsletter notice pager pagination popular popup promo rail
-    reactions recommended related replies reply respond responses share sharing side sidebar signup
-    social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+    """ad ads adsense advert advertisement adverts aside banner breadcrumb breadcrumbs byline
+    comment commentlist comments cookie crumbs footer gdpr header login masthead menu modal nav
+    navbar navigation newsletter pager pagination popup promo replies reply respond sidebar signup
+    sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that mark the same, but may as well be the topic of a section.
+_TOPIC_WORDS = frozenset(
+    """advertising alert announcement bio consent cookies copyright disclaimer discussion feedback
+    foot legal meta notice popular rail reactions recommended related responses share sharing side
+    social tags trending""".split()
+)
+# Words in names that say nothing about a topic.
+_FILLER_WORDS = frozenset(
+    """area article block box container heading list page post reader section site title user wrap
+    wrapper""".split()
 )
-_ASIDE_HEADING_WORDS = _ASIDE_WORDS | {"heading", "title"}
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]++(?!\d+[A-Za-z])|[A-Z]+(?![a-z])|[A-Za-z0-9]+")
 # Class names such as "has-sidebar" and "tag-social" describe an element without saying what it is.
@@ -52,15 +61,19 @@ class Element:
     classes: str = ""
     says_aside: bool = False
     says_article: bool = False
+    hints_aside: bool = False
+    is_anchored: bool = False
     is_link: bool = False
+    is_marked_text: bool = False
     is_hidden: bool = False
 
 
 class Block(NamedTuple):
-    """Text between two block tags, the share of it in links, and the block element around it."""
+    """Text between two block tags, its shares in links and marked spans, and its block element."""
 
     text: str
     link_share: float
+    marked_share: float
     element: Element
 
 
@@ -95,7 +108,7 @@ class _PageBuilder:
         self._open_blocks = self.elements[:]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._n_linked = 0
+        self._n_linked = self._n_marked = 0
         self._is_line_empty = False
 
     def start(self, tag: str, attributes: str) -> None:
@@ -111,14 +124,15 @@ class _PageBuilder:
             return
         around = self._open[-1]
         element = Element(tag, self._open_blocks[-1], "", tag in _ASIDE_TAGS, tag == "article")
-        element.is_link, element.is_hidden = around.is_link, around.is_hidden
+        element.is_link, element.is_hidden = around.is_link, around.is_hidden or tag in _UNREAD_TAGS
         if attributes:
             _read_attributes(element, attributes_of(attributes))
         if tag in BLOCK_TAGS:
             self.elements.append(element)
             self._open_blocks.append(element)
         else:
-            element.is_hidden |= element.says_aside
+            is_marked = element.says_aside or element.hints_aside
+            element.is_marked_text = around.is_marked_text or is_marked and not self._n_open["pre"]
         self._open.append(element)
         self._n_open[tag] += 1
 
@@ -140,13 +154,14 @@ class _PageBuilder:
             self._texts.append(text)
             self._is_line_empty &= text.isspace()
             self._n_linked += len(plain(text)) if self._open[-1].is_link else 0
+            self._n_marked += len(plain(text)) if self._open[-1].is_marked_text else 0
 
     def end_block(self) -> None:
         if self._texts:
             if text := plain("".join(self._texts)):
-                link_share = min(self._n_linked / len(text), 1)
-                self.blocks.append(Block(text, link_share, self._open_blocks[-1]))
-            self._texts, self._n_linked = [], 0
+                shares = (min(n / len(text), 1) for n in (self._n_linked, self._n_marked))
+                self.blocks.append(Block(text, *shares, self._open_blocks[-1]))
+            self._texts, self._n_linked, self._n_marked = [], 0, 0
 
     def _break_line(self) -> None:
         """One line break is white space; an empty line separates paragraphs."""
@@ -162,12 +177,13 @@ def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
         return
     element.classes = attributes.get("class", "")
     words = _words_of(f"{element.classes} {attributes.get('itemprop', '')}")
-    if "id" in attributes:
-        # A heading's id is often its own text as an anchor, such as "side-effects".
-        named = _words_of(attributes["id"])
-        if element.tag not in HEADINGS or named <= _ASIDE_HEADING_WORDS:
-            words |= named
-    role = attributes.get("role", "").lower()
+    named, role = _words_of(attributes.get("id", "")), attributes.get("role", "").lower()
+    # The id of a section or heading is often its own title as an anchor, such as "cookie-dough".
+    is_anchor = element.tag in SECTION_TAGS and bool(named - _ASIDE_WORDS - _FILLER_WORDS)
+    element.hints_aside = bool((words | named) & _TOPIC_WORDS or named & _ASIDE_WORDS)
+    element.is_anchored = is_anchor or not named.isdisjoint(_TOPIC_WORDS)
+    if not is_anchor:
+        words |= named
     element.says_aside |= role in _ASIDE_ROLES or not words.isdisjoint(_ASIDE_WORDS)
     element.says_article |= role in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS)
     element.is_hidden |= (

@@ -6,13 +6,24 @@ All pages and reader comments here are made up for the tests.
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spinledger.llm.extraction import DEFAULT_WEIGHTS, extract_page, fit_block_classifier, main_text
+from spinledger.llm.block_features import block_features
+from spinledger.llm.extraction import (
+    DEFAULT_WEIGHTS,
+    extract_page,
+    fit_block_classifier,
+    label_blocks,
+    main_text,
+    true_labels,
+)
 from spinledger.llm.min_cut import source_side
+from spinledger.llm.page_blocks import parse_page
 from tests.llm.corpora import prose, with_clashes
+from tests.llm.layouts import BODIES, FRAMES, random_page
 from tests.support import frame_of
 
 HEADLINE = "Fish & chips"
@@ -29,6 +40,8 @@ PARTS = {
     "body": wrapped("p", PARAGRAPHS),
     "first": wrapped("p", PARAGRAPHS[:2]),
     "rest": wrapped("p", PARAGRAPHS[2:]),
+    "lead": wrapped("p", PARAGRAPHS[:1]),
+    "later": wrapped("p", PARAGRAPHS[1:]),
     "divs": wrapped("div", PARAGRAPHS),
     "unclosed": "".join(f"<P><b>{text}<br>" for text in PARAGRAPHS),
     "menu": wrapped("li", [f'<a href="/{n}" title="a > b">{prose(n, 2)}</a>' for n in range(6)]),
@@ -67,9 +80,34 @@ LAYOUTS = {
         </article><section id="comments"><h1>Comments</h1>{comments}</section>""",
     "headline repeated in a teaser": """<aside><h4><a href="/">Fish &amp; chips</a></h4>{comments}
         </aside><div>{h1}{body}</div>""",
+    "lead apart from the body": """<nav>{menu}</nav><main><div>{h1}{lead}</div><div>{later}</div>
+        </main><footer>{legal}</footer>""",
     "players and icons": """<article>{h1}{first}<video>{blurb}</video><audio>{blurb}</audio><svg/>
         {rest}</article>""",
 }
+MORE = [f"{prose(seed, 40)}." for seed in range(20, 26)]
+# Articles that go on where a hint says that they might end, and the blocks that follow.
+SEQUELS = {
+    "like boxes": (
+        wrapped('div class="section"', [wrapped("p", MORE[:3]), wrapped("p", MORE[3:])]),
+        MORE,
+    ),
+    "a discussion": (wrapped('section id="discussion"', [wrapped("p", MORE[:2])]), MORE[:2]),
+    "related work": (
+        wrapped('section id="related-work"', ["<h2>Related work</h2>" + wrapped("p", MORE[:2])]),
+        ["Related work", *MORE[:2]],
+    ),
+    "side effects": (
+        wrapped('div id="side-effects"', ["<h2>Side effects</h2>" + wrapped("p", MORE[:2])]),
+        ["Side effects", *MORE[:2]],
+    ),
+    "a marked link": (
+        '<p>The mayor <a class="popup">Ann Lee</a> did not agree.</p>',
+        ["The mayor Ann Lee did not agree."],
+    ),
+    "a recipe": (f"<ul>{wrapped('li', ['2 eggs', '12 cookies'])}</ul>", ["2 eggs", "12 cookies"]),
+    "code": ('<pre><span class="comment"># add one</span> x += 1</pre>', ["# add one x += 1"]),
+}
 SCRAPS = "<p> </p> <a </div> <li> <!-- > < = \" ' &#x &#1; x <script>".split()
 HEAD = """<!DOCTYPE html><html><head><title>Fish &amp; chips | Site</title><style>p{}</style>
     <script>if (a < b) write("</p><p>no")</script></head><body><!-- <p>no</p> -->"""
@@ -104,6 +142,39 @@ def test_the_article_and_nothing_else(trained, layout):
     assert extract_page(PAGES[layout], trained) == ARTICLE
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("sequel", SEQUELS)
+def test_no_hint_cuts_an_article_short(trained, sequel, box):
+    markup, blocks = SEQUELS[sequel]
+    page = f"{HEAD}<{box}>{PARTS['h1']}{PARTS['body']}{markup}</{box}><footer>{PARTS['legal']}"
+    assert extract_page(page, trained).split("\n\n") == [HEADLINE, *PARAGRAPHS, *blocks]
+
+
+def learned_from(spark, examples: list[tuple[str, str]]) -> tuple[float, ...]:
+    rows = [(number, *example) for number, example in enumerate(examples)]
+    pages = frame_of(spark, rows, "page_id long, html string, text string")
+    return fit_block_classifier(pages, len(rows), articles=pages)
+
+
+def test_the_default_weights_are_what_the_labelled_pages_teach(spark):
+    learned = learned_from(spark, [random_page(seed) for seed in range(3000)])
+    assert learned == pytest.approx(DEFAULT_WEIGHTS, abs=0.006)
+
+
+def test_learned_weights_serve_on_layouts_held_out_of_training(spark):
+    weights = learned_from(spark, [random_page(n, FRAMES[:-1], BODIES[:-1]) for n in range(600)])
+    unseen = [random_page(n, FRAMES[-1:]) for n in range(600, 900)]
+    unseen += [random_page(n, bodies=BODIES[-1:]) for n in range(900, 1200)]
+    truth, cut, alone = [], [], []
+    for page, article in ((parse_page(html), article) for html, article in unseen):
+        truth.append(true_labels(page, article))
+        cut.append(label_blocks(page, weights))
+        alone.append(list(np.array(block_features(page)) @ weights > 0))
+    is_content, is_kept = np.concatenate(truth), np.concatenate(cut)
+    assert is_content[is_kept].mean() > 0.94 and is_kept[is_content].mean() > 0.96
+    assert is_kept[is_content].mean() > np.concatenate(alone)[is_content].mean()
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = '<p><a href="/more">bade fi go hu</a></p>'
     between = extract_page(f"<div>{PARTS['first']}{doubtful}{PARTS['rest']}</div>")
