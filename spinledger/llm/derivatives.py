@@ -7,6 +7,7 @@ its source, so that retries and reruns give the same records.
 import base64
 import hashlib
 import json
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -25,7 +26,7 @@ _DIGESTS = frozenset(["md5", "sha1", "sha256", "sha512"])
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int | None = 1 << 28) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` record for each with text.
 
     Both name their response in ``WARC-Refers-To`` and repeat its URI, date and digests. The
@@ -34,16 +35,18 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 28) -> Dat
     is all the text of an HTML or plain-text body in UTF-8, a line per block, and may be empty.
 
     Records of other types or with a null header give nothing, and a null block is empty. A missing
-    id or digest is computed. A body that cannot be decoded, or inflates beyond the limit, gives
-    only metadata, with the ``problem``. Repeated rows give repeated records, other columns are
-    ignored, and no rows give no rows.
+    id or digest is computed. A body that is cut or cannot be decoded gives only metadata, with the
+    ``problem``. So does one that inflates beyond the limit, a guard against compression bombs that
+    None lifts. Repeated rows give repeated records, other columns are ignored, and no rows give no
+    rows.
     """
+    max_bytes = sys.maxsize - 1 if max_inflated_bytes is None else max_inflated_bytes
     prepare_workers(records.sparkSession)
 
     def derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources = warc.records_in(batches)
         return warc.record_batches(
-            derived for source in sources for derived in _derive(source, max_inflated_bytes)
+            derived for source in sources for derived in _derive(source, max_bytes)
         )
 
     return records.select("header", "block").mapInArrow(derive_all, warc.RECORD)

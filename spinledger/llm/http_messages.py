@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})")
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*(.*(?:\n[ \t].*)*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[ ;][^\n]*)?\r?\n")
+_LINE_END = re.compile(rb"\r?\n")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
+_TRAILER = re.compile(rb"(?:[^\s:]++:[^\n]*+\n)*+\s*")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w:.-]+)""", re.IGNORECASE | re.ASCII)
 _BYTE_ORDER_MARKS = {b"\xef\xbb": "utf-8-sig", b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16"}
 # Browsers read these declared character sets as Windows-1252.
@@ -18,6 +21,7 @@ _WESTERN = frozenset(["ascii", "iso-8859-1", "latin1", "us-ascii"])
 _SNIFFED_BYTES = 1024
 # zlib's window settings for a stream with a gzip or zlib header, and for one without.
 _WINDOWS = (47, -15)
+_PADDING = b"\0\r\n"
 _ZLIB_CODINGS = ("gzip", "x-gzip", "deflate")
 # The other content codings, and the names of their codecs in Arrow.
 _ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
@@ -91,12 +95,18 @@ def text_of(body: bytes, content_type: str) -> str:
 
 
 def _inflated(payload: bytes, max_bytes: int) -> bytes | None:
-    """The content until it exceeds ``max_bytes``; None if it is damaged."""
+    """The content of all members until it exceeds ``max_bytes``; None if one is damaged or cut."""
     for window in _WINDOWS:
-        try:
-            return zlib.decompressobj(window).decompress(payload, max_bytes + 1)
-        except zlib.error:
-            continue
+        body, rest = bytearray(), payload
+        with suppress(zlib.error):
+            while True:
+                member = zlib.decompressobj(window)
+                body += member.decompress(rest, max_bytes + 1 - len(body))
+                rest = member.unused_data.lstrip(_PADDING)
+                if len(body) > max_bytes or member.eof and not rest:
+                    return bytes(body)
+                if not member.eof:
+                    break
     return None
 
 
@@ -113,11 +123,21 @@ def _decompressed(payload: bytes, codec: str, max_bytes: int) -> bytes | None:
 
 
 def _unchunked(payload: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header; their payload is returned as it is."""
+    """Some crawlers join the chunks but keep the header; their payload is returned as it is.
+
+    One that opens with a chunk's size must keep to the framing up to the empty chunk at its end.
+    """
     chunks, at = [], 0
-    while size := _CHUNK.match(payload, at):
-        at = size.end() + int(size[1], 16)
-        chunks.append(payload[size.end() : at])
-        if not chunks[-1]:
+    while size := _CHUNK_SIZE.match(payload, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            if _TRAILER.fullmatch(payload, end):
+                return b"".join(chunks)
+            break
+        if not (line_end := _LINE_END.match(payload, end)):
             break
-    return b"".join(chunks) if chunks else payload
+        chunks.append(payload[size.end() : end])
+        at = line_end.end()
+    if _CHUNK_SIZE.match(payload):
+        raise ValueError("damaged chunked transfer")
+    return payload

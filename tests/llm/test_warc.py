@@ -172,3 +172,23 @@ def test_a_link_keeps_its_text_across_nested_tags(spark):
     _, content = derived(spark, [response("page", page.encode())])["page", "metadata"]
     texts = [link["text"] for link in json.loads(content)["links"]]
     assert texts == ["Read more", "Home", "Tea & cake", "", "never closed", "to the end"]
+
+
+def test_a_body_comes_back_whole_or_with_its_problem(spark):
+    story = b"A long story\nabout the sea"
+    gzipped, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    bodies = {
+        "members": (gzip.compress(story[:9]) + gzip.compress(story[9:]) + b"\r\n", gzipped),
+        "joined": (story, chunked),
+        "trailer": (b"1a\r\n%s\r\n0\r\nExpires: never\r\n\r\n" % story, chunked),
+        "cut": (gzip.compress(story)[:-12], gzipped),
+        "cut member": (gzip.compress(story) + gzip.compress(story)[:15], gzipped),
+        "cut chunk": (b"2\r\nA \r\n18\r\nlong", chunked),
+        "early end": (b"2\r\nA \r\n0\r\n\r\nlong story", chunked),
+    }
+    records = [response(name, *body, "Content-Type: text/plain") for name, body in bodies.items()]
+    found = derived(spark, records, max_inflated_bytes=None)
+    texts = {name: text.encode() for (name, kind), (_, text) in found.items() if kind != "metadata"}
+    assert texts == dict.fromkeys(["members", "joined", "trailer"], story)
+    for name in bodies:
+        assert ("problem" in json.loads(found[name, "metadata"][1])) == (name not in texts)
