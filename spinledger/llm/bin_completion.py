@@ -5,24 +5,29 @@ of the room beside it that no other filling dominates. Best fit decreasing suppl
 and a branch is cut as soon as it has wasted more room than a packing with one bin fewer can afford.
 """
 
+import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 Filling = tuple[int, ...]
 
+_BINS_PER_SET = 64
 
-def pack(lengths: Sequence[int], capacity: int, max_steps: int) -> list[list[int]]:
+
+def pack(lengths: Sequence[int], capacity: int, max_steps: float = math.inf) -> list[list[int]]:
     """The indexes of ``lengths`` in each bin, fullest bin first. Lengths are 1 to ``capacity``.
 
-    The packing is optimal if the search ends within ``max_steps``. Otherwise it is the best one
-    found, which never has more bins than best fit decreasing.
+    The packing is optimal if the search ends within ``max_steps``. Otherwise the best one found,
+    which never has more bins than best fit decreasing, is cut into small sets of equally empty
+    bins. The search gets much further in those, and repacks them in as many steps again.
     """
-    best = best_fit_decreasing(lengths, capacity)
-    fewest = lower_bound(lengths, capacity)
-    search = _Search(capacity, max_steps)
-    while len(best) > fewest and (better := search.improve(lengths, len(best))):
-        best = better
+    best = _improved(best_fit_decreasing(lengths, capacity), capacity, max_steps)
+    if len(best) > max(lower_bound(lengths, capacity), _BINS_PER_SET):
+        best.sort(key=sum)
+        sets = [best[at : at + _BINS_PER_SET] for at in range(0, len(best), _BINS_PER_SET)]
+        best = [own for bins in sets for own in _improved(bins, capacity, max_steps / len(sets))]
 
     indexes = defaultdict(list)
     for index in reversed(range(len(lengths))):
@@ -63,10 +68,18 @@ def lower_bound(lengths: Sequence[int], capacity: int) -> int:
     return -(-(sum(ordered) + waste) // capacity)
 
 
+def _improved(best: list[Filling], capacity: int, max_steps: float) -> list[Filling]:
+    lengths = list(chain.from_iterable(best))
+    fewest, search = lower_bound(lengths, capacity), _Search(capacity, max_steps)
+    while len(best) > fewest and (better := search.improve(lengths, len(best))):
+        best = better
+    return best
+
+
 class _Search:
     """Depth-first search over the pieces left, which are counted by length to skip equal ones."""
 
-    def __init__(self, capacity: int, max_steps: int):
+    def __init__(self, capacity: int, max_steps: float):
         self._capacity = capacity
         self._steps_left = max_steps
         self._counts: Counter[int] = Counter()

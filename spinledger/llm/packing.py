@@ -60,13 +60,14 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, group_size: int = 16_384, steps_per_piece: int = 25
+    pieces: DataFrame, capacity: int = 2048, group_size: int = 16_384, steps_per_piece: float = 25
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, which need only a ``length``.
 
     The pieces of a sequence lie without gaps from offset 0 and hold at most ``capacity`` ids.
     Sequence ids are arbitrary numbers. ``steps_per_piece`` limits only how long a group's search
-    tries to improve on best fit: every piece is always placed.
+    tries to improve on best fit: every piece is always placed. With ``math.inf`` each group is
+    packed optimally, which may take exponential time.
 
     Repeated rows are each placed, and equally long pieces are taken in the order they are read.
     Other columns are kept, except that the two added ones replace namesakes. No pieces give no
@@ -110,7 +111,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(pieces: DataFrame, capacity: int, group_size: int, steps_per_piece: int) -> DataFrame:
+def _place(pieces: DataFrame, capacity: int, group_size: int, steps_per_piece: float) -> DataFrame:
     """``row, sequence_id, offset`` for every piece."""
 
     def solve(rows: pa.Table) -> pa.Table:
@@ -131,7 +132,7 @@ def _place(pieces: DataFrame, capacity: int, group_size: int, steps_per_piece: i
         n_pieces, n_before = pieces.count(), n_pieces
 
 
-def _place_group(pieces: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
+def _place_group(pieces: pa.Table, capacity: int, steps_per_piece: float) -> pa.Table:
     pieces = pieces.sort_by("row")
     lengths = pieces["length"].to_numpy()
     max_steps = max(_MIN_STEPS, steps_per_piece * len(lengths))

@@ -38,7 +38,7 @@ def test_the_search_is_optimal_and_often_beats_best_fit():
     rng, n_improved = random.Random(1), 0
     for _ in range(400):
         lengths = [rng.randint(*rng.choice([(8, 20), (8, 20), (1, 40)])) for _ in range(10)]
-        bins = pack(lengths, 40, max_steps=10**6)
+        bins = pack(lengths, 40)
         assert sorted(index for members in bins for index in members) == list(range(10))
         assert all(sum(lengths[index] for index in members) <= 40 for members in bins)
         assert lower_bound(lengths, 40) <= len(bins) == fewest_bins(lengths, 40)
@@ -57,6 +57,14 @@ def test_a_search_that_runs_out_of_steps_still_places_everything(sizes, max_step
     assert n_saved > 0 if max_steps > 50 else n_saved >= 0
 
 
+def test_a_large_group_is_improved_among_its_emptiest_bins():
+    rng = random.Random(1)
+    lengths = [rng.randint(400, 1000) for _ in range(16_384)]
+    bins = pack(lengths, 2048, 25 * len(lengths))
+    assert all(sum(lengths[index] for index in members) <= 2048 for members in bins)
+    assert len(bins) < 0.99 * len(best_fit_decreasing(lengths, 2048))
+
+
 def test_documents_are_cut_only_if_too_long_and_can_be_put_together_again(spark):
     rows = list(enumerate([*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 20_000)]))
     rows += [(100 + seed, prose(seed, seed % 25)) for seed in range(200)] + [(None, "no id")]
