@@ -72,9 +72,10 @@ def write_token_files(
     ``first_sequence``, which count the ids and sequences of all shards before it. A task starts a
     further shard after about ``shard_tokens`` ids.
 
-    Every document ends in ``end_id``; a null or empty text is that id alone. Null ids come first,
-    rows that share an id are all written in the order of their texts, other columns are ignored,
-    and no rows give a manifest without shards.
+    Every document ends in ``end_id``; a null or empty text is that id alone, and a very long one
+    runs on over as many sequences as it needs. Null ids come first, rows that share an id are all
+    written in the order of their texts, other columns are ignored, and no rows give a manifest
+    without shards.
     """
     spark = docs.sparkSession
     folder = shards.new_folder(spark, folder)

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spinledger.llm import fingerprints
+from spinledger.llm.batches import mix
 from spinledger.llm.fingerprints import fingerprint, likeness, phrases
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support import frame_of
+from tests.support import frame_of, rows_of
 
 
 def plain_landmarks(symbols: list[int]) -> list[int]:
@@ -27,6 +29,37 @@ def plain_landmarks(symbols: list[int]) -> list[int]:
     return [0, *(at for at in inner if colours[at - 1] < colours[at] > colours[at + 1])]
 
 
+def scrambled(value: int) -> int:
+    return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+
+def plain_sketch(text: str, n_bins: int = 128) -> tuple[int, list[int]]:
+    """The root's name and the bins, from a parse of one symbol at a time."""
+    symbols, levels = list(text.encode()), []
+    while len(symbols) > bool(levels):
+        runs = [(symbol, len(list(run)) - 1) for symbol, run in groupby(symbols)]
+        symbols = [(symbol + n * int(fingerprints._RUN_SALT)) % 2**64 for symbol, n in runs]
+        cuts = [*plain_landmarks(symbols), len(symbols)]
+        terms = [enumerate(symbols[start:end], 1) for start, end in zip(cuts, cuts[1:])]
+        symbols = [scrambled(sum((scrambled(at) | 1) * (s + 1) for at, s in own)) for own in terms]
+        levels.append(symbols)
+    bins = [0] * n_bins
+    for name in sorted(sum(levels[1:], symbols), reverse=True):
+        bins[name % 2**32 * n_bins >> 32] = max(name % 2**16, 1)
+    return sum(symbols), bins
+
+
+def test_fingerprints_and_likeness_equal_a_plain_parse(spark):
+    texts = [*ODD_TEXTS[1:], *[prose(1, n_words) for n_words in (1, 9, 200, 260)]]
+    expected, (_, last) = [], plain_sketch(texts[-1])
+    for root, bins in map(plain_sketch, texts):
+        printed = f"{root:016x}" + "".join(f"{mark:04x}" for mark in bins)
+        expected.append((printed, np.mean([a == b for a, b in zip(bins, last) if a or b])))
+    found = documents(spark, enumerate(texts)).select("doc_id", fingerprint("text").alias("own"))
+    found = found.withColumn("near", likeness("own", F.lit(expected[-1][0])))
+    assert [row[1:] for row in rows_of(found)] == expected
+
+
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1), min_size=1, max_size=4))
 def test_coin_tossing_cuts_each_text_as_if_it_were_alone(texts):
     texts = [[symbol for symbol, _ in groupby(text)] for text in texts]
