@@ -11,7 +11,8 @@ the subsets of a bulk order is ever listed.
 * Items that lie in exactly the same baskets are searched as one.
 * Only narrow baskets propose items. Wide ones just confirm what others propose, which is cheap. The
   sets that wide baskets alone hold are found afterwards, among themselves, where far more items
-  coincide: equal bulk orders are then a single item.
+  coincide: equal bulk orders are then a single item. A basket too heavy for one row is never
+  gathered while it only confirms.
 """
 
 from collections import defaultdict
@@ -20,12 +21,12 @@ from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.numbers import or_zero, summed
 from spinledger.operators.baskets import NARROW_ITEMS, Baskets, same_baskets
-from spinledger.operators.skew import attach
+from spinledger.operators.skew import attach, max_group_rows, split_heavy
 from spinledger.operators.stacking import stack
 from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import materialise
@@ -38,7 +39,7 @@ _MAX_BASKET_LOAD = 1 << 10
 # How much wider the baskets that propose may be in each further tier.
 _WIDENING = 16
 _SETS_PER_BATCH = 10_000
-_BRANCH = ["chosen", "pivot"]
+_BASKET, _BRANCH, _ROW = ["level", "basket"], ["chosen", "pivot"], ["chosen", "row"]
 
 
 class _Basket(NamedTuple):
@@ -54,18 +55,13 @@ def closed_sets(
     members, tiers = baskets.members(), []
     while True:
         codes = _item_codes(members, min_baskets)
-        coded = materialise(
-            attach(members, codes.where("is_lowest"), ["level", "item"], "inner")
-            .groupBy("level", "basket")
-            .agg(F.sort_array(F.collect_list("code")).alias("items"))
-            .withColumn("proposes", F.size("items") <= narrow_items)
-        )
-        mixes = coded.groupBy("items", "proposes").agg(F.count("*").alias("weight"))
-        tiers.append(_decoded(stack(_search(mixes, min_baskets, task_load)), codes))
-        wide = coded.where(~F.col("proposes"))
+        coded = attach(members, codes.where("is_lowest"), ["level", "item"], "inner")
+        coded = materialise(coded.select(*_BASKET, "code"))
+        whole, scattered, wide = _gathered(coded, narrow_items)
+        tiers.append(_decoded(stack(_search(whole, scattered, min_baskets, task_load)), codes))
         if wide.count() < max(min_baskets, 1):
             break
-        members = materialise(members.join(wide, ["level", "basket"], "left_semi"))
+        members = materialise(members.join(wide, _BASKET, "left_semi"))
         narrow_items *= _WIDENING
     # A later tier may find a set again, in fewer baskets.
     return stack(tiers).groupBy("level", "items").agg(F.max("n").alias("n"))
@@ -81,6 +77,30 @@ def _item_codes(members: DataFrame, min_baskets: int) -> DataFrame:
     return materialise(attach(frequent, classes, alike).select("level", "item", "code", is_lowest))
 
 
+def _gathered(coded: DataFrame, narrow_items: int) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """Whole and scattered baskets as ``row, items, weight, proposes``, and which baskets are wide.
+
+    Equal baskets are one whole row. A wide one that is heavy has a negative number, and its items
+    stay scattered over rows of their own; that frame is None if there is no such basket.
+    """
+    widths = coded.groupBy(*_BASKET).count().where(F.col("count") > narrow_items)
+    wide = materialise(widths.withColumn("row", -1 - F.monotonically_increasing_id()))
+    too_wide = wide.where(F.col("count") > max_group_rows(coded.sparkSession))
+    light, heavy = split_heavy(coded, _BASKET, too_wide.select(*_BASKET))
+    whole = materialise(
+        light.groupBy(*_BASKET)
+        .agg(F.sort_array(F.collect_list("code")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("proposes", F.size("items") <= narrow_items)
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    if heavy is None:
+        return whole, None, wide
+    single = {"items": F.array("code"), "weight": F.lit(1), "proposes": F.lit(False)}
+    return whole, attach(heavy, too_wide, _BASKET).withColumns(single).select(*whole.columns), wide
+
+
 def _decoded(found: DataFrame, codes: DataFrame) -> DataFrame:
     numbered = materialise(found.withColumn("set", F.monotonically_increasing_id()))
     return (
@@ -90,12 +110,13 @@ def _decoded(found: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def _search(mixes: DataFrame, min_baskets: int, task_load: int) -> Iterator[DataFrame]:
+def _search(
+    whole: DataFrame, scattered: DataFrame | None, min_baskets: int, task_load: int
+) -> Iterator[DataFrame]:
     """Frames of ``chosen, n``, one or two for each depth at which a branch is still heavy."""
-    root = {"chosen": F.array().cast("array<long>"), "last_pivot": F.lit(-1)}
-    rows = mixes.withColumns(root)
+    rows = whole if scattered is None else whole.unionByName(scattered)
+    rows = rows.withColumns({"chosen": F.array().cast("array<long>"), "last_pivot": F.lit(-1)})
     while True:
-        rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
         visits = (
             rows.withColumn("load", F.least(F.size("items"), F.lit(_MAX_BASKET_LOAD)))
             .withColumn("pivot", F.explode("items"))
@@ -111,14 +132,15 @@ def _search(mixes: DataFrame, min_baskets: int, task_load: int) -> Iterator[Data
         load, n_heavy = branches.agg(light_load, F.count_if(is_heavy)).first()
 
         light = attach(visits, branches.where(~is_heavy), _BRANCH, "left_semi")
-        yield _search_in_tasks(rows, light, load // task_load + 1, min_baskets)
+        n_groups = max(load // task_load + 1, shuffle_partitions(rows.sparkSession))
+        yield _search_in_tasks(_dealt(rows, light, n_groups, scattered is not None), min_baskets)
         if not n_heavy:
             return
         heavy = attach(visits, branches.where(is_heavy), _BRANCH, "inner")
-        held = rows.join(heavy.select("row", "pivot", "n"), "row")
+        held = attach(rows, heavy.select(*_ROW, "pivot", "n"), _ROW, "inner")
         closures = materialise(_closures(held))
         yield closures.select(F.concat("chosen", "closure").alias("chosen"), "n")
-        rows = _conditional(attach(held, closures.drop("n"), _BRANCH, "inner"))
+        rows = materialise(_conditional(attach(held, closures.drop("n"), _BRANCH, "inner")))
 
 
 def _closures(held: DataFrame) -> DataFrame:
@@ -135,19 +157,40 @@ def _closures(held: DataFrame) -> DataFrame:
 
 
 def _conditional(held: DataFrame) -> DataFrame:
-    """What is left of each closed branch's baskets, as far as they can extend it."""
+    """What is left of each closed branch's baskets, as far as they may extend it."""
     left = held.withColumn("items", F.array_except("items", "closure"))
     return (
-        left.where(F.array_max("items") > F.col("pivot"))
+        left.where(_is_scattered() | (F.array_max("items") > F.col("pivot")))
         .withColumns({"chosen": F.concat("chosen", "closure"), "last_pivot": F.col("pivot")})
-        .select("chosen", "last_pivot", "items", "weight", "proposes")
+        .select(*_ROW, "last_pivot", *_Basket._fields)
     )
 
 
-def _search_in_tasks(
-    rows: DataFrame, visits: DataFrame, n_groups: int, min_baskets: int
-) -> DataFrame:
-    """A basket goes once to each group that has any of its branches, with their ``pivots``."""
+def _dealt(rows: DataFrame, visits: DataFrame, n_groups: int, has_scattered: bool) -> DataFrame:
+    """A basket goes once to each ``group`` that has any of its branches, with their ``pivots``.
+
+    Of a scattered basket, a group gets only the items that its other baskets propose.
+    """
+    group = F.pmod(F.xxhash64(*_BRANCH), F.lit(n_groups)).cast("int").alias("group")
+    sent = visits.groupBy(*_ROW, group).agg(F.collect_list("pivot").alias("pivots"))
+    whole = attach(sent, rows.where(~_is_scattered()), _ROW, "inner")
+    if not has_scattered:
+        return whole
+    proposed = whole.where("proposes").select("chosen", "group", F.explode("items").alias("item"))
+    members = rows.where(_is_scattered()).withColumn("item", F.explode("items"))
+    parts = (
+        attach(proposed.distinct(), members, ["chosen", "item"], "inner")
+        .groupBy(*_ROW, "group", "weight", "proposes")
+        .agg(F.collect_list("item").alias("items"))
+    )
+    return whole.unionByName(parts.join(sent, [*_ROW, "group"]))
+
+
+def _is_scattered() -> Column:
+    return F.col("row") < 0
+
+
+def _search_in_tasks(rows: DataFrame, min_baskets: int) -> DataFrame:
     ship_library(rows.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +205,7 @@ def _search_in_tasks(
         while batch := list(islice(found, _SETS_PER_BATCH)):
             yield pa.record_batch(list(zip(*batch)), names=["chosen", "n"])
 
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    group = F.pmod(F.xxhash64(*_BRANCH), F.lit(max(n_groups, n_tasks))).cast("int").alias("group")
-    sent = visits.groupBy("row", group).agg(F.collect_list("pivot").alias("pivots"))
-    dealt = attach(sent, rows, ["row"]).repartitionById(n_tasks, "group")
+    dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "group")
     return dealt.groupBy("group").applyInArrow(search, "chosen array<long>, n long")
 
 

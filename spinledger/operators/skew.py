@@ -7,7 +7,7 @@ execution splits skewed joins. Windows and collected arrays have neither protect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.sources.scratch import materialise
@@ -21,9 +21,14 @@ MAX_BROADCAST_KEYS = 1_000_000
 _log = logging.getLogger(__name__)
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that a group may have without being heavy."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` of the groups that are too large for one task."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
 
 

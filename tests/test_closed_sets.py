@@ -7,8 +7,9 @@ import pytest
 from spinledger import FolderStore
 from spinledger.operators.baskets import gather_baskets
 from spinledger.operators.closed_sets import closed_sets
+from spinledger.operators.skew import MAX_GROUP_ROWS
 from spinledger.reports.affinity import closed_item_sets
-from tests.support import frame_of, rows_of, sample_tables
+from tests.support import frame_of, rows_of, sample_tables, session_settings
 
 
 def mixed_baskets() -> list[frozenset[int]]:
@@ -29,15 +30,20 @@ def plain_closed_sets(baskets: list[frozenset[int]], min_baskets: int) -> list[t
 
 
 @pytest.mark.parametrize(
-    "sizes",
-    [{"narrow_items": 1000}, {"narrow_items": 3}, {"narrow_items": 1000, "task_load": 700}],
-    ids=["in tasks", "wide baskets in later tiers", "heavy branches split"],
+    "max_group_rows, sizes",
+    [
+        pytest.param(1000, {"narrow_items": 1000}, id="in tasks"),
+        pytest.param(1000, {"narrow_items": 3}, id="wide baskets in later tiers"),
+        pytest.param(1000, {"narrow_items": 1000, "task_load": 700}, id="heavy branches split"),
+        pytest.param(80, {"task_load": 600}, id="heavy baskets left scattered"),
+    ],
 )
-def test_every_route_finds_every_closed_set_once(spark, sizes):
+def test_every_route_finds_every_closed_set_once(spark, max_group_rows, sizes):
     baskets = mixed_baskets()
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     gathered = gather_baskets(frame_of(spark, rows, "order long, item long"), "order", ["item"])
-    assert rows_of(closed_sets(gathered, 3, **sizes)) == plain_closed_sets(baskets, 3)
+    with session_settings(spark, {MAX_GROUP_ROWS: max_group_rows}):
+        assert rows_of(closed_sets(gathered, 3, **sizes)) == plain_closed_sets(baskets, 3)
 
 
 def test_an_item_of_every_basket_is_in_every_set(spark):
