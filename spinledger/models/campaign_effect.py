@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from spinledger.functions.dates import day_of
 from spinledger.functions.numbers import as_double, or_zero
 from spinledger.operators.bootstrap import mean_intervals
-from spinledger.operators.matching import match_controls, with_propensity
+from spinledger.operators.matching import balance, match_controls, with_propensity
 from spinledger.operators.skew import attach
 from spinledger.plans.buyers import invoice_totals
 from spinledger.plans.events import is_running
 from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, Store, open_store
 
+_TRAITS = ("log_invoices", "idle_days", "log_billed")
+
 
 @cleans_up
 def campaign_matched_effect(
@@ -32,15 +34,9 @@ def campaign_matched_effect(
     average, with a 95% interval that allows for controls being used more than once. A campaign
     that reached all its candidates, or none, has no rows.
     """
-    n_invoices, idle_days = F.col("n_earlier"), F.col("idle_days")
-    frequency, spend = F.log(n_invoices), F.asinh("earlier_billed")
-    traits = [frequency, F.log(idle_days), idle_days / 1000, spend]
-    bands = [2 * F.log2(n_invoices), F.sqrt(idle_days) / 3, spend]
-    candidates = _candidates(open_store(spark, source))
-    candidates = materialise(candidates.withColumn("bands", F.array(*map(F.floor, bands))))
-
+    candidates = _scored_candidates(open_store(spark, source))
     pairs = materialise(
-        match_controls(with_propensity(candidates, traits), carry=["billed"]).select(
+        match_controls(candidates, carry=["billed"]).select(
             F.col("study").alias("campaign_id"),
             F.col("unit").alias("customer_id"),
             F.col("control.unit").alias("control_id"),
@@ -55,6 +51,27 @@ def campaign_matched_effect(
     return attach(pairs, effects, ["campaign_id"]).withColumns(doubles)
 
 
+@cleans_up
+def campaign_match_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """How alike each campaign's reached customers and their controls were before it, per trait.
+
+    A gap is the lead of the reached, in their standard deviations: before matching over all the
+    unreached candidates, and after it over the controls of ``campaign_matched_effect``. Distrust an
+    effect whose gaps stay above about 0.1.
+    """
+    candidates = _scored_candidates(open_store(spark, source))
+    pairs = match_controls(candidates, carry=_TRAITS)
+    return balance(candidates, pairs, _TRAITS).withColumnRenamed("study", "campaign_id")
+
+
+def _scored_candidates(store: Store) -> DataFrame:
+    frequency, idle_days, spend = F.log("n_earlier"), F.col("idle_days"), F.asinh("earlier_billed")
+    bands = F.array(*map(F.floor, [2 * F.log2("n_earlier"), F.sqrt(idle_days) / 3, spend]))
+    described = dict(zip(_TRAITS, (frequency, idle_days, spend)), bands=bands)
+    candidates = materialise(_candidates(store).withColumns(described))
+    return with_propensity(candidates, [frequency, F.log(idle_days), idle_days / 1000, spend])
+
+
 def _candidates(store: Store) -> DataFrame:
     """Each campaign's candidates, with their history before it and what was ``billed`` during it.
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from spinledger.functions.numbers import ratio
 from spinledger.operators.sequences import LookBack, look_back_in_slices, look_back_in_window
 from spinledger.operators.skew import attach, split_heavy
 from spinledger.sources.scratch import materialise
@@ -62,6 +63,33 @@ def match_controls(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return matched.select(*rows.columns, "control")
 
 
+def balance(rows: DataFrame, pairs: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """``study, trait, n_pairs, gap_before, gap_after``, given ``pairs`` that carry the traits.
+
+    A gap is how far the treated units' mean lies above that of all untreated ones, and then of
+    their controls, in standard deviations of the treated; null if those do not vary.
+    """
+
+    def by_trait(units: DataFrame, **sides: str) -> GroupedData:
+        values = [
+            F.struct(F.lit(trait), *[F.col(side + trait).cast("double") for side in sides.values()])
+            for trait in traits
+        ]
+        return units.select("study", F.inline(F.array(*values))).toDF(*keys, *sides).groupBy(*keys)
+
+    keys = ["study", "trait"]
+    untreated = rows.where(~F.col("is_treated"))
+    everyone = by_trait(untreated, other="").agg(F.avg("other").alias("before"))
+    matched = by_trait(pairs, own="", other="control.").agg(
+        F.count("*").alias("n_pairs"),
+        F.avg("own").alias("own"),
+        F.stddev("own").alias("spread"),
+        F.avg("other").alias("after"),
+    )
+    gaps = [ratio(F.col("own") - F.col(n), "spread").alias(f"gap_{n}") for n in ("before", "after")]
+    return attach(matched, everyone, keys).select(*keys, "n_pairs", *gaps)
+
+
 def _discriminant(sides: pa.Table) -> pa.Table:
     sides = sides.sort_by("is_treated")
     n, sums, products = (np.array(sides[name].to_pylist()) for name in ("n", "sums", "products"))

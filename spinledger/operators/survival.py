@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.numbers import or_zero, ratio, summed
 
+# A product of ratios that is exactly one half may come out a little above it.
+_HALF = 0.5 + 1e-12
+
 
 def count_exits(subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n_ended`` and ``n_censored`` per group and ``duration``, from each one's ``has_ended``."""
@@ -37,6 +40,26 @@ def kaplan_meier(exits: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def summarise_curves(curves: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Each curve's ``n``, ``n_ended`` and ``median``, and its ``survival`` beyond ``horizon``.
+
+    ``error`` is the standard error of that, by Greenwood's formula. Figures are null where a curve
+    ends too early to give them.
+    """
+    ended, at_risk = F.col("n_ended"), F.col("n_at_risk").cast("double")
+    is_early, duration = F.col("duration") <= horizon, F.col("duration")
+    survival = F.coalesce(F.min(F.when(is_early, F.col("survival"))), F.lit(1.0))
+    greenwood = or_zero(F.sum(F.when(is_early, F.try_divide(ended, at_risk * (at_risk - ended)))))
+    known = F.when((F.max(duration) >= horizon) | (survival == 0), survival)
+    return curves.groupBy(*keys).agg(
+        F.max("n_at_risk").alias("n"),
+        *summed("n_ended"),
+        F.min(F.when(F.col("survival") <= _HALF, duration)).alias("median"),
+        known.alias("survival"),
+        (known * F.sqrt(greenwood)).alias("error"),
+    )
+
+
 def log_rank(exits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``log_rank`` chi-square against all other subjects; null if it has no variance.
 

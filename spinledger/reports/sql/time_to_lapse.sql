@@ -1,19 +1,13 @@
-WITH subject AS (
-    SELECT country, last_purchase <= cutoff AS lapsed,
-           date_diff('day', first_purchase::DATE, least(last_purchase, cutoff)::DATE)::INTEGER AS days
-    FROM (SELECT *, max(last_purchase) OVER () - to_months(3) AS cutoff FROM buyer)
-    LEFT JOIN store_customer USING (customer_id)
-    WHERE first_purchase <= cutoff
-), member AS (
-    SELECT 'country' AS scope, country, lapsed, days FROM subject
+WITH member AS (
+    SELECT 'country' AS scope, country, lapsed, days FROM observed_buyer
     UNION ALL
-    SELECT 'all', NULL, lapsed, days FROM subject
+    SELECT 'all', NULL, lapsed, days FROM observed_buyer
 ), step AS (
     -- Every segment at every tenure that occurs anywhere.
     SELECT scope, country, tenure_days, count(*) FILTER (days >= tenure_days) AS n_at_risk,
            count(*) FILTER (days = tenure_days AND lapsed) AS n_lapsed,
            count(*) FILTER (days = tenure_days AND NOT lapsed) AS n_censored
-    FROM member, (SELECT DISTINCT days AS tenure_days FROM subject)
+    FROM member, (SELECT DISTINCT days AS tenure_days FROM observed_buyer)
     GROUP BY ALL
 ), term AS (
     SELECT own.*, own.n_lapsed - pooled.n_lapsed * own.n_at_risk / pooled.n_at_risk AS excess,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinledger import FolderStore
-from spinledger.models.campaign_effect import campaign_matched_effect
+from spinledger.models.campaign_effect import campaign_match_balance, campaign_matched_effect
 from spinledger.operators.bootstrap import mean_intervals
 from spinledger.operators.matching import match_controls, with_propensity
 from spinledger.operators.skew import MAX_GROUP_ROWS
@@ -123,6 +123,16 @@ def test_both_sides_have_like_histories(spark):
         assert abs(reached[trait].mean() - controls[trait].mean()) < 0.05 * reached[trait].std()
 
 
+def test_the_balance_report_shows_the_gaps_of_the_same_pairs(spark):
+    reached, controls = sides_of(spark, sample_tables("sf0.01"))
+    own, other = (side.frequency.groupby("campaign_id") for side in (reached, controls))
+    expected = ((own.mean() - other.mean()) / own.std())[own.std() > 1e-9]
+    found = campaign_match_balance(spark, sample_tables("sf0.01")).where("trait = 'log_invoices'")
+    found = found.toPandas().set_index("campaign_id").loc[expected.index]
+    assert np.allclose(found.gap_after, expected)
+    assert found.gap_after.abs().median() < found.gap_before.abs().median() / 3
+
+
 def test_untidy_and_empty_stores(spark, tmp_path, empty_store):
     tables = awkward_tables(seed=1)
     for campaign_id, *_, start, end in tables["campaign"]:
@@ -130,7 +140,8 @@ def test_untidy_and_empty_stores(spark, tmp_path, empty_store):
             number, day = 1000 * campaign_id + buyer, start if buyer % 4 else end
             tables["campaign_event"] += [event(number, buyer, str(day), "x", campaign_id)] * 2
     sides_of(spark, write_store(tmp_path, **tables))
-    assert campaign_matched_effect(spark, empty_store).collect() == []
+    for query in (campaign_matched_effect, campaign_match_balance):
+        assert query(spark, empty_store).collect() == []
 
 
 def test_neither_later_invoices_nor_partitioning_change_a_control(spark):

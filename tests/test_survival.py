@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from spinledger.operators.survival import count_exits, log_rank
-from spinledger.reports.retention import time_to_lapse
+from spinledger.reports.retention import lapse_outlook, time_to_lapse
 from tests.stores import invoice
 from tests.support import assert_same_rows, frame_of, write_store
 
@@ -22,7 +22,8 @@ def plain_log_rank(subjects: list[tuple], group) -> float | None:
     return float(excess**2 / variance) if variance else None
 
 
-def test_curves_with_ties_and_buyers_who_are_still_active(spark, tmp_path):
+@pytest.fixture
+def store(tmp_path) -> str:
     # The latest purchase puts the cutoff at noon on 29 February.
     purchases = {
         1: ["2020-01-01 23:00", "2020-01-11 01:00"],
@@ -34,11 +35,14 @@ def test_curves_with_ties_and_buyers_who_are_still_active(spark, tmp_path):
     }
     times = [(buyer, time) for buyer, own in purchases.items() for time in own]
     homes = {1: "Peru", 2: "Peru", 3: "Chad", 4: "Chad", 6: "Fiji"}
-    store = write_store(
+    return write_store(
         tmp_path,
         invoice=[invoice(number, *row) for number, row in enumerate(times)],
         store_customer=[(n, "A", "B", None, None, None, home) for n, home in homes.items()],
     )
+
+
+def test_curves_with_ties_and_buyers_who_are_still_active(spark, store):
     # Peru lost 2 where 2/5 + 1 were expected, with a variance of 6/25 + 1/3; Chad lost none.
     variance = 6 / 25 + 1 / 3
     assert_same_rows(
@@ -55,6 +59,20 @@ def test_curves_with_ties_and_buyers_who_are_still_active(spark, tmp_path):
     )
 
 
+def test_the_outlook_is_read_off_the_curves(spark, store):
+    error = 0.4 * (1 / (5 * 4) + 2 / (4 * 2)) ** 0.5
+    assert_same_rows(
+        lapse_outlook(spark, store, horizon_days=30).collect(),
+        [
+            ("all", None, 5, 3, 10, 0.4, error),
+            ("country", None, 1, 1, 0, 0.0, 0.0),
+            ("country", "Chad", 2, 0, None, 1.0, 0.0),
+            ("country", "Peru", 2, 2, 10, 0.0, 0.0),
+        ],
+    )
+    assert lapse_outlook(spark, store, horizon_days=31).where("staying IS NULL").count() == 2
+
+
 def random_subjects() -> list[tuple]:
     rng = random.Random(1)
     groups = rng.choices([0, 0, 0, 1, 2, 3, 4, 5, None], k=900)
