@@ -12,22 +12,27 @@ from spinledger.operators.sequences import look_back_in_slices
 MAX_DIMENSIONS = 6
 
 
-def quantise(rows: DataFrame, name: str, bits: int) -> DataFrame:
-    """Replace a column of numbers, texts or times by its cell, one of ``2 ** bits`` in its order.
+def quantise(rows: DataFrame, names: Sequence[str], bits: int) -> DataFrame:
+    """Replace columns of numbers, texts or times by their cell, one of ``2 ** bits`` in order.
 
-    Cells hold about equally many rows, by exact counts, so outliers and a dominant value waste none
-    of the curve. Null sorts first. Only each cell's lowest value is collected.
+    Cells hold about equally many rows, by exact counts from one scan, so outliers and a dominant
+    value waste none of the curve. Null sorts first. Only each cell's lowest value is collected.
     """
-    counts = rows.groupBy(F.col(name).alias("value")).count()
-    ranked = look_back_in_slices(counts, [], ["value"], add_up=["count"])
-    middle = F.col("earlier_count") + F.col("count") / 2
-    cell = F.floor(middle / ranked.agg(F.sum("count")).scalar() * (1 << bits))
-    lowest = ranked.withColumn("cell", cell).groupBy("cell").agg(F.min("value").cast("string"))
-    cells, values = zip(*sorted(lowest.collect()) or [(0, None)])
-
-    bounds = F.lit(list(values)).cast(f"array<{rows.schema[name].dataType.simpleString()}>")
-    found = with_interval(rows, name, bounds, len(cells), "_interval")
-    return found.withColumn(name, F.get(F.lit(np.array(cells)), "_interval")).drop("_interval")
+    axis = sum(number * (1 - F.grouping(name)) for number, name in enumerate(names)).alias("_axis")
+    by_value = rows.groupingSets([[name] for name in names], *names)
+    counts = by_value.agg(axis, F.count("*").alias("_n"))
+    ranked = look_back_in_slices(counts, ["_axis"], names, add_up=["_n"])
+    n_rows = ranked.agg(F.sum("_n") / len(names)).scalar()
+    cell = F.floor((F.col("earlier__n") + F.col("_n") / 2) / n_rows * (1 << bits))
+    lowest = F.coalesce(*[F.min(name).cast("string") for name in names])
+    found = sorted(ranked.withColumn("_cell", cell).groupBy("_axis", "_cell").agg(lowest).collect())
+
+    for number, name in enumerate(names):
+        cells, values = zip(*[row[1:] for row in found if row[0] == number] or [(0, None)])
+        bounds = F.lit(list(values)).cast(f"array<{rows.schema[name].dataType.simpleString()}>")
+        rows = with_interval(rows, name, bounds, len(cells), "_interval")
+        rows = rows.withColumn(name, F.get(F.lit(np.array(cells)), "_interval"))
+    return rows.drop("_interval")
 
 
 def with_interval(rows: DataFrame, value: str, bounds: Column, size: int, name: str) -> DataFrame:

@@ -135,9 +135,7 @@ def _on_curve(
         F.col(key).alias("key"),
         *[F.col(name).alias(axis) for name, axis in zip(dimensions, axes)],
     )
-    for axis in axes:
-        points = quantise(points, axis, bits)
-    curve_bits = bits * len(axes)
+    points, curve_bits = quantise(points, axes, bits), bits * len(axes)
     lot = F.shiftrightunsigned(F.xxhash64("key", "weight"), curve_bits + 1)
     place = (F.shiftleft("index", 63 - curve_bits) + lot).alias("place")
     return with_curve_index(points, axes, bits, "index").select("row", *measures, place)

@@ -66,7 +66,7 @@ def test_a_cell_is_the_middle_rank_of_its_value(spark, values, kind):
     ordered = sorted(values, key=lambda value: (value is not None, value))
     middles = {value: ordered.index(value) + values.count(value) / 2 for value in values}
     expected = {value: int(middle / len(values) * 16) for value, middle in middles.items()}
-    assert dict(quantise(rows, "cell", 4).collect()) == expected
+    assert dict(quantise(rows, ["cell"], 4).collect()) == expected
 
 
 def test_shards_are_consecutive_runs_of_the_curve(spark):
