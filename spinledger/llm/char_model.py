@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.batches import offsets_of, row_chunks, split_words
+from spinledger.llm.batches import row_chunks, split_words, utf8_bytes
 from spinledger.llm.count_tables import MAX_HELD_ENTRIES, HeldCounts, PagedCounts, count_table
 from spinledger.llm.workers import prepare_workers
 
@@ -19,11 +20,13 @@ WORD_END = 0
 MAX_COST = 69.0
 
 _SYMBOL_BITS = 12
+CONTEXT_BITS = (ORDER - 1) * _SYMBOL_BITS
 _N_LETTERS = (1 << _SYMBOL_BITS) - 1
 # Multiplying by an odd number spreads keys over a hash table, and keeps them distinct.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _GRAMS_PER_LOOKUP = 1 << 15
 _RECENT_BITS = 20
+_CHUNKS_PER_COUNT = 4
 # How many sightings of a context the estimate from the next shorter one is worth.
 _SMOOTHING = 4.0
 _PUNCTUATION = ".,;:!?\"'()"
@@ -41,15 +44,12 @@ class CharModel:
     def cost(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The negative log probability of each symbol after its context."""
         grams = _append(contexts, symbols)
-        recent_grams, recent_costs = self._recent
         slots = ((grams * _SPREAD) >> (64 - _RECENT_BITS)).view(np.int64)
-        costs, missed = recent_costs[slots], np.flatnonzero(recent_grams[slots] != grams)
+        recalled = self._recent.take(slots)
+        costs, missed = recalled["cost"], np.flatnonzero(recalled["gram"] != grams)
         for at in range(0, len(missed), _GRAMS_PER_LOOKUP):
             part = missed[at : at + _GRAMS_PER_LOOKUP]
-            costs[part] = self._gram_costs(grams[part])
-            recent_grams[slots[part]] = grams[part]
-            kept = part[recent_grams[slots[part]] == grams[part]]
-            recent_costs[slots[kept]] = costs[kept]
+            costs[part] = self._learn(grams[part], slots[part])
         return costs
 
     def end_costs(self, contexts: np.ndarray) -> np.ndarray:
@@ -57,16 +57,26 @@ class CharModel:
         return self.cost(contexts, np.zeros_like(contexts))
 
     @cached_property
-    def _recent(self) -> tuple[np.ndarray, np.ndarray]:
+    def _recent(self) -> np.ndarray:
         """N-grams last asked for and their costs. Results never depend on what is remembered."""
-        return np.zeros(1 << _RECENT_BITS, np.uint64), np.zeros(1 << _RECENT_BITS, np.float32)
+        return np.zeros(1 << _RECENT_BITS, [("gram", np.uint64), ("cost", np.float64)])
+
+    def _learn(self, grams: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Work out and remember some costs. Of equal n-grams, the one left in its slot does it."""
+        numbers = np.arange(len(grams))
+        self._recent["gram"][slots] = numbers
+        holders = self._recent["gram"][slots].view(np.int64)
+        holders = np.where(grams[holders] == grams, holders, numbers)
+        own, entries = np.flatnonzero(holders == numbers), np.empty(len(grams), self._recent.dtype)
+        entries["gram"], entries["cost"][own] = grams, self._gram_costs(grams[own])
+        self._recent[slots[own]] = entries[own]
+        return entries["cost"][holders]
 
     def _gram_costs(self, grams: np.ndarray) -> np.ndarray:
         orders = np.array([[[n], [n + 1]] for n in range(ORDER)], np.uint64)
         keys = _keys(np.stack([grams >> _SYMBOL_BITS, grams]), orders)
-        counts = self.counts.look_up(keys.ravel()).reshape(keys.shape)
         probability = np.float32(2.0**-_SYMBOL_BITS)
-        for n_context, n_gram in counts:
+        for n_context, n_gram in self.counts.look_up(keys.ravel()).reshape(keys.shape):
             probability = (n_gram + _SMOOTHING * probability) / (n_context + _SMOOTHING)
         costs = -np.log(np.maximum(probability, np.exp(-MAX_COST)))
         return np.where(grams == 0, 0, summable(costs))
@@ -84,14 +94,18 @@ def symbol_of(letter: str) -> int:
 
 def advance(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The contexts after one more symbol each."""
-    return np.where(symbols == WORD_END, 0, _last(_append(contexts, symbols), ORDER - 1))
+    return _last(_append(contexts, symbols), ORDER - 1) * (symbols != WORD_END)
+
+
+def is_full(contexts: np.ndarray) -> np.ndarray:
+    """A mask of the contexts that hold as many symbols as one can."""
+    return contexts >= 1 << (CONTEXT_BITS - _SYMBOL_BITS)
 
 
 def spell(contexts: np.ndarray) -> np.ndarray:
     """The contexts' symbols, a row for each place from the first on, filled up with word ends."""
     for _ in range(ORDER - 2):
-        is_short = contexts == _last(contexts, ORDER - 2)
-        contexts = np.where(is_short, contexts << _SYMBOL_BITS, contexts)
+        contexts = np.where(is_full(contexts), contexts, contexts << _SYMBOL_BITS)
     return np.stack([_last(contexts >> (n * _SYMBOL_BITS), 1) for n in reversed(range(ORDER - 1))])
 
 
@@ -112,32 +126,37 @@ def fit_char_model(docs: DataFrame, max_held: int = MAX_HELD_ENTRIES) -> CharMod
 
 
 def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in row_chunks(batches):
-        words = split_words(texts)
-        spelled = pc.utf8_lower(pc.ascii_trim(words.distinct, _PUNCTUATION))
-        is_plain = pc.utf8_is_alpha(spelled)
-        plain = spelled.filter(is_plain).dictionary_encode()
-        uses = np.bincount(words.codes, minlength=len(spelled))
-        uses = np.bincount(plain.indices, uses[is_plain.to_numpy(zero_copy_only=False)])
-        if len(plain):
-            yield from _count_words(plain.dictionary, uses)
-
-
-def _count_words(words: pa.StringArray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
-    lengths = pc.utf8_length(words).to_numpy() + 1
-    symbols = _symbols(" ".join([*words.to_numpy(zero_copy_only=False), ""]))
-    places = np.arange(len(symbols)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    weights = np.repeat(uses, lengths)
-
-    grams = np.zeros_like(symbols)
-    for back in range(ORDER):
-        grams |= np.where(places >= back, np.roll(symbols, back), 0) << (back * _SYMBOL_BITS)
+    """The longest n-grams of several chunks are added up before the shorter ones are derived."""
+    counted = (_longest_grams(texts) for _, texts in row_chunks(batches))
+    while some := list(islice(counted, _CHUNKS_PER_COUNT)):
+        grams, weights = map(np.concatenate, zip(*some))
+        if len(grams):
+            yield from _all_orders(grams, weights)
+
+
+def _longest_grams(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    spelled = pc.utf8_lower(pc.ascii_trim(words.distinct, _PUNCTUATION))
+    is_plain = pc.utf8_is_alpha(spelled)
+    plain = pc.binary_join_element_wise(spelled.filter(is_plain), " ", "")
+    uses = np.bincount(words.codes, minlength=len(spelled))[is_plain.to_numpy(zero_copy_only=False)]
+
+    grams = symbols = _symbols(utf8_bytes(plain)[0].tobytes().decode())
+    is_inner = np.roll(symbols != WORD_END, 1)
+    for _ in range(ORDER - 1):
+        grams = _append(np.roll(grams, 1) * is_inner, symbols)
+    codes, grams = _encode(grams)
+    return grams, np.bincount(codes, np.repeat(uses, pc.utf8_length(plain).to_numpy()))
+
+
+def _all_orders(grams: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    n_words = weights[_last(grams, 1) == WORD_END].sum()
     for order in range(ORDER, 0, -1):
         codes, grams = _encode(_last(grams, order))
         weights = np.bincount(codes, weights)
         yield pa.record_batch({"key": _keys(grams, order), "n": weights})
     # The empty context precedes every symbol, and a word's start, at any length, every word.
-    starts = {0: weights.sum()} | dict.fromkeys(range(2, ORDER), uses.sum())
+    starts = {0: weights.sum()} | dict.fromkeys(range(2, ORDER), n_words)
     keys = np.concatenate([_keys(np.zeros(1, np.uint64), order) for order in starts])
     yield pa.record_batch({"key": keys, "n": list(starts.values())})
 

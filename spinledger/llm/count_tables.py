@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +27,23 @@ class HeldCounts:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, or 0."""
-        index, counts = self._indexed
-        return counts[index.get_indexer(pd.Index(keys, copy=False))]
+        known, counts, firsts, shift = self._index
+        keys = keys.view(np.uint64)
+        places = firsts.take((keys >> shift).view(np.int64)).astype(np.intp)
+        behind = np.flatnonzero(known.take(places) < keys)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[known[places[behind]] < keys[behind]]
+        return counts.take(places) * (known.take(places) == keys)
 
     @cached_property
-    def _indexed(self) -> tuple[pd.Index, np.ndarray]:
-        return pd.Index(self.keys), np.append(self.counts, np.float32(0))
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The sorted entries, and the first for each value of the keys' leading bits."""
+        keys = np.append(self.keys, -1).view(np.uint64)
+        order, bits = np.argsort(keys, kind="stable"), len(keys).bit_length() + 1
+        firsts = np.searchsorted(keys[order] >> 64 - bits, np.arange(1 << bits, dtype=np.uint64))
+        counts = np.append(self.counts, np.float32(0))
+        return keys[order], counts[order], firsts.astype(np.int32), 64 - bits
 
 
 @dataclass(frozen=True)

@@ -3,15 +3,14 @@
 Each written character has one or more readings: itself, a letter that it imitates, a word break, or
 nothing, as when it only repeats a letter or spaces a word out. The readings form a lattice, and
 Viterbi decoding finds the path with the lowest cost under the channel and a ``CharModel`` together.
-All words of a chunk are decoded at once, position by position, and each distinct word only once.
+All words of a chunk that have a choice are decoded at once, and each distinct word only once.
 Neighbours are decoded again as one run wherever a path that joins them could be the cheapest.
 """
 
-import re
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache, partial
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ from spinledger.llm.batches import (
     Words,
     lists_of,
     offsets_of,
-    owners_of,
     ranges,
     run_starts,
     split_words,
@@ -30,10 +28,12 @@ from spinledger.llm.batches import (
     utf8_bytes,
 )
 from spinledger.llm.char_model import (
+    CONTEXT_BITS,
     ORDER,
     WORD_END,
     CharModel,
     advance,
+    is_full,
     spell,
     summable,
     symbol_of,
@@ -77,27 +77,44 @@ _DRAWN_OUT = 0.7
 
 # A lattice takes about a hundred bytes per character, so it is built for few words at a time.
 _LATTICE_BYTES = 1 << 18
-_SPACES = re.compile("  +")
+# A word's number shares 64 bits with a context.
+_LATTICE_WORDS = 1 << (64 - CONTEXT_BITS)
+# The arrays for this many spaces stay in the processor's cache.
+_WORDS_PER_BLOCK = 1 << 16
+_MEMO_BYTES = 6 << 20
+# At a word's end these can only be a break.
+_CLOSING_MARKS = ".,;:?"
 
 
-class _Edges(NamedTuple):
-    """The ways in which words may begin or end: word ``i`` has ``counts[i]`` from ``firsts[i]``."""
+class _Edges:
+    """The ways that heads begin or tails end: the ``i``-th has ``counts[i]`` from ``firsts[i]``.
 
-    firsts: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    costs: np.ndarray
+    ``is_single`` says whether the character at that end stands alone.
+    """
+
+    def __init__(self, studied: pa.StructArray):
+        lists, is_single = studied.flatten()
+        offsets = lists.offsets.to_numpy().astype(np.intp)
+        self.firsts, self.counts = offsets[:-1], np.diff(offsets)
+        self.is_single = is_single.to_numpy(zero_copy_only=False)
+        self.contexts, self.costs = (field.to_numpy() for field in lists.values.flatten())
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each edge of these heads or tails: its owner's place among them, and its own number."""
+        firsts, counts = self.firsts.take(numbers), self.counts.take(numbers)
+        one, several = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
+        owners = np.append(one, several.repeat(counts[several]))
+        return owners, np.append(firsts.take(one), ranges(firsts[several], counts[several]))
 
-    @classmethod
-    def from_lists(cls, lists: pa.ListArray) -> "_Edges":
-        offsets = lists.offsets.to_numpy()
-        return cls(offsets[:-1], np.diff(offsets), *(f.to_numpy() for f in lists.values.flatten()))
 
-    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each edge of these words: its word's place among them, and its own number."""
-        offsets = offsets_of(self.counts[words])
-        owners = owners_of(offsets)
-        return owners, (self.firsts[words] - offsets[:-1])[owners] + np.arange(len(owners))
+class _Beginnings(_Edges):
+    """The edges of heads, of which each has at least one."""
+
+    def __init__(self, studied: pa.StructArray):
+        super().__init__(studied)
+        self.spelled = spell(self.contexts)
+        self.may_be_short = np.logical_or.reduceat(~is_full(self.contexts), self.firsts)
+        self.dearest = np.maximum.reduceat(self.costs, self.firsts)
 
 
 class Restorer:
@@ -105,44 +122,60 @@ class Restorer:
 
     def __init__(self, model: CharModel):
         self._model = model
-        self._studied = Memo(partial(_in_slices, self._study))
+        self._decoded = Memo(partial(_in_slices, self._decode), _MEMO_BYTES)
+        self._heads, self._tails = (
+            Memo(partial(_in_slices, partial(self._study, is_head=is_head)), _MEMO_BYTES)
+            for is_head in (True, False)
+        )
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
         """The restored form of each whole text."""
         written = split_words(texts)
-        studied = self._studied(written.distinct)
-        runs, codes, offsets = _merge_runs(written, _doubtful_spaces(written, studied, self._model))
-        restored = pa.concat_arrays([studied.field("alone"), self.decode(runs)])
+        written = written._replace(distinct=_folded(written.distinct))
+        heads, tails, n_sure = _outline(written.distinct)
+        bare = pc.ascii_rtrim(written.distinct, _CLOSING_MARKS)
+        is_unsure = pc.less(n_sure, pc.utf8_length(bare))
+        alone = pc.replace_with_mask(bare, is_unsure, self._decoded(bare.filter(is_unsure)))
+
+        runs, codes, offsets = _merge_runs(written, self._open_spaces(written, heads, tails))
+        restored = pa.concat_arrays([alone, _in_slices(self._decode, runs)])
         is_worded = (pc.binary_length(restored).to_numpy() > 0)[codes]
         words = lists_of(restored.take(codes[is_worded]), offsets_of(is_worded)[offsets])
         return pc.binary_join(words, " ")
 
     def decode(self, spans: pa.StringArray) -> pa.StringArray:
         """The best path through the lattice of each word or run of fragments, however long."""
-        return _in_slices(self._decode, spans)
+        return _in_slices(self._decode, _folded(spans))
 
     def _decode(self, spans: pa.StringArray) -> pa.StringArray:
         lattice = _lattice(_code_points(spans))
         read = lattice.points[best_path(self._model, lattice)]
-        decoded = read[read > 0].tobytes().decode("utf-32-le")
-        lines = pc.split_pattern(pa.array([_SPACES.sub(" ", decoded)]), "\n").flatten()
-        return pc.ascii_trim(lines[:-1], " ")
-
-    def _study(self, words: pa.StringArray) -> pa.StructArray:
-        """Each word's best reading alone, and how it may begin and end between two others."""
+        read = read[read > 0]
+        return pc.ascii_trim(_lines(_text(read[run_starts(read) | (read != ord(" "))])), " ")
+
+    def _open_spaces(
+        self, words: Words, heads: pa.DictionaryArray, tails: pa.DictionaryArray
+    ) -> np.ndarray:
+        edges = _Beginnings(self._heads(heads.dictionary)), _Edges(self._tails(tails.dictionary))
+        numbers = [own.indices.to_numpy().astype(np.intp) for own in (heads, tails)]
+        is_followed = np.ones(len(words.codes) + 1, bool)
+        is_followed[words.offsets - 1] = False
+        cuts = [*words.offsets[run_starts(words.offsets // _WORDS_PER_BLOCK)], len(words.codes)]
+        is_open = np.zeros(len(words.codes), bool)
+        for block in (slice(a, b) for a, b in pairwise(cuts) if a < b):
+            per_word = (own.take(words.codes[block]) for own in numbers)
+            is_open[block] = _doubtful_spaces(self._model, *edges, *per_word, is_followed[block])
+        return is_open
+
+    def _study(self, parts: pa.StringArray, is_head: bool) -> pa.StructArray:
+        """How each head may begin, or each tail end, between two other words."""
         before, after = "xy ", " xy\n"
-        points = _code_points(words, before, after)
+        points = _code_points(parts, before, after)
         bounds = np.append(0, np.flatnonzero(points == ord("\n")) + 1)
         starts, ends = bounds[:-1] + len(before), bounds[1:] - len(after)
-        lattice, is_single = _lattice(points), _singles(_kinds(points)[1])
-        fields = {
-            "alone": self.decode(words),
-            "beginnings": _beginnings(self._model, lattice, starts, ends),
-            "endings": _endings(self._model, lattice, starts, ends),
-            "begins_single": is_single[starts],
-            "ends_single": is_single[ends - 1],
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        edges = (_beginnings if is_head else _endings)(self._model, _lattice(points), starts, ends)
+        is_single = _singles(_kinds(*_distinct(points))[1])[starts if is_head else ends - 1]
+        return pa.StructArray.from_arrays([edges, is_single], ["edges", "is_single"])
 
 
 @lru_cache(maxsize=1 << 16)
@@ -180,41 +213,80 @@ def _is_letter(character: str) -> bool:
 
 
 def _in_slices(work: Callable[[pa.StringArray], pa.Array], spans: pa.StringArray) -> pa.Array:
-    slices = list(text_chunks(spans, _LATTICE_BYTES)) or [spans]
-    return pa.concat_arrays([work(some) for some in slices])
+    blocks = [spans[at : at + _LATTICE_WORDS] for at in range(0, len(spans), _LATTICE_WORDS)]
+    slices = [some for block in blocks for some in text_chunks(block, _LATTICE_BYTES)]
+    return pa.concat_arrays([work(some) for some in slices or [spans]])
+
+
+def _folded(spans: pa.StringArray) -> pa.StringArray:
+    return _lines(unicodedata.normalize("NFKC", _joined(spans, "", "\n")).lower())
 
 
 def _code_points(spans: pa.StringArray, before: str = "", after: str = "\n") -> np.ndarray:
-    content, _ = utf8_bytes(pc.binary_join_element_wise(before, spans, after, ""))
-    lines = unicodedata.normalize("NFKC", content.tobytes().decode()).lower()
-    return np.frombuffer(lines.encode("utf-32-le"), np.uint32)
+    return np.frombuffer(_joined(spans, before, after).encode("utf-32-le"), np.uint32)
+
+
+def _joined(spans: pa.StringArray, before: str, after: str) -> str:
+    return utf8_bytes(pc.binary_join_element_wise(before, spans, after, ""))[0].tobytes().decode()
 
 
-def _doubtful_spaces(words: Words, studied: pa.StructArray, model: CharModel) -> np.ndarray:
+def _text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
+
+
+def _lines(text: str) -> pa.StringArray:
+    return pc.split_pattern(pa.array([text]), "\n").flatten()[:-1]
+
+
+def _outline(words: pa.StringArray) -> tuple[pa.DictionaryArray, pa.DictionaryArray, np.ndarray]:
+    """Each word's head and tail, and with how many sure letters it starts.
+
+    A letter is sure if it has no other reading, and nothing reaches past a context full of them. So
+    only the head, up to the first such context, and the tail, from the last, bear on other words.
+    """
+    points = _code_points(words)
+    alphabet, characters = _distinct(points)
+    is_plain = [_is_letter(chr(point)) and chr(point) not in LOOKALIKES for point in alphabet]
+    unsure = np.flatnonzero(~(np.array(is_plain, bool).take(characters) & run_starts(points)))
+    n_sure, lasts = np.diff(unsure, prepend=-1) - 1, np.flatnonzero(points[unsure] == ord("\n"))
+    firsts, ends = np.append(0, lasts + 1)[:-1], unsure[lasts]
+    starts = unsure[firsts] - n_sure[firsts]
+
+    full = np.flatnonzero(n_sure >= ORDER - 1)
+    filled = np.append((unsure - n_sure)[full] + ORDER - 1, len(points))
+    filling = np.append(0, unsure[full] - (ORDER - 1))
+    head_ends = np.minimum(filled[np.searchsorted(full, firsts)], ends)
+    tail_starts = np.maximum(filling[np.searchsorted(full, lasts, side="right")], starts)
+
+    def parts(lefts: np.ndarray, rights: np.ndarray) -> pa.DictionaryArray:
+        taken = points.take(ranges(lefts, rights + 1 - lefts))
+        taken[np.cumsum(rights + 1 - lefts) - 1] = ord("\n")
+        return _lines(_text(taken)).dictionary_encode()
+
+    return parts(starts, head_ends), parts(tail_starts, ends), n_sure[firsts]
+
+
+def _doubtful_spaces(
+    model: CharModel,
+    beginnings: _Beginnings,
+    endings: _Edges,
+    heads: np.ndarray,
+    tails: np.ndarray,
+    is_followed: np.ndarray,
+) -> np.ndarray:
     """A mask of the words that may go on after the white space, as in "b a d" and "terr ible".
 
     Every ending of a word is tried with every beginning of the next, and on through words shorter
     than a context. A space stays closed only if no such path is cheaper than with its breaks.
     """
-    codes = words.codes
-    if not len(codes):
-        return np.zeros(0, bool)
-    beginnings, endings = (_Edges.from_lists(studied.field(f)) for f in ("beginnings", "endings"))
-    begins_single, ends_single = (
-        studied.field(name).to_numpy(zero_copy_only=False)[codes]
-        for name in ("begins_single", "ends_single")
-    )
-    is_followed = np.ones(len(codes), bool)
-    is_followed[words.offsets - 1] = False
+    begins_single, ends_single = beginnings.is_single[heads], endings.is_single[tails]
     is_spaced = is_followed & ends_single & np.roll(begins_single, -1)
     is_open = is_spaced.copy()
     tolls = np.where(is_spaced, _SPACED_OUT - _BREAK_AMONG_SPACED, _STRAY_SEPARATOR)
 
-    spelled = spell(beginnings.contexts)
-    is_short = spelled[-1] == WORD_END
-    may_be_short = np.logical_or.reduceat(is_short, beginnings.firsts)[codes]
+    may_be_short = beginnings.may_be_short[heads]
     # A join saves at most the cost of the beginnings that follow, up to that of the next long word.
-    dearest = np.maximum.reduceat(beginnings.costs, beginnings.firsts)[codes]
+    dearest = beginnings.dearest[heads]
     savings = np.cumsum(np.maximum(dearest - np.roll(tolls, 1), 0))
     stops = np.flatnonzero(~(may_be_short & is_followed))
     stops = np.repeat(stops, np.diff(stops, prepend=-1))
@@ -222,35 +294,38 @@ def _doubtful_spaces(words: Words, studied: pa.StructArray, model: CharModel) ->
 
     # A path's excess is what it has cost so far beyond breaking at each of its spaces.
     origins = np.flatnonzero(is_followed & ~is_open)
-    paths, edges = endings.of(codes[origins])
+    paths, edges = endings.of(tails[origins])
     origins, contexts, excess = origins[paths], endings.contexts[edges], endings.costs[edges]
     for distance in range(1, ORDER):
-        paths, edges = beginnings.of(codes[origins + distance])
+        paths, edges = beginnings.of(heads[origins + distance])
         origins, contexts = origins[paths], contexts[paths]
         places = origins + distance
         excess = excess[paths] + tolls[places - 1] - beginnings.costs[edges]
         limits = savings_after[places]
+        going = np.flatnonzero(excess < limits)
+        for symbols in beginnings.spelled:
+            letters = symbols.take(edges.take(going))
+            going, letters = going[letters != WORD_END], letters[letters != WORD_END]
+            before = contexts.take(going)
+            excess[going] = raised = excess.take(going) + model.cost(before, letters)
+            contexts[going] = advance(before, letters)
+            going = going[raised < limits.take(going)]
         alive = np.flatnonzero(excess < limits)
-        for symbols in spelled:
-            going = alive[symbols[edges[alive]] != WORD_END]
-            letters = symbols[edges[going]]
-            excess[going] += model.cost(contexts[going], letters)
-            contexts[going] = advance(contexts[going], letters)
-            alive = alive[excess[alive] < limits[alive]]
-        has_ended = is_short[edges[alive]]
-        is_cheaper = excess[alive] + has_ended * model.end_costs(contexts[alive]) < 0
-        is_open[origins[alive[is_cheaper], None] + np.arange(distance)] = True
-        alive = alive[has_ended & is_followed[places[alive]]]
+        ended = alive[~is_full(beginnings.contexts[edges[alive]])]
+        outcomes = excess.copy()
+        outcomes[ended] += model.end_costs(contexts[ended])
+        is_open[origins[alive[outcomes[alive] < 0], None] + np.arange(distance)] = True
+        alive = ended[is_followed[places[ended]]]
         origins, contexts, excess = origins[alive], contexts[alive], excess[alive]
     # Paths that are still undecided, or start among spaced-out letters, are left to the decoder.
     origins, reach = np.append(origins, np.flatnonzero(is_spaced)), np.zeros_like(stops)
     reach[origins] = stops[origins + 1]
-    is_open |= np.maximum.accumulate(reach) > np.arange(len(codes))
+    is_open |= np.maximum.accumulate(reach) > np.arange(len(heads))
 
     # After a join, a word that may begin in several ways need not end as it does alone.
-    passes_on = is_followed & np.roll(is_followed, 1) & (beginnings.counts > 1)[codes]
+    passes_on = is_followed & np.roll(is_followed, 1) & (beginnings.counts > 1)[heads]
     deciding = np.flatnonzero(is_open | ~passes_on)
-    return np.repeat(is_open[deciding], np.diff(deciding, append=len(codes)))
+    return np.repeat(is_open[deciding], np.diff(deciding, append=len(heads)))
 
 
 def _beginnings(
@@ -264,7 +339,7 @@ def _beginnings(
     starts, ends = np.searchsorted(kept, starts), np.searchsorted(kept, ends)
 
     words, contexts = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
-    found, step = [np.zeros((2, 0), np.uint64)], 0
+    found, step = [contexts[:0]], 0
     while len(words):
         positions = starts[words] + step
         counts = lattice.counts[positions]
@@ -273,19 +348,18 @@ def _beginnings(
         is_letter = lattice.symbols[chosen] != WORD_END
         contexts = np.where(is_letter, advance(contexts, lattice.symbols[chosen]), contexts)
         step += 1
-        is_done = (lattice.points[chosen] > 0) & ~is_letter | (spell(contexts)[-1] != WORD_END)
+        is_done = (lattice.points[chosen] > 0) & ~is_letter | is_full(contexts)
         is_done |= starts[words] + step >= ends[words]
-        states = np.stack([words.astype(np.uint64), contexts])
-        found.append(states[:, is_done])
-        words, contexts = _distinct_columns(states[:, ~is_done])
-        words = words.astype(np.int64)
-    words, contexts = _distinct_columns(np.hstack(found))
+        states = words.astype(np.uint64) << CONTEXT_BITS | contexts
+        found.append(states[is_done])
+        words, contexts = _distinct_states(states[~is_done])
+    words, contexts = _distinct_states(np.concatenate(found))
 
     read, costs = np.zeros_like(contexts), np.zeros(len(contexts))
     for symbols in spell(contexts):
         costs += model.cost(read, symbols)
         read = advance(read, symbols)
-    return _edge_lists(len(starts), words.astype(np.int64), contexts, costs)
+    return _edge_lists(len(starts), words, contexts, costs)
 
 
 def _endings(
@@ -308,9 +382,10 @@ def _edge_lists(
     return lists_of(edges, offsets_of(np.bincount(words, minlength=n_words)))
 
 
-def _distinct_columns(values: np.ndarray) -> np.ndarray:
-    values = values[:, np.lexsort(values)]
-    return values[:, run_starts(values[0]) | run_starts(values[1])]
+def _distinct_states(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    states = np.sort(states)
+    words, contexts = np.divmod(states[run_starts(states)], 1 << CONTEXT_BITS)
+    return words.astype(np.int64), contexts
 
 
 def _merge_runs(words: Words, goes_on: np.ndarray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -332,9 +407,8 @@ def _lattice(points: np.ndarray) -> Lattice:
     if not len(points):
         return Lattice(*(np.zeros(0, kind) for kind in (int, int, np.uint32, np.uint64, float)))
     alphabet, characters = _distinct(points)
-    alphabet = [chr(point) for point in alphabet]
     is_end = points == ord("\n")
-    is_letter, is_wordlike = _kinds(points)
+    is_letter, is_wordlike = _kinds(alphabet, characters)
     is_separator = ~is_wordlike & ~is_end
 
     def at(mask: np.ndarray, distance: int) -> np.ndarray:
@@ -344,8 +418,8 @@ def _lattice(points: np.ndarray) -> Lattice:
         return at(is_wordlike, side) | at(is_separator, side) & at(is_wordlike, 2 * side)
 
     def has_letters_between(is_bound: np.ndarray) -> np.ndarray:
-        stretches = np.cumsum(is_bound) - is_bound
-        return (np.bincount(stretches, is_letter) > 0)[stretches]
+        starts = np.flatnonzero(at(is_bound, -1))
+        return np.logical_or.reduceat(is_letter, starts).repeat(np.diff(starts, append=len(points)))
 
     is_single = _singles(is_wordlike)
     is_spaced = at(is_single, -1) & at(is_single, 1) & ~is_end
@@ -366,7 +440,7 @@ def _lattice(points: np.ndarray) -> Lattice:
     options = []
     for situation in np.transpose(np.unravel_index(situations, shape)).tolist():
         character, *setting, has_letters = situation
-        found = list(readings(alphabet[character], *setting).items())
+        found = list(readings(chr(alphabet[character]), *setting).items())
         options.append(found if has_letters else found[:1])
     counts = np.array([len(found) for found in options])
     texts, costs = zip(*[reading for found in options for reading in found])
@@ -380,12 +454,11 @@ def _lattice(points: np.ndarray) -> Lattice:
     )
 
 
-def _kinds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _kinds(alphabet: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Masks of the letters, and of all that is or imitates a letter."""
-    alphabet, characters = _distinct(points)
     is_letter = np.array([_is_letter(chr(point)) for point in alphabet], bool)
     is_leet = np.array([chr(point) in LEET for point in alphabet], bool)
-    return is_letter[characters], (is_letter | is_leet)[characters]
+    return is_letter.take(characters), (is_letter | is_leet).take(characters)
 
 
 def _singles(is_wordlike: np.ndarray) -> np.ndarray:
@@ -393,5 +466,9 @@ def _singles(is_wordlike: np.ndarray) -> np.ndarray:
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    """The distinct ones among some small numbers, and each number's place among those."""
+    values = values.astype(np.intp, copy=False)
+    places = np.bincount(values)
+    distinct = np.flatnonzero(places)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(values)

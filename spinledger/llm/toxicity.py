@@ -148,12 +148,11 @@ def _features(
     def beginnings(words: pa.StringArray, length: int) -> pa.StringArray:
         return pc.utf8_slice_codeunits(words, 0, length)
 
-    words, known = split_words(restored), pa.array(terms, pa.string())
-    shortest = _STEM_LENGTHS[0]
-    begins_alike = pc.is_in(beginnings(words.distinct, shortest), beginnings(known, shortest))
-    places = np.flatnonzero(begins_alike.to_numpy(zero_copy_only=False)[words.codes])
-    rows = np.searchsorted(words.offsets, places, side="right") - 1
-    used = words.distinct.take(words.codes[places])
+    texts, known = pc.ascii_split_whitespace(restored), pa.array(terms, pa.string())
+    words, shortest = texts.flatten(), _STEM_LENGTHS[0]
+    begins_alike = pc.is_in(beginnings(words, shortest), beginnings(known, shortest))
+    places = np.flatnonzero(begins_alike.to_numpy(zero_copy_only=False))
+    rows, used = np.searchsorted(texts.offsets, places, side="right") - 1, words.take(places)
 
     stems = [pc.binary_join_element_wise(beginnings(used, n), "-", "") for n in _STEM_LENGTHS]
     lengths, cells = pc.utf8_length(used).to_numpy(), []

@@ -15,12 +15,11 @@ from typing import NamedTuple
 import numpy as np
 
 from spinledger.llm.batches import offsets_of, owners_of, ranges, run_starts
-from spinledger.llm.char_model import MAX_COST, ORDER, WORD_END, CharModel, advance
+from spinledger.llm.char_model import CONTEXT_BITS, MAX_COST, ORDER, WORD_END, CharModel, advance
 
 _PIECE_LENGTH = 60
 _SEGMENTS_PER_PASS = 1 << 14
 _HYPOTHESES_PER_STEP = 1 << 17
-_SEGMENT_SHIFT = 48
 # A context bears on so few further symbols that it cannot make up for more than this.
 _HOPELESS = (ORDER - 1) * MAX_COST
 
@@ -198,7 +197,7 @@ def _viterbi(
         is_read = lattice.points[chosen] > 0
         costs = costs[parents] + lattice.costs[chosen] + is_read * model.cost(contexts, symbols)
         contexts = np.where(is_read, advance(contexts, symbols), contexts)
-        best = _cheapest(lanes.astype(np.uint64) << _SEGMENT_SHIFT | contexts, costs)
+        best = _cheapest(lanes.astype(np.uint64) << CONTEXT_BITS | contexts, costs)
         lanes, contexts, costs = lanes[best], contexts[best], costs[best]
         trail.append((parents[best].astype(np.int32), choices[best].astype(np.uint8)))
 

@@ -134,6 +134,13 @@ def test_restoring_equals_decoding_with_every_space_open(used_to_splits):
     assert used_to_splits.restore(texts).to_pylist() == used_to_splits.decode(texts).to_pylist()
 
 
+def test_words_that_cannot_go_on_leave_their_neighbours_alone(used_to_splits):
+    texts = pa.array(["bade... lo ser", "## id iot ...", "", "wo rthless book?.."])
+    restored = ["bade loser", "idiot", "", "worthless book"]
+    assert used_to_splits.restore(texts).to_pylist() == restored
+    assert used_to_splits.restore(texts[2:3]).to_pylist() == [""]
+
+
 def test_unseen_letters_take_no_counts_from_a_corpus_of_many_ngrams(spark):
     # Random letters, made up for the test.
     rng = random.Random(4)
