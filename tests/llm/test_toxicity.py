@@ -5,6 +5,7 @@ The insults and their disguised spellings are made up for the tests.
 
 import gc
 import random
+import unicodedata
 from collections import Counter
 from itertools import permutations, product
 
@@ -165,7 +166,8 @@ def test_each_of_hundreds_of_abusive_words_is_learned(spark):
 
 def plain_decoding(characters, text: str) -> tuple[float, str]:
     """The cost and words of the cheapest path, by one walk over the text with every space open."""
-    lattice = deobfuscation._lattice(deobfuscation._code_points(pa.array([text])))
+    folded = unicodedata.normalize("NFKC", text).lower()
+    lattice = deobfuscation._lattice(deobfuscation._code_points(pa.array([folded])))
     best = {0: (0.0, "")}
     for first, count in zip(lattice.firsts, lattice.counts):
         before, contexts, best = best, np.array(list(best), np.uint64), {}
