@@ -1,28 +1,34 @@
-WITH judged AS (
-    SELECT *, last_purchase <= max(last_purchase) OVER () - to_months(3) AS lapsed,
-           billed * count(*) OVER () > sum(billed) OVER ()
-               AND tenure * count(*) OVER () <= sum(tenure) OVER () AS promising
+WITH overall AS (
+    SELECT count(*) AS n_buyers, sum(billed) AS all_billed, sum(tenure) AS all_tenure,
+           max(last_purchase) AS latest
     FROM buyer
 ), market AS (
     SELECT billing_country AS country,
            coalesce(sum(total) FILTER (age < 12), 0)
                > coalesce(sum(total) FILTER (age BETWEEN 12 AND 23), 0) AS growing
-    FROM (SELECT *, date_diff('month', invoice_date, max(invoice_date) OVER ()) AS age FROM invoice)
-    GROUP BY ALL
-), member AS (
-    SELECT customer_id, country, billed,
-           unnest(['loyalty', 'stagnant_market', 'lower_income']) AS audience,
-           unnest([promising,
-                   lapsed AND country IS NOT NULL AND growing IS NOT TRUE,
-                   lapsed AND isfinite(income) AND income < (
-                       SELECT median(income) FROM country_indicator WHERE isfinite(income))]) AS belongs
-    FROM judged
+    FROM (SELECT *, date_diff('month', invoice_date, latest) AS age FROM invoice, overall)
+    GROUP BY billing_country
+), wealth AS (
+    SELECT country, income < median(income) OVER () AS poorer
+    FROM country_indicator
+    WHERE isfinite(income)
+), unwilling AS (
+    SELECT DISTINCT customer_id, true AS unsubscribed FROM reaction WHERE kind = 'unsubscribe'
+), judged AS (
+    SELECT customer_id, country, billed, growing, poorer, unsubscribed,
+           last_purchase <= latest - to_months(3) AS lapsed,
+           billed * n_buyers > all_billed AND tenure * n_buyers <= all_tenure AS promising
+    FROM (SELECT * FROM buyer, overall)
     JOIN store_customer USING (customer_id)
     LEFT JOIN market USING (country)
-    LEFT JOIN country_indicator USING (country)
+    LEFT JOIN wealth USING (country)
+    LEFT JOIN unwilling USING (customer_id)
 )
 SELECT audience, customer_id, country, billed::DOUBLE AS billed,
-       EXISTS (SELECT 1 FROM reaction
-               WHERE kind = 'unsubscribe' AND reaction.customer_id = member.customer_id) AS suppressed
-FROM member
-WHERE belongs
+       unsubscribed IS NOT NULL AS suppressed
+FROM judged, (VALUES ('loyalty'), ('stagnant_market'), ('lower_income')) AS listed(audience)
+WHERE CASE audience
+          WHEN 'loyalty' THEN promising
+          WHEN 'stagnant_market' THEN lapsed AND country IS NOT NULL AND growing IS NOT TRUE
+          ELSE lapsed AND poorer
+      END
