@@ -8,7 +8,7 @@ from spinledger.functions.numbers import or_zero, summed
 from spinledger.jobs.running import start_job
 from spinledger.plans.buyers import buyer_history, favourite_genre, months_before_latest
 from spinledger.plans.catalogue import tracks
-from spinledger.plans.sales import track_sales
+from spinledger.plans.sales import line_load, per_invoice, track_sales
 from spinledger.settings import INACTIVE_MONTHS
 from spinledger.sources.outputs import Location
 from spinledger.sources.store import Source, Store
@@ -73,11 +73,10 @@ def basket_matrix(spark: SparkSession, source: Source, output: Location = None)
     genre_ids = _genre_ids(spark, store)
     columns = [f"genre_{genre_id}" for genre_id in genre_ids]
     place = F.array_position(F.lit(genre_ids).cast("array<long>"), F.col("genre_id")) - 1
+    places = tracks(store).withColumn("place", place)
+    lines = line_load(store).look_up(store["invoice_line"], places, "track_id")
     matrix = (
-        store["invoice_line"]
-        .join(tracks(store).withColumn("place", place), "track_id")
-        .groupBy("invoice_id")
-        .agg(collect_bits(F.col("place"), len(columns)).alias("held"))
+        per_invoice(lines, store, collect_bits(F.col("place"), len(columns)).alias("held"))
         .select(
             "invoice_id",
             count_common_bits(["held"], len(columns)).cast("long").alias("n_genres"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spinledger import FolderStore
+from spinledger.jobs import marts
 from spinledger.operators.sizing import TASK_ROWS, Load, measure_load
 from spinledger.reports import quality
 from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
@@ -88,6 +89,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
     ("query", "keys"),
     [
         (quality.invoice_reconciliation, ["invoice_id", "track_id"]),
+        (marts.basket_matrix, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
