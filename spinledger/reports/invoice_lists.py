@@ -10,7 +10,13 @@ from spinledger.operators.profiling import find_duplicates
 from spinledger.operators.ranking import top_rows, top_with_ties
 from spinledger.operators.skew import attach
 from spinledger.plans.buyers import months_before_latest
-from spinledger.plans.sales import billed_in, billing_place, invoice_contents, priced_lines
+from spinledger.plans.sales import (
+    billed_in,
+    billing_place,
+    invoice_contents,
+    per_invoice,
+    priced_lines,
+)
 from spinledger.settings import HOME_COUNTRY, INACTIVE_MONTHS, OPENING, Period
 from spinledger.sources.store import Source, open_store
 
@@ -106,7 +112,7 @@ def unexplained_charges(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = open_store(spark, source)
     net = F.round(F.sum(F.col("revenue") * (1 - or_zero("discount"))), 2)
-    values = priced_lines(store).groupBy("invoice_id").agg(net.alias("net_value"))
+    values = per_invoice(priced_lines(store), store, net.alias("net_value"))
     compared = store["invoice"].join(values, "invoice_id", "left").fillna(0, "net_value")
     compared = compared.withColumn("unexplained", F.col("total") - F.col("net_value"))
     differing = compared.where(F.col("unexplained") != 0)
