@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger import FolderStore
 from spinledger.jobs import marts
 from spinledger.operators.sizing import TASK_ROWS, Load, measure_load
-from spinledger.reports import invoice_lists, quality
+from spinledger.reports import customers, invoice_lists, quality
 from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
 
 ROWS_PER_TASK = 400
@@ -91,6 +91,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (quality.invoice_reconciliation, ["invoice_id", "track_id"]),
         (marts.basket_matrix, ["invoice_id", "track_id"]),
         (invoice_lists.unexplained_charges, ["invoice_id", "track_id"]),
+        (customers.order_value_factors, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
