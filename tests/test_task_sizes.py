@@ -92,6 +92,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (marts.basket_matrix, ["invoice_id", "track_id"]),
         (invoice_lists.unexplained_charges, ["invoice_id", "track_id"]),
         (customers.order_value_factors, ["invoice_id", "track_id"]),
+        (customers.top_customers_per_country, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
