@@ -16,8 +16,8 @@ the subsets of a bulk order is ever listed.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.numbers import or_zero, summed
 from spinledger.operators.baskets import NARROW_ITEMS, Baskets, same_baskets
-from spinledger.operators.skew import attach, max_group_rows, split_heavy
+from spinledger.operators.skew import attach, broadcast_if_few, max_group_rows, split_heavy
 from spinledger.operators.stacking import stack
 from spinledger.session import shuffle_partitions
 from spinledger.sources.scratch import materialise
@@ -125,19 +125,27 @@ def _search(
         branches = materialise(
             visits.groupBy(*_BRANCH)
             .agg(F.sum("weight").alias("n"), *summed("load"), F.bool_or("proposes").alias("open"))
-            .where(F.col("open") & (F.col("n") >= min_baskets))
+            .where("open")
         )
-        visits, is_heavy = visits.select("row", *_BRANCH), F.col("load") > task_load
+        is_frequent = F.col("n") >= min_baskets
+        is_heavy = is_frequent & (F.col("load") > task_load)
         light_load = or_zero(F.sum(F.when(~is_heavy, F.col("load"))))
         load, n_heavy = branches.agg(light_load, F.count_if(is_heavy)).first()
 
-        light = attach(visits, branches.where(~is_heavy), _BRANCH, "left_semi")
+        # A small basket costs less to carry to each of its branches than to look up again.
+        is_small = F.col("proposes") & (F.size("items") <= NARROW_ITEMS)
+        heavy = broadcast_if_few(branches.where(is_heavy).select(*_BRANCH, "n"), n_heavy)
+        carried = attach(visits.where(is_small), heavy, _BRANCH, "left_anti")
+        listed = visits.where(~is_small).select("row", *_BRANCH)
+        listed = attach(listed, branches.where(is_frequent & ~is_heavy), _BRANCH, "left_semi")
         n_groups = max(load // task_load + 1, shuffle_partitions(rows.sparkSession))
-        yield _search_in_tasks(_dealt(rows, light, n_groups, scattered is not None), min_baskets)
+        dealt = _dealt(carried, rows.where(~is_small), listed, n_groups, scattered is not None)
+        yield _search_in_tasks(dealt, min_baskets)
         if not n_heavy:
             return
-        heavy = attach(visits, branches.where(is_heavy), _BRANCH, "inner")
-        held = attach(rows, heavy.select(*_ROW, "pivot", "n"), _ROW, "inner")
+        carried = attach(visits.where(is_small).drop("load"), heavy, _BRANCH, "inner")
+        listed = attach(visits.where(~is_small).select("row", *_BRANCH), heavy, _BRANCH, "inner")
+        held = carried.unionByName(attach(rows.where(~is_small), listed, _ROW, "inner"))
         closures = materialise(_closures(held))
         yield closures.select(F.concat("chosen", "closure").alias("chosen"), "n")
         rows = materialise(_conditional(attach(held, closures.drop("n"), _BRANCH, "inner")))
@@ -166,14 +174,19 @@ def _conditional(held: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(rows: DataFrame, visits: DataFrame, n_groups: int, has_scattered: bool) -> DataFrame:
+def _dealt(
+    carried: DataFrame, rows: DataFrame, visits: DataFrame, n_groups: int, has_scattered: bool
+) -> DataFrame:
     """A basket goes once to each ``group`` that has any of its branches, with their ``pivots``.
 
-    Of a scattered basket, a group gets only the items that its other baskets propose.
+    Visits that have ``carried`` their basket along go as they are. Of a scattered basket, a group
+    gets only the items that its other baskets propose.
     """
     group = F.pmod(F.xxhash64(*_BRANCH), F.lit(n_groups)).cast("int").alias("group")
     sent = visits.groupBy(*_ROW, group).agg(F.collect_list("pivot").alias("pivots"))
     whole = attach(sent, rows.where(~_is_scattered()), _ROW, "inner")
+    carried = carried.withColumns({"group": group, "pivots": F.array("pivot")})
+    whole = whole.unionByName(carried.select(*whole.columns))
     if not has_scattered:
         return whole
     proposed = whole.where("proposes").select("chosen", "group", F.explode("items").alias("item"))
@@ -196,12 +209,13 @@ def _search_in_tasks(rows: DataFrame, min_baskets: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         branches = defaultdict(list)
         for batch in batches:
-            columns = batch.select(["chosen", "pivots", *_Basket._fields]).to_pydict()
-            for chosen, pivots, items, weight, proposes in zip(*columns.values()):
+            columns = batch.select(["chosen", "pivots", *_Basket._fields]).columns
+            for chosen, pivots, items, weight, proposes in zip(*map(_values, columns)):
                 basket = _Basket(frozenset(items), weight, proposes)
                 for pivot in pivots:
                     branches[frozenset(chosen), pivot].append(basket)
-        found = _extend([(*branch, own) for branch, own in branches.items()], min_baskets)
+        frequent = [(*key, own) for key, own in branches.items() if _weight(own) >= min_baskets]
+        found = _extend(frequent, min_baskets)
         while batch := list(islice(found, _SETS_PER_BATCH)):
             yield pa.record_batch(list(zip(*batch)), names=["chosen", "n"])
 
@@ -209,6 +223,18 @@ def _search_in_tasks(rows: DataFrame, min_baskets: int) -> DataFrame:
     return dealt.groupBy("group").applyInArrow(search, "chosen array<long>, n long")
 
 
+def _values(column: pa.Array) -> Iterable:
+    """A column without nulls as Python values. By way of numpy, no Arrow scalar is made."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    values, offsets = _values(column.flatten()), column.offsets.to_numpy()
+    return (values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist()))
+
+
+def _weight(baskets: list[_Basket]) -> int:
+    return sum([basket.weight for basket in baskets])
+
+
 def _extend(
     branches: list[tuple[frozenset[int], int, list[_Basket]]], min_baskets: int
 ) -> Iterator[tuple[list[int], int]]:
@@ -219,7 +245,7 @@ def _extend(
         if min(closure - chosen) < pivot:
             continue
         chosen |= closure
-        yield list(chosen), sum(basket.weight for basket in baskets)
+        yield list(chosen), _weight(baskets)
 
         proposed = set().union(*(basket.items for basket in baskets if basket.proposes))
         later, holders = {item for item in proposed - closure if item > pivot}, defaultdict(list)
@@ -227,5 +253,5 @@ def _extend(
             for item in later & basket.items:
                 holders[item].append(basket)
         for item, own in holders.items():
-            if sum(basket.weight for basket in own) >= min_baskets:
+            if _weight(own) >= min_baskets:
                 branches.append((chosen, item, own))

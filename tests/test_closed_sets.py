@@ -5,6 +5,7 @@ import random
 import pytest
 
 from spinledger import FolderStore
+from spinledger.operators import closed_sets as search
 from spinledger.operators.baskets import gather_baskets
 from spinledger.operators.closed_sets import closed_sets
 from spinledger.operators.skew import MAX_GROUP_ROWS
@@ -53,6 +54,22 @@ def test_an_item_of_every_basket_is_in_every_set(spark):
     assert rows_of(closed_sets(gathered, 2, task_load=1)) == plain_closed_sets(baskets, 2)
 
 
+def test_small_baskets_reach_their_branches_without_being_looked_up(spark, monkeypatch):
+    looked_up, attach = [], search.attach
+
+    def note_baskets(rows, summary, keys, how="left"):
+        if "row" in keys:
+            looked_up.append(summary.count())
+        return attach(rows, summary, keys, how)
+
+    monkeypatch.setattr(search, "attach", note_baskets)
+    baskets = mixed_baskets()[:150]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    gathered = gather_baskets(frame_of(spark, rows, "order long, item long"), "order", ["item"])
+    assert rows_of(closed_sets(gathered, 3, task_load=150)) == plain_closed_sets(baskets, 3)
+    assert looked_up and not any(looked_up)
+
+
 def test_equal_bulk_orders_give_one_set(spark):
     store = FolderStore(spark, sample_tables("sf0.001"))
     bulk = spark.range(5 * 30_000).selectExpr("-1 - id % 5 AS invoice_id", "id DIV 5 AS track_id")
