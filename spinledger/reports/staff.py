@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.numbers import as_double, or_zero, summed
 from spinledger.operators.graphs import ancestors
 from spinledger.operators.ranking import rank_of_few
-from spinledger.plans.sales import priced_lines, revenue_by
+from spinledger.plans.sales import per_invoice, priced_lines, revenue_by
 from spinledger.sources.store import Source, Store, open_store
 
 
@@ -55,4 +55,5 @@ def _credited_invoices(store: Store) -> DataFrame:
     """Each employee's ``revenue`` on each invoice, with its ``customer_id``."""
     credited = priced_lines(store).where(F.isnotnull("employee_id"))
     buyers = store["invoice"].select("invoice_id", "customer_id")
-    return revenue_by(credited, "employee_id", "invoice_id").join(buyers, "invoice_id")
+    sold = per_invoice(credited, store, *summed("revenue"), by=["employee_id"])
+    return sold.join(buyers, "invoice_id")
