@@ -42,7 +42,7 @@ def billed_in(country: str) -> Column:
 def invoiced_lines(store: Store, where: Column | None = None) -> DataFrame:
     """Each line with the columns of its invoice, for the invoices that meet ``where``."""
     invoices = store["invoice"] if where is None else store["invoice"].where(where)
-    return store["invoice_line"].join(invoices, "invoice_id")
+    return line_load(store).look_up(store["invoice_line"], invoices, "invoice_id")
 
 
 def track_sales(

@@ -27,7 +27,7 @@ from spinledger.operators.sequential_patterns import frequent_sequences
 from spinledger.operators.tiles import PAIR, TRIPLE
 from spinledger.plans.baskets import LEVELS, heavy_invoices, invoice_baskets
 from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
-from spinledger.plans.sales import invoiced_lines
+from spinledger.plans.sales import invoiced_lines, line_load
 from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, Store, open_store
 
@@ -202,8 +202,8 @@ def next_purchase_patterns(
     """
     store = open_store(spark, source)
     purchases = materialise(
-        invoiced_lines(store)
-        .join(tracks(store).where(F.isnotnull("genre_id")), "track_id")
+        line_load(store)
+        .look_up(invoiced_lines(store), tracks(store).where(F.isnotnull("genre_id")), "track_id")
         .select("customer_id", F.col("invoice_date") - midnight(date(1970, 1, 1)), "genre_id")
         .toDF("owner", "time", "item")
         .distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger import FolderStore
 from spinledger.jobs import marts
 from spinledger.operators.sizing import TASK_ROWS, Load, measure_load
-from spinledger.reports import customers, invoice_lists, quality, staff
+from spinledger.reports import affinity, customers, invoice_lists, quality, staff
 from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
 
 ROWS_PER_TASK = 400
@@ -94,6 +94,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (customers.order_value_factors, ["invoice_id", "track_id"]),
         (customers.top_customers_per_country, ["invoice_id", "track_id"]),
         (staff.employee_team_sales, ["invoice_id", "track_id"]),
+        (affinity.next_purchase_patterns, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
