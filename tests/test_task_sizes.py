@@ -95,6 +95,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (customers.top_customers_per_country, ["invoice_id", "track_id"]),
         (staff.employee_team_sales, ["invoice_id", "track_id"]),
         (affinity.next_purchase_patterns, ["invoice_id", "track_id"]),
+        (staff.employee_sales, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
