@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.operators.sizing import Load
 from spinledger.operators.skew import attach, split_heavy
 from spinledger.sources.scratch import materialise
 
@@ -55,12 +56,13 @@ def gather_baskets(
     look_up: LookUp = lambda rows: rows,
     narrow_items: int = NARROW_ITEMS,
     tile_items: int = TILE_ITEMS,
+    load: Load = Load(),
 ) -> Baskets:
-    """Group rows into baskets, in one shuffle for all levels.
+    """Group rows into baskets, in one shuffle for all levels that is sized by their ``load``.
 
     After ``look_up``, each of ``levels`` is a column of item ids, in which null is no item.
     """
-    light, heavy = _split(rows, basket, look_up)
+    light, heavy = _split(rows, basket, look_up, load=load)
     arrays = materialise(
         light.groupBy(F.col(basket).alias("basket"))
         .agg(*[F.sort_array(F.collect_set(level)).alias(level) for level in levels])
@@ -110,7 +112,11 @@ def same_baskets() -> Column:
 
 
 def _split(
-    rows: DataFrame, basket: str, look_up: LookUp, heavy_baskets: DataFrame | None = None
+    rows: DataFrame,
+    basket: str,
+    look_up: LookUp,
+    heavy_baskets: DataFrame | None = None,
+    load: Load = Load(),
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary baskets, each basket in one partition, and those of heavy baskets.
 
@@ -118,4 +124,6 @@ def _split(
     cost more than it saves. Heavy baskets are mostly repeats, which go before anything else.
     """
     light, heavy = split_heavy(rows, [basket], heavy_baskets)
-    return look_up(light).repartition(basket), None if heavy is None else look_up(heavy.distinct())
+    light = look_up(light)
+    light = load.deal(light, basket) if load.n_tasks > 1 else light.repartition(basket)
+    return light, None if heavy is None else look_up(heavy.distinct())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.numbers import or_zero
 from spinledger.operators.baskets import same_baskets, with_width
 from spinledger.operators.ranking import top_per_group
+from spinledger.operators.sizing import Load
 from spinledger.operators.skew import attach
 from spinledger.operators.tiles import PAIR, ascending
 from spinledger.session import shuffle_partitions
@@ -43,10 +44,11 @@ class ItemClasses:
     holdings: DataFrame
     tile_items: int
 
-    def add_to(self, counts: DataFrame, n_best: int = 0) -> DataFrame:
+    def add_to(self, counts: DataFrame, n_best: int = 0, load: Load = Load()) -> DataFrame:
         """Raise each ascending pair's count ``n`` by what its items share in the wide baskets.
 
-        The pairs that reach an item's top ``n_best`` on those baskets alone are added.
+        The pairs that reach an item's top ``n_best`` on those baskets alone are added, in as many
+        tasks as the ``load`` of the pairs needs.
         """
         pairs = counts
         for item, name in zip(PAIR, _CLASSES):
@@ -60,7 +62,8 @@ class ItemClasses:
         if not n_best:
             return raised
         proposed = self._companions(overlaps.where(~F.col("is_asked")), n_best + 1)
-        return raised.union(proposed).groupBy("level", *PAIR).agg(F.max("n").alias("n"))
+        both = load.deal(raised.union(proposed), *PAIR)
+        return both.groupBy("level", *PAIR).agg(F.max("n").alias("n"))
 
     def overlaps(self, asked: DataFrame, n_best: int) -> DataFrame:
         """``level, class_a, class_b, shared, is_asked``: the pairs asked for, and the best.

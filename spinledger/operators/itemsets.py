@@ -26,6 +26,7 @@ from spinledger.operators.bitmasks import MaskedBaskets, mask_widest
 from spinledger.operators.graphs import both_directions
 from spinledger.operators.item_classes import classify_items
 from spinledger.operators.ranking import top_per_group
+from spinledger.operators.sizing import Load, tasks_for
 from spinledger.operators.skew import attach, broadcast_if_few
 from spinledger.operators.stacking import stack
 from spinledger.operators.tiles import PAIR, TRIPLE, pairs_by_tile, triples_by_tile
@@ -94,9 +95,13 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
 
     Ties go to the lower id. One shared basket is enough.
     """
-    counts = _count([_pairs_in(baskets.narrow).withColumn("weight", F.lit(1))], PAIR)
-    if baskets.wide is not None:
-        counts = classify_items(baskets.wide, baskets.tile_items, F.lit(1)).add_to(counts, n)
+    load = _pair_load(baskets.narrow)
+    sightings = _pairs_in(load.deal(baskets.narrow, "basket"))
+    counts = _count([sightings.withColumn("weight", F.lit(1))], PAIR)
+    if baskets.wide is None:
+        counts = load.deal(counts, *PAIR)
+    else:
+        counts = classify_items(baskets.wide, baskets.tile_items, F.lit(1)).add_to(counts, n, load)
     pairs = both_directions(counts, *PAIR)
     best = top_per_group(pairs, ["level", "item_a"], [F.desc("n"), "item_b"], n)
     return _with_own_count(best, baskets)
@@ -197,6 +202,13 @@ def _with_own_count(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     return attach(pairs, baskets.item_counts().toDF("level", "item_a", "n_a"), ["level", "item_a"])
 
 
+def _pair_load(narrow: DataFrame) -> Load:
+    """The tasks that all pairs of ``items`` need. They are far larger than the stored arrays."""
+    width = F.size("items").cast("long")
+    n_pairs = narrow.agg(or_zero(F.sum(width * (width - 1)))).first()[0] // 2
+    return Load(tasks_for(narrow.sparkSession, n_pairs))
+
+
 def _pairs_in(narrow: DataFrame) -> DataFrame:
     """Each choice of two ``items``, in the array's order, with the items that come after them."""
     return reduce(_choose_next, PAIR, narrow.where(F.size("items") > 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinledger.operators.baskets import Baskets, gather_baskets
 from spinledger.operators.skew import heavy_groups
 from spinledger.plans.catalogue import albums, tracks
+from spinledger.plans.sales import line_load
 from spinledger.plans.sharing import shareable
 from spinledger.sources.store import Store
 
@@ -24,7 +25,10 @@ def invoice_baskets(store: Store, levels: Sequence[str] = LEVELS) -> Baskets:
         catalogue = catalogue.join(albums(store), "album_id", "left")
     ids = catalogue.select("track_id", *[F.col(f"{level}_id").alias(level) for level in levels])
     lines = store["invoice_line"].select("invoice_id", "track_id")
-    return gather_baskets(lines, "invoice_id", levels, lambda rows: rows.join(ids, "track_id"))
+    load = line_load(store)
+    return gather_baskets(
+        lines, "invoice_id", levels, lambda rows: load.look_up(rows, ids, "track_id"), load=load
+    )
 
 
 @shareable

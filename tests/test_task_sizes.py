@@ -96,6 +96,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (staff.employee_team_sales, ["invoice_id", "track_id"]),
         (affinity.next_purchase_patterns, ["invoice_id", "track_id"]),
         (staff.employee_sales, ["invoice_id", "track_id"]),
+        (affinity.cross_sell, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
@@ -103,3 +104,9 @@ def test_lines_are_dealt_by_their_number(spark, store, written_plans, query, key
     result = query(spark, store)
     assert_sized_by_lines([*written_plans, plan_of(result)], store, keys)
     assert_matches_sql(result, query, store.folder)
+
+
+def test_pairs_are_listed_and_ranked_in_tasks_sized_by_their_number(spark, store, written_plans):
+    plans = "\n".join([plan_of(affinity.cross_sell(spark, store)), *written_plans])
+    for keys in (r"basket#\d+L", r"item_a#\d+L, item_b#\d+L"):
+        assert re.search(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plans)
