@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinledger import FolderStore
 from spinledger.jobs import marts
 from spinledger.operators.sizing import TASK_ROWS, Load, measure_load
-from spinledger.reports import affinity, customers, invoice_lists, quality, staff
+from spinledger.reports import affinity, customers, genres, invoice_lists, quality, staff
 from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
 
 ROWS_PER_TASK = 400
@@ -97,6 +97,9 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (affinity.next_purchase_patterns, ["invoice_id", "track_id"]),
         (staff.employee_sales, ["invoice_id", "track_id"]),
         (affinity.cross_sell, ["invoice_id", "track_id"]),
+        (customers.customer_track_units, ["invoice_id", "track_id"]),
+        (customers.multi_genre_customers, ["invoice_id", "track_id"]),
+        (genres.genre_rank, ["invoice_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
