@@ -56,7 +56,8 @@ def track_sales(
 def country_track_sales(store: Store, country: str) -> DataFrame:
     """``track_sales`` of one billing country; ``on_invoices`` adds up each sale's invoice total."""
     sold = invoiced_lines(store, billed_in(country)).groupBy("track_id")
-    return _priced(sold.agg(_units(), F.sum("total").alias("on_invoices")), store)
+    units = sold.agg(_units(), F.sum("total").alias("on_invoices"))
+    return _priced(units.join(tracks(store), "track_id"))
 
 
 def price_tracks(lines: DataFrame, store: Store, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -64,16 +65,22 @@ def price_tracks(lines: DataFrame, store: Store, by: Sequence[Column | str] = ()
 
     A promoted track thus reaches the catalogue join once per group rather than once per sale.
     """
-    return _priced(lines.groupBy(*by, "track_id").agg(_units()), store)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "track_id").agg(_units())
+
+    if not by:
+        return _priced(add_up(lines).join(tracks(store), "track_id"))
+    # There can be nearly as many groups as lines, and a promoted track is in many of them.
+    return _priced(line_load(store).look_up(lines, tracks(store), "track_id", combine=add_up))
 
 
 def _units() -> Column:
     return F.sum("quantity").alias("units")
 
 
-def _priced(units: DataFrame, store: Store) -> DataFrame:
-    known = units.join(tracks(store), "track_id")
-    return known.withColumn("revenue", F.col("units") * F.col("unit_price"))
+def _priced(units: DataFrame) -> DataFrame:
+    return units.withColumn("revenue", F.col("units") * F.col("unit_price"))
 
 
 def revenue_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
