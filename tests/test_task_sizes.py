@@ -101,6 +101,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (customers.multi_genre_customers, ["invoice_id", "track_id"]),
         (genres.genre_rank, ["invoice_id"]),
         (marts.customer_profile_table, ["invoice_id", "track_id"]),
+        (customers.top_track_per_customer, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
