@@ -102,6 +102,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (genres.genre_rank, ["invoice_id"]),
         (marts.customer_profile_table, ["invoice_id", "track_id"]),
         (customers.top_track_per_customer, ["invoice_id", "track_id"]),
+        (customers.distinct_tracks_per_customer, ["invoice_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
