@@ -95,7 +95,7 @@ def run_reports(
     replaces whatever another run left of it, complete or not.
     """
     store, folder = start_job(spark, source, output, reads)
-    sharing = SharingStore(store)
+    sharing = SharingStore(store, reads)
     this_run = run_id or uuid.uuid4().hex
     builders = {report.__name__: partial(report, spark, sharing) for report in reports}
 

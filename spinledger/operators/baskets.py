@@ -81,19 +81,31 @@ def gather_baskets(
 
 
 def basket_members(
-    rows: DataFrame, basket: str, look_up: LookUp, heavy_baskets: DataFrame | None = None
+    rows: DataFrame,
+    basket: str,
+    look_up: LookUp,
+    heavy_baskets: DataFrame | None = None,
+    levels: Sequence[str] = ("item",),
+    load: Load = Load(),
 ) -> DataFrame:
-    """One row per basket and distinct ``item``, with the basket's ``width``.
+    """One row per basket, ``level`` and distinct ``item``, with the basket's ``width`` there.
 
-    ``look_up`` adds the item. A null item is listed, but does not add to the width.
+    ``look_up`` adds a column of items for each of ``levels``, and one shuffle serves them all. A
+    null item is listed, but does not add to the width.
     """
+    if load.n_tasks > 1:
+        load = Load(load.n_tasks * len(levels))
     light, heavy = _split(
-        rows, basket, lambda rows: look_up(rows).select(basket, "item"), heavy_baskets
+        rows, basket, lambda rows: look_up(rows).select(basket, *levels), heavy_baskets, load
     )
-    members = light.distinct().withColumn("width", F.count("item").over(Window.partitionBy(basket)))
+    # Spark would shuffle again after an unpivot.
+    named = [F.struct(F.lit(level).alias("level"), F.col(level).alias("item")) for level in levels]
+    items, keys = F.inline(F.array(*named)), [basket, "level"]
+    width = F.count("item").over(Window.partitionBy(*keys))
+    members = light.select(basket, items).distinct().withColumn("width", width)
     if heavy is None:
         return members
-    return members.unionByName(with_width(heavy.distinct(), [basket]))
+    return members.unionByName(with_width(heavy.select(basket, items).distinct(), keys))
 
 
 def with_width(members: DataFrame, keys: Sequence[str]) -> DataFrame:

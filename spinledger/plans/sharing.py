@@ -1,6 +1,6 @@
 """Computing a view once when several reports of one run start from it."""
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 from functools import wraps
 from threading import Lock
 
@@ -13,11 +13,16 @@ from spinledger.sources.store import Store
 class SharingStore(Store):
     """A store that writes each ``@shareable`` view out on first use and reuses it afterwards."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, reads: Iterable[str] = ()):
         super().__init__(store.__getitem__)
+        self._reads = frozenset(reads)
         self._views: dict[Hashable, DataFrame] = {}
         self._locks: dict[Hashable, Lock] = {}
 
+    def has(self, *tables: str) -> bool:
+        """Whether the run ``reads`` these tables anyway, so that any view may rely on them."""
+        return self._reads.issuperset(tables)
+
     def view(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored view. Threads that ask while it is being built wait for it."""
         with self._locks.setdefault(key, Lock()):

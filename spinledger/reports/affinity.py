@@ -26,41 +26,52 @@ from spinledger.operators.itemsets import (
 from spinledger.operators.sequential_patterns import frequent_sequences
 from spinledger.operators.tiles import PAIR, TRIPLE
 from spinledger.plans.baskets import LEVELS, heavy_invoices, invoice_baskets
-from spinledger.plans.catalogue import album_tracks, tracks, with_artist, with_genre
+from spinledger.plans.catalogue import albums, tracks, with_artist, with_genre
 from spinledger.plans.sales import invoiced_lines, line_load
+from spinledger.plans.sharing import SharingStore, shareable
 from spinledger.sources.scratch import cleans_up, materialise
 from spinledger.sources.store import Source, Store, open_store
 
 
 def basket_genres(spark: SparkSession, source: Source) -> DataFrame:
     """The genre names on each invoice that holds more than one."""
-    store = open_store(spark, source)
-    return _mixed_baskets(store, with_genre(tracks(store), store), "genre")
+    return _mixed_baskets(open_store(spark, source), "genre")
 
 
 def basket_albums(spark: SparkSession, source: Source) -> DataFrame:
     """The album titles on each invoice that holds more than one."""
-    store = open_store(spark, source)
-    return _mixed_baskets(store, album_tracks(store), "album")
+    return _mixed_baskets(open_store(spark, source), "album")
 
 
 def basket_artists(spark: SparkSession, source: Source) -> DataFrame:
     """The artist names on each invoice that holds more than one."""
-    store = open_store(spark, source)
-    return _mixed_baskets(store, with_artist(tracks(store), store), "artist")
+    return _mixed_baskets(open_store(spark, source), "artist")
 
 
-def _mixed_baskets(store: Store, named_tracks: DataFrame, name: str) -> DataFrame:
+def _mixed_baskets(store: Store, level: str) -> DataFrame:
     """Lines that lead to no name show as one null item, which ``n_items`` does not count."""
-    lines = store["invoice_line"].select("invoice_id", "track_id")
-    items = named_tracks.select("track_id", F.col(name).alias("item"))
+    # The reports of one run shuffle the lines once for all three levels.
+    levels = LEVELS if isinstance(store, SharingStore) and store.has(*LEVELS) else (level,)
+    mixed = _mixed_members(store, levels).where(F.col("level") == level)
+    return mixed.select("invoice_id", F.col("width").alias("n_items"), "item")
+
+
+@shareable
+def _mixed_members(store: Store, levels: tuple[str, ...]) -> DataFrame:
+    named = tracks(store)
+    if "genre" in levels:
+        named = with_genre(named, store)
+    if "album" in levels:
+        named = named.join(albums(store), "album_id", "left")
+    if "artist" in levels:
+        named = with_artist(named, store)
+    lines, load = store["invoice_line"].select("invoice_id", "track_id"), line_load(store)
 
     def look_up(rows: DataFrame) -> DataFrame:
-        return rows.join(items, "track_id", "left")
+        return load.look_up(rows, named.select("track_id", *levels), "track_id", "left")
 
-    members = basket_members(lines, "invoice_id", look_up, heavy_invoices(store))
-    mixed = members.where(F.col("width") > 1)
-    return mixed.select("invoice_id", F.col("width").alias("n_items"), "item")
+    members = basket_members(lines, "invoice_id", look_up, heavy_invoices(store), levels, load)
+    return members.where(F.col("width") > 1)
 
 
 def copurchase_pairs(

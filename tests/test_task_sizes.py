@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from spinledger import FolderStore
 from spinledger.jobs import marts
 from spinledger.operators.sizing import TASK_ROWS, Load, measure_load
+from spinledger.operators.skew import MAX_GROUP_ROWS
+from spinledger.plans.sharing import SharingStore
 from spinledger.reports import affinity, customers, genres, invoice_lists, quality, staff
+from spinledger.sources.schemas import DATABASE_TABLES
 from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
 
 ROWS_PER_TASK = 400
@@ -103,6 +106,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (marts.customer_profile_table, ["invoice_id", "track_id"]),
         (customers.top_track_per_customer, ["invoice_id", "track_id"]),
         (customers.distinct_tracks_per_customer, ["invoice_id"]),
+        (affinity.basket_albums, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
@@ -116,3 +120,15 @@ def test_pairs_are_listed_and_ranked_in_tasks_sized_by_their_number(spark, store
     plans = "\n".join([plan_of(affinity.cross_sell(spark, store)), *written_plans])
     for keys in (r"basket#\d+L", r"item_a#\d+L, item_b#\d+L"):
         assert re.search(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plans)
+
+
+def test_the_basket_reports_of_one_run_shuffle_the_lines_once(spark, awkward_store):
+    sharing = SharingStore(FolderStore(spark, awkward_store), DATABASE_TABLES)
+    read = set()
+    with session_settings(spark, {MAX_GROUP_ROWS: 10}):
+        for report in (affinity.basket_genres, affinity.basket_albums, affinity.basket_artists):
+            result = report(spark, sharing)
+            read.add(frozenset(result.inputFiles()))
+            assert "Exchange" not in plan_of(result)
+            assert_matches_sql(result, report, awkward_store)
+    assert len(read) == 1
