@@ -12,7 +12,16 @@ from spinledger.jobs import marts
 from spinledger.operators.sizing import TASK_ROWS, Load, measure_load
 from spinledger.operators.skew import MAX_GROUP_ROWS
 from spinledger.plans.sharing import SharingStore
-from spinledger.reports import affinity, customers, genres, invoice_lists, quality, staff, trends
+from spinledger.reports import (
+    affinity,
+    customers,
+    genres,
+    invoice_lists,
+    products,
+    quality,
+    staff,
+    trends,
+)
 from spinledger.sources.schemas import DATABASE_TABLES
 from spinledger.streaming.sales import stream_genre_revenue
 from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
@@ -110,6 +119,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (affinity.basket_albums, ["invoice_id", "track_id"]),
         (trends.genre_country_trend, ["invoice_id", "track_id"]),
         (stream_genre_revenue, ["invoice_id", "track_id"]),
+        (products.top_artists_albums_per_region, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
