@@ -120,6 +120,7 @@ def test_rows_that_fit_one_task_are_left_alone(spark):
         (trends.genre_country_trend, ["invoice_id", "track_id"]),
         (stream_genre_revenue, ["invoice_id", "track_id"]),
         (products.top_artists_albums_per_region, ["invoice_id", "track_id"]),
+        (genres.top_genre_per_country, ["invoice_id", "track_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "sized"),
 )
