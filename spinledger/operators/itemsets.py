@@ -26,8 +26,9 @@ from spinledger.operators.bitmasks import MaskedBaskets, mask_widest
 from spinledger.operators.graphs import both_directions
 from spinledger.operators.item_classes import classify_items
 from spinledger.operators.ranking import top_per_group
+from spinledger.operators.screens import MAX_KEYS_PER_WORD, Screen
 from spinledger.operators.sizing import Load, tasks_for
-from spinledger.operators.skew import attach, broadcast_if_few
+from spinledger.operators.skew import MAX_BROADCAST_KEYS, attach, broadcast_if_few
 from spinledger.operators.stacking import stack
 from spinledger.operators.tiles import PAIR, TRIPLE, pairs_by_tile, triples_by_tile
 from spinledger.sources.scratch import materialise
@@ -68,21 +69,32 @@ def frequent_triples(
 def candidate_triples(
     baskets: Baskets, min_baskets: int, max_masked: int = _MAX_MASKED
 ) -> DataFrame:
-    """The triples that are counted at all: those that frequent pairs lead to."""
+    """The triples that are counted at all: those that frequent pairs lead to.
+
+    Pairs too many to broadcast are screened for instead, so that the baskets' combinations are not
+    shuffled to meet them. A triple that slips through has a rare pair, and so stays rare itself.
+    """
     pruned = _prune(baskets, min_baskets, max_masked)
     mixes = materialise(pruned.narrow.groupBy("level", "items").agg(*summed("weight")))
-    pairs = _frequent_pairs(pruned._replace(narrow=mixes), min_baskets)
+    dealt = _pair_load(mixes).deal(mixes, "items")
+    pairs = _frequent_pairs(pruned._replace(narrow=dealt), min_baskets)
     pairs = materialise(pairs.select("level", *PAIR))
     n_pairs = pairs.count()
+    screen = Screen(pairs, MAX_BROADCAST_KEYS) if n_pairs > MAX_BROADCAST_KEYS else None
 
-    def where_frequent(sets: DataFrame, pair: Sequence[str]) -> DataFrame:
+    def where_frequent(sets: DataFrame, pair: Sequence[str], exactly: bool = False) -> DataFrame:
+        if screen is not None:
+            sets = screen.sift(sets, ["level", *pair])
+            if not exactly and n_pairs <= MAX_KEYS_PER_WORD * MAX_BROADCAST_KEYS:
+                return sets
         known = broadcast_if_few(pairs.toDF("level", *pair), n_pairs)
         return sets.join(known, known.columns, "left_semi")
 
     extended = _choose_next(where_frequent(_pairs_in(mixes), PAIR), "item_c")
     sightings = [where_frequent(where_frequent(extended, TRIPLE[::2]), TRIPLE[1:])]
     if pruned.wide_pairs is not None:
-        held = where_frequent(pruned.wide_pairs, PAIR)
+        # In a wide basket, each pair that slipped through would lead to many triples.
+        held = where_frequent(pruned.wide_pairs, PAIR, exactly=True)
         sightings.append(triples_by_tile(held, ["level", "basket", "weight"], baskets.tile_items))
     if pruned.masked is None:
         return _count(sightings, TRIPLE)
@@ -162,7 +174,8 @@ def _prune(baskets: Baskets, min_baskets: int, max_masked: int) -> _Pruned:
     narrow = baskets.narrow.where(F.size("items") > 1)
     held = narrow.withColumn("item", F.explode("items")).join(rare, item, "left_semi")
     unwanted = held.groupBy(*basket).agg(F.collect_list("item").alias("rare"))
-    narrow = narrow.join(unwanted, basket, "left").withColumns(
+    # Once stored, a short list of them is broadcast, and the baskets stay where they are.
+    narrow = narrow.join(materialise(unwanted), basket, "left").withColumns(
         {"items": F.coalesce(F.array_except("items", "rare"), "items"), "weight": F.lit(1)}
     )
     if baskets.wide is None:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinledger.operators import skew
+from spinledger.operators import itemsets, skew
 from spinledger.operators.baskets import gather_baskets
 from spinledger.operators.graphs import ancestors, connected_components
 from spinledger.operators.item_classes import classify_items
@@ -23,7 +23,7 @@ from spinledger.operators.itemsets import (
 )
 from spinledger.operators.ranking import rank_all, top_with_ties
 from spinledger.operators.sequences import look_back
-from tests.support import frame_of, in_order, rows_of, session_settings
+from tests.support import frame_of, in_order, plan_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -201,6 +201,29 @@ def test_triples_without_frequent_pairs_are_never_counted(spark):
     assert ("x", 1, 2, 3, 4) in counted and len(counted) < len(count_sets(contents, 3)) / 100
 
 
+@pytest.mark.parametrize(
+    ("n_words", "wide_sizes", "is_shuffled"),
+    [
+        pytest.param(20, [], False, id="screened in place"),
+        pytest.param(1, [], True, id="too many for the screen"),
+        pytest.param(100, [41, 45, 50], True, id="with wide baskets"),
+    ],
+)
+def test_triples_are_exact_when_pairs_are_too_many_to_broadcast(
+    spark, monkeypatch, n_words, wide_sizes, is_shuffled
+):
+    for module in (skew, itemsets):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", n_words)
+    rng = random.Random(10)
+    contents = [rng.sample(range(60), size) for size in [7] * 150 + wide_sizes] + [[1, 2, 3]] * 4
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = frequent_triples(baskets_of(spark, contents), 4, max_masked=1)
+        assert ("SortMergeJoin" in plan_of(found)) == is_shuffled
+    assert rows_of(found) == sorted(
+        ("x", *items, n) for items, n in count_sets(contents, 3).items() if n >= 4
+    )
+
+
 def test_strong_companions_are_all_that_have_the_share(spark, small_groups):
     rng = random.Random(9)
     sizes = [1, 2, 2, 3, 4, 5] * 8 + [7, 9, 13, 14, 30, 40, 40]
