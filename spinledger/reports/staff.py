@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from spinledger.functions.numbers import as_double, or_zero, summed
 from spinledger.operators.graphs import ancestors
 from spinledger.operators.ranking import rank_of_few
-from spinledger.plans.sales import per_invoice, priced_lines, revenue_by
+from spinledger.plans.sales import line_load, per_invoice, priced_lines, revenue_by
 from spinledger.sources.store import Source, Store, open_store
 
 
 def employee_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee ranked by credited revenue, with the invoices and buyers they served."""
     store = open_store(spark, source)
-    sold = _credited_invoices(store).groupBy("employee_id")
-    sold = sold.agg(
+    # Counting buyers holds every pair of employee and buyer, so those are spread over the tasks.
+    served = line_load(store).deal(_credited_invoices(store), "employee_id", "customer_id")
+    sold = served.groupBy("employee_id").agg(
         *summed("revenue"),
         F.count("*").alias("n_invoices"),
         F.count_distinct("customer_id").alias("n_buyers"),
@@ -56,4 +57,4 @@ def _credited_invoices(store: Store) -> DataFrame:
     credited = priced_lines(store).where(F.isnotnull("employee_id"))
     buyers = store["invoice"].select("invoice_id", "customer_id")
     sold = per_invoice(credited, store, *summed("revenue"), by=["employee_id"])
-    return sold.join(buyers, "invoice_id")
+    return sold.join(line_load(store).deal(buyers, "invoice_id"), "invoice_id")

@@ -24,7 +24,14 @@ from spinledger.reports import (
 )
 from spinledger.sources.schemas import DATABASE_TABLES
 from spinledger.streaming.sales import stream_genre_revenue
-from tests.support import assert_matches_sql, plan_of, rows_of, sample_tables, session_settings
+from tests.support import (
+    assert_matches_sql,
+    plan_of,
+    rows_of,
+    sample_tables,
+    session_settings,
+    write_store,
+)
 
 ROWS_PER_TASK = 400
 
@@ -41,6 +48,34 @@ def store(spark):
     return FolderStore(spark, sample_tables("sf0.001"))
 
 
+@pytest.fixture
+def lopsided_store(spark, tmp_path):
+    """Id 0 holds a third of each reference. Some ids are null or unknown."""
+
+    def pick(row: int, n_ids: int) -> int:
+        return 0 if row % 3 == 0 else row % n_ids
+
+    lines = [(pick(i, 331), pick(i // 2, 953), 1 + i % 2, i % 7 or None) for i in range(6000)]
+    invoices = [
+        (i, pick(i // 2, 41), "2020-01-01", None, None, ("USA", "Peru", None, "Mali")[i % 4])
+        for i in [*range(325), *range(400, 450)]
+    ]
+    tracks = [
+        (i, f"track {i % 50}", pick(i // 2, 307) if i % 40 != 1 else None, 1, "0.99")
+        for i in range(940)
+    ]
+    folder = write_store(
+        tmp_path,
+        invoice_line=lines,
+        invoice=[*invoices, (999, 999, "2020-01-01")],
+        track=tracks,
+        album=[(i, f"album {i}", pick(i // 2, 53)) for i in range(300)],
+        artist=[(i, f"artist {i}") for i in range(50)],
+        employee=[(i, f"employee {i}") for i in range(6)],
+    )
+    return FolderStore(spark, folder)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     plans, start_writing = [], DataFrameWriter.__init__
@@ -72,6 +107,12 @@ def assert_sized_by_lines(plans: list[str], store, keys: list[str]) -> None:
         assert re.search(r"BroadcastHashJoin\nLeft keys \[1\]: \[track_id#", text)
 
 
+def assert_dealt(plan: str, keys: list[str], n_rows: int) -> None:
+    columns = ", ".join(rf"{key}#\d+L" for key in keys)
+    counts = re.findall(rf"hashpartitioning\({columns}, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert counts and min(map(int, counts)) >= math.ceil(n_rows / ROWS_PER_TASK)
+
+
 @pytest.mark.parametrize("n_rows", [4000, 12_000])
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_look_up_is_a_join_in_tasks_of_bounded_size(spark, n_rows, how):
@@ -146,3 +187,11 @@ def test_the_basket_reports_of_one_run_shuffle_the_lines_once(spark, awkward_sto
             assert "Exchange" not in plan_of(result)
             assert_matches_sql(result, report, awkward_store)
     assert len(read) == 1
+
+
+def test_each_employees_buyers_are_counted_in_tasks_sized_by_the_lines(spark, lopsided_store):
+    result = staff.employee_sales(spark, lopsided_store)
+    plan = plan_of(result)
+    assert_dealt(plan, ["employee_id", "customer_id"], lopsided_store["invoice_line"].count())
+    assert not re.search(r"customer_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert_matches_sql(result, staff.employee_sales, lopsided_store.folder)
