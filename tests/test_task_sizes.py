@@ -195,3 +195,18 @@ def test_each_employees_buyers_are_counted_in_tasks_sized_by_the_lines(spark, lo
     assert_dealt(plan, ["employee_id", "customer_id"], lopsided_store["invoice_line"].count())
     assert not re.search(r"customer_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
     assert_matches_sql(result, staff.employee_sales, lopsided_store.folder)
+
+
+def test_only_one_track_per_buyer_and_units_is_ranked(spark, lopsided_store, monkeypatch):
+    ranked, rank = [], customers.top_per_group
+
+    def note_first(rows, *arguments):
+        ranked.append(rows)
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(customers, "top_per_group", note_first)
+    result = customers.top_track_per_customer(spark, lopsided_store)
+    contenders = {(row.customer_id, row.units, row.track_id) for row in ranked[0].collect()}
+    assert len(contenders) == len({contender[:2] for contender in contenders})
+    assert_dealt(plan_of(result), ["customer_id"], lopsided_store["invoice_line"].count())
+    assert_matches_sql(result, customers.top_track_per_customer, lopsided_store.folder)
