@@ -210,3 +210,11 @@ def test_only_one_track_per_buyer_and_units_is_ranked(spark, lopsided_store, mon
     assert len(contenders) == len({contender[:2] for contender in contenders})
     assert_dealt(plan_of(result), ["customer_id"], lopsided_store["invoice_line"].count())
     assert_matches_sql(result, customers.top_track_per_customer, lopsided_store.folder)
+
+
+def test_each_buyers_tracks_are_counted_in_tasks_sized_by_the_lines(spark, lopsided_store):
+    result = customers.distinct_tracks_per_customer(spark, lopsided_store)
+    plan = plan_of(result)
+    assert_dealt(plan, ["customer_id", "track_id"], lopsided_store["invoice_line"].count())
+    assert not re.search(r"track_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert_matches_sql(result, customers.distinct_tracks_per_customer, lopsided_store.folder)
