@@ -218,3 +218,16 @@ def test_each_buyers_tracks_are_counted_in_tasks_sized_by_the_lines(spark, lopsi
     assert_dealt(plan, ["customer_id", "track_id"], lopsided_store["invoice_line"].count())
     assert not re.search(r"track_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
     assert_matches_sql(result, customers.distinct_tracks_per_customer, lopsided_store.folder)
+
+
+def test_albums_and_artists_are_summed_in_tasks_sized_by_their_rows(
+    spark, lopsided_store, written_plans
+):
+    result = products.top_artists_albums_per_region(spark, lopsided_store)
+    album_sums, album_leaders, artist_leaders = written_plans
+    assert_dealt(album_sums, ["album_id"], lopsided_store["invoice_line"].count())
+    assert_dealt(album_leaders, ["album_id"], 2 * ROWS_PER_TASK)
+    assert_dealt(artist_leaders, ["artist_id"], 2 * ROWS_PER_TASK)
+    for plan, key in ((album_sums, "album_id"), (artist_leaders, "artist_id")):
+        assert re.search(rf"BroadcastHashJoin\nLeft keys \[1\]: \[{key}#", plan)
+    assert_matches_sql(result, products.top_artists_albums_per_region, lopsided_store.folder)
